@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def row_hash(values: Sequence[Column], seed: int) -> Column:
+def row_hash(values: Sequence[Column | str], seed: int) -> Column:
     """A 64-bit hash of several values.
 
     Spark's hashes skip nulls, so (null, 1) and (1, null) would collide; a flag per value keeps them apart.
@@ -15,7 +15,7 @@ def row_hash(values: Sequence[Column], seed: int) -> Column:
     return F.xxhash64(F.lit(seed).cast("long"), *flagged)
 
 
-def uniform_draw(values: Sequence[Column], seed: int) -> Column:
+def uniform_draw(values: Sequence[Column | str], seed: int) -> Column:
     """A number in [0, 1) that looks random but depends only on the values and the seed."""
     return F.shiftrightunsigned(row_hash(values, seed), 11) / float(1 << 53)
 

@@ -1,9 +1,10 @@
-"""Referring to columns whose names hold spaces, dots or brackets."""
+"""Referring to columns, whose names may hold spaces, dots or brackets, and to schemas."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def quoted(name: str) -> str:
@@ -16,6 +17,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
-    """The top-level columns called exactly `names`."""
-    return [column(name) for name in names]
+def columns(names: Iterable[str]) -> list[str]:
+    """The top-level columns called exactly `names`, for calls like `select` that take column names."""
+    return [quoted(name) for name in names]
+
+
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema that was given either as such or as text like 'id bigint, name string'."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

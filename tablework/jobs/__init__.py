@@ -6,7 +6,9 @@ DataFrames, and are the same jobs for use on your own storage. A `.sql` file sta
 function of the same name returns; the tests compare the two.
 """
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
@@ -15,6 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def find_queries() -> dict[str, Query]:
+    """Every public function of this package that makes a DataFrame from just `(spark, data_dir)`, by name."""
+    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}.")]
+    functions = {name: f for module in modules for name, f in inspect.getmembers(module, inspect.isfunction)}
+    return {name: functions[name] for name in sorted(functions) if _is_query(functions[name])}
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    is_public = not function.__name__.startswith("_")
+    return is_public and required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def defining_sql(query: Query) -> str | None:
     """The SQL that states a query's result, or None for one whose result SQL cannot state."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")

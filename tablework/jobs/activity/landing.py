@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablework.functions.times import from_epoch_millis
-from tablework.jobs.activity.readings import READING_SCHEMA
+from tablework.jobs.tables import READING_SCHEMA, read_table
 from tablework.sources.json_lines import write_json_lines
-from tablework.sources.tables import local_table, read_table
+from tablework.sources.local import local_table
 from tablework.streaming.control import TIME_LIMIT_SECONDS, StreamRun, finish
 from tablework.streaming.sinks import append_to_files, output_files
 from tablework.streaming.sources import stream_files
 from tablework.workspace import new_folder
 
 
-def start_landing(spark: SparkSession, inbox: str, run: StreamRun, files_per_batch: int | None = None) -> StreamingQuery:
+def start_landing(
+    spark: SparkSession, inbox: str, run: StreamRun, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Append the readings of the JSON files in `inbox` to `run.output`, each exactly once."""
     readings = stream_files(spark, inbox, "json", READING_SCHEMA, files_per_batch).select(
         from_epoch_millis(F.col("arrival_time")).alias("recorded_at"),
@@ -40,7 +42,8 @@ def activity_stream_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_new_files(spark: SparkSession, inbox: str, run: StreamRun, time_limit: float = TIME_LIMIT_SECONDS) -> int:
     """One scheduled run: copy the Parquet readings that are new in `inbox`, stop, and tell how many they were."""
-    [n_rows] = finish(append_to_files(stream_files(spark, inbox, "parquet", READING_SCHEMA), run), time_limit=time_limit)
+    copying = append_to_files(stream_files(spark, inbox, "parquet", READING_SCHEMA), run)
+    [n_rows] = finish(copying, time_limit=time_limit)
     return n_rows
 
 

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablework.functions.times import from_epoch_nanos, second_of_epoch_millis
-from tablework.jobs.activity.readings import READING_SCHEMA
+from tablework.jobs.tables import READING_SCHEMA, read_table, stream_table
 from tablework.operators.joins import lookup_join
 from tablework.sources.json_lines import read_json_lines, write_json_lines
-from tablework.sources.tables import read_table
 from tablework.streaming.control import StreamRun, finish
 from tablework.streaming.sinks import append_to_table, output_table, upsert_totals
-from tablework.streaming.sources import stream_files, stream_table
+from tablework.streaming.sources import stream_files
 from tablework.streaming.windows import per_window
 from tablework.workspace import new_folder
 

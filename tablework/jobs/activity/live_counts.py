@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablework.functions.times import from_epoch_millis, from_epoch_nanos
-from tablework.jobs.activity.readings import READING_SCHEMA
-from tablework.sources.tables import read_table
+from tablework.jobs.tables import READING_SCHEMA, read_table, stream_table
 from tablework.streaming.control import StreamRun, finish
 from tablework.streaming.replay import deliver_in_order
 from tablework.streaming.sinks import append_final_windows, output_files, publish_totals
-from tablework.streaming.sources import stream_files, stream_table
+from tablework.streaming.sources import stream_files
 from tablework.streaming.windows import per_window
 from tablework.workspace import new_folder
 

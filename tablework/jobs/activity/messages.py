@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablework.functions.messages import encode_body
 from tablework.functions.times import from_epoch_nanos, second_of_epoch_millis
+from tablework.jobs.tables import stream_queue, stream_table
 from tablework.streaming.control import StreamRun, finish
-from tablework.streaming.queues import decode_messages, stream_queue
+from tablework.streaming.queues import decode_messages
 from tablework.streaming.sinks import append_to_files, append_to_table, output_files, output_table
-from tablework.streaming.sources import stream_table
 from tablework.versioned import VersionedTable
 from tablework.workspace import new_folder
 

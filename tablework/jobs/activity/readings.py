@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.jobs.tables import read_table
 from tablework.operators.dedup import latest_per_key
 from tablework.operators.distributions import box_plot_estimate
 from tablework.sources.json_lines import DAMAGED_LINE, read_json_tree
-from tablework.sources.tables import read_table
-
-# arrival_time is in epoch milliseconds at the collector, creation_time in epoch nanoseconds on the phone.
-READING_SCHEMA = (
-    "reading_id bigint, arrival_time bigint, creation_time bigint, device string, sample_index bigint, model string, "
-    "user_name string, geolocation struct<city:string,country:string>, gt string, x double, y double, z double"
-)
 
 
 def latest_reading_per_device(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""User events: live counts and table layout."""
+"""User events: reports, live counts and table layout."""

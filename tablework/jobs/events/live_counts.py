@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablework.functions.times import from_epoch_seconds, minute_label, to_epoch_seconds
+from tablework.jobs.tables import read_table
 from tablework.sources.json_lines import write_json_lines
-from tablework.sources.tables import read_table
 from tablework.streaming.control import StreamRun, finish
 from tablework.streaming.sinks import append_to_table, output_table, publish_totals, upsert_totals
 from tablework.streaming.sources import stream_files
@@ -36,7 +36,9 @@ def event_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(run.name)
 
 
-def start_raw_and_minute_counts(spark: SparkSession, inbox: str, run: StreamRun) -> tuple[StreamingQuery, StreamingQuery]:
+def start_raw_and_minute_counts(
+    spark: SparkSession, inbox: str, run: StreamRun
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Follow JSON events whose times are epoch seconds into `<run.name>_raw` and `<run.name>_per_minute`.
 
     Each output is a query of its own, so one may lag or be restarted without the other.

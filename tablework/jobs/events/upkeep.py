@@ -1,18 +1,16 @@
 """Looking after the event table: merging its small files and z-ordering it."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablework.jobs.tables import read_table
 from tablework.operators.joins import lookup_join
-from tablework.operators.zorder import Z_VALUE, bucket_name
+from tablework.operators.zorder import Z_VALUE, ZOrder, bucket_name
 from tablework.sources.json_lines import read_json_lines
 from tablework.sources.parquet import file_number
-from tablework.sources.tables import read_table
 from tablework.versioned import VersionedTable, compact, zorder
-from tablework.versioned.layout import TARGET_FILE_BYTES
+from tablework.versioned.layout import TARGET_FILE_BYTES, file_ranges
 from tablework.workspace import new_folder
 
 
@@ -27,22 +25,37 @@ def load_events_by_date(table: VersionedTable, source: str, schema: StructType |
 
 def compact_for_user_lookups(table: VersionedTable) -> DataFrame:
     """Compact each date in order of user, and report its rows, users and files before and after."""
-    before = table.detail(table.version().number).select("event_date", F.col("n_files").alias("files_before"))
+    before = table.detail().select("event_date", F.col("n_files").alias("files_before"))
     compact(table, ["user_id"])
     after = table.detail().select("event_date", F.col("n_files").alias("files_after"))
-    report = table.read().groupBy("event_date").agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
+    dates = table.read().groupBy("event_date")
+    report = dates.agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
     for files in (before, after):
         report = lookup_join(report, files, ["event_date"], nulls_match=True)
     return report
 
 
+def zorder_events(table: VersionedTable) -> ZOrder:
+    """Lay the table out for filters on type, on time or on both."""
+    # At least a file per core, or a filter on a small table would have nothing to skip.
+    bytes_per_core = table.version().size_bytes // table.spark.sparkContext.defaultParallelism + 1
+    return zorder(table, ["event_type", "ts"], min(TARGET_FILE_BYTES, bytes_per_core))
+
+
+def event_file_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types and times that each file spans, as loaded and after z-ordering: what a filter can skip."""
+    table = VersionedTable(spark, new_folder(spark, "events"))
+    table.overwrite(read_table(spark, data_dir, "events"))
+    loaded = file_ranges(table, ["event_type", "ts"]).select(F.lit("loaded").alias("layout"), "*")
+    zorder_events(table)
+    return loaded.union(file_ranges(table, ["event_type", "ts"]).select(F.lit("z_ordered"), "*")).drop("file")
+
+
 def event_zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its buckets, z-value and file after z-ordering the table by type and time."""
     table = VersionedTable(spark, new_folder(spark, "events"))
-    size_bytes = table.overwrite(read_table(spark, data_dir, "events")).size_bytes
-    # At least a file per core, or a filter on a small table would have nothing to skip.
-    file_bytes = min(TARGET_FILE_BYTES, math.ceil((size_bytes + 1) / spark.sparkContext.defaultParallelism))
-    order = zorder(table, ["event_type", "ts"], file_bytes)
+    table.overwrite(read_table(spark, data_dir, "events"))
+    order = zorder_events(table)
     laid_out = table.scan(table.version(), table.version().files, file_number().alias("file_no"))
     return order.with_keys(laid_out).select(
         "event_id",

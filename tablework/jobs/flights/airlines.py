@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablework.jobs.tables import capture_queue, read_table, stream_queue
 from tablework.operators.joins import lookup_join
 from tablework.sources.catalog import save_table, working_table
-from tablework.sources.tables import read_table
 from tablework.streaming.control import StreamRun, finish
-from tablework.streaming.queues import capture_queue, decode_messages, stream_capture, stream_queue
+from tablework.streaming.queues import decode_messages, stream_capture
 from tablework.streaming.sinks import output_table, publish_totals, upsert_latest
 from tablework.versioned import VersionedTable, compact
 from tablework.workspace import new_folder
@@ -49,7 +49,8 @@ def publish_flights(flights: DataFrame, airlines: DataFrame, table: VersionedTab
 def flight_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with airline, alliance and total delay, published as the versioned table `enriched_flights`."""
     home = new_folder(spark, "flights")
-    airlines = save_table(read_table(spark, data_dir, "airline_codes"), working_table(spark, "airlines"), f"{home}/airlines")
+    codes = read_table(spark, data_dir, "airline_codes")
+    airlines = save_table(codes, working_table(spark, "airlines"), f"{home}/airlines")
     table = VersionedTable(spark, f"{home}/flights", "enriched_flights")
     publish_flights(read_table(spark, data_dir, "flights"), airlines, table)
     return table.read()
@@ -72,7 +73,9 @@ def decode_flights(messages: DataFrame) -> DataFrame:
     )
 
 
-def start_flight_upserts(messages: DataFrame, airlines: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
+def start_flight_upserts(
+    messages: DataFrame, airlines: DataFrame, table: VersionedTable, run: StreamRun
+) -> StreamingQuery:
     """Keep the enriched flight table current: a message overwrites all rows with its `FLIGHT_KEY`, or adds one."""
     changes = enrich_flights(decode_flights(messages), airlines, "sequence_number")
     return upsert_latest(changes, table, FLIGHT_KEY, "sequence_number", run)
@@ -90,8 +93,11 @@ def flight_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_airline_counts(messages: DataFrame, airlines: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep the number of flight messages per airline queryable as `run.name`."""
-    flights = enrich_flights(decode_flights(messages), airlines)
-    return publish_totals(flights.groupBy("alliance", "airline_name").agg(F.count("*").alias("num_flights")), run)
+    counts = messages.sparkSession.sql(
+        "SELECT alliance, airline_name, count(*) AS num_flights FROM {flights} GROUP BY alliance, airline_name",
+        flights=enrich_flights(decode_flights(messages), airlines),
+    )
+    return publish_totals(counts, run)
 
 
 def flight_stream_airline_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablework.functions.numbers import is_finite
-from tablework.jobs.flights.loads import WEATHER_COLUMNS
+from tablework.jobs.tables import WEATHER_COLUMNS, read_table, stream_table
 from tablework.ml.quality import classification_quality
-from tablework.ml.regression import straight_line
 from tablework.ml.trees import Boosting, Features, SingleTree, fit_classifier, with_prediction
 from tablework.operators.ordering import with_running_total
 from tablework.operators.sampling import drawn_part
-from tablework.sources.tables import read_table
 from tablework.streaming.control import StreamRun, finish
 from tablework.streaming.sinks import append_to_files, output_files
-from tablework.streaming.sources import stream_table
 from tablework.workspace import new_folder
 
 _SCHEDULE = ("flight_month", "day_of_week", "unique_carrier", "origin", "dest", "crs_dep_time", "crs_arr_time")
@@ -102,9 +99,3 @@ def flight_delay_stream_scoring(
     finish(start_delay_scoring(stream_table(spark, data_dir, "flights"), f"{run.home}/model", run))
     in_batch = with_prediction(labelled, model, "batch_prediction").select("flight_id", "batch_prediction")
     return output_files(spark, run).join(in_batch, "flight_id", "left")
-
-
-def arrival_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line that predicts arrival delay from departure delay, and its value for leaving 20 minutes late."""
-    line = straight_line(read_table(spark, data_dir, "flights"), x="dep_delay", y="arr_delay")
-    return line.withColumn("prediction_at_20", F.col("slope") * 20 + F.col("intercept"))

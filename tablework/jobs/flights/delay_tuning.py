@@ -11,7 +11,7 @@ from tablework.ml.tracking import Run, RunRecord
 from tablework.ml.trees import Boosting, with_prediction
 from tablework.ml.tuning import Trial, boosting_grid, validate_boosting
 from tablework.sources.catalog import save_table, working_table
-from tablework.sources.tables import local_table
+from tablework.sources.local import local_table
 from tablework.workspace import new_folder
 
 F1_GRID = tuple(boosting_grid(iterations=100, learning_rates=(0.1, 0.3, 0.5), max_leaves=(100, 150, 200)))
@@ -32,13 +32,16 @@ def flight_delay_tuning(spark: SparkSession, data_dir: str, grid: Sequence[Boost
     """
     labelled, home = flight_delay_training_set(spark, data_dir), new_folder(spark, "delay-tuning")
     trials = try_settings(labelled, grid)
-    best = max(trials, key=lambda trial: trial.quality["weighted_f1"] or 0)
+    best = max(trials, key=lambda trial: trial.quality.weighted_f1 or 0)
     answers = with_prediction(labelled, train_delay_model(labelled, best.settings, f"{home}/model"))
     table = working_table(spark, "delay_predictions")
     n_rows = save_table(answers.select("flight_id", "label", "prediction"), table, f"{home}/predictions").count()
     report = local_table(
         spark,
-        [(t.settings.learning_rate, t.settings.max_leaves, n_rows, t.quality["weighted_f1"], t is best) for t in trials],
+        [
+            (trial.settings.learning_rate, trial.settings.max_leaves, n_rows, trial.quality.weighted_f1, trial is best)
+            for trial in trials
+        ],
         "learning_rate double, max_leaves int, n_rows bigint, validation_f1 double, is_best boolean",
     )
     return report.withColumn("learning_rate", F.col("learning_rate").cast("decimal(2,1)"))
@@ -47,22 +50,25 @@ def flight_delay_tuning(spark: SparkSession, data_dir: str, grid: Sequence[Boost
 def tune_for_precision(labelled: DataFrame, grid: Sequence[Boosting], record: RunRecord) -> Run:
     """Record one trial per setting under a parent run, which holds the best precision and its model."""
     trials = try_settings(labelled, grid)
-    best = max(trials, key=lambda trial: trial.quality["weighted_precision"] or 0)
+    best = max(trials, key=lambda trial: trial.quality.weighted_precision or 0)
     search = Run(
         "delay_search",
         settings={"n_rows": labelled.count(), **asdict(best.settings)},
-        metrics={"best_precision": best.quality["weighted_precision"]},
+        metrics={"best_precision": best.quality.weighted_precision},
         model_path=record.new_model_path(),
     )
     best.model.save(search.model_path)
     children = [
-        Run("delay_trial", asdict(trial.settings), trial.quality.asDict(), parent_run_id=search.run_id) for trial in trials
+        Run("delay_trial", asdict(trial.settings), trial.quality.asDict(), parent_run_id=search.run_id)
+        for trial in trials
     ]
     record.add(search, *children)
     return search
 
 
-def flight_delay_tracked_tuning(spark: SparkSession, data_dir: str, grid: Sequence[Boosting] = PRECISION_GRID) -> DataFrame:
+def flight_delay_tracked_tuning(
+    spark: SparkSession, data_dir: str, grid: Sequence[Boosting] = PRECISION_GRID
+) -> DataFrame:
     """The trials of a search for the most precise delay model, as read back from the record of runs."""
     record = RunRecord(spark, new_folder(spark, "delay-runs"))
     search = tune_for_precision(flight_delay_training_set(spark, data_dir), grid, record)

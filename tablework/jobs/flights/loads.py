@@ -5,25 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.jobs.tables import SCHEMAS, read_table
 from tablework.sources.catalog import describe_table, save_table, working_table
 from tablework.sources.delimited import COMMAS_WITH_NA, read_delimited, write_delimited
 from tablework.sources.parquet import export
-from tablework.sources.tables import read_table
 from tablework.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
-# The weather readings that a flight has for each of its two airports.
-WEATHER = ("relative_humidity", "altimeter", "dry_bulb_celsius", "wind_speed", "visibility", "dew_point_celsius")
-WEATHER_COLUMNS = tuple(f"{reading}_{airport}" for airport in ("origin", "dest") for reading in WEATHER)
-
-FLIGHT_SCHEMA = (
-    "flight_id bigint, flight_year int, flight_month int, day_of_month int, day_of_week int, unique_carrier string, "
-    "flight_num int, tail_num string, origin string, dest string, crs_dep_time int, crs_arr_time int, "
-    "actual_elapsed_time int, dep_delay int, arr_delay int, distance_miles int, cancelled int, diverted int, "
-    "arr_del15 int, " + ", ".join(f"{name} double" for name in WEATHER_COLUMNS)
-)
-
 
 def load_flights(spark: SparkSession, pattern: str, table: str, path: str, schema: str | None = None) -> DataFrame:
     """Replace the named table at `path` with all CSV files that match `pattern`, reading NA as null.
@@ -39,7 +28,8 @@ def flight_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights after a trip through CSV files into a named table. Empty text and 'NA' come back as null."""
     home = new_folder(spark, "flights")
     write_delimited(read_table(spark, data_dir, "flights"), f"{home}/csv", COMMAS_WITH_NA)
-    return load_flights(spark, f"{home}/csv/*.csv", working_table(spark, "flights"), f"{home}/flights", FLIGHT_SCHEMA)
+    table = working_table(spark, "flights")
+    return load_flights(spark, f"{home}/csv/*.csv", table, f"{home}/flights", SCHEMAS["flights"])
 
 
 def warehouse_extract(flights: DataFrame) -> DataFrame:
@@ -69,7 +59,8 @@ def warehouse_extract(flights: DataFrame) -> DataFrame:
 
 def export_for_warehouse(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the Parquet folder `target` with the extract of all CSV files in the folder `source`."""
-    return export(warehouse_extract(read_delimited(spark, f"{source}/*.csv", COMMAS_WITH_NA, FLIGHT_SCHEMA)), target)
+    flights = read_delimited(spark, f"{source}/*.csv", COMMAS_WITH_NA, SCHEMAS["flights"])
+    return export(warehouse_extract(flights), target)
 
 
 def flight_warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:

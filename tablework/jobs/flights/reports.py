@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tablework.functions.numbers import pack_flags
 from tablework.functions.times import date_key
+from tablework.jobs.tables import read_table
 from tablework.operators.distributions import histogram
 from tablework.operators.profile import profile_columns
 from tablework.operators.reshape import columns_without_affix, cross_table
-from tablework.sources.tables import read_table
 
 
 def carrier_daily_traffic(spark: SparkSession, data_dir: str, more_than: int = 100) -> DataFrame:

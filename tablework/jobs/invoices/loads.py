@@ -5,18 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.jobs.tables import INVOICE_SCHEMA, read_table
 from tablework.operators.merge import Merge
 from tablework.plans.parallel import side_by_side
 from tablework.sources.delimited import COMMAS, read_delimited, write_delimited
 from tablework.sources.json_lines import read_json_lines, write_json_lines
-from tablework.sources.tables import read_table
 from tablework.versioned import Version, VersionedTable, delete_rows, merge_into
 from tablework.workspace import new_folder
 
-INVOICE_SCHEMA = (
-    "invoice_no bigint, stock_code string, description string, quantity int, invoice_date string, "
-    "unit_price double, customer_id bigint, country string"
-)
 INVOICE_KEY = ("invoice_no", "stock_code")
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import finite
+from tablework.jobs.tables import read_table
 from tablework.operators.checks import rule_outcomes
 from tablework.operators.distributions import box_plot
 from tablework.operators.joins import with_group_measures
-from tablework.sources.tables import read_table
 
 
 def invoice_line_checks(spark: SparkSession, data_dir: str) -> DataFrame:

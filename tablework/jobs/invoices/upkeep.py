@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.text import empty_to_null
 from tablework.jobs.invoices.loads import Deliveries, new_invoice_table, upsert_invoices
-from tablework.sources.tables import local_table
+from tablework.sources.local import local_table
 from tablework.versioned import RetentionTooShort, VersionedTable, VersionUnavailable, compact, vacuum
 from tablework.versioned.vacuuming import RETENTION_FLOOR_HOURS
 from tablework.workspace import new_folder
@@ -30,7 +30,7 @@ def totals_as_of(table: VersionedTable, time: datetime) -> DataFrame:
     try:
         version = table.version_at(time)
     except VersionUnavailable:
-        return local_table(table.spark, [(None, None, None)], "table_version bigint, n_rows bigint, total_quantity bigint")
+        return local_table(table.spark, [[None] * 3], "table_version bigint, n_rows bigint, total_quantity bigint")
     return table.read(version.number).agg(
         F.lit(version.number).cast("long").alias("table_version"),
         F.count("*").alias("n_rows"),

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablework.functions.messages import READABLE, body_status
+from tablework.jobs.tables import stream_table
 from tablework.operators.merge import Merge
 from tablework.plans.caching import cached
 from tablework.streaming.control import StreamRun, finish
 from tablework.streaming.sinks import apply_batches, output_table
-from tablework.streaming.sources import stream_table
 from tablework.versioned import BatchMark, merge_into
 from tablework.workspace import new_folder
 
@@ -29,7 +29,8 @@ def start_audit(messages: DataFrame, run: StreamRun) -> StreamingQuery:
     """
     spark = messages.sparkSession
     is_damaged = F.col("status") != READABLE
-    judged = messages.withColumn("status", body_status(F.col("body"))).withColumn("body", F.when(is_damaged, F.col("body")))
+    judged = messages.withColumn("status", body_status(F.col("body")))
+    judged = judged.withColumn("body", F.when(is_damaged, F.col("body")))
     counts, quarantine = output_table(spark, run), output_table(spark, run.branch("quarantine"))
     counts.create("hub string, status string, n_messages bigint, first_sequence_number bigint")
     quarantine.create(judged.schema)

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablework.functions.sentiment import sentiment
+from tablework.functions.sentiment import WORD_WEIGHTS, sentiment
 from tablework.functions.times import parse_time
+from tablework.jobs.tables import read_table, stream_queue
+from tablework.operators.lexicon import lexicon_scores
+from tablework.sources.local import local_table
 from tablework.streaming.control import StreamRun, finish
-from tablework.streaming.queues import decode_messages, stream_queue
+from tablework.streaming.queues import decode_messages
 from tablework.streaming.sinks import append_to_files, append_to_table, output_table, upsert_totals
 from tablework.streaming.windows import per_window
 from tablework.versioned import VersionedTable
@@ -48,7 +51,9 @@ def post_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.read()
 
 
-def start_sentiment_windows(messages: DataFrame, run: StreamRun, length: str, slide: str | None = None) -> StreamingQuery:
+def start_sentiment_windows(
+    messages: DataFrame, run: StreamRun, length: str, slide: str | None = None
+) -> StreamingQuery:
     """Keep the number of texts and their mean sentiment per window queryable as `run.name`."""
     mean = F.avg("sentiment")
     windows = per_window(
@@ -75,3 +80,24 @@ def post_sentiment_sliding_windows(spark: SparkSession, data_dir: str) -> DataFr
     run = StreamRun("sliding_sentiment", new_folder(spark, "posts"))
     finish(start_sentiment_windows(stream_queue(spark, data_dir, "posts"), run, "2 minutes", slide="1 minute"))
     return spark.table(run.name)
+
+
+def daily_sentiment(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Score stored posts anew against a table of `word` and `weight`, and sum them up by the day of posting."""
+    posts = decode_messages(messages, POST_MESSAGE).where(F.col("text").isNotNull())
+    dated = posts.withColumn("post_date", F.to_date(parse_time(F.col("timestamp"))))
+    return (
+        lexicon_scores(dated, ["sequence_number", "post_date"], "text", lexicon)
+        .groupBy("post_date")
+        .agg(
+            F.count("*").alias("n_posts"),
+            F.count_if(F.col("sentiment") > POSITIVE_ABOVE).alias("n_positive"),
+            F.avg("sentiment").alias("avg_sentiment"),
+        )
+    )
+
+
+def post_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts, positive ones and mean sentiment per day; posts without a readable time count under null."""
+    lexicon = local_table(spark, WORD_WEIGHTS.items(), "word string, weight double")
+    return daily_sentiment(read_table(spark, data_dir, "hub_messages").where(F.col("hub") == "posts"), lexicon)

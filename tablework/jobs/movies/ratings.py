@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.times import from_epoch_seconds
 from tablework.jobs.movies.reports import each_genre, movie_year
+from tablework.jobs.tables import SCHEMAS, read_table
 from tablework.operators.checks import CheckFailed
 from tablework.operators.compare import same_rows
 from tablework.operators.joins import lookup_join
@@ -13,12 +14,8 @@ from tablework.plans.caching import cached
 from tablework.sources.catalog import save_table, working_table
 from tablework.sources.delimited import COMMAS, read_delimited, write_delimited
 from tablework.sources.json_lines import read_json_lines, write_json_lines
-from tablework.sources.tables import read_table
 from tablework.workspace import new_folder
 
-RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
-MOVIE_SCHEMA = "movie_id bigint, title string, genres string"
-
 THREE_WAY_SPLIT = {"train": 0.6, "validation": 0.2, "test": 0.2}
 SPLIT_SEED = 1800009193
 
@@ -30,9 +27,9 @@ def load_ratings(spark: SparkSession, ratings_source: str, movies_source: str, t
     `ratings_by_genre` offer both inputs and the result to SQL.
     """
     review_date = F.to_date(from_epoch_seconds(F.col("rated_at")))
-    ratings = read_delimited(spark, ratings_source, COMMAS, RATING_SCHEMA).withColumn("review_date", review_date)
-    ratings = save_table(ratings.drop("rated_at"), table, path)
-    movies = read_delimited(spark, movies_source, COMMAS, MOVIE_SCHEMA).select("*", movie_year())
+    ratings = read_delimited(spark, ratings_source, COMMAS, SCHEMAS["movie_ratings"])
+    ratings = save_table(ratings.withColumn("review_date", review_date).drop("rated_at"), table, path)
+    movies = read_delimited(spark, movies_source, COMMAS, SCHEMAS["movies"]).select("*", movie_year())
     flat = lookup_join(ratings, movies, ["movie_id"]).select(
         "movie_id", "user_id", "rating", "review_date", "title", "movie_year", each_genre()
     )
@@ -46,7 +43,8 @@ def movie_ratings_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
     home = new_folder(spark, "ratings")
     for name in ("movie_ratings", "movies"):
         write_delimited(read_table(spark, data_dir, name), f"{home}/{name}", COMMAS)
-    return load_ratings(spark, f"{home}/movie_ratings", f"{home}/movies", working_table(spark, "ratings"), f"{home}/table")
+    table = working_table(spark, "ratings")
+    return load_ratings(spark, f"{home}/movie_ratings", f"{home}/movies", table, f"{home}/table")
 
 
 def ratings_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:

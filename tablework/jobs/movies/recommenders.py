@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tablework.functions.numbers import is_finite
 from tablework.jobs.movies.ratings import SPLIT_SEED, THREE_WAY_SPLIT
+from tablework.jobs.tables import read_table
 from tablework.ml.factors import FactorSettings, fit_factors
 from tablework.ml.quality import rmse
 from tablework.ml.tracking import Run, RunRecord
 from tablework.ml.tuning import cross_validate_factors
 from tablework.operators.sampling import deal_rows
-from tablework.sources.tables import local_table, read_table
+from tablework.sources.local import local_table
 from tablework.workspace import materialized, new_folder
 
 MOVIE_FACTORS = FactorSettings(rank=10, iterations=5, regularisation=0.01)
@@ -23,9 +24,9 @@ PRODUCT_FACTORS = FactorSettings(rank=2, iterations=5, regularisation=0.1, seed=
 FACTOR_GRID = tuple(FactorSettings(rank, 5, regularisation) for rank in (2, 10) for regularisation in (0.01, 0.1))
 
 
-def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def usable_ratings(movie_ratings: DataFrame) -> DataFrame:
     """The finite movie ratings as `user_id`, `item_id` and `rating`."""
-    ratings = read_table(spark, data_dir, "movie_ratings").where(is_finite(F.col("rating")))
+    ratings = movie_ratings.where(is_finite(F.col("rating")))
     return ratings.select("user_id", F.col("movie_id").alias("item_id"), "rating")
 
 
@@ -44,8 +45,8 @@ def train_and_test(
 
 def movie_recommender_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating beside its prediction by a recommender fitted to four fifths, and the error on the rest."""
-    shares = {"train": 0.8, "test": 0.2}
-    scored, _ = train_and_test(usable_ratings(spark, data_dir), shares, MOVIE_FACTORS, new_folder(spark, "recommender"))
+    ratings = usable_ratings(read_table(spark, data_dir, "movie_ratings"))
+    scored, _ = train_and_test(ratings, {"train": 0.8, "test": 0.2}, MOVIE_FACTORS, new_folder(spark, "recommender"))
     return scored.withColumnRenamed("item_id", "movie_id")
 
 
@@ -68,7 +69,7 @@ def recommender_cross_validation(
     spark: SparkSession, data_dir: str, grid: Sequence[FactorSettings] = FACTOR_GRID
 ) -> DataFrame:
     """The error of each rank and regularisation on each of three folds, and which setting is best on average."""
-    errors = cross_validate_factors(usable_ratings(spark, data_dir), grid)
+    errors = cross_validate_factors(usable_ratings(read_table(spark, data_dir, "movie_ratings")), grid)
     known = defaultdict(list)
     for error in errors:
         if error.rmse is not None:
@@ -78,9 +79,10 @@ def recommender_cross_validation(
     report = local_table(
         spark,
         [
-            (e.settings.rank, e.settings.regularisation, e.fold, e.n_rows, e.rmse, means.get(e.settings), e.settings == best)
-            for e in errors
+            (settings.rank, settings.regularisation, fold, n_rows, error, means.get(settings), settings == best)
+            for settings, fold, n_rows, error in errors
         ],
-        "factor_rank int, regularisation double, fold int, fold_rows bigint, rmse double, mean_rmse double, is_best boolean",
+        "factor_rank int, regularisation double, fold int, fold_rows bigint, rmse double, mean_rmse double, "
+        "is_best boolean",
     )
     return report.withColumn("regularisation", F.col("regularisation").cast("decimal(3,2)"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tablework.functions.numbers import finite, round_down
 from tablework.functions.text import pieces, title_year
+from tablework.jobs.tables import read_table
 from tablework.operators.ordering import top_rows_per_group
-from tablework.sources.tables import read_table
 
 # A mean says little about a movie unless it rests on more ratings than this.
 FEW_RATINGS = 30

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tablework.jobs.movies.recommenders import MOVIE_FACTORS, usable_ratings
 from tablework.jobs.movies.reports import movie_year
+from tablework.jobs.tables import read_table
 from tablework.ml.clusters import with_clusters
 from tablework.ml.factors import FactorModel, fit_factors
 from tablework.ml.matching import with_best_matches
 from tablework.operators.joins import lookup_join
 from tablework.sources.catalog import save_table, working_table
-from tablework.sources.tables import read_table
 from tablework.workspace import materialized, new_folder
 
 LIST_LENGTH = 10
@@ -23,7 +23,7 @@ def _saved(rows: DataFrame, table: str) -> DataFrame:
 
 def saved_factors(spark: SparkSession, data_dir: str) -> FactorModel:
     """Fit factors to all ratings; replace `tablework.user_factors` and `tablework.movie_factors` with them."""
-    model = fit_factors(usable_ratings(spark, data_dir), MOVIE_FACTORS)
+    model = fit_factors(usable_ratings(read_table(spark, data_dir, "movie_ratings")), MOVIE_FACTORS)
     return FactorModel(_saved(model.users, "user_factors"), _saved(model.items, "movie_factors"), model.rank)
 
 
@@ -68,7 +68,8 @@ def recommend_for(model: FactorModel, user_ids: DataFrame, movie_ids: DataFrame)
 def chosen_recommendations(spark: SparkSession, data_dir: str, n_chosen: int = 3) -> DataFrame:
     """Top lists on request: for the users and the movies with the smallest ids, out of all candidates."""
     model = saved_factors(spark, data_dir)
-    return recommend_for(model, *(side.select("id").orderBy("id").limit(n_chosen) for side in (model.users, model.items)))
+    user_ids, movie_ids = (side.select("id").orderBy("id").limit(n_chosen) for side in (model.users, model.items))
+    return recommend_for(model, user_ids, movie_ids)
 
 
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

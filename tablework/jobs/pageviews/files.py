@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.hashing import file_position
+from tablework.functions.times import parse_time
+from tablework.jobs.tables import SCHEMAS, read_table
 from tablework.operators.checks import expect_schema
+from tablework.operators.profile import rows_per_partition
+from tablework.sources.catalog import save_table, working_table
 from tablework.sources.delimited import TABS, read_delimited, write_delimited
 from tablework.sources.parquet import export_evenly, export_sorted, file_number, with_position
-from tablework.sources.tables import read_table
 from tablework.workspace import new_folder
 
-PAGECOUNT_SCHEMA = "project string, article string, requests int, bytes_served bigint, captured_at string, site string"
-
 
 def read_page_traffic(spark: SparkSession, source: str, header: bool = True) -> DataFrame:
     """Read tab-separated page traffic by position. A header that names other columns fails the read."""
-    pages = read_delimited(spark, source, replace(TABS, header=header), PAGECOUNT_SCHEMA)
-    return expect_schema(pages, PAGECOUNT_SCHEMA)
+    pages = read_delimited(spark, source, replace(TABS, header=header), SCHEMAS["pagecounts"])
+    return expect_schema(pages, SCHEMAS["pagecounts"])
 
 
 def pagecounts_tsv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +42,21 @@ def pagecounts_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.desc_nulls_last("requests"), F.asc_nulls_last("project"), F.asc_nulls_last("article")]
     pages = read_table(spark, data_dir, "pagecounts").select("project", "article", "requests")
     return with_position(export_sorted(pages, new_folder(spark, "pagecounts"), order, file_position()), "sort_position")
+
+
+def archive_by_day(pages: DataFrame, table: str, path: str) -> DataFrame:
+    """Replace the named table at `path` with the page traffic in a folder per `capture_date`."""
+    dated = pages.withColumn("capture_date", F.to_date(parse_time(F.col("captured_at"), "T")))
+    return save_table(dated, table, path, partition_by=["capture_date"])
+
+
+def pageview_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and requests in each day's folder of the archive; unreadable times share the null day."""
+    pages = read_table(spark, data_dir, "pagecounts")
+    archive = archive_by_day(pages, working_table(spark, "page_traffic"), new_folder(spark, "page-traffic"))
+    return archive.groupBy("capture_date").agg(F.count("*").alias("n_rows"), F.sum("requests").alias("total_requests"))
+
+
+def pagecounts_partition_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each task of a scan of the page traffic gets, to see whether its files need rebalancing."""
+    return rows_per_partition(read_table(spark, data_dir, "pagecounts"))

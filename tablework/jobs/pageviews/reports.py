@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.times import parse_time
+from tablework.jobs.tables import read_table
 from tablework.operators.ordering import top_rows
-from tablework.sources.tables import read_table
 
 _RECORD_SCHEMA = "project string, article string, requests int, bytes_served bigint"
 
@@ -63,8 +63,9 @@ def article_name_totals(
         )
         for name, fits in rules.items()
     ]
-    pages = read_table(spark, data_dir, "pagecounts").where(F.col("project") == project)
-    return pages.where(rules["suffix"] | rules["prefix"]).agg(F.array(totals).alias("totals")).select(F.inline("totals"))
+    is_wanted = (F.col("project") == project) & (rules["suffix"] | rules["prefix"])
+    pages = read_table(spark, data_dir, "pagecounts").where(is_wanted)
+    return pages.agg(F.array(totals).alias("totals")).select(F.inline("totals"))
 
 
 def pageview_site_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

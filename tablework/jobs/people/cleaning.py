@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.text import dashed_ssn, without_dashes
+from tablework.jobs.tables import SCHEMAS, read_table
 from tablework.operators.dedup import distinct_normalized
 from tablework.sources.delimited import COLONS, read_delimited, write_delimited
 from tablework.sources.parquet import export_evenly
-from tablework.sources.tables import read_table
 from tablework.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
-PERSON_SCHEMA = (
-    "first_name string, middle_name string, last_name string, gender string, birth_date date, salary int, ssn string"
-)
-
 
 def distinct_people(people: DataFrame) -> DataFrame:
     """One record, in its original form, of those that differ only in name case or dashes in the number."""
@@ -27,7 +23,8 @@ def distinct_people(people: DataFrame) -> DataFrame:
 
 def dedup_people_files(spark: SparkSession, source: str, target: str, n_files: int = 8) -> DataFrame:
     """Replace the Parquet folder `target` with the distinct persons of the colon-separated files at `source`."""
-    written = export_evenly(distinct_people(read_delimited(spark, source, COLONS, PERSON_SCHEMA)), target, n_files)
+    people = read_delimited(spark, source, COLONS, SCHEMAS["people"])
+    written = export_evenly(distinct_people(people), target, n_files)
     logger.info("%s holds %d persons", target, written.count())
     return written
 

@@ -4,23 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import finite, is_finite
+from tablework.jobs.tables import SCHEMAS, read_table
 from tablework.operators.checks import expect_schema
-from tablework.operators.distributions import quantile_grid
+from tablework.operators.distributions import box_plot, quantile_grid
 from tablework.operators.joins import lookup_join
+from tablework.operators.ordering import top_rows
 from tablework.sources.catalog import save_table, working_table
 from tablework.sources.delimited import COMMAS, read_delimited, write_delimited
-from tablework.sources.tables import read_table
+from tablework.sources.local import local_table
 from tablework.workspace import new_folder
 
-PRODUCT_SCHEMA = (
-    "product_id bigint, category string, brand string, model string, price double, "
-    "processor string, screen_size string, display string"
-)
-
 
 def load_catalog(spark: SparkSession, source: str, table: str, path: str) -> DataFrame:
     """Replace the named product table at `path` with the quoted CSV files at `source`, and check its columns."""
-    return expect_schema(save_table(read_delimited(spark, source, COMMAS, PRODUCT_SCHEMA), table, path), PRODUCT_SCHEMA)
+    products = read_delimited(spark, source, COMMAS, SCHEMAS["products"])
+    return expect_schema(save_table(products, table, path), SCHEMAS["products"])
 
 
 def product_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +28,19 @@ def product_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_catalog(spark, f"{home}/csv", working_table(spark, "products"), f"{home}/products")
 
 
+def product_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that inference gives each column of the catalogue's CSV files, beside the declared one.
+
+    It shows what a load without a schema would get, such as ids that are too narrow for later deliveries.
+    """
+    folder = new_folder(spark, "catalog")
+    products = read_table(spark, data_dir, "products")
+    write_delimited(products, folder, COMMAS)
+    inferred = dict(read_delimited(spark, folder, COMMAS).dtypes)
+    report = [(name, declared, inferred[name]) for name, declared in products.dtypes]
+    return local_table(spark, report, "column_name string, declared_type string, inferred_type string")
+
+
 def product_catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, distinct models and the range of finite prices, per brand and for the whole catalogue."""
     price = finite(F.col("price"))
@@ -61,6 +72,20 @@ def brand_price_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
     return _price_ceilings(_priced_products(spark, data_dir))
 
 
+def most_expensive_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The products with the highest finite prices; the smaller id wins a tie."""
+    priced = _priced_products(spark, data_dir).select("product_id", "brand", "model", "price")
+    return top_rows(priced, [F.desc("price"), F.asc("product_id")], k)
+
+
+def top_brand_price_spread(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """A box plot of the prices of the named brands that lead `brand_price_ceiling`."""
+    priced = _priced_products(spark, data_dir).where(F.col("brand").isNotNull())
+    leaders = _price_ceilings(priced).orderBy(F.desc("max_price"), "brand").limit(k)
+    boxes = box_plot(lookup_join(priced, leaders, ["brand"], "left_semi"), ["brand"], "price")
+    return boxes.toDF("brand", "n_prices", "min_price", "q1", "median_price", "q3", "max_price")
+
+
 def price_quantile_pairs(spark: SparkSession, data_dir: str, limit: float = 200) -> DataFrame:
     """The 101 points of a quantile-quantile plot: prices below `limit` against those from it upward.
 
@@ -82,7 +107,7 @@ def price_quantile_pairs(spark: SparkSession, data_dir: str, limit: float = 200)
 
 
 def _priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "products").where(is_finite(F.col("price"))).select("brand", "price")
+    return read_table(spark, data_dir, "products").where(is_finite(F.col("price")))
 
 
 def _price_ceilings(priced: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablework.functions.numbers import finite, is_finite, line_amount
 from tablework.functions.times import parse_time
+from tablework.jobs.tables import capture_queue, read_table, stream_queue
 from tablework.operators.checks import CheckFailed, expect_schema
 from tablework.operators.joins import lookup_join
 from tablework.operators.merge import Merge
-from tablework.sources.tables import read_table
 from tablework.streaming.control import StreamRun, finish
-from tablework.streaming.queues import capture_queue, decode_messages, stream_capture, stream_queue
+from tablework.streaming.queues import decode_messages, stream_capture
 from tablework.streaming.sinks import apply_batches, output_table, upsert_latest
 from tablework.streaming.windows import per_window, trailing_sums
 from tablework.versioned import BatchMark, VersionedTable, compact, merge_into
@@ -30,7 +30,7 @@ ENRICHED_ORDER = (
 def brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's number of order lines and their finite value at list price, less the discount."""
     lines = read_table(spark, data_dir, "lineitem").select("l_partkey", "l_quantity", "l_discount")
-    parts = read_table(spark, data_dir, "part").select(F.col("p_partkey").alias("l_partkey"), "p_brand", "p_retailprice")
+    parts = read_table(spark, data_dir, "part").selectExpr("p_partkey AS l_partkey", "p_brand", "p_retailprice")
     amount = line_amount(F.col("l_quantity"), F.col("l_discount"), F.col("p_retailprice"))
     return (
         lookup_join(lines, parts, ["l_partkey"])
@@ -83,7 +83,9 @@ def decode_orders(messages: DataFrame) -> DataFrame:
     )
 
 
-def start_order_upserts(messages: DataFrame, products: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
+def start_order_upserts(
+    messages: DataFrame, products: DataFrame, table: VersionedTable, run: StreamRun
+) -> StreamingQuery:
     """Keep the enriched order table current: a message replaces the line with its `rowguid`, or adds one."""
 
     def enrich(batch: DataFrame) -> DataFrame:

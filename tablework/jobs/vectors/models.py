@@ -7,24 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import is_finite
+from tablework.jobs.tables import read_table
 from tablework.ml.clusters import silhouettes
 from tablework.ml.network import fit_network, with_predicted_label
 from tablework.operators.sampling import drawn_part
-from tablework.sources.tables import read_table
 from tablework.workspace import checkpointed, new_folder
 
 DIMENSIONS = 64
 
 
-def labelled_vectors(spark: SparkSession, data_dir: str, dimensions: int = DIMENSIONS) -> DataFrame:
+def labelled_vectors(embeddings: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """The embeddings that have a label and exactly `dimensions` finite numbers."""
     is_whole = (F.size("embedding") == dimensions) & F.forall("embedding", is_finite)
-    return read_table(spark, data_dir, "embeddings").where(F.col("label").isNotNull() & is_whole)
+    return embeddings.where(F.col("label").isNotNull() & is_whole)
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each label's vectors stand apart from the others, from -1 to 1, and the mean over all vectors."""
-    clusters = checkpointed(silhouettes(labelled_vectors(spark, data_dir), "label", "embedding"))
+    vectors = labelled_vectors(read_table(spark, data_dir, "embeddings"))
+    clusters = checkpointed(silhouettes(vectors, "label", "embedding"))
     overall = clusters.agg(F.sum(F.col("silhouette") * F.col("n_vectors")) / F.sum("n_vectors"))
     return clusters.withColumn("overall_silhouette", overall.scalar())
 
@@ -35,7 +36,8 @@ def distributed_network_training(spark: SparkSession, data_dir: str, hidden: Seq
     `test_accuracy` is the share of the other fifth that it gets right.
     """
     split = drawn_part(["vec_id"], {"train": 0.8, "test": 0.2}, seed=1)
-    vectors, weights = labelled_vectors(spark, data_dir).withColumn("split_name", split), new_folder(spark, "network")
+    vectors = labelled_vectors(read_table(spark, data_dir, "embeddings")).withColumn("split_name", split)
+    weights = new_folder(spark, "network")
     fit_network(vectors.where("split_name = 'train'"), "embedding", "label", hidden).save(weights)
     scored = with_predicted_label(vectors, PipelineModel.load(weights), "embedding").select(
         "vec_id", "label", "split_name", F.col("prediction").cast("int")

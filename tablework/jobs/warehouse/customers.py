@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.jobs.tables import read_table
 from tablework.sources.catalog import save_table, working_table
-from tablework.sources.tables import read_table
 from tablework.workspace import new_folder
 
 

@@ -54,7 +54,8 @@ def silhouettes(rows: DataFrame, cluster: str, vector: str) -> DataFrame:
         F.get(F.array_remove("matches.id", F.col("own")), 0).alias("other"),
     )
     for role in ("own", "other"):
-        placed = lookup_join(placed, moments.select(F.col("id").alias(role), F.struct("*").alias(f"{role}_cluster")), [role], "left")
+        lookup = moments.select(F.col("id").alias(role), F.struct("*").alias(f"{role}_cluster"))
+        placed = lookup_join(placed, lookup, [role], "left")
 
     own, other = F.col("own_cluster"), F.col("other_cluster")
     to_own, to_other = (squared_distance(F.col("point"), c["mean"]) + c["variance"] for c in (own, other))

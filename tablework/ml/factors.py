@@ -15,8 +15,8 @@ from tablework.operators.joins import lookup_join
 from tablework.operators.ordering import with_running_total
 from tablework.plans.parallel import side_by_side
 from tablework.plans.sizing import partitions_for
+from tablework.sources.local import local_table
 from tablework.sources.storage import Folder
-from tablework.sources.tables import local_table
 from tablework.workspace import materialized, shared_root
 
 FACTOR_SCHEMA = "id bigint, features array<float>"

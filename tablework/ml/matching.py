@@ -72,7 +72,8 @@ def _into_bands(candidates: DataFrame, bound: ScoreBound, band_rows: int) -> Dat
 
     reaching = candidates.mapInArrow(add_reach, _extended(candidates, "_reach double"))
     ranked = with_running_total(reaching, [F.col("_reach").desc(), F.col("id")], F.lit(1))
-    return materialized(ranked.select(*reaching.columns, floor_div(F.col("preceding"), band_rows).alias("_band")), "bands")
+    band = floor_div(F.col("preceding"), band_rows)
+    return materialized(ranked.select(*reaching.columns, band.alias("_band")), "bands")
 
 
 def _match_first_band(queries: DataFrame, band: Band, k: int, later_reaches: np.ndarray) -> DataFrame:

@@ -24,7 +24,8 @@ def fit_network(
     In every iteration each worker computes the gradient of its own share of the rows. The gradients are
     summed in a tree and all workers go on from the same weights, so losing one costs only its share's work.
     """
-    n_rows, width, n_classes = rows.agg(F.count("*"), F.max(F.size(column(vector))), F.count_distinct(column(label))).first()
+    sizes = rows.agg(F.count("*"), F.max(F.size(column(vector))), F.count_distinct(column(label)))
+    n_rows, width, n_classes = sizes.first()
     if not 0 < n_classes <= MAX_CLASSES:
         raise ValueError(f"a network tells apart 1 to {MAX_CLASSES:,} classes, not {n_classes:,}")
     indexer = StringIndexer(inputCol=label, outputCol="_class").fit(rows)
@@ -40,7 +41,8 @@ def fit_network(
         rawPredictionCol="_raw",
         probabilityCol="_chances",
     ).fit(checkpointed(training.repartition(shares)))
-    return PipelineModel([network, IndexToString(inputCol="_predicted_class", outputCol="_label", labels=indexer.labels)])
+    to_label = IndexToString(inputCol="_predicted_class", outputCol="_label", labels=indexer.labels)
+    return PipelineModel([network, to_label])
 
 
 def with_predicted_label(rows: DataFrame, model: PipelineModel, vector: str) -> DataFrame:

@@ -18,11 +18,14 @@ def straight_line(rows: DataFrame, x: str, y: str) -> DataFrame:
     """
     pair = column(y), column(x)
     return rows.agg(
-        F.regr_count(*pair).alias("n_rows"), F.regr_slope(*pair).alias("slope"), F.regr_intercept(*pair).alias("intercept")
+        F.regr_count(*pair).alias("n_rows"),
+        F.regr_slope(*pair).alias("slope"),
+        F.regr_intercept(*pair).alias("intercept"),
     )
 
 
 def fit_linear_model(rows: DataFrame, inputs: Sequence[str], target: str) -> PipelineModel:
     """Fit `target` to several finite inputs through the normal equations. The model adds `prediction`."""
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="_features")
-    return Pipeline(stages=[assembler, LinearRegression(featuresCol="_features", labelCol=target, solver="normal")]).fit(rows)
+    regression = LinearRegression(featuresCol="_features", labelCol=target, solver="normal")
+    return Pipeline(stages=[assembler, regression]).fit(rows)

@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablework.functions.times import from_instant
-from tablework.sources.tables import local_table
+from tablework.functions.times import current_second
+from tablework.sources.local import local_table
 
 _RUN_SCHEMA = (
     "run_id string, parent_run_id string, name string, "
@@ -45,7 +44,7 @@ class RunRecord:
             (r.run_id, r.parent_run_id, r.name, {k: str(v) for k, v in r.settings.items()}, r.metrics, r.model_path)
             for r in runs
         ]
-        stamped = local_table(self.spark, rows, _RUN_SCHEMA).withColumn("recorded_at", from_instant(F.current_timestamp()))
+        stamped = local_table(self.spark, rows, _RUN_SCHEMA).withColumn("recorded_at", current_second())
         stamped.coalesce(1).write.parquet(f"{self.path}/runs", "append")
 
     def runs(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
@@ -25,8 +26,7 @@ class Trial:
     quality: Row
 
 
-@dataclass(frozen=True)
-class FoldError:
+class FoldError(NamedTuple):
     """The error on one fold of factors fitted to all other folds; None if no row of it could be predicted."""
 
     settings: FactorSettings

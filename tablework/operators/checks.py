@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tablework.functions.names import as_schema
+
 
 class SchemaMismatch(ValueError):
     """Rows do not have the columns that a job or a table expects."""
@@ -25,7 +27,7 @@ def expect_schema(rows: DataFrame, schema: StructType | str) -> DataFrame:
 
     Reads no data, so it also works on a stream.
     """
-    expected = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    expected = as_schema(schema)
     mismatches = [
         f"column {position}: expected {_described(wanted)}, found {_described(found)}"
         for position, (wanted, found) in enumerate(zip_longest(expected, rows.schema), start=1)

@@ -36,7 +36,8 @@ def quantile_grid(rows: DataFrame, by: Sequence[str], value: str, steps: int) ->
     below, above = F.min("_value"), F.max("_value")
     share_above = F.col("step") * (F.col("n_values") - 1) % steps / steps
     return (
-        placed.select(*columns(by), "_value", F.col("group_total").alias("n_values"), F.explode(own_steps).alias("step"))
+        placed.withColumn("step", F.explode(own_steps))
+        .withColumnRenamed("group_total", "n_values")
         .groupBy(*columns(by), "n_values", "step")
         .agg((below + (above - below) * share_above).alias("quantile"))
         .withColumn("step", F.col("step").cast("int"))

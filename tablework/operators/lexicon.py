@@ -1,5 +1,7 @@
 """Sentiment of texts from a lexicon that is a table of its own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +10,16 @@ from tablework.functions.text import words
 from tablework.operators.joins import lookup_join
 
 
-def with_sentiment(rows: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
-    """Add `sentiment`: the mean weight of a text's listed words, 0 without any and null for null.
+def lexicon_scores(rows: DataFrame, keys: Sequence[str], text: str, lexicon: DataFrame) -> DataFrame:
+    """The `keys` of each row and `sentiment`: the mean weight of its listed words, 0 without any, null for null.
 
-    `key` is unique and never null. `lexicon` has a lower-case `word` and its `weight`, and may have any
-    size. Scores equal those of `functions.sentiment.sentiment`, which is cheaper for a short list.
+    `keys` identify a row. `lexicon` has a lower-case `word` and its `weight`, and may have any size. Scores
+    equal those of `functions.sentiment.sentiment`, which is cheaper for a short list.
     """
-    occurrences = rows.select(column(key), F.explode(words(column(text))).alias("_word"))
+    occurrences = rows.select(
+        *columns(keys), column(text).isNotNull().alias("_has_text"), F.explode_outer(words(column(text))).alias("_word")
+    )
     weights = lexicon.select(F.col("word").alias("_word"), F.col("weight").alias("_weight"))
-    weighted = lookup_join(occurrences.withColumn("_word", F.lower("_word")), weights, ["_word"])
-    means = weighted.groupBy(column(key)).agg(F.avg("_weight").alias("_mean"))
-    score = F.when(column(text).isNotNull(), F.coalesce("_mean", F.lit(0.0)))
-    return rows.join(means, [key], "left").select(*columns(rows.columns), score.alias("sentiment"))
+    weighted = lookup_join(occurrences.withColumn("_word", F.lower("_word")), weights, ["_word"], "left")
+    score = F.when(F.some("_has_text"), F.coalesce(F.avg("_weight"), F.lit(0.0)))
+    return weighted.groupBy(columns(keys)).agg(score.alias("sentiment"))

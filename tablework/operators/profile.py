@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType,
 
 from tablework.functions.names import column
 from tablework.functions.numbers import finite
-from tablework.sources.tables import local_table
+from tablework.sources.local import local_table
 
 
 def _cell(position: int, field: StructField) -> Column:

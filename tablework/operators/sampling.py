@@ -44,5 +44,6 @@ def deal_rows(rows: DataFrame, name: str, weights: Mapping[str | int, float], se
     runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(_COPIES_PER_RUN))))
     later_runs = runs.where(F.col("_first") > 1).repartition(shuffle_partitions(rows.sparkSession), "_first")
     last = F.least(F.col("_first") + (_COPIES_PER_RUN - 1), "_copies")
-    numbered = runs.where(F.col("_first") == 1).union(later_runs).withColumn("_copy", F.explode(F.sequence("_first", last)))
+    first_runs = runs.where(F.col("_first") == 1)
+    numbered = first_runs.union(later_runs).withColumn("_copy", F.explode(F.sequence("_first", last)))
     return numbered.select(*columns(rows.columns), drawn_part([*rows.columns, "_copy"], weights, seed).alias(name))

@@ -52,7 +52,7 @@ class ZOrder:
         # A binary search for the number of cut points below the value, one bit per projection.
         for bit in reversed(range(_BITS)):
             keyed = keyed.withColumns({bucket_name(name): _advanced(name, 1 << bit) for name in self.names})
-        z_value = interleave_bits(columns(buckets), _BITS).alias(Z_VALUE)
+        z_value = interleave_bits([column(bucket) for bucket in buckets], _BITS).alias(Z_VALUE)
         return keyed.select(*columns([*rows.columns, *buckets]), z_value)
 
 

@@ -1,5 +1,6 @@
 """Named tables in the session's catalog."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,18 +34,20 @@ def working_table(spark: SparkSession, table: str) -> str:
     return f"tablework.{table}"
 
 
-def save_table(rows: DataFrame, table: str, path: str | None = None) -> DataFrame:
+def save_table(rows: DataFrame, table: str, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a named Parquet table and return it as read back.
 
     With a path the table is external, so dropping it leaves its files; without one the catalog owns them.
-    A database named in `table` is created if it is absent.
+    A database named in `table` is created if it is absent. A partitioned table is rebalanced first, which
+    gives a small partition one file and spreads a large one over many tasks.
     """
     spark = rows.sparkSession
     database = table.rpartition(".")[0]
     if database and not spark.catalog.databaseExists(database):
         ensure_database(spark, database)
-    writer = rows.write.option("path", path) if path else rows.write
-    writer.saveAsTable(table, format="parquet", mode="overwrite")
+    arranged = rows.hint("rebalance", *columns(partition_by)) if partition_by else rows
+    writer = arranged.write.option("path", path) if path else arranged.write
+    writer.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=list(partition_by) or None)
     return spark.table(table)
 
 

@@ -1,4 +1,4 @@
-"""The tables of a data folder, each stored as `<name>.parquet` (one file or a folder of files)."""
+"""Small tables made in Python."""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,11 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """Read a table. A declared schema picks its columns and saves the job that reads a footer."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+from tablework.functions.names import as_schema
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -19,6 +15,6 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
     They travel as Arrow and become part of the plan, so their size is known and no Python worker starts.
     """
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    declared = as_schema(schema)
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 
 from tablework.functions.names import columns
 from tablework.operators.joins import lookup_join
+from tablework.sources.local import local_table
 from tablework.sources.storage import Folder
-from tablework.sources.tables import local_table
 
 
-def export(rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "snappy") -> DataFrame:
-    """Write the rows, in one subfolder per value of `partition_by` if that is given.
-
-    Rebalancing gives a small value one file and spreads a large one over many tasks.
-    """
-    arranged = rows.hint("rebalance", *columns(partition_by)) if partition_by else rows
-    arranged.write.partitionBy(*partition_by).parquet(path, mode="overwrite", compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(columns(rows.columns))
+def export(rows: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
+    """Write the rows as they are partitioned, without a shuffle."""
+    rows.write.parquet(path, mode="overwrite", compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def export_evenly(rows: DataFrame, path: str, n_files: int) -> DataFrame:

@@ -45,13 +45,18 @@ class Folder:
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._system.setTimes(self._at(name), epoch_millis, -1)
 
-    def publish(self, draft: str, name: str) -> None:
-        """Give the subfolder `draft` its final name in one step; fail if that name is taken."""
-        if self.exists(name) or not self._system.rename(self._at(draft), self._at(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+    def publish(self, draft: str, name: str) -> bool:
+        """Give the subfolder `draft` its final name in one step. False, with the draft kept, if the name is taken."""
+        if self.exists(name):
+            return False
+        if not self._system.rename(self._at(draft), self._at(name)):
+            raise OSError(f"could not rename {draft} to {name} in {self.path}")
         # Hadoop puts the draft inside a folder that another writer made in the meantime.
-        if self.exists(f"{name}/{draft.rpartition('/')[2]}"):
-            raise FileExistsError(f"{self.path}/{name}")
+        nested = f"{name}/{draft.rpartition('/')[2]}"
+        if self.exists(nested):
+            self._system.rename(self._at(nested), self._at(draft))
+            return False
+        return True
 
     def remove_file(self, name: str) -> bool:
         """Remove one file, never a tree. Tells whether it was there."""

@@ -6,23 +6,11 @@ from pyspark.sql import functions as F
 from tablework.functions.messages import decode_body
 from tablework.operators.reshape import with_fields
 from tablework.sources.storage import Folder
-from tablework.sources.tables import read_table
-from tablework.streaming.replay import deliver_by_day
-from tablework.streaming.sources import borrowed_schema, stream_files, stream_table
+from tablework.streaming.sources import borrowed_schema, stream_files
 
 ENVELOPE = "sequence_number bigint, hub string, enqueued_time timestamp_ntz, body binary"
 
 
-def stream_queue(spark: SparkSession, data_dir: str, hub: str) -> DataFrame:
-    """Stream one queue of the table `hub_messages` from its first message."""
-    return stream_table(spark, data_dir, "hub_messages").where(F.col("hub") == hub)
-
-
-def capture_queue(spark: SparkSession, data_dir: str, hub: str, capture: str) -> None:
-    """Lay one queue of the table `hub_messages` out as a capture tree."""
-    deliver_by_day(read_table(spark, data_dir, "hub_messages").where(F.col("hub") == hub), capture, "enqueued_time")
-
-
 def stream_capture(spark: SparkSession, capture: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a year/month/day tree of captured messages.
 

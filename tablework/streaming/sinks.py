@@ -88,9 +88,12 @@ def upsert_totals(totals: DataFrame, keys: Sequence[str], run: StreamRun) -> Str
     """
     table = output_table(totals.sparkSession, run)
     table.create(totals.schema)
-    merge = Merge(keys, nulls_match=True)
+
+    def commit(changed: DataFrame, mark: BatchMark) -> None:
+        merge_into(table, changed, Merge(keys, nulls_match=True), batch=mark)
+
     with _state_per_core(totals):
-        return apply_batches(totals, table, lambda batch, mark: merge_into(table, batch, merge, batch=mark), run, "update")
+        return apply_batches(totals, table, commit, run, "update")
 
 
 def upsert_latest(

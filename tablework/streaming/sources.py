@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablework.sources.tables import read_table
-
 
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType | str, files_per_batch: int | None = None
@@ -20,10 +18,3 @@ def stream_files(
 def borrowed_schema(spark: SparkSession, path: str, file_format: str) -> StructType:
     """The schema of the files that are already below a folder, for a stream that will follow it."""
     return spark.read.load(path, file_format, recursiveFileLookup=True).schema
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a table of a data folder in place, without copying it."""
-    # A stream's path must be a folder or a pattern. The braces make it a pattern, so one file will do too.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return stream_files(spark, pattern, "parquet", read_table(spark, data_dir, name).schema, files_per_batch)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tablework.operators.merge import IS_AMBIGUOUS, IS_UPDATED, Merge, assigned
 from tablework.plans.caching import cached
+from tablework.versioned.files import by_partition, file_uri, files_at
 from tablework.versioned.history import BatchMark, DataFile, Version
-from tablework.versioned.table import VersionedTable, by_partition, conformed, file_uri, files_at, fitted_schema
+from tablework.versioned.schemas import conformed, fitted_schema
+from tablework.versioned.table import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -43,10 +45,17 @@ def merge_into(
     """
     parent = table.version()
     widened = replace(parent, schema=fitted_schema(parent.schema, source.schema, extend_schema))
+
+    def commit(rows: DataFrame, touched: Sequence[DataFile] = (), n_updated: int = 0) -> Version:
+        arranged = by_partition(rows, parent.partition_by)
+        return table.replace_files("merge", parent, touched, arranged, rows_updated=n_updated, batch=batch)
+
+    if merge.insert and not parent.files:
+        return commit(conformed(source, widened.schema))
+
     with cached(source) as changes:
-        located = table.scan(widened, parent.files, file_uri().alias("_file"))
         hits = (
-            merge.pair(located, changes)
+            merge.pair(table.scan(widened, parent.files, file_uri()), changes)
             .groupBy("_file")
             .agg(F.count_if(IS_UPDATED).alias("updated"), F.count_if(IS_AMBIGUOUS).alias("ambiguous"))
             .collect()
@@ -65,15 +74,7 @@ def merge_into(
             rows = merge.updated(rows, changes)
         if merge.insert:
             rows = rows.union(conformed(merge.unmatched(matched, changes) if hits else changes, widened.schema))
-        return table.commit(
-            "merge",
-            parent,
-            by_partition(rows, parent.partition_by),
-            touched,
-            partition_by=parent.partition_by,
-            rows_updated=sum(hit["updated"] for hit in hits),
-            batch=batch,
-        )
+        return commit(rows, touched, sum(hit["updated"] for hit in hits))
 
 
 def update_rows(table: VersionedTable, condition: Column, values: Mapping[str, Column]) -> Version:
@@ -83,7 +84,7 @@ def update_rows(table: VersionedTable, condition: Column, values: Mapping[str, C
     rows = table.scan(parent, touched).select(assigned(parent.schema, condition, values))
     if parent.partition_by in values:
         rows = by_partition(rows, parent.partition_by)
-    return table.commit("update", parent, rows, touched, partition_by=parent.partition_by, rows_updated=n_rows)
+    return table.replace_files("update", parent, touched, rows, rows_updated=n_rows)
 
 
 def delete_rows(table: VersionedTable, condition: Column) -> Version:
@@ -91,7 +92,7 @@ def delete_rows(table: VersionedTable, condition: Column) -> Version:
     parent = table.version()
     touched, _ = _files_holding(table, parent, condition)
     rows = table.scan(parent, touched).where(~condition.eqNullSafe(True))
-    return table.commit("delete", parent, rows, touched, partition_by=parent.partition_by)
+    return table.replace_files("delete", parent, touched, rows)
 
 
 def restore_rows(table: VersionedTable, version: int, keys: Sequence[str], rejects: str | None = None) -> Version:
@@ -104,6 +105,6 @@ def restore_rows(table: VersionedTable, version: int, keys: Sequence[str], rejec
 
 
 def _files_holding(table: VersionedTable, version: Version, condition: Column) -> tuple[list[DataFile], int]:
-    located = table.scan(version, version.files, file_uri().alias("_file"))
+    located = table.scan(version, version.files, file_uri())
     counts = dict(located.where(condition).groupBy("_file").count().collect())
     return files_at(version, counts), sum(counts.values())

@@ -71,6 +71,9 @@ class Version:
     def size_bytes(self) -> int:
         return sum(file.size_bytes for file in self.files)
 
+    def includes(self, batch: BatchMark) -> bool:
+        return batch.batch_id <= self.last_batches.get(batch.stream_id, -1)
+
 
 def version_folder(number: int | str) -> str:
     """The folder, inside the table, that holds a version's record and the files it wrote."""

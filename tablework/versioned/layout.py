@@ -6,12 +6,14 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablework.functions.hashing import file_position
-from tablework.functions.names import columns
+from tablework.functions.names import column, columns
 from tablework.operators.zorder import Z_VALUE, ZOrder
+from tablework.versioned.files import PARTITION, file_uri, labelled
 from tablework.versioned.history import DataFile, Version
-from tablework.versioned.table import PARTITION, VersionedTable, labelled
+from tablework.versioned.table import VersionedTable
 
 TARGET_FILE_BYTES = 1 << 30
 
@@ -49,6 +51,17 @@ def zorder(table: VersionedTable, by: Sequence[str], target_bytes: int = TARGET_
     return order
 
 
+def file_ranges(table: VersionedTable, names: Sequence[str], version: int | None = None) -> DataFrame:
+    """`n_rows` of each `file` of a version, and its `min_<name>` and `max_<name>` of some columns.
+
+    A filter skips a file whose range it misses, so the narrower these are, the better the layout.
+    """
+    chosen = table.version(version)
+    ends = [end(column(name)).alias(f"{end.__name__}_{name}") for name in names for end in (F.min, F.max)]
+    files = table.scan(chosen, chosen.files, file_uri()).groupBy(F.col("_file").alias("file"))
+    return files.agg(F.count("*").alias("n_rows"), *ends)
+
+
 def _check_order(version: Version, names: Sequence[str]) -> None:
     if version.partition_by in names:
         raise ValueError(f"cannot order by {version.partition_by}: the table is divided by it")
@@ -99,4 +112,4 @@ def _rewrite(
     if cut or not whole:
         parts.append(read(cut).repartitionByRange(max(n_ranges, 1), *sort_key))
     rows = reduce(DataFrame.union, parts).sortWithinPartitions(sort_key).select(columns([*parent.schema.names, *label]))
-    return table.commit("optimize", parent, rows, [*whole, *cut], partition_by=parent.partition_by)
+    return table.replace_files("optimize", parent, [*whole, *cut], rows)

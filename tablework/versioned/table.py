@@ -9,21 +9,18 @@ renaming a folder is atomic.
 """
 
 import uuid
-from collections import Counter
 from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from tablework.functions.names import column
-from tablework.operators.checks import SchemaMismatch
+from tablework.functions.names import as_schema, column
 from tablework.operators.compare import changed_rows
 from tablework.sources.storage import Folder
-from tablework.sources.tables import local_table
+from tablework.versioned.files import PARTITION, by_partition, file_uri, read_files, write_files
 from tablework.versioned.history import (
     RECORD_NAME,
     BatchMark,
@@ -35,8 +32,7 @@ from tablework.versioned.history import (
     to_record,
     version_folder,
 )
-
-PARTITION = "_partition"
+from tablework.versioned.schemas import conformed, fitted_schema
 
 HISTORY_SCHEMA = (
     "table_version bigint, operation string, committed_at timestamp_ntz, "
@@ -46,9 +42,48 @@ HISTORY_SCHEMA = (
 _ADDED, _REWRITTEN = "_kind=added", "_kind=rewritten"
 _ADDING_OPERATIONS = ("write", "append")
 
-# Text that survives as a folder name. Any other value, such as empty text, gets a folder named by its hash.
-_PLAIN_VALUE = r"\A[A-Za-z0-9][A-Za-z0-9 .,'&()_-]{0,63}\z"
-_HASHED = "~"
+# These do not depend on the table's other rows, so they may follow a commit that got in before them.
+_MOVABLE_OPERATIONS = ("append", "optimize")
+
+
+@dataclass(frozen=True)
+class _Draft:
+    """A change that has no version number yet."""
+
+    operation: str
+    schema: StructType
+    partition_by: str | None
+    retired: Collection[DataFile] = ()
+    rows_updated: int = 0
+    batch: BatchMark | None = None
+
+    def after(self, parent: Version | None, added: list[DataFile]) -> Version:
+        now = datetime.now(UTC).replace(tzinfo=None)
+        marks = dict([self.batch] if self.batch else [])
+        if parent is None:
+            return Version(0, self.operation, now, self.schema, self.partition_by, tuple(added), marks)
+        return Version(
+            number=parent.number + 1,
+            operation=self.operation,
+            committed_at=max(now, parent.committed_at + timedelta(milliseconds=1)),
+            schema=self.schema,
+            partition_by=self.partition_by,
+            files=(*sorted(set(parent.files) - set(self.retired)), *added),
+            last_batches={**parent.last_batches, **marks},
+        )
+
+    def row_counts(self, added: list[DataFile]) -> dict[str, int]:
+        written, dropped = (sum(file.n_rows for file in files) for files in (added, self.retired))
+        kept = 0 if self.operation == "write" else min(written, dropped)
+        return {"rows_inserted": written - kept, "rows_updated": self.rows_updated, "rows_deleted": dropped - kept}
+
+    def can_follow(self, version: Version) -> bool:
+        return (
+            self.operation in _MOVABLE_OPERATIONS
+            and (self.schema, self.partition_by) == (version.schema, version.partition_by)
+            and set(self.retired) <= set(version.files)
+            and not (self.batch and version.includes(self.batch))
+        )
 
 
 class VersionedTable:
@@ -90,7 +125,7 @@ class VersionedTable:
 
     def has_applied(self, batch: BatchMark) -> bool:
         latest = self.records.latest()
-        return latest is not None and batch.batch_id <= latest.last_batches.get(batch.stream_id, -1)
+        return latest is not None and latest.includes(batch)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later commits do not change the result."""
@@ -136,7 +171,7 @@ class VersionedTable:
         """`n_rows`, `n_files` and `size_bytes` of each partition of a version, from the files' footers."""
         chosen = self.version(version)
         partition = [column(chosen.partition_by)] if chosen.partition_by else []
-        located = self.scan(chosen, chosen.files, file_uri().alias("_file"), F.col("_metadata.file_size").alias("_size"))
+        located = self.scan(chosen, chosen.files, file_uri(), F.col("_metadata.file_size").alias("_size"))
         files = located.groupBy(*partition, "_file", "_size").agg(F.count("*").alias("_rows"))
         return files.groupBy(partition).agg(
             F.sum("_rows").alias("n_rows"), F.count("*").alias("n_files"), F.sum("_size").alias("size_bytes")
@@ -144,161 +179,72 @@ class VersionedTable:
 
     def scan(self, version: Version, files: Iterable[DataFile], *extras: Column) -> DataFrame:
         """The rows in some of a version's files. `extras` are further columns and may use `_metadata`."""
-        plain, hashed = [], []
-        for file in files:
-            (hashed if file.partition_folder.startswith(f"{PARTITION}={_HASHED}") else plain).append(file)
-        stored = [column(name) for name in version.schema.names]
-        # Taking the column from the folder name lets Spark skip the folders that a filter rules out.
-        prunable = [F.col(PARTITION).alias(n) if n == version.partition_by else column(n) for n in version.schema.names]
-        scans = [self._open(version, plain).select(*prunable, *extras)]
-        if hashed:
-            scans.append(self._open(version, hashed).select(*stored, *extras))
-        return reduce(DataFrame.union, scans)
+        return read_files(self.spark, self.path, version, files, *extras)
 
     def create(self, schema: StructType | str, partition_by: str | None = None) -> Version:
         """Start an empty table with declared columns, unless the table exists."""
         if self.exists():
             return self.version()
-        return self.commit("create", None, local_table(self.spark, [], schema), partition_by=partition_by)
+        return self._publish(_Draft("create", _stored_schema(as_schema(schema)), partition_by), None)
 
     def overwrite(
-        self, rows: DataFrame, partition_by: str | None = None, *, rebalance: bool = True, batch: BatchMark | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        *,
+        rebalance: bool = True,
+        batch: BatchMark | None = None,
     ) -> Version:
         """Replace the table's rows, columns and partitioning. Earlier versions stay readable.
 
         Without `rebalance` nothing is shuffled, and every task leaves a small file in each partition.
         """
         parent = self.records.latest()
-        retired = parent.files if parent else ()
-        arranged = by_partition(rows, partition_by) if rebalance else rows
-        return self.commit("write", parent, arranged, retired, partition_by=partition_by, batch=batch)
+        draft = _Draft("write", _stored_schema(rows.schema), partition_by, parent.files if parent else (), batch=batch)
+        return self._publish(draft, parent, by_partition(rows, partition_by) if rebalance else rows)
 
     def append(self, rows: DataFrame, *, extend_schema: bool = False, batch: BatchMark | None = None) -> Version:
         """Add rows, which must fit the table as `fitted_schema` says. A table that is absent is started."""
         parent = self.records.latest()
         if parent is None:
-            return self.commit("append", None, rows, partition_by=None, batch=batch)
+            return self._publish(_Draft("append", _stored_schema(rows.schema), None, batch=batch), None, rows)
         fitted = conformed(rows, fitted_schema(parent.schema, rows.schema, extend_schema))
-        arranged = by_partition(fitted, parent.partition_by)
-        return self.commit("append", parent, arranged, partition_by=parent.partition_by, batch=batch)
+        return self.replace_files("append", parent, (), by_partition(fitted, parent.partition_by), batch=batch)
 
-    def commit(
+    def replace_files(
         self,
         operation: str,
-        parent: Version | None,
+        parent: Version,
+        files: Collection[DataFile],
         rows: DataFrame,
-        retired: Collection[DataFile] = (),
         *,
-        partition_by: str | None,
         rows_updated: int = 0,
         batch: BatchMark | None = None,
     ) -> Version:
         """Make the version after `parent`, in which `rows`, written as they are arranged, replace some files."""
-        number = parent.number + 1 if parent else 0
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        kind = _ADDED if operation in _ADDING_OPERATIONS else _REWRITTEN
-        added = self._write_files(rows, partition_by, f"{draft}/{kind}", f"{version_folder(number)}/{kind}")
-
-        gone = set(retired)
-        now = datetime.now(UTC).replace(tzinfo=None)
-        version = Version(
-            number=number,
-            operation=operation,
-            committed_at=max(now, parent.committed_at + timedelta(milliseconds=1)) if parent else now,
-            schema=StructType([StructField(f.name, f.dataType) for f in rows.schema if f.name != PARTITION]).toNullable(),
-            partition_by=partition_by,
-            files=(*(file for file in (parent.files if parent else ()) if file not in gone), *added),
-            last_batches={**(parent.last_batches if parent else {}), **dict([batch] if batch else [])},
-        )
-        written, dropped = sum(file.n_rows for file in added), sum(file.n_rows for file in gone)
-        carried = 0 if operation == "write" else min(written, dropped)
-        counts = {"rows_inserted": written - carried, "rows_updated": rows_updated, "rows_deleted": dropped - carried}
-        self.folder.write_text(f"{draft}/{RECORD_NAME}", to_record(version, parent, counts))
-        try:
-            self.folder.publish(draft, version_folder(number))
-        except FileExistsError as error:
-            raise ConcurrentCommit(f"another writer made version {number} of {self.path}") from error
+        draft = _Draft(operation, _stored_schema(rows.schema), parent.partition_by, files, rows_updated, batch)
+        return self._publish(draft, parent, rows)
+
+    def _publish(self, draft: _Draft, parent: Version | None, rows: DataFrame | None = None) -> Version:
+        hidden = f"_drafts/{uuid.uuid4().hex}"
+        kind = _ADDED if draft.operation in _ADDING_OPERATIONS else _REWRITTEN
+        written = [] if rows is None else write_files(rows, draft.partition_by, self.path, f"{hidden}/{kind}")
+        while True:
+            final = version_folder(parent.number + 1 if parent else 0)
+            added = [file._replace(path=f"{final}/{kind}/{file.path}") for file in written]
+            version = draft.after(parent, added)
+            self.folder.write_text(f"{hidden}/{RECORD_NAME}", to_record(version, parent, draft.row_counts(added)))
+            if self.folder.publish(hidden, final):
+                break
+            parent = self.version()
+            if not draft.can_follow(parent):
+                raise ConcurrentCommit(f"another writer made version {version.number} of {self.path}")
         self.written_files.update(file.path for file in added)
         if self.name:
             self.register()
         return version
 
-    def _write_files(self, rows: DataFrame, partition_by: str | None, draft: str, final: str) -> list[DataFile]:
-        target = f"{self.path}/{draft}"
-        labelled(rows, partition_by).write.parquet(target, partitionBy=PARTITION if partition_by else None)
-        written = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(target)
-        found = written.groupBy(file_uri(), "_metadata.file_size").count().collect()
-        return [
-            DataFile(final + unquote(uri).rpartition(draft)[2], n_rows, size_bytes, len(found))
-            for uri, size_bytes, n_rows in sorted(found)
-        ]
-
-    def _open(self, version: Version, files: list[DataFile]) -> DataFrame:
-        """Read files, naming a commit's folder instead where all its files are wanted: that lists faster."""
-        wanted = Counter(file.commit_folder for file in files)
-        paths = {file.commit_folder if wanted[file.commit_folder] == file.written_with else file.path for file in files}
-        schema = version.schema
-        if version.partition_by:
-            schema = StructType([*schema, StructField(PARTITION, schema[version.partition_by].dataType)])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{path}" for path in sorted(paths)])
-
-
-def file_uri() -> Column:
-    """The address of a row's file, for use as an extra column of `VersionedTable.scan`."""
-    return F.col("_metadata.file_path")
-
-
-def files_at(version: Version, uris: Iterable[str]) -> list[DataFile]:
-    """The files of a version that have these addresses."""
-    marker = version_folder("")
-    paths = {marker + unquote(uri).rpartition(f"/{marker}")[2] for uri in uris}
-    return [file for file in version.files if file.path in paths]
-
-
-def by_partition(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Bring each partition's rows together for writing; adaptive execution splits a large one again."""
-    return rows.hint("rebalance", column(partition_by)) if partition_by else rows
-
-
-def fitted_schema(table: StructType, offered: StructType, extend: bool) -> StructType:
-    """The table's schema after taking rows with the offered columns, which are matched by name.
-
-    A changed type is refused, and so is an unknown column unless `extend` is on.
-    """
-    types = {field.name: field.dataType.simpleString() for field in table}
-    unknown = [field for field in offered if field.name not in types]
-    problems = [
-        f"column {field.name} is {types[field.name]} in the table, not {field.dataType.simpleString()}"
-        for field in offered
-        if field.name in types and field.dataType.simpleString() != types[field.name]
-    ]
-    if not extend:
-        problems += [f"the table has no column {field.name}" for field in unknown]
-    if problems:
-        raise SchemaMismatch("; ".join(problems))
-    return StructType([*table, *unknown])
-
-
-def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The rows with the columns of `schema` in its order, null where they have no such column."""
-    present = set(rows.columns)
-    return rows.select(
-        [column(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
-    )
-
-
-def labelled(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """The rows with `PARTITION`, the name of the folder that each belongs in, if the table has partitions."""
-    if partition_by is None or PARTITION in rows.columns:
-        return rows
-    return rows.withColumn(PARTITION, _partition_label(rows.schema[partition_by]))
-
-
-def _partition_label(field: StructField) -> Column:
-    value = column(field.name)
-    if isinstance(field.dataType, StringType):
-        return F.when(value.rlike(_PLAIN_VALUE), value).otherwise(F.concat(F.lit(_HASHED), F.md5(value)))
-    if isinstance(field.dataType, (IntegralType, BooleanType, DateType)):
-        return value
-    raise SchemaMismatch(f"cannot divide a table by {field.name}, a column of type {field.dataType.simpleString()}")
+
+def _stored_schema(schema: StructType) -> StructType:
+    fields = [StructField(field.name, field.dataType) for field in schema if field.name != PARTITION]
+    return StructType(fields).toNullable()
