@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablework.functions.names import quoted
+from tablework.functions.names import columns, quoted
 from tablework.workspace import shared_root
 
 

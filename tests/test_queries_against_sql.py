@@ -1,0 +1,19 @@
+"""Every query that has defining SQL returns what DuckDB finds for it."""
+
+import pytest
+
+from tablework.jobs import defining_sql, find_queries
+from tests.comparing import assert_matches_sql
+
+STATED = [pytest.param(query, id=name) for name, query in find_queries().items() if defining_sql(query)]
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_on_ordinary_tables(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), defining_sql(query), data_dir)
+
+
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize("query", STATED)
+def test_on_odd_tables_without_broadcasts(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), defining_sql(query), odd_dir)
