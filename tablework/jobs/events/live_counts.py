@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablework.functions.times import from_epoch_seconds, minute_label, to_epoch_seconds
 from tablework.jobs.tables import read_table
-from tablework.sources.json_lines import write_json_lines
-from tablework.streaming.control import StreamRun, finish
+from tablework.sources.storage import Folder
+from tablework.streaming.control import StreamRun, finish, running, wait_until_idle
+from tablework.streaming.replay import deliver_json
 from tablework.streaming.sinks import append_to_table, output_table, publish_totals, upsert_totals
 from tablework.streaming.sources import stream_files
 from tablework.streaming.windows import per_window
@@ -19,7 +20,7 @@ EPOCH_EVENT_SCHEMA = "event_id bigint, event_type string, ts bigint"
 
 def replay_events(spark: SparkSession, data_dir: str, inbox: str) -> DataFrame:
     """The stored events as a stream of JSON files with the columns of `EVENT_SCHEMA`."""
-    write_json_lines(read_table(spark, data_dir, "events", EVENT_SCHEMA), inbox)
+    deliver_json(read_table(spark, data_dir, "events", EVENT_SCHEMA), inbox)
     return stream_files(spark, inbox, "json", EVENT_SCHEMA)
 
 
@@ -56,9 +57,16 @@ def start_raw_and_minute_counts(
 
 
 def event_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streamed events counted per minute and type, while a second output keeps the events themselves."""
-    run = StreamRun("live_events", new_folder(spark, "events"))
-    events = read_table(spark, data_dir, "events", EVENT_SCHEMA)
-    write_json_lines(events.withColumn("ts", to_epoch_seconds(F.col("ts"))), f"{run.home}/inbox")
-    finish(*start_raw_and_minute_counts(spark, f"{run.home}/inbox", run))
+    """Streamed events counted per minute and type, while a second output keeps the events themselves.
+
+    Both streams are already running when the files arrive, and are stopped once they have caught up.
+    """
+    run = StreamRun("live_events", new_folder(spark, "events"), every="100 milliseconds")
+    events, inbox = read_table(spark, data_dir, "events", EVENT_SCHEMA), f"{run.home}/inbox"
+    Folder(spark, inbox).create()
+    outputs = start_raw_and_minute_counts(spark, inbox, run)
+    with running(*outputs):
+        deliver_json(events.withColumn("ts", to_epoch_seconds(F.col("ts"))), inbox)
+        for query in outputs:
+            wait_until_idle(query)
     return spark.table(run.branch("per_minute").name)

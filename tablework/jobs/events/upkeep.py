@@ -10,7 +10,7 @@ from tablework.operators.zorder import Z_VALUE, ZOrder, bucket_name
 from tablework.sources.json_lines import read_json_lines
 from tablework.sources.parquet import file_number
 from tablework.versioned import VersionedTable, compact, zorder
-from tablework.versioned.layout import TARGET_FILE_BYTES, file_ranges
+from tablework.versioned.layout import LARGEST_FILE_BYTES, file_ranges, suited_file_bytes
 from tablework.workspace import new_folder
 
 
@@ -24,9 +24,9 @@ def load_events_by_date(table: VersionedTable, source: str, schema: StructType |
 
 
 def compact_for_user_lookups(table: VersionedTable) -> DataFrame:
-    """Compact each date in order of user, and report its rows, users and files before and after."""
+    """Compact each date into files of 1 GB in order of user, and report its rows, users and files before and after."""
     before = table.detail().select("event_date", F.col("n_files").alias("files_before"))
-    compact(table, ["user_id"])
+    compact(table, ["user_id"], LARGEST_FILE_BYTES)
     after = table.detail().select("event_date", F.col("n_files").alias("files_after"))
     dates = table.read().groupBy("event_date")
     report = dates.agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
@@ -38,8 +38,7 @@ def compact_for_user_lookups(table: VersionedTable) -> DataFrame:
 def zorder_events(table: VersionedTable) -> ZOrder:
     """Lay the table out for filters on type, on time or on both."""
     # At least a file per core, or a filter on a small table would have nothing to skip.
-    bytes_per_core = table.version().size_bytes // table.spark.sparkContext.defaultParallelism + 1
-    return zorder(table, ["event_type", "ts"], min(TARGET_FILE_BYTES, bytes_per_core))
+    return zorder(table, ["event_type", "ts"], suited_file_bytes(table, at_least=1))
 
 
 def event_file_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

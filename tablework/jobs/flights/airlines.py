@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablework.jobs.tables import capture_queue, read_table, stream_queue
+from tablework.jobs.tables import read_queue, read_table, stream_queue
 from tablework.operators.joins import lookup_join
 from tablework.sources.catalog import save_table, working_table
 from tablework.streaming.control import StreamRun, finish
-from tablework.streaming.queues import decode_messages, stream_capture
+from tablework.streaming.queues import append_to_capture, decode_messages, stream_capture
 from tablework.streaming.sinks import output_table, publish_totals, upsert_latest
 from tablework.versioned import VersionedTable, compact
 from tablework.workspace import new_folder
@@ -86,7 +86,7 @@ def flight_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun("current_flights", new_folder(spark, "flights"))
     table, airlines = output_table(spark, run), read_table(spark, data_dir, "airline_codes")
     table.overwrite(enrich_flights(read_table(spark, data_dir, "flights"), airlines))
-    capture_queue(spark, data_dir, "flights", f"{run.home}/capture")
+    append_to_capture(read_queue(spark, data_dir, "flights"), f"{run.home}/capture")
     finish(start_flight_upserts(stream_capture(spark, f"{run.home}/capture"), airlines, table, run))
     return table.read().drop("sequence_number")
 

@@ -15,7 +15,7 @@ from tablework.operators.ordering import with_running_total
 from tablework.operators.sampling import drawn_part
 from tablework.streaming.control import StreamRun, finish
 from tablework.streaming.sinks import append_to_files, output_files
-from tablework.workspace import new_folder
+from tablework.workspace import materialized, new_folder
 
 _SCHEDULE = ("flight_month", "day_of_week", "unique_carrier", "origin", "dest", "crs_dep_time", "crs_arr_time")
 _CATEGORIES = ("unique_carrier", "origin", "dest")
@@ -54,7 +54,7 @@ def flight_delay_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_category_index(spark: SparkSession, data_dir: str, features: Sequence[str] = _CATEGORIES) -> DataFrame:
-    """Carriers and airports numbered from 0 by falling frequency, as the models code them."""
+    """Carriers and airports numbered from 0 by falling frequency, as codes for a model."""
     counts = (
         read_table(spark, data_dir, "flights")
         .unpivot([], list(features), "feature", "category")
@@ -70,7 +70,8 @@ def flight_delay_classifier(spark: SparkSession, data_dir: str, settings: Boosti
     """Boosted trees' answer for every flight, and their weighted F1 on the flights kept out of training."""
     flights = with_split(flight_delay_training_set(spark, data_dir))
     model = train_delay_model(flights.where("split_name = 'train'"), settings, new_folder(spark, "delay-model"))
-    scored = with_prediction(flights, model).select("flight_id", "label", "split_name", "prediction")
+    answers = with_prediction(flights, model).select("flight_id", "label", "split_name", "prediction")
+    scored = materialized(answers, "delay-answers")
     test_f1 = classification_quality(scored.where("split_name = 'test'")).select("weighted_f1")
     return scored.withColumn("test_f1", test_f1.scalar())
 

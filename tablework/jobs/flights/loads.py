@@ -27,7 +27,7 @@ def load_flights(spark: SparkSession, pattern: str, table: str, path: str, schem
 def flight_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights after a trip through CSV files into a named table. Empty text and 'NA' come back as null."""
     home = new_folder(spark, "flights")
-    write_delimited(read_table(spark, data_dir, "flights"), f"{home}/csv", COMMAS_WITH_NA)
+    write_delimited(read_table(spark, data_dir, "flights"), f"{home}/csv", COMMAS_WITH_NA, min_files=4)
     table = working_table(spark, "flights")
     return load_flights(spark, f"{home}/csv/*.csv", table, f"{home}/flights", SCHEMAS["flights"])
 

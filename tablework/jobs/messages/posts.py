@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablework.functions.sentiment import WORD_WEIGHTS, sentiment
 from tablework.functions.times import parse_time
-from tablework.jobs.tables import read_table, stream_queue
+from tablework.jobs.tables import read_queue, stream_queue
 from tablework.operators.lexicon import lexicon_scores
 from tablework.sources.local import local_table
 from tablework.streaming.control import StreamRun, finish
@@ -100,4 +100,4 @@ def daily_sentiment(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
 def post_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts, positive ones and mean sentiment per day; posts without a readable time count under null."""
     lexicon = local_table(spark, WORD_WEIGHTS.items(), "word string, weight double")
-    return daily_sentiment(read_table(spark, data_dir, "hub_messages").where(F.col("hub") == "posts"), lexicon)
+    return daily_sentiment(read_queue(spark, data_dir, "posts"), lexicon)

@@ -9,7 +9,7 @@ from tablework.jobs.tables import read_table
 from tablework.ml.clusters import with_clusters
 from tablework.ml.factors import FactorModel, fit_factors
 from tablework.ml.matching import with_best_matches
-from tablework.operators.joins import lookup_join
+from tablework.operators.joins import lookup_join, with_group_measures
 from tablework.sources.catalog import save_table, working_table
 from tablework.workspace import materialized, new_folder
 
@@ -82,9 +82,9 @@ def movie_clusters_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     clustered = with_clusters(saved_factors(spark, data_dir).items).withColumnRenamed("id", "movie_id")
     years = read_table(spark, data_dir, "movies").select("movie_id", movie_year())
     dated = clustered.join(years, "movie_id", "left").select("movie_id", "movie_year", "features", "cluster_id")
-    dated, cell = materialized(dated, "movie-clusters"), ["cluster_id", "movie_year"]
-    sizes = dated.groupBy(cell).agg(F.count("*").alias("cluster_year_movies"))
-    return lookup_join(dated, sizes, cell, nulls_match=True)
+    n_movies = F.count("*").alias("cluster_year_movies")
+    stored = materialized(dated, "movie-clusters")
+    return with_group_measures(stored, ["cluster_id", "movie_year"], n_movies, nulls_match=True)
 
 
 def _by_kind(of_users: DataFrame, of_movies: DataFrame) -> DataFrame:

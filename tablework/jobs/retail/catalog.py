@@ -7,7 +7,7 @@ from tablework.functions.numbers import finite, is_finite
 from tablework.jobs.tables import SCHEMAS, read_table
 from tablework.operators.checks import expect_schema
 from tablework.operators.distributions import box_plot, quantile_grid
-from tablework.operators.joins import lookup_join
+from tablework.operators.joins import lookup_join, measured
 from tablework.operators.ordering import top_rows
 from tablework.sources.catalog import save_table, working_table
 from tablework.sources.delimited import COMMAS, read_delimited, write_delimited
@@ -92,7 +92,7 @@ def price_quantile_pairs(spark: SparkSession, data_dir: str, limit: float = 200)
     Only brands with more than one priced product take part.
     """
     priced = _priced_products(spark, data_dir)
-    compared = lookup_join(priced, _price_ceilings(priced), ["brand"], "left_semi")
+    compared = lookup_join(priced, measured(_price_ceilings(priced)), ["brand"], "left_semi")
     is_low = F.col("is_low")
     points = (
         quantile_grid(compared.withColumn("is_low", F.col("price") < limit), ["is_low"], "price", 100)

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablework.functions.numbers import finite, is_finite, line_amount
 from tablework.functions.times import parse_time
-from tablework.jobs.tables import capture_queue, read_table, stream_queue
+from tablework.jobs.tables import read_queue, read_table, stream_queue
 from tablework.operators.checks import CheckFailed, expect_schema
 from tablework.operators.joins import lookup_join
 from tablework.operators.merge import Merge
 from tablework.streaming.control import StreamRun, finish
-from tablework.streaming.queues import decode_messages, stream_capture
+from tablework.streaming.queues import append_to_capture, decode_messages, stream_capture
 from tablework.streaming.sinks import apply_batches, output_table, upsert_latest
 from tablework.streaming.windows import per_window, trailing_sums
 from tablework.versioned import BatchMark, VersionedTable, compact, merge_into
@@ -99,7 +99,7 @@ def order_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun("current_orders", new_folder(spark, "orders"))
     table, products = output_table(spark, run), read_table(spark, data_dir, "products")
     table.overwrite(enrich_orders(read_table(spark, data_dir, "order_history"), products))
-    capture_queue(spark, data_dir, "orders", f"{run.home}/capture")
+    append_to_capture(read_queue(spark, data_dir, "orders"), f"{run.home}/capture")
     finish(start_order_upserts(stream_capture(spark, f"{run.home}/capture"), products, table, run))
     return table.read().drop("sequence_number")
 

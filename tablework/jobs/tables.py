@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.sources.storage import Folder
-from tablework.streaming.replay import deliver_by_day
+from tablework.streaming.queues import ENVELOPE
 from tablework.streaming.sources import stream_files
 
 # The weather readings that a flight has for each of its two airports.
@@ -34,7 +34,7 @@ SCHEMAS = {
         "crs_arr_time int, actual_elapsed_time int, dep_delay int, arr_delay int, distance_miles int, "
         "cancelled int, diverted int, arr_del15 int, " + ", ".join(f"{name} double" for name in WEATHER_COLUMNS)
     ),
-    "hub_messages": "sequence_number bigint, hub string, enqueued_time timestamp_ntz, body binary",
+    "hub_messages": ENVELOPE,
     "invoice_lines": f"{INVOICE_SCHEMA}, load_name string",
     "lineitem": (
         "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double, "
@@ -80,11 +80,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", "parquet", SCHEMAS[name])
 
 
+def read_queue(spark: SparkSession, data_dir: str, hub: str) -> DataFrame:
+    """The messages of one queue of `hub_messages`."""
+    return read_table(spark, data_dir, "hub_messages").where(F.col("hub") == hub)
+
+
 def stream_queue(spark: SparkSession, data_dir: str, hub: str) -> DataFrame:
     """Stream one queue of `hub_messages` from its first message."""
     return stream_table(spark, data_dir, "hub_messages").where(F.col("hub") == hub)
-
-
-def capture_queue(spark: SparkSession, data_dir: str, hub: str, capture: str) -> None:
-    """Lay one queue of `hub_messages` out as a capture tree with a folder per day."""
-    deliver_by_day(read_table(spark, data_dir, "hub_messages").where(F.col("hub") == hub), capture, "enqueued_time")

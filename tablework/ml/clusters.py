@@ -25,7 +25,8 @@ def with_clusters(rows: DataFrame, k: int = 6, iterations: int = 25, seed: int =
         return rows.withColumns({"cluster_id": F.lit(0), "centre": F.array().cast("array<double>")})
     vectors = rows.withColumn("_vector", array_to_vector("features"))
     laid_out = vectors.repartition(partitions_for(rows.sparkSession, n_rows), "id").sortWithinPartitions("id")
-    means = KMeans(k=k, maxIter=iterations, seed=seed, featuresCol="_vector", predictionCol="cluster_id")
+    # The default solver can fail on fewer different vectors than centres.
+    means = KMeans(k=k, maxIter=iterations, seed=seed, solver="row", featuresCol="_vector", predictionCol="cluster_id")
     with cached(laid_out.select("_vector")) as training:
         model = means.fit(training)
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
@@ -42,17 +43,7 @@ def silhouettes(rows: DataFrame, cluster: str, vector: str) -> DataFrame:
     """
     points = rows.select(column(cluster).cast("long").alias("own"), column(vector).cast("array<double>").alias("point"))
     moments = materialized(_moments(points), "cluster-moments")
-    offset = -(squared_length(F.col("mean")) + F.col("variance")) / 2
-    nearest_two = with_best_matches(
-        points.select("own", F.array_append("point", 1.0).alias("features")),
-        moments.select("id", F.array_append("mean", offset).alias("features")),
-        k=2,
-    )
-    placed = nearest_two.select(
-        "own",
-        F.slice("features", 1, F.size("features") - 1).alias("point"),
-        F.get(F.array_remove("matches.id", F.col("own")), 0).alias("other"),
-    )
+    placed = _with_nearest_other(points, moments)
     for role in ("own", "other"):
         lookup = moments.select(F.col("id").alias(role), F.struct("*").alias(f"{role}_cluster"))
         placed = lookup_join(placed, lookup, [role], "left")
@@ -67,6 +58,21 @@ def silhouettes(rows: DataFrame, cluster: str, vector: str) -> DataFrame:
     )
 
 
+def _with_nearest_other(points: DataFrame, moments: DataFrame) -> DataFrame:
+    """Add `other`, the cluster besides its own whose members are on average nearest to the point."""
+    # Far from the origin, dot products would round away the differences between the clusters.
+    largest = moments.orderBy(F.desc("n"), "id").first()
+    origin = F.lit(largest["mean"] if largest else []).cast("array<double>")
+    point, mean = (F.zip_with(name, origin, lambda value, start: value - start) for name in ("point", "mean"))
+    offset = -(squared_length(mean) + F.col("variance")) / 2
+    nearest_two = with_best_matches(
+        points.withColumn("features", F.array_append(point, 1.0)),
+        moments.select("id", F.array_append(mean, offset).alias("features")),
+        k=2,
+    )
+    return nearest_two.select("own", "point", F.get(F.array_remove("matches.id", F.col("own")), 0).alias("other"))
+
+
 def _moments(points: DataFrame) -> DataFrame:
     """Each cluster's `id`, size `n`, `mean` vector and `variance`, summed over the coordinates."""
     by_axis = (

@@ -119,11 +119,11 @@ def _codes(counts: DataFrame, side: str, ratings_per_solve: int) -> DataFrame:
 
 
 def _encoded(ratings: DataFrame, codes: dict[str, DataFrame]) -> DataFrame:
-    coded = ratings.withColumn("_draw", F.xxhash64(F.spark_partition_id(), *ratings.columns))
+    # Drawn by position, so that even copies of one rating are shared out. No shuffle depends on the draw.
+    code = F.col("_first_code") + F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_n_codes")
     for side, runs in codes.items():
-        code = F.col("_first_code") + F.pmod("_draw", "_n_codes")
-        coded = lookup_join(coded, runs, [side]).withColumn(side, code).drop("_first_code", "_n_codes")
-    return materialized(coded.drop("_draw"), "coded-ratings")
+        ratings = lookup_join(ratings, runs, [side]).withColumn(side, code).drop("_first_code", "_n_codes")
+    return materialized(ratings, "coded-ratings")
 
 
 def _decoded(factors: DataFrame, runs: DataFrame, side: str, rank: int) -> DataFrame:

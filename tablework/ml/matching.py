@@ -105,9 +105,10 @@ def _visit_bands(queries: DataFrame, bands: DataFrame, bound: ScoreBound, k: int
         F.explode(F.sequence(F.lit(1), "_last_band")).alias("_band"),
     )
     shards = materialized(visits.groupBy("_band").agg(F.ceil(F.count("*") / band_rows).alias("_shards")), "shards")
-    visitors = lookup_join(visits, shards, ["_band"]).withColumn("_shard", F.pmod(F.xxhash64("_row"), "_shards"))
+    own_shard = F.pmod(F.xxhash64("_row"), "_shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    hosts = lookup_join(bands, shards, ["_band"]).withColumn("_shard", every_shard)
+    visitors = lookup_join(visits, shards, ["_band"]).withColumn("_shard", own_shard).drop("_shards")
+    hosts = lookup_join(bands, shards, ["_band"]).withColumn("_shard", every_shard).drop("_shards")
 
     def match(guests: pa.Table, band: pa.Table) -> pa.Table:
         if guests.num_rows == 0:

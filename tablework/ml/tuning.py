@@ -47,7 +47,7 @@ def validate_boosting(
 
     The rows are encoded once. Limits on leaves that come to the same depth share one fit.
     """
-    training = TrainingSet(train, features, min(settings.max_bins for settings in grid))
+    training = TrainingSet(train, features)
 
     def run(settings: Boosting) -> Trial:
         model = training.fit(settings)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.names import column, columns
 from tablework.plans.sizing import fits_broadcast, shuffle_partitions
+from tablework.workspace import materialized
 
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 _SALTED_KEYS = 1000
@@ -53,9 +54,20 @@ def _salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[D
     return facts.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
 
 
-def with_group_measures(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """Set aggregates of each row's group beside it. Rows with a null key are dropped.
+def measured(lookup: DataFrame) -> DataFrame:
+    """An aggregate as a lookup of known size.
+
+    The optimizer takes an aggregate to be about as large as its input, which would rule out a broadcast and
+    shuffle all the facts. Unless even that guess is small, the lookup is computed first.
+    """
+    return lookup if fits_broadcast(lookup) else materialized(lookup, "lookup")
+
+
+def with_group_measures(
+    rows: DataFrame, keys: Sequence[str], *measures: Column, nulls_match: bool = False
+) -> DataFrame:
+    """Set aggregates of each row's group beside it. Rows with a null key are dropped unless `nulls_match` is on.
 
     A window would bring a whole group into one task; this aggregates first and looks the result up.
     """
-    return lookup_join(rows, rows.groupBy(columns(keys)).agg(*measures), keys)
+    return lookup_join(rows, measured(rows.groupBy(columns(keys)).agg(*measures)), keys, nulls_match=nulls_match)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.names import column, columns
 from tablework.operators.joins import lookup_join
+from tablework.plans.sizing import shuffle_partitions
 from tablework.workspace import checkpointed, materialized
 
 
@@ -52,7 +53,9 @@ def with_running_total(rows: DataFrame, order: Sequence[Column], weight: Column,
     )
     within = Window.partitionBy("_group", "_slice")
     so_far = within.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(F.broadcast(carries), ["_group", "_slice"], "left").select(
+    # Left to itself the window would hash the ranges, giving some tasks several and others none.
+    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    return one_per_task.join(F.broadcast(carries), ["_group", "_slice"], "left").select(
         *columns(rows.columns),
         (F.coalesce("_carry", F.lit(0)) + F.sum("_weight").over(so_far) - F.col("_weight")).alias("preceding"),
         F.coalesce("_total", F.sum("_weight").over(within)).alias("group_total"),

@@ -5,19 +5,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_ROWS_PER_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class Dialect:
     """How a family of files is laid out. A quote inside a quoted field is always doubled.
 
     Empty text and `null_marker` are both read as null. With `multiline`, fields may hold line breaks and
-    each file is read by one task; without it Spark also splits a single large file among tasks.
+    each file is read by one task; without it Spark also splits a single large file among tasks. Lines may
+    end in any way if a header shows how; in files without one they end in `line_end`.
     """
 
     separator: str = ","
     header: bool = True
     null_marker: str = ""
     multiline: bool = True
+    line_end: str = "\n"
 
     def options(self) -> dict[str, str | bool]:
         return {
@@ -28,6 +32,7 @@ class Dialect:
             "nullValue": self.null_marker,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
+            **({} if self.header else {"lineSep": self.line_end}),
         }
 
 
@@ -59,8 +64,9 @@ def read_delimited(
     return reader.csv(path, schema=schema, enforceSchema=False)
 
 
-def write_delimited(rows: DataFrame, path: str, dialect: Dialect = COMMAS, rows_per_file: int = 1_000_000) -> None:
-    """Write a new folder of `*.csv` files, each small enough to be one task of a later read."""
+def write_delimited(rows: DataFrame, path: str, dialect: Dialect = COMMAS, min_files: int = 1) -> None:
+    """Write a new folder of `*.csv` files, each small enough to be one task of a later read. Nothing is shuffled."""
+    rows_per_file = _ROWS_PER_FILE if min_files == 1 else min(_ROWS_PER_FILE, max(1, rows.count() // min_files))
     rows.write.options(
         **dialect.options(),
         maxRecordsPerFile=rows_per_file,

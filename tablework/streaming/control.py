@@ -1,5 +1,6 @@
 """Starting, finding, awaiting and stopping streaming queries. Every wait has a time limit."""
 
+import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -74,6 +75,18 @@ def finish(*queries: StreamingQuery, time_limit: float = TIME_LIMIT_SECONDS) ->
                 raise TimeoutError(f"still running after {time_limit} seconds: {names}")
 
 
+def wait_until_idle(query: StreamingQuery, time_limit: float = TIME_LIMIT_SECONDS) -> None:
+    """Wait until a query with an interval has handled all input so far. It is stopped only if the time runs out."""
+    alarm = threading.Timer(time_limit, query.stop)
+    alarm.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        alarm.cancel()
+    if not query.isActive:
+        raise TimeoutError(f"{query.name} was stopped, or still had input after {time_limit} seconds")
+
+
 def wait_until_ready(query: StreamingQuery, time_limit: float = 600) -> None:
     """Wait until a query has completed its first batch, so that its output can be read."""
     deadline = time.monotonic() + time_limit

@@ -1,4 +1,7 @@
-"""Streams of queue messages: an envelope around a binary JSON body."""
+"""Streams of queue messages, each an envelope around a binary JSON body.
+
+A queue's capture is a tree of Avro files with a folder per year, month and day.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +13,34 @@ from tablework.streaming.sources import borrowed_schema, stream_files
 
 ENVELOPE = "sequence_number bigint, hub string, enqueued_time timestamp_ntz, body binary"
 
+# Spark ships this format, but knows it by the short name 'avro' only with an add-on package.
+AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
-def stream_capture(spark: SparkSession, capture: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a year/month/day tree of captured messages.
 
-    The envelope's schema is that of the files already there, or `ENVELOPE` while there are none.
-    """
-    has_files = Folder(spark, capture).matching("*/*/*")
-    envelope = borrowed_schema(spark, capture, "parquet") if has_files else ENVELOPE
-    return stream_files(spark, capture, "parquet", envelope, files_per_batch)
+def append_to_capture(messages: DataFrame, capture: str) -> None:
+    """Add messages to a capture, each under the day of its `enqueued_time`."""
+    parts = {"year": F.year("enqueued_time"), "month": F.month("enqueued_time"), "day": F.day("enqueued_time")}
+    by_day = messages.withColumns(parts).hint("rebalance", *parts)
+    by_day.write.save(capture, AVRO, "append", partitionBy=list(parts))
+
+
+def read_capture(spark: SparkSession, capture: str) -> DataFrame:
+    """All messages that a capture holds now."""
+    return spark.read.load(capture, AVRO, _envelope(spark, capture), recursiveFileLookup=True)
+
+
+def stream_capture(spark: SparkSession, capture: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a capture from its first message."""
+    return stream_files(spark, capture, AVRO, _envelope(spark, capture), files_per_batch)
 
 
 def decode_messages(messages: DataFrame, body_schema: str) -> DataFrame:
     """Each message's `sequence_number` and the fields of its body, all null if the body is unreadable."""
     bodies = messages.select("sequence_number", F.col("body").alias("_body"))
     return with_fields(bodies, decode_body(F.col("_body"), body_schema)).drop("_body")
+
+
+def _envelope(spark: SparkSession, capture: str) -> str:
+    """The schema of the files already there, or `ENVELOPE` while there are none."""
+    has_files = Folder(spark, capture).matching("*/*/*")
+    return borrowed_schema(spark, capture, AVRO).toDDL() if has_files else ENVELOPE

@@ -1,19 +1,20 @@
 """Handing stored rows to a streaming job again as the files it follows, to reprocess history."""
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablework.functions.names import column
+from tablework.sources.json_lines import write_json_lines
 from tablework.sources.storage import Folder
 
 
-def deliver_by_day(rows: DataFrame, inbox: str, time_column: str) -> None:
-    """Add the rows to a tree of Parquet files with a folder per year, month and day."""
-    moment = column(time_column)
-    parts = {"year": F.year(moment), "month": F.month(moment), "day": F.day(moment)}
-    rows.withColumns(parts).hint("rebalance", *parts).write.partitionBy(*parts).parquet(inbox, "append")
+def deliver_json(rows: DataFrame, inbox: str) -> None:
+    """Add the rows to an inbox as a folder of JSON files, which a running stream sees all at once."""
+    name = uuid.uuid4().hex
+    write_json_lines(rows, f"{inbox}/_{name}")
+    Folder(rows.sparkSession, inbox).publish(f"_{name}", name)
 
 
 def deliver_in_order(rows: DataFrame, inbox: str, number_column: str) -> None:

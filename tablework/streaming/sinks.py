@@ -15,7 +15,7 @@ from tablework.operators.merge import Merge
 from tablework.session import session_settings
 from tablework.sources.storage import Folder
 from tablework.streaming.control import StreamRun
-from tablework.versioned import BatchMark, VersionedTable, merge_into
+from tablework.versioned import BatchMark, ConcurrentCommit, VersionedTable, merge_into
 
 _SCHEMA_FILE = "_schema.json"
 
@@ -42,7 +42,8 @@ def apply_batches(
     """Call `commit(batch, mark)` for each batch that the table has not taken yet.
 
     `commit` makes one version of the table and passes the mark on. Spark offers a batch again after a
-    failure; the mark in the table then shows that it is done.
+    failure; the mark in the table then shows that it is done. A commit that loses to another writer, such
+    as a compaction, is tried once more before the stream fails.
     """
 
     def once(batch: DataFrame, batch_id: int) -> None:
@@ -51,8 +52,12 @@ def apply_batches(
         if table.has_applied(mark):
             # An aggregation saves its state only when the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
-        else:
+            return
+        try:
             commit(batch, mark)
+        except ConcurrentCommit:
+            if not table.has_applied(mark):
+                commit(batch, mark)
 
     return run.writer(stream, output_mode).foreachBatch(once).start()
 

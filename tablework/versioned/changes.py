@@ -11,6 +11,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablework.functions.names import columns
+from tablework.operators.joins import lookup_join, measured
 from tablework.operators.merge import IS_AMBIGUOUS, IS_UPDATED, Merge, assigned
 from tablework.plans.caching import cached
 from tablework.versioned.files import by_partition, file_uri, files_at
@@ -98,10 +100,13 @@ def delete_rows(table: VersionedTable, condition: Column) -> Version:
 def restore_rows(table: VersionedTable, version: int, keys: Sequence[str], rejects: str | None = None) -> Version:
     """Undo an update: rows whose key is in the earlier version take their values from it again.
 
-    Rows added since stay, and deleted ones are not brought back. A key that the earlier version holds more
-    than once is ambiguous, and is handled as in `merge_into`.
+    Rows added since stay, and deleted ones are not brought back. Only keys whose rows have changed are merged,
+    so files without a change are left alone. Such a key is ambiguous if the earlier version holds it more than
+    once, and is then handled as in `merge_into`.
     """
-    return merge_into(table, table.read(version), Merge(keys, insert=False), rejects=rejects)
+    changed = table.changes(version, table.version().number).where(F.col("copies_after") > F.col("copies_before"))
+    earlier = lookup_join(table.read(version), measured(changed.select(columns(keys)).distinct()), keys, "left_semi")
+    return merge_into(table, earlier, Merge(keys, insert=False), rejects=rejects)
 
 
 def _files_holding(table: VersionedTable, version: Version, condition: Column) -> tuple[list[DataFile], int]:

@@ -14,9 +14,11 @@ from tablework.versioned.history import DataFile, Version, version_folder
 
 PARTITION = "_partition"
 
-# Text that survives as a folder name. Any other value, such as empty text, gets a folder named by its hash.
+# Plain text names its folder as it is. Other text, such as empty text, would not survive that and is spelt in
+# hexadecimal. Text too long for a name gets a folder named by its hash, which no filter can rule out.
 _PLAIN_VALUE = r"\A[A-Za-z0-9][A-Za-z0-9 .,'&()_-]{0,63}\z"
-_HASHED = "~"
+_SPELT, _HASHED = "~x", "~h"
+_LONGEST_SPELT_BYTES = 100
 
 
 def by_partition(rows: DataFrame, partition_by: str | None) -> DataFrame:
@@ -30,7 +32,7 @@ def labelled(rows: DataFrame, partition_by: str | None) -> DataFrame:
         return rows
     value, kind = column(partition_by), rows.schema[partition_by].dataType
     if isinstance(kind, StringType):
-        value = F.when(value.rlike(_PLAIN_VALUE), value).otherwise(F.concat(F.lit(_HASHED), F.md5(value)))
+        value = _folder_name(value)
     elif not isinstance(kind, (IntegralType, BooleanType, DateType)):
         raise SchemaMismatch(f"cannot divide a table by {partition_by}, a column of type {kind.simpleString()}")
     return rows.withColumn(PARTITION, value)
@@ -58,7 +60,7 @@ def read_files(
         (hashed if file.partition_folder.startswith(f"{PARTITION}={_HASHED}") else plain).append(file)
     names = version.schema.names
     # Taking the column from the folder name lets Spark skip the folders that a filter rules out.
-    prunable = [F.col(PARTITION).alias(name) if name == version.partition_by else quoted(name) for name in names]
+    prunable = [_folder_value(f) if f.name == version.partition_by else quoted(f.name) for f in version.schema]
     rows = _open(spark, root, version, plain).select(*prunable, *extras)
     return rows.union(_open(spark, root, version, hashed).select(*columns(names), *extras)) if hashed else rows
 
@@ -75,6 +77,22 @@ def files_at(version: Version, uris: Iterable[str]) -> list[DataFile]:
     return [file for file in version.files if file.path in paths]
 
 
+def _folder_name(text: Column) -> Column:
+    return (
+        F.when(text.rlike(_PLAIN_VALUE), text)
+        .when(F.octet_length(text) <= _LONGEST_SPELT_BYTES, F.concat(F.lit(_SPELT), F.hex(text)))
+        .otherwise(F.concat(F.lit(_HASHED), F.md5(text)))
+    )
+
+
+def _folder_value(field: StructField) -> Column:
+    value = F.col(PARTITION)
+    if isinstance(field.dataType, StringType):
+        unspelt = F.unhex(F.substr(value, F.lit(len(_SPELT) + 1))).cast("string")
+        value = F.when(value.startswith(_SPELT), unspelt).otherwise(value)
+    return value.alias(field.name)
+
+
 def _open(spark: SparkSession, root: str, version: Version, files: list[DataFile]) -> DataFrame:
     """Read files, naming a commit's folder instead where all its files are wanted: that lists faster."""
     wanted = Counter(file.commit_folder for file in files)

@@ -15,36 +15,45 @@ from tablework.versioned.files import PARTITION, file_uri, labelled
 from tablework.versioned.history import DataFile, Version
 from tablework.versioned.table import VersionedTable
 
-TARGET_FILE_BYTES = 1 << 30
+LARGEST_FILE_BYTES = 1 << 30
+_SMALLEST_FILE_BYTES = 4 << 20
+
+
+def suited_file_bytes(table: VersionedTable, at_least: int = _SMALLEST_FILE_BYTES) -> int:
+    """A size for the table's files: 1 GB, or less where that would leave cores without a file to write or read."""
+    per_core = math.ceil(table.version().size_bytes / table.spark.sparkContext.defaultParallelism)
+    return min(LARGEST_FILE_BYTES, max(at_least, per_core))
 
 
 def compact(
-    table: VersionedTable,
-    order_by: Sequence[str] = (),
-    target_bytes: int = TARGET_FILE_BYTES,
-    *,
-    all_files: bool = False,
+    table: VersionedTable, order_by: Sequence[str] = (), target_bytes: int | None = None, *, all_files: bool = False
 ) -> Version:
     """Commit a version with files of about `target_bytes`; a partition smaller than that gets one file.
 
     With `order_by`, each partition is sorted within and across its files, so a lookup by these columns
     skips most row groups. Without it, and unless `all_files` is on, only files worth merging are rewritten.
+    The default target is `suited_file_bytes`.
     """
-    parent = table.version()
+    parent, target_bytes = table.version(), target_bytes or suited_file_bytes(table)
     _check_order(parent, order_by)
     partitions = _partitions(parent)
     if not order_by and not all_files:
         undersized = ([file for file in files if file.size_bytes < target_bytes / 2] for files in partitions)
         partitions = [files for files in undersized if len(files) > 1]
+    if not order_by and len(partitions) == 1:
+        # The files of a single partition are merged where they are read, without a shuffle.
+        [files] = partitions
+        merged = table.scan(parent, files).coalesce(_files_needed(files, target_bytes))
+        return table.replace_files("optimize", parent, files, merged)
     return _rewrite(table, parent, partitions, order_by, target_bytes)
 
 
-def zorder(table: VersionedTable, by: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> ZOrder:
+def zorder(table: VersionedTable, by: Sequence[str], target_bytes: int | None = None) -> ZOrder:
     """Commit a version in z-order, so that a filter on any of the columns reads few files.
 
-    Returns the order that was used.
+    Returns the order that was used. The default target is `suited_file_bytes`.
     """
-    parent = table.version()
+    parent, target_bytes = table.version(), target_bytes or suited_file_bytes(table)
     _check_order(parent, by)
     order = ZOrder.fit(table.scan(parent, parent.files), by, parent.n_rows)
     _rewrite(table, parent, _partitions(parent), [Z_VALUE, *by], target_bytes, order.with_keys)
@@ -76,6 +85,10 @@ def _partitions(version: Version) -> list[list[DataFile]]:
     return list(grouped.values())
 
 
+def _files_needed(files: list[DataFile], target_bytes: int) -> int:
+    return math.ceil(sum(file.size_bytes for file in files) / target_bytes)
+
+
 def _rewrite(
     table: VersionedTable,
     parent: Version,
@@ -91,23 +104,20 @@ def _rewrite(
     label = [PARTITION] if parent.partition_by else []
     sort_key = columns([*label, *order, "_position"])
 
-    def files_needed(files: list[DataFile]) -> int:
-        return math.ceil(sum(file.size_bytes for file in files) / target_bytes)
-
     def read(files: list[DataFile]) -> DataFrame:
         return labelled(with_keys(table.scan(parent, files, file_position().alias("_position"))), parent.partition_by)
 
     whole, cut, n_ranges = [], [], 0
     for files in partitions:
-        if label and files_needed(files) == 1:
+        if label and _files_needed(files, target_bytes) == 1:
             whole += files
         else:
             cut += files
-            n_ranges += files_needed(files)
+            n_ranges += _files_needed(files, target_bytes)
 
     parts = []
     if whole:
-        n_tasks = max(table.spark.sparkContext.defaultParallelism, 2 * files_needed(whole))
+        n_tasks = max(table.spark.sparkContext.defaultParallelism, 2 * _files_needed(whole, target_bytes))
         parts.append(read(whole).repartition(min(len(partitions), n_tasks), PARTITION))
     if cut or not whole:
         parts.append(read(cut).repartitionByRange(max(n_ranges, 1), *sort_key))

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from tablework.session import build_session, session_settings
+from tablework.sources.local import local_table
+from tablework.streaming.control import StreamRun, running
 from tests.odd_tables import write_odd_tables
 
 # Settings under which small inputs take the paths of large ones, in a zone with daylight saving time.
@@ -16,18 +18,49 @@ CLUSTER_LIKE = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": 8, "spark.driver.memory": "6g"})
-    session.sparkContext.setLogLevel("ERROR")
+def spark(tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("session")
+    settings = {
+        "spark.sql.shuffle.partitions": 8,
+        "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+    }
+    # Tasks may be tried twice, as on a cluster, so that tests can make one fail.
+    session = build_session("local[*,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture
+def frame(spark):
+    """Makes a DataFrame from a schema and rows."""
+    return lambda schema, rows=(): local_table(spark, rows, schema)
+
+
+@pytest.fixture
+def evaluate(frame):
+    """Applies a column function to each of some values of one type, and gives the results in order."""
+
+    def results(function, data_type, values):
+        rows = frame(f"value {data_type}", [[value] for value in values])
+        return rows.select(function(rows["value"])).toArrow().column(0).to_pylist()
+
+    return results
+
+
 @pytest.fixture
 def cluster_like(spark):
     with session_settings(spark, CLUSTER_LIKE):
         yield
 
 
+@pytest.fixture(params=["small", "cluster_like"])
+def either_scale(request, spark):
+    with session_settings(spark, CLUSTER_LIKE if request.param == "cluster_like" else {}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -38,3 +71,20 @@ def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd-tables")
     write_odd_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
     return str(folder)
+
+
+@pytest.fixture(params=["ordinary", "odd"])
+def any_dir(request, data_dir, odd_dir) -> str:
+    """The ordinary tables, and then the odd ones under cluster-like settings."""
+    if request.param == "ordinary":
+        return data_dir
+    request.getfixturevalue("cluster_like")
+    return odd_dir
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """A stream run in a folder of its own. The test must leave no stream running."""
+    yield StreamRun("tested_stream", str(tmp_path / "run"))
+    with running(*spark.streams.active):
+        assert not spark.streams.active
