@@ -1,6 +1,6 @@
 """Runs the command line: `python -m tablework`, or this file given to spark-submit."""
 
-from tablework.commands import main
+from tablework.cli import main
 
 if __name__ == "__main__":
     main()

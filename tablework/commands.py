@@ -1,21 +1,29 @@
-"""The command line, for people and for schedulers. A command that fails exits with a status other than 0."""
+"""The commands of the command line. Each takes a session and then the command's own arguments."""
 
-import argparse
-import inspect
-import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tablework import versioned
 from tablework.jobs import find_queries
-from tablework.jobs.activity.landing import start_landing
-from tablework.jobs.flights.loads import export_for_warehouse
-from tablework.jobs.people.cleaning import dedup_people_files
-from tablework.jobs.tables import register_views
-from tablework.jobs.warehouse.run_log import DEFAULT_CALLER, record_run
-from tablework.session import build_session
-from tablework.streaming.control import StreamRun, finish, running
-from tablework.versioned import VersionedTable, compact, unneeded_files
+from tablework.jobs.activity import landing, layers
+from tablework.jobs.flights import delay_models
+from tablework.jobs.flights import loads as flights
+from tablework.jobs.invoices import loads as invoices
+from tablework.jobs.people import cleaning
+from tablework.jobs.retail import catalog, orders
+from tablework.jobs.tables import READING_SCHEMA, SCHEMAS, register_views
+from tablework.jobs.warehouse import run_log
+from tablework.ml.trees import Boosting
+from tablework.operators.merge import Merge
+from tablework.operators.profile import profile_columns
+from tablework.streaming.control import StreamRun, finish
+from tablework.streaming.queues import stream_capture
+from tablework.streaming.sources import stream_files
+from tablework.versioned import VersionedTable
 
 _SHOWN_ROWS = 20
 
@@ -31,59 +39,131 @@ def sql(spark: SparkSession, statement: str, data_dir: str, output: str | None =
     _deliver(spark.sql(statement), output)
 
 
+def profile(spark: SparkSession, source: str, output: str | None = None) -> None:
+    """Profile every column of a Parquet folder."""
+    _deliver(profile_columns(spark.read.parquet(source)), output)
+
+
+def load_catalog(spark: SparkSession, source: str, table: str, path: str) -> None:
+    """Replace a named product table with quoted CSV files."""
+    print(f"{catalog.load_catalog(spark, source, table, path).count()} products in {table}")
+
+
+def load_flights(spark: SparkSession, pattern: str, table: str, path: str) -> None:
+    """Replace a named flight table with the CSV files that match a pattern, inferring their types."""
+    print(f"{flights.load_flights(spark, pattern, table, path).count()} flights in {table}")
+
+
+def load_invoices(spark: SparkSession, path: str, sources: Sequence[str]) -> None:
+    """Replace a versioned invoice table with a delivery of CSV files, and append any further ones."""
+    table = VersionedTable(spark, path)
+    invoices.load_invoices(table, sources[0], sources[1:])
+    _report(table)
+
+
 def export_flights(spark: SparkSession, source: str, target: str) -> None:
     """Turn a folder of flight CSV files into the warehouse extract."""
-    print(f"{export_for_warehouse(spark, source, target).count()} flights in {target}")
+    print(f"{flights.export_for_warehouse(spark, source, target).count()} flights in {target}")
 
 
 def dedup_people(spark: SparkSession, source: str, target: str) -> None:
     """Write the distinct persons of colon-separated files as Parquet."""
-    print(f"{dedup_people_files(spark, source, target).count()} persons in {target}")
+    print(f"{cleaning.dedup_people_files(spark, source, target).count()} persons in {target}")
+
+
+def log_run(spark: SparkSession, log: str, ran_by: str = run_log.DEFAULT_CALLER) -> None:
+    """Append this run to a log and print the log's path."""
+    print(run_log.record_run(spark, log, ran_by))
 
 
 def land_readings(spark: SparkSession, inbox: str, home: str, every: str | None = None) -> None:
-    """Land the new JSON readings of an inbox: once, or at an interval like '3 seconds' until stopped."""
-    stream_run = StreamRun("landed_readings", home, every)
-    landing = start_landing(spark, inbox, stream_run)
+    """Land the new JSON readings of an inbox in a Parquet folder."""
+    _follow(landing.start_landing(spark, inbox, StreamRun("landed_readings", home, every)))
+
+
+def refine_readings(spark: SparkSession, inbox: str, countries: str, home: str, every: str | None = None) -> None:
+    """Carry the new JSON readings of an inbox through bronze, silver and gold tables."""
+    raw = stream_files(spark, inbox, "json", READING_SCHEMA)
+    tables = layers.ActivityLayers(raw, spark.read.parquet(countries), StreamRun("activity", home, every))
     if every:
-        with running(landing):
-            landing.awaitTermination()
+        _follow(tables.start_bronze(), tables.start_silver(), tables.start_gold())
     else:
-        print(f"{finish(landing)[0]} new readings in {stream_run.output}")
+        tables.catch_up()
+    _report(tables.gold)
 
 
-def log_run(spark: SparkSession, log: str, ran_by: str = DEFAULT_CALLER) -> None:
-    """Append this run to a log and print the log's path."""
-    print(record_run(spark, log, ran_by))
+def upsert_orders(
+    spark: SparkSession, capture: str, products: str, path: str, home: str, every: str | None = None
+) -> None:
+    """Apply the new order messages of a queue's capture to the versioned table of enriched orders."""
+    table, stream_run = VersionedTable(spark, path), StreamRun("order_upserts", home, every)
+    table.create(orders.ENRICHED_ORDER)
+    _follow(orders.start_order_upserts(stream_capture(spark, capture), spark.read.parquet(products), table, stream_run))
+
+
+def train_delay_model(spark: SparkSession, source: str, model: str, iterations: int = Boosting.iterations) -> None:
+    """Fit boosted trees to a Parquet folder of flights and save them."""
+    labelled = delay_models.labelled_flights(spark.read.parquet(source))
+    delay_models.train_delay_model(labelled, Boosting(iterations), model)
+
+
+def score_flights(spark: SparkSession, inbox: str, model: str, home: str, every: str | None = None) -> None:
+    """Score the new Parquet flights of an inbox with a saved delay model."""
+    arriving = stream_files(spark, inbox, "parquet", SCHEMAS["flights"])
+    _follow(delay_models.start_delay_scoring(arriving, model, StreamRun("scored_flights", home, every)))
+
+
+def table_read(
+    spark: SparkSession, path: str, version: int | None = None, as_of: str | None = None, output: str | None = None
+) -> None:
+    """Read a versioned table: its latest version, a numbered one, or that of a UTC time like 2024-03-01T12:00."""
+    if as_of and version is not None:
+        raise ValueError("give either a version or a time")
+    table = VersionedTable(spark, path)
+    _deliver(table.read_as_of(datetime.fromisoformat(as_of)) if as_of else table.read(version), output)
 
 
 def table_history(spark: SparkSession, path: str, output: str | None = None) -> None:
     """List the versions of a versioned table, newest first."""
-    _deliver(VersionedTable(spark, path).history().orderBy("table_version", ascending=False), output)
+    _deliver(VersionedTable(spark, path).history().orderBy(F.desc("table_version")), output)
+
+
+def table_detail(spark: SparkSession, path: str, output: str | None = None) -> None:
+    """List the rows, files and bytes of each partition of a versioned table."""
+    _deliver(VersionedTable(spark, path).detail(), output)
+
+
+def table_merge(spark: SparkSession, path: str, source: str, keys: Sequence[str], rejects: str | None = None) -> None:
+    """Upsert a Parquet folder into a versioned table."""
+    table = VersionedTable(spark, path)
+    versioned.merge_into(table, spark.read.parquet(source), Merge(keys), rejects=rejects)
+    _report(table)
+
+
+def table_delete(spark: SparkSession, path: str, condition: str) -> None:
+    """Make a version of a table without the rows that meet an SQL condition."""
+    table = VersionedTable(spark, path)
+    versioned.delete_rows(table, F.expr(condition))
+    _report(table)
 
 
 def table_compact(spark: SparkSession, path: str, order_by: Sequence[str] = ()) -> None:
     """Merge the small files of a versioned table, or sort all its files by some columns."""
-    version = compact(VersionedTable(spark, path), order_by)
-    print(f"version {version.number} has {version.n_rows} rows in {len(version.files)} files")
+    table = VersionedTable(spark, path)
+    versioned.compact(table, order_by)
+    _report(table)
 
 
-def table_unneeded_files(spark: SparkSession, path: str, output: str | None = None) -> None:
-    """List the files that dropped out of a versioned table more than a week ago."""
-    _deliver(unneeded_files(VersionedTable(spark, path)), output)
+def table_zorder(spark: SparkSession, path: str, by: Sequence[str]) -> None:
+    """Lay a versioned table out for filters on any of some columns."""
+    table = VersionedTable(spark, path)
+    versioned.zorder(table, by)
+    _report(table)
 
 
-_COMMANDS = (
-    run,
-    sql,
-    export_flights,
-    dedup_people,
-    land_readings,
-    log_run,
-    table_history,
-    table_compact,
-    table_unneeded_files,
-)
+def table_unneeded_files(spark: SparkSession, path: str, output: str | None = None) -> None:
+    """List the files that dropped out of a versioned table more than a week ago."""
+    _deliver(versioned.unneeded_files(VersionedTable(spark, path)), output)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -93,39 +173,11 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(_SHOWN_ROWS, truncate=80)
 
 
-def _summary(function: object) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
-
-def _parser() -> argparse.ArgumentParser:
-    """One subcommand per function: parameters with a default become options, the others arguments."""
-    parser = argparse.ArgumentParser(prog="tablework", description="Table, stream and model jobs on Spark.")
-    subcommands = parser.add_subparsers(required=True, metavar="command")
-    subcommands.add_parser("list", help="List the queries.").set_defaults(command=None)
-    for command in _COMMANDS:
-        arguments = subcommands.add_parser(command.__name__.replace("_", "-"), help=_summary(command))
-        arguments.set_defaults(command=command)
-        for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            if parameter.default is parameter.empty:
-                arguments.add_argument(name)
-            else:
-                takes_many = isinstance(parameter.default, tuple)
-                option = "--" + name.replace("_", "-")
-                arguments.add_argument(option, default=parameter.default, nargs="+" if takes_many else None)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command in `argv`, by default that of the process."""
-    parser = _parser()
-    arguments = vars(parser.parse_args(argv))
-    command = arguments.pop("command")
-    if command is None:
-        for name, query in find_queries().items():
-            print(f"{name}: {_summary(query)}")
-        return
-    if command is run and arguments["query"] not in find_queries():
-        parser.error(f"there is no query {arguments['query']!r}; see 'tablework list'")
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tablework").setLevel(logging.INFO)
-    command(SparkSession.getActiveSession() or build_session(), **arguments)
+def _follow(*queries: StreamingQuery) -> None:
+    for query, n_rows in zip(queries, finish(*queries, time_limit=float("inf"))):
+        print(f"{query.name} read {n_rows} new rows")
+
+
+def _report(table: VersionedTable) -> None:
+    version = table.version()
+    print(f"version {version.number} of {table.path} has {version.n_rows} rows in {len(version.files)} files")

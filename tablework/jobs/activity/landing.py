@@ -10,7 +10,7 @@ from tablework.sources.json_lines import write_json_lines
 from tablework.sources.local import local_table
 from tablework.streaming.control import TIME_LIMIT_SECONDS, StreamRun, finish
 from tablework.streaming.sinks import append_to_files, output_files
-from tablework.streaming.sources import stream_files
+from tablework.streaming.sources import stream_files, two_files_per_core
 from tablework.workspace import new_folder
 
 
@@ -36,7 +36,7 @@ def activity_stream_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder after all readings have streamed in as JSON files."""
     run = StreamRun("landed_readings", new_folder(spark, "activity"))
     write_json_lines(read_table(spark, data_dir, "activity_events", READING_SCHEMA), f"{run.home}/inbox")
-    finish(start_landing(spark, f"{run.home}/inbox", run))
+    finish(start_landing(spark, f"{run.home}/inbox", run, two_files_per_core(spark)))
     return output_files(spark, run)
 
 

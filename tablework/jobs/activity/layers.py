@@ -102,12 +102,12 @@ def activity_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gold count before and after the readings of all other feeds were added to those of 'stream'."""
-    readings, home = read_table(spark, data_dir, "activity_events"), new_folder(spark, "activity")
-    is_live = F.col("feed") == "stream"
-    write_json_lines(readings.where(is_live).drop(*_DELIVERY_COLUMNS), f"{home}/inbox")
-    write_json_lines(readings.where(~is_live).drop(*_DELIVERY_COLUMNS), f"{home}/history")
+    home, is_live = new_folder(spark, "activity"), F.col("feed") == "stream"
+    history = read_table(spark, data_dir, "activity_events").where(~is_live)
+    write_json_lines(history.drop(*_DELIVERY_COLUMNS), f"{home}/history")
 
-    layers = _layers(stream_files(spark, f"{home}/inbox", "json", READING_SCHEMA), data_dir, home)
+    live = stream_table(spark, data_dir, "activity_events").where(is_live)
+    layers = _layers(live.drop(*_DELIVERY_COLUMNS), data_dir, home)
     layers.catch_up()
     before = layers.gold.read().select(*GOLD_KEY, F.col("n_events").alias("count_before"))
     layers.backfill(f"{home}/history")

@@ -9,7 +9,7 @@ from tablework.jobs.tables import READING_SCHEMA, read_table, stream_table
 from tablework.streaming.control import StreamRun, finish
 from tablework.streaming.replay import deliver_in_order
 from tablework.streaming.sinks import append_final_windows, output_files, publish_totals
-from tablework.streaming.sources import stream_files
+from tablework.streaming.sources import stream_files, two_files_per_core
 from tablework.streaming.windows import per_window
 from tablework.workspace import new_folder
 
@@ -39,5 +39,6 @@ def activity_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame
     run = StreamRun("closed_hours", new_folder(spark, "activity"))
     live = read_table(spark, data_dir, "activity_events").where(F.col("feed") == "stream")
     deliver_in_order(live.select("file_no", "creation_time", "gt"), f"{run.home}/inbox", "file_no")
-    finish(start_closed_hour_counts(stream_files(spark, f"{run.home}/inbox", "parquet", READING_SCHEMA), run))
+    readings = stream_files(spark, f"{run.home}/inbox", "parquet", READING_SCHEMA, two_files_per_core(spark))
+    finish(start_closed_hour_counts(readings, run))
     return output_files(spark, run)

@@ -1,4 +1,4 @@
-"""The shape of a reading, and batch reports over stored readings."""
+"""Batch reports over stored readings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,7 +1,5 @@
 """Page traffic in and out of files."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +9,14 @@ from tablework.jobs.tables import SCHEMAS, read_table
 from tablework.operators.checks import expect_schema
 from tablework.operators.profile import rows_per_partition
 from tablework.sources.catalog import save_table, working_table
-from tablework.sources.delimited import TABS, read_delimited, write_delimited
+from tablework.sources.delimited import TABS, Dialect, read_delimited, write_delimited
 from tablework.sources.parquet import export_evenly, export_sorted, file_number, with_position
 from tablework.workspace import new_folder
 
 
-def read_page_traffic(spark: SparkSession, source: str, header: bool = True) -> DataFrame:
-    """Read tab-separated page traffic by position. A header that names other columns fails the read."""
-    pages = read_delimited(spark, source, replace(TABS, header=header), SCHEMAS["pagecounts"])
+def read_page_traffic(spark: SparkSession, source: str, dialect: Dialect = TABS) -> DataFrame:
+    """Read page traffic by position, with or without a header. A header that names other columns fails the read."""
+    pages = read_delimited(spark, source, dialect, SCHEMAS["pagecounts"])
     return expect_schema(pages, SCHEMAS["pagecounts"])
 
 

@@ -10,7 +10,7 @@ from tablework.plans.sizing import fits_broadcast, shuffle_partitions
 from tablework.workspace import materialized
 
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
-_SALTED_KEYS = 1000
+_MOST_SALTED_KEYS = 1000
 _PROBED_SHARE = 0.01
 
 
@@ -30,6 +30,8 @@ def lookup_join(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif not facts.isStreaming and not fits_broadcast(facts):
+        if how in ("left_semi", "left_anti"):
+            lookup = lookup.select(columns(keys)).distinct()
         facts, lookup = _salted(facts, lookup, keys)
         salt = ["_salt"]
     theirs = {key: f"_key_{place}" for place, key in enumerate([*keys, *salt])}
@@ -40,15 +42,17 @@ def lookup_join(
 def _salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Give the rows of each common key a `_salt` by their input partition, and copy its lookup rows to match.
 
-    The probe only decides where rows meet. Salting by partition also splits exact copies and null keys.
+    The probe only decides where rows meet; a key that it misses is joined as usual. Salting by partition also
+    splits exact copies and null keys.
     """
+    n_salts = 4 * shuffle_partitions(facts.sparkSession)
     shared_types = facts.select(columns(keys)).union(lookup.select(columns(keys))).schema
     key_hash = F.xxhash64(*[column(key.name).cast(key.dataType) for key in shared_types])
     probed = facts.select(key_hash.alias("key")).sample(_PROBED_SHARE, seed=0).groupBy("key").count()
-    commonest = probed.where(F.col("count") > 1).orderBy(F.desc("count")).take(_SALTED_KEYS)
+    # A key that is not among the `n_salts` commonest fills less than a quarter of a task.
+    commonest = probed.where(F.col("count") > 1).orderBy(F.desc("count")).take(min(n_salts, _MOST_SALTED_KEYS))
     is_common = key_hash.isin([row["key"] for row in commonest])
 
-    n_salts = 4 * shuffle_partitions(facts.sparkSession)
     own_salt = F.when(is_common, F.spark_partition_id() % n_salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_common, n_salts - 1).otherwise(0)))
     return facts.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)

@@ -9,13 +9,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructType, TimestampNTZType
 
 from tablework.functions.names import column, columns
 from tablework.operators.checks import SchemaMismatch
 from tablework.operators.joins import lookup_join
 
-IS_UPDATED, IS_AMBIGUOUS = "_is_updated", "_is_ambiguous"
+N_UPDATED, N_AMBIGUOUS = "_n_updated", "_n_ambiguous"
+
+_RANGED = (IntegralType, StringType, DateType, TimestampNTZType)
 
 
 @dataclass(frozen=True)
@@ -43,44 +45,63 @@ class Merge:
         """A merge that replaces only rows with a smaller or null `sequence`, so deliveries may swap places."""
         return cls(keys, only_if=lambda old, new: old[sequence].isNull() | (new[sequence] > old[sequence]))
 
-    def pair(self, target: DataFrame, source: DataFrame, how: str = "inner") -> DataFrame:
-        """Target rows with `_new`, their source row, and the flags `IS_UPDATED` and `IS_AMBIGUOUS`.
+    def within_reach(self, source: DataFrame) -> Column:
+        """A condition that all matched target rows meet: each key lies between the source's least and greatest.
 
-        The source is reduced to one row per key first, so a key that is common on both sides makes no pairs.
+        It reaches the scan, which then skips the partitions and row groups outside these ranges.
         """
-        per_key = source.groupBy(columns(self.keys)).agg(
-            F.count("*").alias("_sources"), F.first(F.struct(columns(source.columns))).alias("_new")
-        )
-        applies = F.col("_sources") == 1
-        if self.only_if:
-            applies &= self.only_if(F.struct(columns(target.columns)), F.col("_new"))
-        return self._join(target, per_key, how).withColumns({IS_UPDATED: applies, IS_AMBIGUOUS: F.col("_sources") > 1})
+        ranged = [field for field in source.schema if field.name in self.keys and isinstance(field.dataType, _RANGED)]
+        # The ends travel as text, which no time zone of the Python process can shift.
+        ends = [F.array(F.min(key), F.max(key)).cast("array<string>") for key in columns(f.name for f in ranged)]
+        condition = F.lit(True)
+        for field, texts in zip(ranged, source.agg(F.array(ends)).first()[0]):
+            inside = column(field.name).between(*[F.lit(text).cast(field.dataType) for text in texts])
+            condition &= (inside | column(field.name).isNull()) if self.nulls_match else inside
+        return condition
+
+    def matches(self, target: DataFrame, source: DataFrame, *by: str) -> DataFrame:
+        """The keys that both sides hold, with their numbers of target rows `N_UPDATED` and `N_AMBIGUOUS`.
+
+        `by` names further columns of the target to count by.
+        """
+        groups = self._paired(target, source, "inner").groupBy(columns([*self.keys, *by]))
+        is_ambiguous = F.col("_sources") > 1
+        return groups.agg(F.count_if("_applies").alias(N_UPDATED), F.count_if(is_ambiguous).alias(N_AMBIGUOUS))
 
     def updated(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """All target rows, the matched ones with their new values."""
         old, new = F.struct(columns(target.columns)), F.col("_new")
         values = self.assign(old, new) if self.assign else {name: new[name] for name in source.columns}
-        return self.pair(target, source, "left").select(assigned(target.schema, F.col(IS_UPDATED), values))
+        return self._paired(target, source, "left").select(assigned(target.schema, F.col("_applies"), values))
 
-    def unmatched(self, target: DataFrame, source: DataFrame) -> DataFrame:
+    def unmatched(self, source: DataFrame, matches: DataFrame) -> DataFrame:
         """The source rows that match no target row, repeats included."""
-        return self._join(source, self._keys_in(target, source), "left_anti").select(columns(source.columns))
+        return self._join(source, matches.select(columns(self.keys)), "left_anti")
 
-    def ambiguous(self, target: DataFrame, source: DataFrame) -> DataFrame:
+    def ambiguous(self, source: DataFrame, matches: DataFrame) -> DataFrame:
         """The source rows that compete with another one for the same target row."""
-        repeated = source.groupBy(columns(self.keys)).agg(F.count("*").alias("_sources")).where("_sources > 1")
-        return self._join(source, self._keys_in(target, repeated), "left_semi").select(columns(source.columns))
+        contested = matches.where(F.col(N_AMBIGUOUS) > 0)
+        return self._join(source, contested.select(columns(self.keys)), "left_semi")
 
     def apply(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The rows of the target after the merge. Inserted rows are null where the source has no column."""
         merged = self.updated(target, source)
         if self.insert:
-            merged = merged.unionByName(self.unmatched(target, source), allowMissingColumns=True)
+            merged = merged.unionByName(self.unmatched(source, self.matches(target, source)), allowMissingColumns=True)
         return merged.select(columns(target.columns))
 
-    def _keys_in(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        keys = columns(self.keys)
-        return self._join(target.select(keys), source.select(keys).distinct(), "left_semi").distinct()
+    def _paired(self, target: DataFrame, source: DataFrame, how: str) -> DataFrame:
+        """Target rows with their number of `_sources`, one of these as `_new`, and whether it `_applies`.
+
+        The source is reduced to one row per key first, so a key that is common on both sides makes no pairs.
+        """
+        per_key = source.groupBy(columns(self.keys)).agg(
+            F.count("*").alias("_sources"), F.first(F.struct(columns(source.columns))).alias("_new")
+        )
+        applies = F.col("_sources") == 1
+        if self.only_if:
+            applies &= self.only_if(F.struct(columns(target.columns)), F.col("_new"))
+        return self._join(target, per_key, how).withColumn("_applies", applies)
 
     def _join(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
         return lookup_join(rows, per_key, self.keys, how, nulls_match=self.nulls_match)

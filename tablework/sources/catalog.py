@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablework.functions.names import columns, quoted
+from tablework.functions.names import quoted
+from tablework.plans.arranging import by_folder
 from tablework.workspace import shared_root
 
 
@@ -38,14 +39,13 @@ def save_table(rows: DataFrame, table: str, path: str | None = None, partition_b
     """Replace a named Parquet table and return it as read back.
 
     With a path the table is external, so dropping it leaves its files; without one the catalog owns them.
-    A database named in `table` is created if it is absent. A partitioned table is rebalanced first, which
-    gives a small partition one file and spreads a large one over many tasks.
+    A database named in `table` is created if it is absent.
     """
     spark = rows.sparkSession
     database = table.rpartition(".")[0]
     if database and not spark.catalog.databaseExists(database):
         ensure_database(spark, database)
-    arranged = rows.hint("rebalance", *columns(partition_by)) if partition_by else rows
+    arranged = by_folder(rows, *partition_by)
     writer = arranged.write.option("path", path) if path else arranged.write
     writer.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=list(partition_by) or None)
     return spark.table(table)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.messages import decode_body
 from tablework.operators.reshape import with_fields
+from tablework.plans.arranging import by_folder
 from tablework.sources.storage import Folder
 from tablework.streaming.sources import borrowed_schema, stream_files
 
@@ -20,8 +21,7 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 def append_to_capture(messages: DataFrame, capture: str) -> None:
     """Add messages to a capture, each under the day of its `enqueued_time`."""
     parts = {"year": F.year("enqueued_time"), "month": F.month("enqueued_time"), "day": F.day("enqueued_time")}
-    by_day = messages.withColumns(parts).hint("rebalance", *parts)
-    by_day.write.save(capture, AVRO, "append", partitionBy=list(parts))
+    by_folder(messages.withColumns(parts), *parts).write.save(capture, AVRO, "append", partitionBy=list(parts))
 
 
 def read_capture(spark: SparkSession, capture: str) -> DataFrame:

@@ -3,16 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_BATCH_BYTES_PER_CORE = 1 << 30
+
 
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the files at any depth below a folder, oldest first.
 
-    By default a batch takes two files per core, so a large backlog is worked off in steps that each commit.
+    By default a batch takes up to 1 GB per core. So a large backlog is worked off in steps that each commit,
+    while many small files do not cost a commit each.
     """
-    limit = files_per_batch or 2 * spark.sparkContext.defaultParallelism
-    return spark.readStream.load(path, file_format, schema, maxFilesPerTrigger=limit, recursiveFileLookup=True)
+    if files_per_batch:
+        limit = {"maxFilesPerTrigger": files_per_batch}
+    else:
+        limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **limit)
+
+
+def two_files_per_core(spark: SparkSession) -> int:
+    """A limit on files per batch that keeps batches short and all cores busy."""
+    return 2 * spark.sparkContext.defaultParallelism
 
 
 def borrowed_schema(spark: SparkSession, path: str, file_format: str) -> StructType:

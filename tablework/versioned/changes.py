@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tablework.functions.names import columns
 from tablework.operators.joins import lookup_join, measured
-from tablework.operators.merge import IS_AMBIGUOUS, IS_UPDATED, Merge, assigned
+from tablework.operators.merge import N_AMBIGUOUS, N_UPDATED, Merge, assigned
+from tablework.plans.arranging import by_folder
 from tablework.plans.caching import cached
-from tablework.versioned.files import by_partition, file_uri, files_at
+from tablework.plans.sizing import estimated_bytes, fits_broadcast
+from tablework.versioned.files import file_uri, files_at
 from tablework.versioned.history import BatchMark, DataFile, Version
 from tablework.versioned.schemas import conformed, fitted_schema
 from tablework.versioned.table import VersionedTable
@@ -47,36 +49,27 @@ def merge_into(
     """
     parent = table.version()
     widened = replace(parent, schema=fitted_schema(parent.schema, source.schema, extend_schema))
-
-    def commit(rows: DataFrame, touched: Sequence[DataFile] = (), n_updated: int = 0) -> Version:
-        arranged = by_partition(rows, parent.partition_by)
-        return table.replace_files("merge", parent, touched, arranged, rows_updated=n_updated, batch=batch)
-
     if merge.insert and not parent.files:
-        return commit(conformed(source, widened.schema))
-
-    with cached(source) as changes:
-        hits = (
-            merge.pair(table.scan(widened, parent.files, file_uri()), changes)
-            .groupBy("_file")
-            .agg(F.count_if(IS_UPDATED).alias("updated"), F.count_if(IS_AMBIGUOUS).alias("ambiguous"))
-            .collect()
-        )
-        matched = table.scan(widened, files_at(parent, (hit["_file"] for hit in hits)))
-        if n_ambiguous := sum(hit["ambiguous"] for hit in hits):
+        rows = by_folder(conformed(source, widened.schema), parent.partition_by)
+        return table.replace_files("merge", parent, (), rows, batch=batch)
+
+    with cached(source) as changes, cached(_matches_by_file(table, widened, changes, merge)) as matches:
+        hits = matches.groupBy("_file").agg(*[F.sum(name).alias(name) for name in (N_UPDATED, N_AMBIGUOUS)]).collect()
+        if n_ambiguous := sum(hit[N_AMBIGUOUS] for hit in hits):
             problem = f"{n_ambiguous:,} rows of {table.path} match several source rows"
-            if rejects is None:
-                raise AmbiguousMerge(problem, merge.ambiguous(matched, changes))
-            merge.ambiguous(matched, changes).write.parquet(rejects, "append")
-            logger.warning("%s, which were not applied and are kept in %s", problem, rejects)
+            _refuse(merge.ambiguous(changes, matches), problem, rejects)
 
-        touched = files_at(parent, (hit["_file"] for hit in hits if hit["updated"]))
+        touched = files_at(parent, (hit["_file"] for hit in hits if hit[N_UPDATED]))
         rows = table.scan(widened, touched)
         if touched:
             rows = merge.updated(rows, changes)
         if merge.insert:
-            rows = rows.union(conformed(merge.unmatched(matched, changes) if hits else changes, widened.schema))
-        return commit(rows, touched, sum(hit["updated"] for hit in hits))
+            inserted = merge.unmatched(changes, matches) if hits else changes
+            rows = rows.union(conformed(inserted, widened.schema))
+        size_bytes = estimated_bytes(changes) + sum(file.size_bytes for file in touched)
+        rows = by_folder(rows, parent.partition_by, size_bytes=size_bytes)
+        n_updated = sum(hit[N_UPDATED] for hit in hits)
+        return table.replace_files("merge", parent, touched, rows, rows_updated=n_updated, batch=batch)
 
 
 def update_rows(table: VersionedTable, condition: Column, values: Mapping[str, Column]) -> Version:
@@ -85,7 +78,7 @@ def update_rows(table: VersionedTable, condition: Column, values: Mapping[str, C
     touched, n_rows = _files_holding(table, parent, condition)
     rows = table.scan(parent, touched).select(assigned(parent.schema, condition, values))
     if parent.partition_by in values:
-        rows = by_partition(rows, parent.partition_by)
+        rows = by_folder(rows, parent.partition_by)
     return table.replace_files("update", parent, touched, rows, rows_updated=n_rows)
 
 
@@ -109,6 +102,20 @@ def restore_rows(table: VersionedTable, version: int, keys: Sequence[str], rejec
     return merge_into(table, earlier, Merge(keys, insert=False), rejects=rejects)
 
 
+def _matches_by_file(table: VersionedTable, version: Version, source: DataFrame, merge: Merge) -> DataFrame:
+    located = table.scan(version, version.files, file_uri())
+    if not fits_broadcast(located):
+        located = located.where(merge.within_reach(source))
+    return merge.matches(located, source, "_file")
+
+
+def _refuse(rows: DataFrame, problem: str, rejects: str | None) -> None:
+    if rejects is None:
+        raise AmbiguousMerge(problem, rows)
+    rows.write.parquet(rejects, "append")
+    logger.warning("%s, which were not applied and are kept in %s", problem, rejects)
+
+
 def _files_holding(table: VersionedTable, version: Version, condition: Column) -> tuple[list[DataFile], int]:
     located = table.scan(version, version.files, file_uri())
     counts = dict(located.where(condition).groupBy("_file").count().collect())

@@ -21,11 +21,6 @@ _SPELT, _HASHED = "~x", "~h"
 _LONGEST_SPELT_BYTES = 100
 
 
-def by_partition(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Bring each partition's rows together for writing; adaptive execution splits a large one again."""
-    return rows.hint("rebalance", column(partition_by)) if partition_by else rows
-
-
 def labelled(rows: DataFrame, partition_by: str | None) -> DataFrame:
     """The rows with `PARTITION`, the name of the folder that each belongs in, if the table has partitions."""
     if partition_by is None or PARTITION in rows.columns:

@@ -16,7 +16,7 @@ from tablework.versioned.history import DataFile, Version
 from tablework.versioned.table import VersionedTable
 
 LARGEST_FILE_BYTES = 1 << 30
-_SMALLEST_FILE_BYTES = 4 << 20
+_SMALLEST_FILE_BYTES = 1 << 20
 
 
 def suited_file_bytes(table: VersionedTable, at_least: int = _SMALLEST_FILE_BYTES) -> int:

@@ -19,8 +19,10 @@ from pyspark.sql.types import StructField, StructType
 
 from tablework.functions.names import as_schema, column
 from tablework.operators.compare import changed_rows
+from tablework.plans.arranging import by_folder
 from tablework.sources.storage import Folder
-from tablework.versioned.files import PARTITION, by_partition, file_uri, read_files, write_files
+from tablework.streaming.sources import stream_files
+from tablework.versioned.files import PARTITION, file_uri, read_files, write_files
 from tablework.versioned.history import (
     RECORD_NAME,
     BatchMark,
@@ -141,10 +143,8 @@ class VersionedTable:
 
         Merges, updates, deletes and compactions do not show in it.
         """
-        reader = self.spark.readStream.schema(self.version().schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{self.path}/{version_folder('*')}/{_ADDED}")
+        added = f"{self.path}/{version_folder('*')}/{_ADDED}"
+        return stream_files(self.spark, added, "parquet", self.version().schema, files_per_batch)
 
     def history(self) -> DataFrame:
         """One row per version with the columns of `HISTORY_SCHEMA`, read from storage."""
@@ -201,7 +201,7 @@ class VersionedTable:
         """
         parent = self.records.latest()
         draft = _Draft("write", _stored_schema(rows.schema), partition_by, parent.files if parent else (), batch=batch)
-        return self._publish(draft, parent, by_partition(rows, partition_by) if rebalance else rows)
+        return self._publish(draft, parent, by_folder(rows, partition_by) if rebalance else rows)
 
     def append(self, rows: DataFrame, *, extend_schema: bool = False, batch: BatchMark | None = None) -> Version:
         """Add rows, which must fit the table as `fitted_schema` says. A table that is absent is started."""
@@ -209,7 +209,7 @@ class VersionedTable:
         if parent is None:
             return self._publish(_Draft("append", _stored_schema(rows.schema), None, batch=batch), None, rows)
         fitted = conformed(rows, fitted_schema(parent.schema, rows.schema, extend_schema))
-        return self.replace_files("append", parent, (), by_partition(fitted, parent.partition_by), batch=batch)
+        return self.replace_files("append", parent, (), by_folder(fitted, parent.partition_by), batch=batch)
 
     def replace_files(
         self,

@@ -16,6 +16,9 @@ CLUSTER_LIKE = {
     "spark.sql.session.timeZone": "America/New_York",
 }
 
+# Queries on small tables end before the JVM's optimizing compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +27,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={scratch}",
     }
     # Tasks may be tried twice, as on a cluster, so that tests can make one fail.
     session = build_session("local[*,2]", settings)

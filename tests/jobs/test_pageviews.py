@@ -17,8 +17,9 @@ def test_rebalanced_files_are_evenly_filled(spark, any_dir):
 
 
 def test_files_without_a_header_give_the_same_rows(spark, odd_dir, tmp_path):
-    write_delimited(read_table(spark, odd_dir, "pagecounts"), f"{tmp_path}/tsv", replace(TABS, header=False))
-    by_position = files.read_page_traffic(spark, f"{tmp_path}/tsv", header=False)
+    headless = replace(TABS, header=False)
+    write_delimited(read_table(spark, odd_dir, "pagecounts"), f"{tmp_path}/tsv", headless)
+    by_position = files.read_page_traffic(spark, f"{tmp_path}/tsv", headless)
     assert_same_rows(by_position, files.pagecounts_tsv_load(spark, odd_dir))
 
 

@@ -45,7 +45,9 @@ def test_training_needs_rows_but_not_both_labels(flights):
 
 def test_a_network_learns_what_no_line_separates(spark):
     corners = spark.range(400).selectExpr(
-        "id", "array(id % 2 + sin(id) / 9, id div 2 % 2 + cos(id) / 9) AS point", "if(id % 4 IN (0, 3), -7, 90) AS label"
+        "id",
+        "array(id % 2 + sin(id) / 9, id div 2 % 2 + cos(id) / 9) AS point",
+        "if(id % 4 IN (0, 3), -7, 90) AS label",
     )
     model = fit_network(corners.where("id < 300"), "point", "label", hidden=[8])
     assert with_predicted_label(corners.where("id >= 300"), model, "point").where("prediction = label").count() >= 95

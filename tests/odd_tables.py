@@ -39,7 +39,11 @@ _ODD_VALUES = {
     pa.float32(): [NAN, INF, 0.0],
     pa.float64(): [NAN, INF, -INF, 0.0, -0.0, -2.5],
     pa.date32(): [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)],
-    pa.timestamp("us"): [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2024, 3, 10, 2, 30), datetime(1500, 1, 1)],
+    pa.timestamp("us"): [
+        datetime(1969, 12, 31, 23, 59, 59, 999999),
+        datetime(2024, 3, 10, 2, 30),
+        datetime(1500, 1, 1),
+    ],
 }
 
 _UNIQUE = {"product_id": "products", "movie_id": "movies", "flight_id": "flights", "rowguid": "order_history"}

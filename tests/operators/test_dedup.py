@@ -12,7 +12,8 @@ def test_the_latest_row_survives_in_any_order(frame):
 
 
 def test_a_whole_original_row_stands_for_its_variants(frame):
-    variants, others = [("ann", "LEE", 1), ("ANN", "lee", 1)], [("ann", "lee", 2), ("ann ", "lee", 1), (None, "x", None)]
+    variants = [("ann", "LEE", 1), ("ANN", "lee", 1)]
+    others = [("ann", "lee", 2), ("ann ", "lee", 1), (None, "x", None)]
     forms = {"first": F.lower("first"), "last": F.lower("last")}
     distinct = distinct_normalized(frame("first string, last string, pay int", variants + others * 2), forms)
     [survivor] = set(as_tuples(distinct)) - set(others)

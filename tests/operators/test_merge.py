@@ -1,3 +1,4 @@
+from datetime import datetime
 from random import Random
 
 import pytest
@@ -5,6 +6,7 @@ import pytest
 from tablework.operators.checks import SchemaMismatch
 from tablework.operators.merge import Merge
 from tests.comparing import assert_same_rows
+from tests.odd_tables import LONG_MAX, LONG_MIN, NAN
 
 SCHEMA = "a int, b string, n int"
 
@@ -26,9 +28,9 @@ def test_a_merge_equals_a_row_by_row_one(frame, nulls_match):
     inserted = [row for row in source if not matches(row, target)]
     ambiguous = [row for row in source if matches(row, target) and len(matches(row, source)) > 1]
 
-    merge, tables = Merge(["a", "b"], nulls_match=nulls_match), (frame(SCHEMA, target), frame(SCHEMA, source))
-    assert_same_rows(merge.apply(*tables), updated + inserted)
-    assert_same_rows(merge.ambiguous(*tables), ambiguous)
+    merge, old, new = Merge(["a", "b"], nulls_match=nulls_match), frame(SCHEMA, target), frame(SCHEMA, source)
+    assert_same_rows(merge.apply(old, new), updated + inserted)
+    assert_same_rows(merge.ambiguous(new, merge.matches(old, new)), ambiguous)
 
 
 @pytest.mark.parametrize(
@@ -52,6 +54,21 @@ def test_source_columns_are_matched_by_name(frame):
         Merge(["a"]).apply(frame(SCHEMA), frame("a int, other int"))
 
 
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize(
+    "data_type, inside, outside",
+    [
+        ("bigint", [LONG_MIN, 0, LONG_MAX - 1], [LONG_MAX]),
+        ("string", ["", " b ", "é"], ["😀"]),
+        ("timestamp_ntz", [datetime.min, datetime(2024, 3, 10, 2, 30, 0, 1)], [datetime(2024, 3, 10, 2, 30, 0, 2)]),
+        ("double", [NAN, -0.0], []),
+    ],
+)
+def test_the_reach_of_a_source_includes_all_its_keys(frame, data_type, inside, outside):
+    source, target = (frame(f"key {data_type}", zip(keys)) for keys in (inside, [*inside, *outside, None]))
+    assert_same_rows(target.where(Merge(["key"], nulls_match=True).within_reach(source)), zip([*inside, None]))
+
+
 def test_a_key_that_is_common_on_both_sides_makes_no_pairs(spark):
     crowd = spark.range(300_000).selectExpr("1 AS key", "id")
-    assert Merge(["key"]).pair(crowd, crowd).count() == 300_000
+    assert_same_rows(Merge(["key"]).matches(crowd, crowd), [(1, 0, 300_000)])

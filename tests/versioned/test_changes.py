@@ -33,6 +33,15 @@ def test_a_merge_rewrites_only_the_files_it_hits(table, lines):
     assert (rewritten_countries(table), last_counts(table)) == ({"Norway"}, (3, 2, 0))
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_a_merge_opens_no_partition_outside_the_range_of_its_keys(table, lines, tmp_path):
+    for path in tmp_path.rglob("*=Chad/*.parquet"):
+        path.write_text("spoiled on purpose")
+    merge_into(table, lines((2, "Peru", 7), (9, "Norway", 9)), Merge(["id", "country"]))
+    assert_same_rows(table.read().where("country >= 'Norway'"), [*ROWS[:2], (2, "Peru", 7), (9, "Norway", 9)])
+
+
+@pytest.mark.usefixtures("either_scale")
 def test_an_empty_merge_is_still_a_version(table, lines):
     assert merge_into(table, lines(), BY_ID).number == 1
     assert_same_rows(table.read(), ROWS)

@@ -72,6 +72,13 @@ def test_any_text_can_divide_a_table(table, lines):
     assert_same_rows(table.detail().drop("size_bytes"), [(country, 1, 1) for _, country, _ in rows])
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_a_partition_with_most_rows_has_several_writers_and_the_others_few_files(spark, table):
+    table.overwrite(spark.range(0, 40_000, numPartitions=40).selectExpr("id % 100 > 0 AS is_common"), "is_common")
+    assert len(table.version().files) <= 16
+    assert max(file.n_rows for file in table.version().files) <= 20_000
+
+
 def test_dates_divide_a_table_and_doubles_do_not(table, frame):
     rows = frame("day date, x double", [(date.min, 1.0), (date(1582, 10, 10), 2.0), (date.max, 3.0), (None, 4.0)])
     table.overwrite(rows, partition_by="day")
