@@ -10,6 +10,7 @@ from tablework.ml.clusters import with_clusters
 from tablework.ml.factors import FactorModel, fit_factors
 from tablework.ml.matching import with_best_matches
 from tablework.operators.joins import lookup_join, with_group_measures
+from tablework.plans.parallel import side_by_side
 from tablework.sources.catalog import save_table, working_table
 from tablework.workspace import materialized, new_folder
 
@@ -24,7 +25,8 @@ def _saved(rows: DataFrame, table: str) -> DataFrame:
 def saved_factors(spark: SparkSession, data_dir: str) -> FactorModel:
     """Fit factors to all ratings; replace `tablework.user_factors` and `tablework.movie_factors` with them."""
     model = fit_factors(usable_ratings(read_table(spark, data_dir, "movie_ratings")), MOVIE_FACTORS)
-    return FactorModel(_saved(model.users, "user_factors"), _saved(model.items, "movie_factors"), model.rank)
+    tables = {"user_factors": model.users, "movie_factors": model.items}
+    return FactorModel(*side_by_side(spark, lambda name: _saved(tables[name], name), tables), model.rank)
 
 
 def movie_factor_tables(spark: SparkSession, data_dir: str) -> DataFrame:

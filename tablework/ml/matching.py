@@ -21,12 +21,14 @@ from tablework.ml import matching_kernel
 from tablework.ml.matching_kernel import Band, ScoreBound, as_match_lists, as_matrix
 from tablework.operators.joins import lookup_join
 from tablework.operators.ordering import top_rows_per_group, with_running_total
+from tablework.plans.sizing import shuffle_partitions
 from tablework.workspace import materialized
 
 MATCHES_TYPE = "array<struct<id:bigint,score:double>>"
 
 _BAND_BYTES = 32 << 20
 _SHAPE_ROWS = 20_000
+_VISITORS_PER_SHARD = 10_000
 
 # The kernel travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(matching_kernel)
@@ -96,19 +98,23 @@ def _match_first_band(queries: DataFrame, band: Band, k: int, later_reaches: np.
 def _visit_bands(queries: DataFrame, bands: DataFrame, bound: ScoreBound, k: int, band_rows: int) -> DataFrame:
     """For each `_row`, up to `k` `_challengers` that beat the end of its provisional list.
 
-    A band with many visitors is copied into shards, so each group holds about `band_rows` of either side.
+    A band with many visitors is copied into shards, so that no group has to score more than some thousand.
     """
+    n_tasks = shuffle_partitions(queries.sparkSession)
     visits = queries.select(
         "_row",
         "features",
         F.element_at("matches", -1)["score"].alias("_to_beat"),
         F.explode(F.sequence(F.lit(1), "_last_band")).alias("_band"),
     )
-    shards = materialized(visits.groupBy("_band").agg(F.ceil(F.count("*") / band_rows).alias("_shards")), "shards")
+    n_shards = F.ceil(F.count("*") / min(band_rows, _VISITORS_PER_SHARD))
+    shards = materialized(visits.groupBy("_band").agg(n_shards.alias("_shards")), "shards")
     own_shard = F.pmod(F.xxhash64("_row"), "_shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     visitors = lookup_join(visits, shards, ["_band"]).withColumn("_shard", own_shard).drop("_shards")
-    hosts = lookup_join(bands, shards, ["_band"]).withColumn("_shard", every_shard).drop("_shards")
+    # Spread first, or the one task that reads a band would make all its copies.
+    visited = lookup_join(bands, shards, ["_band"]).repartition(n_tasks, "id")
+    hosts = visited.withColumn("_shard", every_shard).drop("_shards")
 
     def match(guests: pa.Table, band: pa.Table) -> pa.Table:
         if guests.num_rows == 0:
@@ -117,8 +123,10 @@ def _visit_bands(queries: DataFrame, bands: DataFrame, bound: ScoreBound, k: int
         guest, place = np.nonzero(scores > guests["_to_beat"].to_numpy()[:, None])
         return pa.table({"_row": guests["_row"].take(guest), "id": ids[guest, place], "score": scores[guest, place]})
 
-    met = visitors.groupBy("_band", "_shard").cogroup(hosts.groupBy("_band", "_shard"))
-    better = met.applyInArrow(match, "_row bigint, id bigint, score double")
+    # A fixed number of tasks, since adaptive execution goes by bytes and these groups are small but laborious.
+    group = ["_band", "_shard"]
+    left, right = (side.repartition(n_tasks, *group).groupBy(group) for side in (visitors, hosts))
+    better = left.cogroup(right).applyInArrow(match, "_row bigint, id bigint, score double")
     best = top_rows_per_group(better, ["_row"], [F.col("score").desc(), F.col("id")], k)
     return best.groupBy("_row").agg(F.collect_list(F.struct("id", "score")).alias("_challengers"))
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-_BLOCK = 1024
+_QUERIES_PER_BLOCK, _CANDIDATES_PER_BLOCK = 256, 2048
 
 
 @dataclass(frozen=True)
@@ -60,21 +60,32 @@ class Band:
         k = min(k, len(self.ids))
         scores = queries @ self.vectors[:k].T
         picks = np.tile(np.arange(k), (len(queries), 1))
-        for active in np.array_split(np.arange(len(queries)), len(queries) // _BLOCK + 1):
+        needed = self.bound.reach_needed(queries, scores.min(axis=1))
+        for active in np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_PER_BLOCK + 1):
             start = k
             while start < len(self.ids) and len(active):
-                stop = min(start + min(4 * start, _BLOCK), len(self.ids))
-                pool = np.hstack([scores[active], queries[active] @ self.vectors[start:stop].T])
-                top = np.argpartition(pool, -k, axis=1)[:, -k:]
-                earlier = np.take_along_axis(picks[active], np.minimum(top, k - 1), axis=1)
-                picks[active] = np.where(top < k, earlier, top - k + start)
-                scores[active] = np.take_along_axis(pool, top, axis=1)
-                needed = self.bound.reach_needed(queries[active], scores[active].min(axis=1))
-                active, start = active[self.reach[stop - 1] > needed], stop
+                stop = min(start + min(4 * start, _CANDIDATES_PER_BLOCK), len(self.ids))
+                block = queries[active] @ self.vectors[start:stop].T
+                # Selecting costs far more than scoring, and most blocks improve few lists.
+                improves = block.max(axis=1) > scores[active].min(axis=1)
+                rows = active[improves]
+                picks[rows], scores[rows] = _best_of_both(picks[rows], scores[rows], block[improves], start)
+                needed[rows] = self.bound.reach_needed(queries[rows], scores[rows].min(axis=1))
+                active, start = active[self.reach[stop - 1] > needed[active]], stop
         order = np.argsort(-scores, axis=1, kind="stable")
         return self.ids[np.take_along_axis(picks, order, axis=1)], np.take_along_axis(scores, order, axis=1)
 
 
+def _best_of_both(
+    picks: np.ndarray, scores: np.ndarray, block: np.ndarray, start: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The picks and scores after each list has met its row of `block`, the scores of the candidates from `start`."""
+    k, pool = picks.shape[1], np.hstack([scores, block])
+    top = np.argpartition(pool, -k, axis=1)[:, -k:]
+    earlier = np.take_along_axis(picks, np.minimum(top, k - 1), axis=1)
+    return np.where(top < k, earlier, top - k + start), np.take_along_axis(pool, top, axis=1)
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as rows of doubles."""
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors

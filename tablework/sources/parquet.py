@@ -40,7 +40,7 @@ def export_sorted(rows: DataFrame, path: str, order: Sequence[Column], tiebreak:
 
 def file_number() -> Column:
     """The number of the task that wrote a row's file, which is the file's place in a sorted export."""
-    return F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int")
+    return F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1).cast("int")
 
 
 def with_position(exported: DataFrame, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 
@@ -8,7 +9,7 @@ from tablework.jobs.activity.live_counts import activity_watermarked_counts
 from tablework.jobs.activity.messages import OUTGOING_FIELDS, activity_message_publish
 from tablework.jobs.activity.readings import reading_box_plot_estimate
 from tablework.jobs.tables import READING_SCHEMA, SCHEMAS
-from tablework.streaming.control import finish
+from tablework.streaming.control import finish, running, wait_until_idle
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 from tests.streaming.crashes import forget_last_commit
 from tests.streaming.inbox import Inbox
@@ -60,10 +61,23 @@ def test_estimated_quartiles_are_within_a_thousandth_of_their_rank(spark, any_di
     assert not values
 
 
-def test_every_layer_resumes_after_a_crash_and_carries_only_new_rows(spark, frame, run, tmp_path):
-    def reading(hour: int) -> tuple:
-        return 1, hour * 3_600_000, 0, "phone", 0, "model", "user", {"country": "Norway"}, "walk"
+def reading(hour: int) -> tuple:
+    return 1, hour * 3_600_000, 0, "phone", 0, "model", "user", {"country": "Norway"}, "walk"
+
+
+def test_running_layers_pass_each_delivery_on_to_gold(spark, frame, run, tmp_path):
+    live = Inbox(spark, tmp_path / "live", READING_SCHEMA)
+    layers = ActivityLayers(live.stream(), frame(SCHEMAS["country_codes"]), replace(run, every="200 milliseconds"))
+    queries = layers.start_bronze(), layers.start_silver(), layers.start_gold()
+    with running(*queries):
+        for n_delivered in (1, 2):
+            live.deliver(reading(5))
+            for query in queries:
+                wait_until_idle(query)
+            assert_same_rows(spark.table(f"{run.name}_gold").select("country_code3", "n_events"), [(None, n_delivered)])
 
+
+def test_every_layer_resumes_after_a_crash_and_carries_only_new_rows(spark, frame, run, tmp_path):
     live, history = (Inbox(spark, tmp_path / name, READING_SCHEMA) for name in ("live", "history"))
     layers = ActivityLayers(live.stream(), frame(SCHEMAS["country_codes"], [("Norway", "NO", "NOR")]), run)
     live.deliver(reading(5), reading(5), reading(9))

@@ -1,8 +1,17 @@
+from tablework.jobs.events.live_counts import event_minute_counts
 from tablework.jobs.events.upkeep import event_file_ranges, event_zorder_layout
 from tablework.jobs.tables import read_table
 from tests.comparing import assert_matches_sql
 
 
+def test_events_without_a_time_reach_only_the_raw_output(spark, odd_dir):
+    n_counted = event_minute_counts(spark, odd_dir).groupBy().sum("n_events").first()[0]
+    raw = spark.table("live_events_raw")
+    assert_matches_sql(raw.drop("ts"), "SELECT event_id, event_type FROM events", odd_dir)
+    assert n_counted == raw.where("ts IS NOT NULL").count() < raw.count()
+    assert not spark.streams.active
+
+
 def test_z_ordered_files_keep_the_rows_and_follow_the_buckets(spark, any_dir):
     laid_out = event_zorder_layout(spark, any_dir).toArrow()
     assert_matches_sql(laid_out.select([0, 1, 2]), "SELECT event_id, event_type, ts FROM events", any_dir)
