@@ -45,7 +45,8 @@ def merge_into(
     """Merge `source` into the table as one version.
 
     Ambiguous source rows stop the merge. If `rejects` names a Parquet folder, they are appended to it
-    instead, and the other rows go ahead without them.
+    instead, and the other rows go ahead without them. The source must give the same rows if a part of it is
+    computed again; store one with random values first.
     """
     parent = table.version()
     widened = replace(parent, schema=fitted_schema(parent.schema, source.schema, extend_schema))
