@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's and with rows written out in a test."""
 
 import math
+import zlib
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """DuckDB's result for a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
+        connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
