@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablework.functions.names import as_schema
 from tablework.llm.arrays import even_slices
+from tablework.operators.joins import lookup_join
 from tablework.plans.sizing import estimated_bytes
 
 ROW_KEY = ["id_key", "text_key"]
@@ -46,9 +47,21 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs.repartition(n_tasks) if n_tasks > 1 and size < n_cores * _SMALL_INPUT_BYTES_PER_CORE else docs
 
 
+def _are_few(rows: DataFrame) -> bool:
+    """Whether the session allows broadcasts at all, and a count of the rows is within the bound for one."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0 and rows.count() <= _BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark stored rows of a few numbers each for broadcast if a count shows that they are few."""
-    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
+    return F.broadcast(rows) if _are_few(rows) else rows
+
+
+def counted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join facts with uneven keys to a stored lookup of a few numbers per row: broadcast if few, else salted."""
+    if _are_few(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    return lookup_join(facts, lookup, keys, how)
 
 
 def with_results(
