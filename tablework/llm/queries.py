@@ -6,9 +6,35 @@ from pyspark.sql import functions as F
 from tablework.jobs.tables import read_table
 from tablework.llm.bpe import Vocabulary, read_ranks, with_token_ids
 from tablework.llm.frames import spread, utf8
+from tablework.llm.language_id import fit_language_id, with_language
+from tablework.llm.language_model import fit_language_model, score_texts
+from tablework.llm.licences import builtin_catalogue, scan_licences
+from tablework.llm.mixing import with_schedule
+from tablework.llm.near_duplicates import Likeness, near_duplicate_groups
+from tablework.llm.neighbours import build_index, calibrate, nearest_neighbours
 from tablework.llm.repeats import with_repeats_removed
+from tablework.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+# The probability from which a document is taken to be toxic.
+TOXIC_FROM = 0.7
+
+# The count-based columns of `language_model_scores`, in DuckDB's SQL.
+UNIGRAM_SCORES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), tokens AS (
+    SELECT doc_id, held_out, unnest(regexp_extract_all(text, '[^\x20\x09-\x0D]+') || ['']) AS token FROM texts
+), counts AS (
+    SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, (SELECT sum(n)::BIGINT FROM counts) AS train_tokens,
+       sum(log10((coalesce(n, 0) + 0.5) / (SELECT sum(n) + 0.5 * (count(*) + 1) FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +67,65 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by a model of four fifths of the documents, and by their word counts."""
+    docs = read_documents(spark, data_dir)
+    model = fit_language_model(docs.where(~is_held_out(5)), read_ranks())
+    return score_texts(docs, model).select(
+        "doc_id",
+        is_held_out(5),
+        "n_tokens",
+        "n_known",
+        F.lit(model.word_counts.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "n_subwords",
+    )
+
+
+def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the strictest terms among them."""
+    scans = scan_licences(read_documents(spark, data_dir), builtin_catalogue(spark))
+    licences = F.nullif(F.array_join("licences", " AND "), F.lit("")).alias("licences")
+    return scans.select("doc_id", "canonical_sha256", licences, "terms", F.size("matches").alias("n_matches"))
+
+
+def learn_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A toxicity model from two thirds of the folder's labels."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out(3))
+    return fit_toxicity(read_documents(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that rejects it."""
+    scored = with_toxicity(read_documents(spark, data_dir), learn_toxicity(spark, data_dir))
+    predicted = (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(3), F.col("toxicity").alias("score"), predicted)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth id, searched among all vectors."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    index, queries = build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0)
+    return nearest_neighbours(index, queries, 20, calibrate(index, queries, 20))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that learns from two thirds of the documents."""
+    docs = read_documents(spark, data_dir)
+    judged = with_language(docs, fit_language_id(docs.where(~is_held_out(3))))
+    found = F.col("language").alias("lang_pred"), F.col("language_confidence").alias("score")
+    return judged.select("doc_id", is_held_out(3), *found)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked at a similarity of 0.85 between their five-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir), Likeness(threshold=0.85))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a mixture whose sources weigh as the square roots of their sizes."""
+    docs = read_documents(spark, data_dir).select("doc_id", "source", "text", F.length("text").alias("n_chars"))
+    return with_schedule(docs).drop("text")
