@@ -1,14 +1,13 @@
 """Parquet exports with a chosen layout. Each replaces its folder and returns the rows as read back."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.names import columns
-from tablework.operators.joins import lookup_join
-from tablework.sources.local import local_table
+from tablework.operators.joins import lookup_join, measured
+from tablework.operators.ordering import with_running_total
 from tablework.sources.storage import Folder
 
 
@@ -43,15 +42,21 @@ def file_number() -> Column:
     return F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1).cast("int")
 
 
+def comes_from_files(rows: DataFrame) -> bool:
+    """Whether each row still knows its file, as it does after a read followed by projections and filters."""
+    return rows._jdf.queryExecution().analyzed().metadataOutput().size() == 1
+
+
 def with_position(exported: DataFrame, name: str) -> DataFrame:
     """Number the rows of an export from 1 in file order, without sorting or shuffling them again.
 
     A row's position is the number of rows in earlier files plus its index in its own file.
     """
-    located = exported.select("*", file_number().alias("_file"), F.col("_metadata.row_index").alias("_index"))
-    sizes = dict(sorted(located.groupBy("_file").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=1))
-    numbered = lookup_join(located, local_table(exported.sparkSession, starts, "_file int, _start long"), ["_file"])
+    located = exported.withColumns({"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")})
+    sizes = located.groupBy("_file").agg((F.max("_index") + 1).alias("_rows"))
+    # Task numbers outgrow their five digits, so a longer name is a later file.
+    starts = with_running_total(sizes, [F.length("_file"), F.col("_file")], F.col("_rows"))
+    numbered = lookup_join(located, measured(starts.selectExpr("_file", "preceding + 1 AS _start")), ["_file"])
     return numbered.select((F.col("_start") + F.col("_index")).alias(name), *columns(exported.columns))
 
 
