@@ -2,6 +2,7 @@
 
 One head looks back over a window, with a learned bias per distance in place of position embeddings. Its output
 is added to the token's own embedding and predicts the next symbol in two steps: a class, then a member of it.
+Every softmax uses powers of two, which NumPy computes several times as fast as those of e.
 """
 
 import math
@@ -13,13 +14,14 @@ from tablework.llm import arrays
 
 PADDING = -1
 # Exponents stay within these bounds, so that single precision holds every softmax without a search for its maximum.
-_MOST_AFFINITY, _MOST_LOGIT = 20.0, 80.0
+_MOST_AFFINITY, _MOST_LOGIT = 30.0, 120.0
+_LN_2 = math.log(2)
 
 
 @dataclass(frozen=True)
 class Shape:
     """A window predicts `stride` symbols and begins `overlap` earlier, which gives the first of them a context.
-    There are `n_classes` classes of as many symbols each, with embeddings of `width` numbers."""
+    There are `n_classes` classes of as many symbols each, with embeddings of an even `width`."""
 
     width: int = 16
     overlap: int = 8
@@ -65,9 +67,9 @@ class Network:
         network.weights[:] = random.normal(0, 0.02, len(network.weights))
         network.embedding[:] = random.normal(0, 0.3, network.embedding.shape)
         network.value[:] = random.normal(0, shape.width**-0.5, network.value.shape)
-        network.distance_bias[:] = -2 * np.log1p(np.abs(np.arange(len(network.distance_bias)) - 1))
+        network.distance_bias[:] = -2 * np.log2(1 + np.abs(np.arange(len(network.distance_bias)) - 1))
         by_class = symbol_counts.reshape(shape.n_classes, -1)
-        log_counts = np.log(np.vstack([by_class.sum(axis=1), by_class]))
+        log_counts = np.log2(np.vstack([by_class.sum(axis=1), by_class]))
         network.output[:, :, 0] = log_counts - log_counts.mean(axis=1, keepdims=True)
         network.keep_in_bounds()
         return network
@@ -88,8 +90,8 @@ class Pass:
         self.queries = (self.own @ network.query).reshape(len(windows), shape.stride, shape.width)
 
         attention = self.queries @ self.seen.swapaxes(1, 2)
-        np.exp(attention.clip(-_MOST_AFFINITY, _MOST_AFFINITY, out=attention), out=attention)
-        attention *= np.exp(network.distance_bias)[network.distances] * (network.distances >= 0)
+        np.exp2(attention.clip(-_MOST_AFFINITY, _MOST_AFFINITY, out=attention), out=attention)
+        attention *= np.exp2(network.distance_bias)[network.distances] * (network.distances >= 0)
         self.attention = attention
         self.scale = 1 / (attention.reshape(len(self.own), -1) @ np.ones(attention.shape[2], np.float32))[:, None]
         self.context = (attention @ self.seen).reshape(self.own.shape)
@@ -116,13 +118,13 @@ class Pass:
         rows = np.stack([classes, targets.take(self.order) - (classes - 1) * n_classes])
         self.chosen = rows * n_targets + np.arange(n_targets)
         self.chosen_logits = logits.take(self.chosen)
-        self.odds = np.exp(logits, out=logits)
+        self.odds = np.exp2(logits, out=logits)
         self.totals = np.ones(n_classes, np.float32) @ self.odds
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability, by window; zero for padding."""
         found = np.zeros(self.queries.shape[:2], np.float32)
-        found.reshape(-1)[self.order] = (self.chosen_logits - np.log(self.totals)).sum(axis=0)
+        found.reshape(-1)[self.order] = _LN_2 * (self.chosen_logits - np.log2(self.totals)).sum(axis=0)
         return found
 
     def gradient(self) -> np.ndarray:
@@ -132,29 +134,32 @@ class Pass:
         d_hidden = self._through_output(gradient)
         np.matmul(self.context.T, d_hidden, out=gradient.value)
 
-        d_context = d_hidden @ network.value.T
+        d_context = d_hidden @ network.value.T.copy()
         d_context *= self.scale
         baseline = (d_context * self.context) @ np.ones(shape.width, np.float32)
         d_context = d_context.reshape(self.queries.shape)
         d_affinity = d_context @ self.seen.swapaxes(1, 2)
         d_affinity -= baseline.reshape(-1, shape.stride, 1)
         d_affinity *= self.attention
-        gradient.distance_bias[:] = np.bincount(network.distances.clip(min=0).ravel(), d_affinity.sum(axis=0).ravel())
+        by_place = np.ones(len(d_affinity), np.float32) @ d_affinity.reshape(len(d_affinity), -1)
+        gradient.distance_bias[:] = _LN_2 * np.bincount(network.distances.clip(min=0).ravel(), by_place)
 
         d_queries = (d_affinity @ self.seen).reshape(self.own.shape)
-        np.matmul(self.own.T, d_queries, out=gradient.query)
-        d_hidden += d_queries @ network.query.T
+        gradient.query[:] = _LN_2 * (self.own.T @ d_queries)
+        d_hidden += d_queries @ (_LN_2 * network.query.T).copy()
+        self.queries *= _LN_2
         d_seen = self.attention.swapaxes(1, 2) @ d_context
         d_seen += d_affinity.swapaxes(1, 2) @ self.queries
         d_seen[:, shape.overlap :] += d_hidden.reshape(self.queries.shape)
-        cells = np.arange(gradient.embedding.size).reshape(-1, shape.width).take(self.inputs, axis=0)
-        np.add.at(gradient.embedding.reshape(-1), cells.reshape(-1), d_seen.reshape(-1))
+        # Read as complex numbers, the rows are added two cells at a time.
+        sums, terms = (part.reshape(-1).view(np.complex64) for part in (gradient.embedding, d_seen))
+        np.add.at(sums, np.arange(len(sums)).reshape(shape.n_symbols, -1).take(self.inputs, axis=0).ravel(), terms)
         return gradient.weights
 
     def _through_output(self, gradient: Network) -> np.ndarray:
         output, hidden, errors = self.network.output, self.hidden, self.odds
-        errors *= 1 / self.totals[:, None]
-        errors.reshape(-1)[self.chosen] -= 1
+        errors *= _LN_2 / self.totals[:, None]
+        errors.reshape(-1)[self.chosen] -= _LN_2
         np.matmul(errors[0], hidden, out=gradient.output[0])
         # The last row stays zero, and is what padding reads.
         d_sorted = np.zeros((len(hidden) + 1, hidden.shape[1]), np.float32)

@@ -34,7 +34,7 @@ class Training:
 
     shape: Shape = Shape()
     learning_rates: tuple[float, ...] = (0.03, 0.015)
-    batch_windows: int = 192
+    batch_windows: int = 320
     least_steps: int = 200
     most_passes: int = 8
     common_words: int = 1 << 18
@@ -161,7 +161,7 @@ def _learn(
         yield pa.record_batch({"n": [n_windows], "weights": [optimizer.network.weights]})
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, batch_windows: int = 192) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, batch_windows: int = 320) -> DataFrame:
     """A row per input row: `doc_id`, and `score`, the model's log10 probability of the whole text with its end.
 
     `n_subwords` and `n_tokens` count the text's subwords and words, each with the end. `n_known` of the tokens
