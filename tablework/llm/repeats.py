@@ -12,7 +12,7 @@ Hashes only decide where bytes are compared, so a collision costs time but never
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -55,18 +55,36 @@ def with_repeats_removed(docs: DataFrame, settings: RepeatSettings = RepeatSetti
     occurrence goes, so copies and repeated rows lose all their bytes unless they are shorter than a window.
     Null and empty texts keep no bytes and lose none. Ids may be null or repeated.
     """
-    suspects = _suspects(docs, settings)
+    return _with_cuts(docs, settings, "removed", "kept")
+
+
+def without_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
+    """The documents with their own columns, and `text` cut between characters as `with_repeats_removed` finds.
+
+    A document that loses all its text is left out. Null and empty texts stay as they are.
+    """
+    removed, kept = unused_name(docs, "removed"), unused_name(docs, "kept")
+    cut, is_whole = _with_cuts(docs, replace(settings, whole_characters=True), removed, kept), F.size(removed) == 0
+    text = F.when(is_whole, F.col("text").cast("string")).otherwise(F.col(kept).cast("string"))
+    # A filter would make Spark cut each text twice: once to decide, and once for the result.
+    remaining = F.explode(F.when(is_whole | (F.length(kept) > 0), F.array(text)))
+    return cut.withColumn("text", remaining).drop(removed, kept)
+
+
+def _with_cuts(docs: DataFrame, settings: RepeatSettings, removed: str, kept: str) -> DataFrame:
     keyed = docs.select(*row_key(), F.struct("*").alias("doc"))
     # Both uses of this join read one shuffle of the texts.
-    marked = keyed.join(suspects.hint("shuffle_hash"), ROW_KEY, "left")
+    marked = keyed.join(_suspects(docs, settings).hint("shuffle_hash"), ROW_KEY, "left")
     cleared = _lone_windows(marked.where(F.col("suspects").isNotNull()), settings)
-
     found = unused_name(docs, "_windows")
     judged = marked.join(cleared.hint("shuffle_hash"), ROW_KEY, "left")
     judged = judged.select("doc.*", F.struct("suspects", "cleared").alias(found))
-    schema = "removed array<struct<start: int, stop: int>>, kept binary"
-    inputs = utf8(), F.col(found)["suspects"], F.col(found)["cleared"]
-    return with_results(judged, partial(_cut_texts, settings), schema, *inputs).drop(found)
+
+    def cut(*inputs: pa.Array) -> dict:
+        return dict(zip((removed, kept), _cut_texts(settings, *inputs)))
+
+    schema = f"{removed} array<struct<start: int, stop: int>>, {kept} binary"
+    return with_results(judged, cut, schema, utf8(), F.col(found)["suspects"], F.col(found)["cleared"]).drop(found)
 
 
 def _suspects(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
@@ -190,7 +208,8 @@ def _search_shard(pieces: pa.RecordBatch, width: int) -> pa.RecordBatch:
     return _placed(pieces, piece, in_text, {"n_windows": (stops - starts).astype(np.int32)})
 
 
-def _cut_texts(settings: RepeatSettings, texts: pa.Array, suspects: pa.Array, cleared: pa.Array) -> dict:
+def _cut_texts(settings: RepeatSettings, texts: pa.Array, suspects: pa.Array, cleared: pa.Array) -> tuple:
+    """The removed ranges and the kept bytes of each text."""
     data, offsets = arrays.flat_bytes(texts)
     starts, stops = arrays.true_runs(_window_mask(suspects, offsets) & ~_window_mask(cleared, offsets))
     text = np.searchsorted(offsets, starts, "right") - 1
@@ -207,10 +226,8 @@ def _cut_texts(settings: RepeatSettings, texts: pa.Array, suspects: pa.Array, cl
     edges = [(edge - offsets[text]).astype(np.int32) for edge in (starts, stops)]
     spans_before = np.searchsorted(text, np.arange(len(offsets)))
     kept_offsets = offsets - arrays.offsets_of(stops - starts)[spans_before]
-    return {
-        "removed": arrays.list_array(pa.StructArray.from_arrays(edges, ["start", "stop"]), spans_before),
-        "kept": arrays.binary_array(data[~arrays.covered(starts, stops, len(data))], kept_offsets),
-    }
+    removed = arrays.list_array(pa.StructArray.from_arrays(edges, ["start", "stop"]), spans_before)
+    return removed, arrays.binary_array(data[~arrays.covered(starts, stops, len(data))], kept_offsets)
 
 
 def _window_mask(runs: pa.ListArray, offsets: np.ndarray) -> np.ndarray:

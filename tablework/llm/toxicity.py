@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.hashing import uniform_draw
 from tablework.llm import arrays
-from tablework.llm.frames import broadcast_if_few, spread, utf8, with_results
+from tablework.llm.frames import broadcast_if_few, spread, unused_name, utf8, with_results
 from tablework.llm.logistic import fit_logistic, sigmoid
 from tablework.workspace import materialized
 
@@ -66,8 +66,8 @@ class ToxicityModel:
     dictionaries: Dictionaries
     calibration: np.ndarray
 
-    def probabilities(self, texts: pa.Array) -> dict:
-        return {"toxicity": sigmoid(_measures(**self.dictionaries.evidence(texts)) @ self.calibration)}
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        return sigmoid(_measures(**self.dictionaries.evidence(texts)) @ self.calibration)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
@@ -96,7 +96,14 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text scores like any very short text without evidence.
     """
-    return with_results(spread(docs), model.probabilities, "toxicity double", utf8())
+    return with_results(spread(docs), lambda texts: {"toxicity": model.probabilities(texts)}, "toxicity double", utf8())
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The documents whose toxicity is below `threshold`, unchanged."""
+    score = unused_name(docs, "toxicity")
+    scored = with_results(spread(docs), lambda texts: {score: model.probabilities(texts)}, f"{score} double", utf8())
+    return scored.where(F.col(score) < threshold).drop(score)
 
 
 def _measures(peak: np.ndarray, scale: np.ndarray) -> np.ndarray:
