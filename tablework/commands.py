@@ -180,4 +180,4 @@ def _follow(*queries: StreamingQuery) -> None:
 
 def _report(table: VersionedTable) -> None:
     version = table.version()
-    print(f"version {version.number} of {table.path} has {version.n_rows} rows in {len(version.files)} files")
+    print(f"version {version.number} of {table.path} has {version.n_rows} rows in {version.n_files} files")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablework.jobs.tables import read_table
-from tablework.operators.joins import lookup_join
 from tablework.operators.zorder import Z_VALUE, ZOrder, bucket_name
 from tablework.sources.json_lines import read_json_lines
 from tablework.sources.parquet import file_number
 from tablework.versioned import VersionedTable, compact, zorder
 from tablework.versioned.layout import LARGEST_FILE_BYTES, file_ranges, suited_file_bytes
+from tablework.versioned.manifest import file_uri
 from tablework.workspace import new_folder
 
 
@@ -25,14 +25,15 @@ def load_events_by_date(table: VersionedTable, source: str, schema: StructType |
 
 def compact_for_user_lookups(table: VersionedTable) -> DataFrame:
     """Compact each date into files of 1 GB in order of user, and report its rows, users and files before and after."""
-    before = table.detail().select("event_date", F.col("n_files").alias("files_before"))
-    compact(table, ["user_id"], LARGEST_FILE_BYTES)
-    after = table.detail().select("event_date", F.col("n_files").alias("files_after"))
-    dates = table.read().groupBy("event_date")
-    report = dates.agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
-    for files in (before, after):
-        report = lookup_join(report, files, ["event_date"], nulls_match=True)
-    return report
+    before = table.scan(table.version(), file_uri()).selectExpr("event_date", "_file AS file_before")
+    after = table.scan(compact(table, ["user_id"], LARGEST_FILE_BYTES), file_uri())
+    both = before.unionByName(after.select("event_date", "user_id", "_file"), allowMissingColumns=True)
+    return both.groupBy(both.columns).count().groupBy("event_date").agg(
+        F.sum(F.when(F.col("_file").isNotNull(), F.col("count"))).alias("n_rows"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count("file_before").alias("files_before"),
+        F.size(F.collect_set("_file")).cast("long").alias("files_after"),
+    )
 
 
 def zorder_events(table: VersionedTable) -> ZOrder:
@@ -55,7 +56,7 @@ def event_zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, new_folder(spark, "events"))
     table.overwrite(read_table(spark, data_dir, "events"))
     order = zorder_events(table)
-    laid_out = table.scan(table.version(), table.version().files, file_number().alias("file_no"))
+    laid_out = table.scan(table.version(), file_number().alias("file_no"))
     return order.with_keys(laid_out).select(
         "event_id",
         "event_type",

@@ -57,7 +57,7 @@ def enrich_orders(lines: DataFrame, products: DataFrame, *carried: str) -> DataF
 
 
 def publish_orders(lines: DataFrame, products: DataFrame, table: VersionedTable) -> None:
-    """Replace the table with the enriched lines, ordered by `rowguid` so that later upserts touch few files."""
+    """Replace the table with the enriched lines, ordered for lookups by `rowguid`."""
     table.overwrite(enrich_orders(lines, products))
     if compact(table, ["rowguid"]).n_rows == 0:
         raise CheckFailed(f"{table.path} is empty: no order line has a known product")

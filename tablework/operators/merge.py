@@ -13,7 +13,9 @@ from pyspark.sql.types import DateType, IntegralType, StringType, StructType, Ti
 
 from tablework.functions.names import column, columns
 from tablework.operators.checks import SchemaMismatch
+from tablework.operators.dedup import latest_per_key
 from tablework.operators.joins import lookup_join
+from tablework.plans.sizing import fits_broadcast
 
 N_UPDATED, N_AMBIGUOUS = "_n_updated", "_n_ambiguous"
 
@@ -107,6 +109,29 @@ class Merge:
         return lookup_join(rows, per_key, self.keys, how, nulls_match=self.nulls_match)
 
 
+def with_latest_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+    """The rows after changes with the same columns have been applied one by one, in the order of `sequence`.
+
+    A change replaces all rows with its key whose own sequence is smaller or null, or else is inserted. One whose
+    key holds a null matches nothing. Building the plan runs no job; adaptive execution splits a hot key of `rows`.
+    """
+    latest = latest_changes(changes, keys, sequence)
+    news = latest.select(*columns(keys), F.struct("*").alias("_new"))
+    paired = rows.join(F.broadcast(news) if fits_broadcast(changes) else news, list(keys), "left")
+    new = F.col("_new")
+    applies = new.isNotNull() & (column(sequence).isNull() | (new[sequence] > column(sequence)))
+    values = {name: new[name] for name in rows.columns if name not in keys}
+    updated = paired.select(assigned(rows.schema, applies, values))
+    return updated.unionByName(latest.join(rows.select(columns(keys)).distinct(), list(keys), "left_anti"))
+
+
+def latest_changes(changes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+    """The last change of each key, and every change whose key holds a null."""
+    has_null_key = F.array_contains(F.array([column(key).isNull() for key in keys]), True)
+    apart = changes.withColumn("_apart", F.when(has_null_key, column(sequence)))
+    return latest_per_key(apart, [*keys, "_apart"], [sequence]).drop("_apart")
+
+
 def assigned(schema: StructType, condition: Column, values: Mapping[str, Column]) -> list[Column]:
     """The columns of `schema` as UPDATE leaves them: all new values are computed from the old row."""
     if unknown := sorted(set(values) - set(schema.names)):

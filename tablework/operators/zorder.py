@@ -1,6 +1,6 @@
 """A sort key that keeps rows close which are close in each of several columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tablework.functions.names import column, columns
 from tablework.functions.numbers import interleave_bits
+from tablework.operators.ordering import with_running_total
+from tablework.plans.parallel import side_by_side
 from tablework.workspace import checkpointed
 
 Z_VALUE = "z_value"
 
 _BITS = 8
 _BUCKETS = 1 << _BITS
-_PROBED_ROWS = 100_000
 
 
 def bucket_name(name: str) -> str:
@@ -29,38 +30,33 @@ class ZOrder:
     Buckets follow rank instead of magnitude, so text, times and lopsided numbers weigh the same.
     """
 
-    names: Sequence[str]
-    cuts: DataFrame
+    cuts: Mapping[str, DataFrame]
 
     @classmethod
-    def fit(cls, rows: DataFrame, names: Sequence[str], n_rows: int) -> "ZOrder":
-        """Find the cut points from about 100,000 of the `n_rows` rows, as a range partitioner does.
-
-        That puts each value within a bucket or two of its exact rank, however large the table is.
-        """
-        probe = rows.select(columns(names)).sample(min(1.0, _PROBED_ROWS / max(n_rows, 1)), seed=0)
-        # The struct keeps nulls in the list, where they sort first.
-        ordered = [F.sort_array(F.collect_list(F.struct(column(name).alias("value")))).alias(name) for name in names]
-        cuts = probe.agg(*ordered).select([_cut_points(column(name)).alias(name) for name in names])
-        return cls(names, checkpointed(cuts))
+    def fit(cls, rows: DataFrame, names: Sequence[str]) -> "ZOrder":
+        """Find the exact cut points from the counts of all values, so that they depend on nothing but the rows."""
+        return cls(dict(zip(names, side_by_side(rows.sparkSession, lambda name: _cut_points(rows, name), names))))
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
         """Add each column's bucket and `Z_VALUE`, which interleaves the buckets' bits."""
-        buckets = [bucket_name(name) for name in self.names]
+        buckets = [bucket_name(name) for name in self.cuts]
         keyed = rows.withColumns({bucket: F.lit(0) for bucket in buckets})
-        keyed = keyed.withColumns({f"_cuts_{name}": self.cuts.select(column(name)).scalar() for name in self.names})
+        keyed = keyed.withColumns({f"_cuts_{name}": cuts.scalar() for name, cuts in self.cuts.items()})
         # A binary search for the number of cut points below the value, one bit per projection.
         for bit in reversed(range(_BITS)):
-            keyed = keyed.withColumns({bucket_name(name): _advanced(name, 1 << bit) for name in self.names})
+            keyed = keyed.withColumns({bucket_name(name): _advanced(name, 1 << bit) for name in self.cuts})
         z_value = interleave_bits([column(bucket) for bucket in buckets], _BITS).alias(Z_VALUE)
         return keyed.select(*columns([*rows.columns, *buckets]), z_value)
 
 
-def _cut_points(ordered: Column) -> Column:
-    def last_of_bucket(bucket: Column) -> Column:
-        return F.get(ordered, (F.ceil(bucket * F.size(ordered) / _BUCKETS) - 1).cast("int"))["value"]
-
-    return F.transform(F.sequence(F.lit(1), F.lit(_BUCKETS - 1)), last_of_bucket)
+def _cut_points(rows: DataFrame, name: str) -> DataFrame:
+    """One row with an array of 255 values: the greatest of every bucket but the last."""
+    counts = rows.groupBy(column(name).alias("value")).count()
+    ranked = with_running_total(counts, [F.col("value")], F.col("count"))
+    first, last = (F.expr(f"({rank}) * {_BUCKETS} DIV group_total") for rank in ("preceding", "preceding + count"))
+    ends = ranked.where(first < last).select(F.explode(F.sequence(first + 1, last)).alias("bucket"), "value")
+    cuts = F.sort_array(F.collect_list(F.struct("bucket", "value")))["value"]
+    return checkpointed(ends.where(F.col("bucket") < _BUCKETS).agg(cuts.alias("cuts")))
 
 
 def _advanced(name: str, step: int) -> Column:

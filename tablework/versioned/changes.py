@@ -17,10 +17,11 @@ from tablework.operators.merge import N_AMBIGUOUS, N_UPDATED, Merge, assigned
 from tablework.plans.arranging import by_folder
 from tablework.plans.caching import cached
 from tablework.plans.sizing import estimated_bytes, fits_broadcast
-from tablework.versioned.files import file_uri, files_at
-from tablework.versioned.history import BatchMark, DataFile, Version
+from tablework.versioned.history import BatchMark, Version
+from tablework.versioned.manifest import entries_at, file_uri
 from tablework.versioned.schemas import conformed, fitted_schema
 from tablework.versioned.table import VersionedTable
+from tablework.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -48,47 +49,43 @@ def merge_into(
     instead, and the other rows go ahead without them. The source must give the same rows if a part of it is
     computed again; store one with random values first.
     """
-    parent = table.version()
+    parent = table.settled()
     widened = replace(parent, schema=fitted_schema(parent.schema, source.schema, extend_schema))
-    if merge.insert and not parent.files:
+    if merge.insert and not parent.n_files:
         rows = by_folder(conformed(source, widened.schema), parent.partition_by)
-        return table.replace_files("merge", parent, (), rows, batch=batch)
+        return table.replace_files("merge", parent, None, rows, batch=batch)
 
     with cached(source) as changes, cached(_matches_by_file(table, widened, changes, merge)) as matches:
-        hits = matches.groupBy("_file").agg(*[F.sum(name).alias(name) for name in (N_UPDATED, N_AMBIGUOUS)]).collect()
-        if n_ambiguous := sum(hit[N_AMBIGUOUS] for hit in hits):
+        n_updated, n_ambiguous = matches.agg(F.sum(N_UPDATED), F.sum(N_AMBIGUOUS)).first()
+        if n_ambiguous:
             problem = f"{n_ambiguous:,} rows of {table.path} match several source rows"
             _refuse(merge.ambiguous(changes, matches), problem, rejects)
 
-        touched = files_at(parent, (hit["_file"] for hit in hits if hit[N_UPDATED]))
-        rows = table.scan(widened, touched)
-        if touched:
-            rows = merge.updated(rows, changes)
-        if merge.insert:
-            inserted = merge.unmatched(changes, matches) if hits else changes
-            rows = rows.union(conformed(inserted, widened.schema))
-        size_bytes = estimated_bytes(changes) + sum(file.size_bytes for file in touched)
-        rows = by_folder(rows, parent.partition_by, size_bytes=size_bytes)
-        n_updated = sum(hit[N_UPDATED] for hit in hits)
-        return table.replace_files("merge", parent, touched, rows, rows_updated=n_updated, batch=batch)
+        inserted = changes if n_updated is None else merge.unmatched(changes, matches)
+        touched, rows = None, conformed(inserted if merge.insert else changes.limit(0), widened.schema)
+        if n_updated:
+            touched = entries_at(table.files(parent), matches.where(F.col(N_UPDATED) > 0).select("_file").distinct())
+            rows = merge.updated(table.scan(widened, files=touched), changes).union(rows)
+        rows = by_folder(rows, parent.partition_by, size_bytes=estimated_bytes(changes) + parent.size_bytes)
+        return table.replace_files("merge", parent, touched, rows, rows_updated=n_updated or 0, batch=batch)
 
 
 def update_rows(table: VersionedTable, condition: Column, values: Mapping[str, Column]) -> Version:
     """Give new values to the rows for which `condition` is true."""
-    parent = table.version()
+    parent = table.settled()
     touched, n_rows = _files_holding(table, parent, condition)
-    rows = table.scan(parent, touched).select(assigned(parent.schema, condition, values))
+    rows = table.scan(parent, files=touched).select(assigned(parent.schema, condition, values))
     if parent.partition_by in values:
         rows = by_folder(rows, parent.partition_by)
-    return table.replace_files("update", parent, touched, rows, rows_updated=n_rows)
+    return table.replace_files("update", parent, touched if n_rows else None, rows, rows_updated=n_rows)
 
 
 def delete_rows(table: VersionedTable, condition: Column) -> Version:
     """Leave out of the next version the rows for which `condition` is true. Where it is null they stay."""
-    parent = table.version()
-    touched, _ = _files_holding(table, parent, condition)
-    rows = table.scan(parent, touched).where(~condition.eqNullSafe(True))
-    return table.replace_files("delete", parent, touched, rows)
+    parent = table.settled()
+    touched, n_rows = _files_holding(table, parent, condition)
+    rows = table.scan(parent, files=touched).where(~condition.eqNullSafe(True))
+    return table.replace_files("delete", parent, touched if n_rows else None, rows)
 
 
 def restore_rows(table: VersionedTable, version: int, keys: Sequence[str], rejects: str | None = None) -> Version:
@@ -104,7 +101,7 @@ def restore_rows(table: VersionedTable, version: int, keys: Sequence[str], rejec
 
 
 def _matches_by_file(table: VersionedTable, version: Version, source: DataFrame, merge: Merge) -> DataFrame:
-    located = table.scan(version, version.files, file_uri())
+    located = table.scan(version, file_uri())
     if not fits_broadcast(located):
         located = located.where(merge.within_reach(source))
     return merge.matches(located, source, "_file")
@@ -117,7 +114,6 @@ def _refuse(rows: DataFrame, problem: str, rejects: str | None) -> None:
     logger.warning("%s, which were not applied and are kept in %s", problem, rejects)
 
 
-def _files_holding(table: VersionedTable, version: Version, condition: Column) -> tuple[list[DataFile], int]:
-    located = table.scan(version, version.files, file_uri())
-    counts = dict(located.where(condition).groupBy("_file").count().collect())
-    return files_at(version, counts), sum(counts.values())
+def _files_holding(table: VersionedTable, version: Version, condition: Column) -> tuple[DataFrame, int]:
+    counts = checkpointed(table.scan(version, file_uri()).where(condition).groupBy("_file").count())
+    return entries_at(table.files(version), counts), counts.agg(F.sum("count")).first()[0] or 0

@@ -1,16 +1,13 @@
 """Writing and reading the Parquet files of a versioned table, in a folder per partition if it has any."""
 
-from collections import Counter
-from collections.abc import Iterable
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, StringType, StructField, StructType
 
 from tablework.functions.names import column, columns, quoted
 from tablework.operators.checks import SchemaMismatch
-from tablework.versioned.history import DataFile, Version, version_folder
+from tablework.versioned.history import Version
+from tablework.versioned.manifest import NO_SUCCESS_MARK
 
 PARTITION = "_partition"
 
@@ -33,43 +30,31 @@ def labelled(rows: DataFrame, partition_by: str | None) -> DataFrame:
     return rows.withColumn(PARTITION, value)
 
 
-def write_files(rows: DataFrame, partition_by: str | None, root: str, name: str) -> list[DataFile]:
-    """Write rows, as they are arranged, to the new folder `name` in `root`. Paths are relative to that folder."""
-    folder = f"{root}/{name}"
-    writer = labelled(rows, partition_by).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+def write_files(rows: DataFrame, partition_by: str | None, folder: str) -> None:
+    """Write rows, as they are arranged, to a new folder."""
+    writer = labelled(rows, partition_by).write.options(**NO_SUCCESS_MARK)
     writer.parquet(folder, partitionBy=PARTITION if partition_by else None)
-    written = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder)
-    found = written.groupBy(file_uri(), "_metadata.file_size").count().collect()
-    return [
-        DataFile(unquote(uri).rpartition(f"{name}/")[2], n_rows, size_bytes, len(found))
-        for uri, size_bytes, n_rows in sorted(found)
-    ]
-
-
-def read_files(
-    spark: SparkSession, root: str, version: Version, files: Iterable[DataFile], *extras: Column
-) -> DataFrame:
-    """The rows in some files of a version of the table at `root`, followed by any `extras`."""
-    plain, hashed = [], []
-    for file in files:
-        (hashed if file.partition_folder.startswith(f"{PARTITION}={_HASHED}") else plain).append(file)
-    names = version.schema.names
+
+
+def read_files(root: str, version: Version, files: DataFrame, *extras: Column) -> DataFrame:
+    """The rows in the files of some manifest entries of a version of the table at `root`, followed by any `extras`."""
+    spark, paths = files.sparkSession, _paths(files) if version.n_files else []
+    plain, hashed = ([f"{root}/{path}" for path, is_hashed in paths if is_hashed == kind] for kind in (False, True))
     # Taking the column from the folder name lets Spark skip the folders that a filter rules out.
     prunable = [_folder_value(f) if f.name == version.partition_by else quoted(f.name) for f in version.schema]
     rows = _open(spark, root, version, plain).select(*prunable, *extras)
-    return rows.union(_open(spark, root, version, hashed).select(*columns(names), *extras)) if hashed else rows
-
-
-def file_uri() -> Column:
-    """`_file`, the address of a row's file, as an extra column for `read_files`."""
-    return F.col("_metadata.file_path").alias("_file")
+    if hashed:
+        return rows.union(_open(spark, root, version, hashed).select(*columns(version.schema.names), *extras))
+    return rows
 
 
-def files_at(version: Version, uris: Iterable[str]) -> list[DataFile]:
-    """The files of a version that have these addresses."""
-    marker = version_folder("")
-    paths = {marker + unquote(uri).rpartition(f"/{marker}")[2] for uri in uris}
-    return [file for file in version.files if file.path in paths]
+def _paths(files: DataFrame) -> list[tuple[str, bool]]:
+    """What to give Spark's reader, and whether it lies in a hashed folder: the folder of a commit where all its
+    files are wanted, which also lists faster, and single files only for the rest."""
+    is_hashed = f"startswith(partition, '{PARTITION}={_HASHED}')"
+    is_whole = f"count(*) OVER (PARTITION BY added_by, {is_hashed}) = written_with"
+    paths = files.coalesce(1).selectExpr(f"if({is_whole}, substring_index(path, '/', 2), path)", is_hashed)
+    return sorted(paths.distinct().collect())
 
 
 def _folder_name(text: Column) -> Column:
@@ -88,11 +73,8 @@ def _folder_value(field: StructField) -> Column:
     return value.alias(field.name)
 
 
-def _open(spark: SparkSession, root: str, version: Version, files: list[DataFile]) -> DataFrame:
-    """Read files, naming a commit's folder instead where all its files are wanted: that lists faster."""
-    wanted = Counter(file.commit_folder for file in files)
-    paths = {file.commit_folder if wanted[file.commit_folder] == file.written_with else file.path for file in files}
+def _open(spark: SparkSession, root: str, version: Version, paths: list[str]) -> DataFrame:
     schema = version.schema
     if version.partition_by:
         schema = StructType([*schema, StructField(PARTITION, schema[version.partition_by].dataType)])
-    return spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{path}" for path in sorted(paths)])
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)

@@ -1,8 +1,11 @@
-"""The record that each version of a table leaves: what was done, when, and which files hold the rows."""
+"""The short record that each version of a table leaves: what was done, when, and with which columns.
+
+A record stands on its own. The version's files are listed beside it, in a Parquet manifest.
+"""
 
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
@@ -13,13 +16,9 @@ from tablework.sources.storage import Folder
 
 RECORD_NAME = "version.json"
 
-# Most records list only the files that came and went. Every so often one lists the files it kept too,
-# which bounds the records that a reader has to follow back.
-_FULL_RECORD_EVERY = 20
-
 
 class VersionUnavailable(LookupError):
-    """The version does not exist, or its files have been cleared."""
+    """The version does not exist, has lost files to a clean-up, or has been closed."""
 
 
 class ConcurrentCommit(RuntimeError):
@@ -33,72 +32,52 @@ class BatchMark(NamedTuple):
     batch_id: int
 
 
-class DataFile(NamedTuple):
-    """A Parquet file, by its path inside the table. `written_with` counts the files of its commit."""
-
-    path: str
-    n_rows: int
-    size_bytes: int
-    written_with: int
+class PendingUpserts(NamedTuple):
+    """The versions from `since` on hold changes that are applied on read: for each key, the last by `sequence`."""
 
-    @property
-    def commit_folder(self) -> str:
-        return "/".join(self.path.split("/")[:2])
-
-    @property
-    def partition_folder(self) -> str:
-        """The folder's name, or empty text in a table without partitions."""
-        return "/".join(self.path.split("/")[2:-1])
+    keys: list[str]
+    sequence: str
+    since: int
 
 
 @dataclass(frozen=True)
 class Version:
-    """The state of a table after one commit. `committed_at` is in UTC."""
+    """The state of a table after one commit. `committed_at` is in UTC, and `n_rows` includes pending upserts."""
 
-    number: int
     operation: str
-    committed_at: datetime
     schema: StructType
-    partition_by: str | None
-    files: tuple[DataFile, ...] = field(repr=False)
-    last_batches: Mapping[str, int]
-
-    @property
-    def n_rows(self) -> int:
-        return sum(file.n_rows for file in self.files)
-
-    @property
-    def size_bytes(self) -> int:
-        return sum(file.size_bytes for file in self.files)
+    partition_by: str | None = None
+    order_by: Sequence[str] = ()
+    pending: PendingUpserts | None = None
+    last_batches: Mapping[str, int] = field(default_factory=dict)
+    number: int = -1
+    committed_at: datetime = datetime.min
+    n_rows: int = 0
+    n_files: int = 0
+    size_bytes: int = 0
+    rows_inserted: int = 0
+    rows_updated: int = 0
+    rows_deleted: int = 0
 
     def includes(self, batch: BatchMark) -> bool:
         return batch.batch_id <= self.last_batches.get(batch.stream_id, -1)
 
+    def to_json(self) -> str:
+        time = self.committed_at.isoformat(timespec="microseconds")
+        return json.dumps({**vars(self), "committed_at": time, "schema": self.schema.jsonValue()})
 
-def version_folder(number: int | str) -> str:
-    """The folder, inside the table, that holds a version's record and the files it wrote."""
-    return f"_version={number}"
+    @classmethod
+    def from_json(cls, text: str) -> "Version":
+        record = json.loads(text)
+        record["committed_at"] = datetime.fromisoformat(record["committed_at"])
+        record["schema"] = StructType.fromJson(record["schema"])
+        record["pending"] = record["pending"] and PendingUpserts(*record["pending"])
+        return cls(**record)
 
 
-def to_record(version: Version, parent: Version | None, row_counts: Mapping[str, int]) -> str:
-    """The JSON text that describes `version` as a change to `parent`."""
-    before, after = set(parent.files if parent else ()), set(version.files)
-    kept = before & after
-    is_full = not kept or version.number % _FULL_RECORD_EVERY == 0
-    record = {
-        "table_version": version.number,
-        "operation": version.operation,
-        "committed_at": version.committed_at.isoformat(timespec="microseconds"),
-        **row_counts,
-        "total_rows": version.n_rows,
-        "schema": version.schema.jsonValue(),
-        "partition_by": version.partition_by,
-        "last_batches": version.last_batches,
-        "added": sorted(after - before),
-        "retired": sorted(file.path for file in before - after),
-        "kept": sorted(kept) if is_full else None,
-    }
-    return json.dumps(record)
+def version_folder(number: int | str) -> str:
+    """The folder, inside the table, that holds a version's record, its manifest and the files it wrote."""
+    return f"_version={number}"
 
 
 class History:
@@ -120,43 +99,26 @@ class History:
         return self._newest
 
     def version(self, number: int) -> Version:
-        if self._newest and self._newest.number == number:
-            return self._newest
         if not self._has(number):
             raise VersionUnavailable(f"{self._folder.path} has no version {number}")
-        record = self._record(number)
-        kept = record["kept"]
-        if kept is None:
-            retired = set(record["retired"])
-            kept = [file for file in self.version(number - 1).files if file.path not in retired]
-        return Version(
-            number=number,
-            operation=record["operation"],
-            committed_at=datetime.fromisoformat(record["committed_at"]),
-            schema=StructType.fromJson(record["schema"]),
-            partition_by=record["partition_by"],
-            files=tuple(DataFile(*file) for file in [*kept, *record["added"]]),
-            last_batches=record["last_batches"],
-        )
+        return Version.from_json(self._folder.read_text(f"{version_folder(number)}/{RECORD_NAME}"))
 
     def number_at(self, time: datetime) -> int:
         """The number of the newest version committed at or before a UTC time."""
         latest = self.latest()
         numbers = range(latest.number + 1 if latest else 0)
-        count = bisect_right(numbers, time, key=lambda n: datetime.fromisoformat(self._record(n)["committed_at"]))
+        count = bisect_right(numbers, time, key=lambda n: self.version(n).committed_at)
         if count == 0:
             raise VersionUnavailable(f"{self._folder.path} had no version at {time} UTC")
         return count - 1
 
-    def first_uncleared(self) -> int:
-        """The number of the oldest version that may still be read."""
-        return max((int(name.rpartition("-")[2]) for name in self._folder.matching("_cleared/before-*")), default=0)
+    def withdraw(self, numbers: range, reason: str) -> None:
+        """Keep readers from some versions. The reason is one word, such as 'cleared'."""
+        self._folder.write_text(f"_withdrawn/{reason}-{numbers.start}-{numbers.stop}", "")
 
-    def mark_cleared_before(self, number: int) -> None:
-        self._folder.write_text(f"_cleared/before-{number}", "")
+    def why_withdrawn(self, number: int) -> str | None:
+        marks = (name.removeprefix("_withdrawn/").split("-") for name in self._folder.matching("_withdrawn/*-*-*"))
+        return next((reason for reason, start, stop in marks if int(start) <= number < int(stop)), None)
 
     def _has(self, number: int) -> bool:
         return self._folder.exists(f"{version_folder(number)}/{RECORD_NAME}")
-
-    def _record(self, number: int) -> dict:
-        return json.loads(self._folder.read_text(f"{version_folder(number)}/{RECORD_NAME}"))

@@ -1,18 +1,18 @@
 """Rewriting a table's files, larger and in a useful order, without changing its rows."""
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.hashing import file_position
 from tablework.functions.names import column, columns
 from tablework.operators.zorder import Z_VALUE, ZOrder
-from tablework.versioned.files import PARTITION, file_uri, labelled
-from tablework.versioned.history import DataFile, Version
+from tablework.versioned.files import PARTITION, labelled
+from tablework.versioned.history import Version
+from tablework.versioned.manifest import file_uri
 from tablework.versioned.table import VersionedTable
 
 LARGEST_FILE_BYTES = 1 << 30
@@ -34,18 +34,18 @@ def compact(
     skips most row groups. Without it, and unless `all_files` is on, only files worth merging are rewritten.
     The default target is `suited_file_bytes`.
     """
-    parent, target_bytes = table.version(), target_bytes or suited_file_bytes(table)
+    parent, target_bytes = table.settled(), target_bytes or suited_file_bytes(table)
     _check_order(parent, order_by)
-    partitions = _partitions(parent)
+    files = table.files(parent)
     if not order_by and not all_files:
-        undersized = ([file for file in files if file.size_bytes < target_bytes / 2] for files in partitions)
-        partitions = [files for files in undersized if len(files) > 1]
-    if not order_by and len(partitions) == 1:
+        undersized = files.where(F.col("size_bytes") < target_bytes / 2)
+        files = undersized.join(undersized.groupBy("partition").count().where("count > 1"), "partition", "left_semi")
+    needed = _files_needed(files, target_bytes)
+    if not order_by and len(needed) == 1:
         # The files of a single partition are merged where they are read, without a shuffle.
-        [files] = partitions
-        merged = table.scan(parent, files).coalesce(_files_needed(files, target_bytes))
+        merged = table.scan(parent, files=files).coalesce(math.ceil(sum(needed.values())))
         return table.replace_files("optimize", parent, files, merged)
-    return _rewrite(table, parent, partitions, order_by, target_bytes)
+    return _rewrite(table, parent, files, needed, order_by)
 
 
 def zorder(table: VersionedTable, by: Sequence[str], target_bytes: int | None = None) -> ZOrder:
@@ -53,10 +53,10 @@ def zorder(table: VersionedTable, by: Sequence[str], target_bytes: int | None =
 
     Returns the order that was used. The default target is `suited_file_bytes`.
     """
-    parent, target_bytes = table.version(), target_bytes or suited_file_bytes(table)
+    parent, target_bytes = table.settled(), target_bytes or suited_file_bytes(table)
     _check_order(parent, by)
-    order = ZOrder.fit(table.scan(parent, parent.files), by, parent.n_rows)
-    _rewrite(table, parent, _partitions(parent), [Z_VALUE, *by], target_bytes, order.with_keys)
+    order, files = ZOrder.fit(table.scan(parent), by), table.files(parent)
+    _rewrite(table, parent, files, _files_needed(files, target_bytes), [Z_VALUE, *by], order.with_keys)
     return order
 
 
@@ -67,7 +67,7 @@ def file_ranges(table: VersionedTable, names: Sequence[str], version: int | None
     """
     chosen = table.version(version)
     ends = [end(column(name)).alias(f"{end.__name__}_{name}") for name in names for end in (F.min, F.max)]
-    files = table.scan(chosen, chosen.files, file_uri()).groupBy(F.col("_file").alias("file"))
+    files = table.scan(chosen, file_uri()).groupBy(F.col("_file").alias("file"))
     return files.agg(F.count("*").alias("n_rows"), *ends)
 
 
@@ -78,23 +78,17 @@ def _check_order(version: Version, names: Sequence[str]) -> None:
         raise ValueError(f"cannot order by unknown columns: {', '.join(unknown)}")
 
 
-def _partitions(version: Version) -> list[list[DataFile]]:
-    grouped = defaultdict(list)
-    for file in version.files:
-        grouped[file.partition_folder].append(file)
-    return list(grouped.values())
-
-
-def _files_needed(files: list[DataFile], target_bytes: int) -> int:
-    return math.ceil(sum(file.size_bytes for file in files) / target_bytes)
+def _files_needed(files: DataFrame, target_bytes: int) -> dict[str, float]:
+    """How many files of the target size each partition would fill."""
+    return dict(files.coalesce(1).groupBy("partition").agg(F.sum("size_bytes") / target_bytes).collect())
 
 
 def _rewrite(
     table: VersionedTable,
     parent: Version,
-    partitions: list[list[DataFile]],
+    files: DataFrame,
+    needed: dict[str, float],
     order: Sequence[str],
-    target_bytes: int,
     with_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Version:
     """Each partition that fits one file goes to one task; larger ones are cut into ranges of the order.
@@ -104,22 +98,17 @@ def _rewrite(
     label = [PARTITION] if parent.partition_by else []
     sort_key = columns([*label, *order, "_position"])
 
-    def read(files: list[DataFile]) -> DataFrame:
-        return labelled(with_keys(table.scan(parent, files, file_position().alias("_position"))), parent.partition_by)
-
-    whole, cut, n_ranges = [], [], 0
-    for files in partitions:
-        if label and _files_needed(files, target_bytes) == 1:
-            whole += files
-        else:
-            cut += files
-            n_ranges += _files_needed(files, target_bytes)
+    def read(chosen: Column) -> DataFrame:
+        rows = table.scan(parent, file_position().alias("_position"), files=files.where(chosen))
+        return labelled(with_keys(rows), parent.partition_by)
 
-    parts = []
+    cut = {partition: math.ceil(n_files) for partition, n_files in needed.items() if n_files > 1 or not label}
+    whole = [n_files for partition, n_files in needed.items() if partition not in cut]
+    is_cut, parts = F.col("partition").isin(list(cut)), []
     if whole:
-        n_tasks = max(table.spark.sparkContext.defaultParallelism, 2 * _files_needed(whole, target_bytes))
-        parts.append(read(whole).repartition(min(len(partitions), n_tasks), PARTITION))
+        n_tasks = max(table.spark.sparkContext.defaultParallelism, 2 * math.ceil(sum(whole)))
+        parts.append(read(~is_cut).repartition(min(len(whole), n_tasks), PARTITION))
     if cut or not whole:
-        parts.append(read(cut).repartitionByRange(max(n_ranges, 1), *sort_key))
+        parts.append(read(is_cut).repartitionByRange(max(sum(cut.values()), 1), *sort_key))
     rows = reduce(DataFrame.union, parts).sortWithinPartitions(sort_key).select(columns([*parent.schema.names, *label]))
-    return table.replace_files("optimize", parent, [*whole, *cut], rows)
+    return table.replace_files("optimize", parent, files, rows)

@@ -1,6 +1,7 @@
 """A Parquet table in which every change is a new version.
 
     <table>/_version=3/version.json
+    <table>/_version=3/manifest/part-....parquet
     <table>/_version=3/_kind=added/_partition=Norway/part-....parquet
 
 A commit writes only new files and shares all others with the version before. It is drafted in a hidden
@@ -9,83 +10,41 @@ renaming a folder is atomic.
 """
 
 import uuid
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tablework.functions.names import as_schema, column
+from tablework.functions.names import as_schema, column, columns
 from tablework.operators.compare import changed_rows
+from tablework.operators.merge import with_latest_changes
 from tablework.plans.arranging import by_folder
 from tablework.sources.storage import Folder
 from tablework.streaming.sources import stream_files
-from tablework.versioned.files import PARTITION, file_uri, read_files, write_files
+from tablework.versioned.files import PARTITION, read_files, write_files
 from tablework.versioned.history import (
     RECORD_NAME,
     BatchMark,
     ConcurrentCommit,
-    DataFile,
     History,
+    PendingUpserts,
     Version,
     VersionUnavailable,
-    to_record,
     version_folder,
 )
+from tablework.versioned.manifest import entries_for, file_uri, read_manifests, write_manifest
 from tablework.versioned.schemas import conformed, fitted_schema
 
-HISTORY_SCHEMA = (
-    "table_version bigint, operation string, committed_at timestamp_ntz, "
-    "rows_inserted bigint, rows_updated bigint, rows_deleted bigint, total_rows bigint"
+_HISTORY_FIELDS = (
+    "number bigint, operation string, committed_at timestamp_ntz, "
+    "rows_inserted bigint, rows_updated bigint, rows_deleted bigint, n_rows bigint"
 )
-
 _ADDED, _REWRITTEN = "_kind=added", "_kind=rewritten"
-_ADDING_OPERATIONS = ("write", "append")
-
-# These do not depend on the table's other rows, so they may follow a commit that got in before them.
-_MOVABLE_OPERATIONS = ("append", "optimize")
-
-
-@dataclass(frozen=True)
-class _Draft:
-    """A change that has no version number yet."""
-
-    operation: str
-    schema: StructType
-    partition_by: str | None
-    retired: Collection[DataFile] = ()
-    rows_updated: int = 0
-    batch: BatchMark | None = None
-
-    def after(self, parent: Version | None, added: list[DataFile]) -> Version:
-        now = datetime.now(UTC).replace(tzinfo=None)
-        marks = dict([self.batch] if self.batch else [])
-        if parent is None:
-            return Version(0, self.operation, now, self.schema, self.partition_by, tuple(added), marks)
-        return Version(
-            number=parent.number + 1,
-            operation=self.operation,
-            committed_at=max(now, parent.committed_at + timedelta(milliseconds=1)),
-            schema=self.schema,
-            partition_by=self.partition_by,
-            files=(*sorted(set(parent.files) - set(self.retired)), *added),
-            last_batches={**parent.last_batches, **marks},
-        )
-
-    def row_counts(self, added: list[DataFile]) -> dict[str, int]:
-        written, dropped = (sum(file.n_rows for file in files) for files in (added, self.retired))
-        kept = 0 if self.operation == "write" else min(written, dropped)
-        return {"rows_inserted": written - kept, "rows_updated": self.rows_updated, "rows_deleted": dropped - kept}
-
-    def can_follow(self, version: Version) -> bool:
-        return (
-            self.operation in _MOVABLE_OPERATIONS
-            and (self.schema, self.partition_by) == (version.schema, version.partition_by)
-            and set(self.retired) <= set(version.files)
-            and not (self.batch and version.includes(self.batch))
-        )
+# A file that a version leaves for streams to stumble over if it changes or removes rows.
+_CHANGE_NOTICE = "rows-changed"
 
 
 class VersionedTable:
@@ -97,7 +56,7 @@ class VersionedTable:
         self.folder = Folder(spark, path)
         self.path = self.folder.path
         self.records = History(self.folder)
-        self.written_files: set[str] = set()
+        self.own_versions: set[int] = set()
         if name and self.exists():
             self.register()
 
@@ -115,8 +74,8 @@ class VersionedTable:
             if latest is None:
                 raise VersionUnavailable(f"{self.path} has no version yet")
             return latest
-        if 0 <= number < self.records.first_uncleared():
-            raise VersionUnavailable(f"the files of version {number} of {self.path} have been cleared")
+        if reason := self.records.why_withdrawn(number):
+            raise VersionUnavailable(f"version {number} of {self.path} has been {reason}")
         return self.records.version(number)
 
     def version_at(self, time: datetime) -> Version:
@@ -132,23 +91,36 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later commits do not change the result."""
         chosen = self.version(version)
-        return self.scan(chosen, chosen.files)
+        if chosen.pending:
+            keys, sequence, since = chosen.pending
+            files, is_change = self.files(chosen), F.col("added_by") >= since
+            stored, changes = (self.scan(chosen, files=files.where(part)) for part in (~is_change, is_change))
+            return with_latest_changes(stored, changes, keys, sequence)
+        return self.scan(chosen).orderBy(columns(chosen.order_by)) if chosen.order_by else self.scan(chosen)
 
     def read_as_of(self, time: datetime) -> DataFrame:
         """The rows as they stood at `time`."""
         return self.read(self.version_at(time).number)
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the rows that `overwrite` and `append` commit, each once.
+    def read_stream(self, files_per_batch: int | None = None, *, skip_changes: bool = False) -> DataFrame:
+        """A stream of the rows that the versions add, from the first on and each once. Compactions add none.
 
-        Merges, updates, deletes and compactions do not show in it.
+        The stream fails at a version that overwrites, changes or deletes rows, since what it has delivered would no
+        longer be the table. With `skip_changes` it passes over such a version whole, also after such a failure.
         """
-        added = f"{self.path}/{version_folder('*')}/{_ADDED}"
-        return stream_files(self.spark, added, "parquet", self.version().schema, files_per_batch)
+        followed = f"{self.path}/{version_folder('*')}/{{{_ADDED},{_CHANGE_NOTICE}}}"
+        rows = stream_files(self.spark, followed, "parquet", self.version().schema, files_per_batch)
+        number = F.regexp_extract("_metadata.file_path", r".*/_version=(\d+)/", 1)
+        problem = f" of {self.path} overwrote, changed or deleted rows; read with skip_changes to pass over it"
+        at_notice = F.lit(False) if skip_changes else F.raise_error(F.concat(F.lit("version "), number, F.lit(problem)))
+        # Spark applies a filter on file names while it lists a batch, before any later filter could hide the notice.
+        return rows.where(F.when(F.col("_metadata.file_name") == _CHANGE_NOTICE, at_notice).otherwise(True))
 
     def history(self) -> DataFrame:
-        """One row per version with the columns of `HISTORY_SCHEMA`, read from storage."""
-        return self.read_records(HISTORY_SCHEMA)
+        """Each `table_version` with its `operation`, `committed_at`, `rows_inserted`, `rows_updated`, `rows_deleted`
+        and `total_rows`. Pending upserts count as inserted rows until they are folded in."""
+        records = self.spark.read.json(f"{self.path}/{version_folder('*')}/{RECORD_NAME}", _HISTORY_FIELDS)
+        return records.withColumnsRenamed({"number": "table_version", "n_rows": "total_rows"})
 
     def version_before_last(self, operation: str) -> int:
         """The number of the version that the most recent commit of this kind started from."""
@@ -160,90 +132,150 @@ class VersionedTable:
     def changes(self, before: int, after: int) -> DataFrame:
         """The rows that differ between two versions, as `changed_rows` gives them. Shared files are not read."""
         old, new = self.version(before), self.version(after)
-        shared = set(old.files) & set(new.files)
-        return changed_rows(self.scan(old, set(old.files) - shared), self.scan(new, set(new.files) - shared))
-
-    def read_records(self, schema: str) -> DataFrame:
-        """Chosen fields of every version's record."""
-        return self.spark.read.json(f"{self.path}/{version_folder('*')}/{RECORD_NAME}", schema)
+        if old.pending or new.pending:
+            return changed_rows(self.read(before), self.read(after))
+        own = [self.files(a).join(self.files(b), "path", "left_anti") for a, b in ((old, new), (new, old))]
+        return changed_rows(self.scan(old, files=own[0]), self.scan(new, files=own[1]))
 
     def detail(self, version: int | None = None) -> DataFrame:
         """`n_rows`, `n_files` and `size_bytes` of each partition of a version, from the files' footers."""
         chosen = self.version(version)
         partition = [column(chosen.partition_by)] if chosen.partition_by else []
-        located = self.scan(chosen, chosen.files, file_uri(), F.col("_metadata.file_size").alias("_size"))
+        located = self.scan(chosen, file_uri(), F.col("_metadata.file_size").alias("_size"))
         files = located.groupBy(*partition, "_file", "_size").agg(F.count("*").alias("_rows"))
         return files.groupBy(partition).agg(
             F.sum("_rows").alias("n_rows"), F.count("*").alias("n_files"), F.sum("_size").alias("size_bytes")
         )
 
-    def scan(self, version: Version, files: Iterable[DataFile], *extras: Column) -> DataFrame:
-        """The rows in some of a version's files. `extras` are further columns and may use `_metadata`."""
-        return read_files(self.spark, self.path, version, files, *extras)
+    def files(self, version: Version) -> DataFrame:
+        """The manifest's entries for the files of a version."""
+        folders = [version_folder(version.number)] if version.n_files else []
+        return read_manifests(self.spark, self.path, *folders).where("NOT retired").drop("_version")
+
+    def scan(self, version: Version, *extras: Column, files: DataFrame | None = None) -> DataFrame:
+        """The stored rows of a version or of some of its `files`, with `extras`, which may use `_metadata`."""
+        return read_files(self.path, version, self.files(version) if files is None else files, *extras)
 
     def create(self, schema: StructType | str, partition_by: str | None = None) -> Version:
         """Start an empty table with declared columns, unless the table exists."""
         if self.exists():
             return self.version()
-        return self._publish(_Draft("create", _stored_schema(as_schema(schema)), partition_by), None)
+        return self._publish(Version("create", _stored_schema(as_schema(schema)), partition_by), None)
 
     def overwrite(
         self,
         rows: DataFrame,
         partition_by: str | None = None,
         *,
+        order_by: Sequence[str] = (),
         rebalance: bool = True,
         batch: BatchMark | None = None,
     ) -> Version:
         """Replace the table's rows, columns and partitioning. Earlier versions stay readable.
 
-        Without `rebalance` nothing is shuffled, and every task leaves a small file in each partition.
+        Readers of this version get the rows in the order of `order_by`. Without `rebalance` nothing is shuffled,
+        and every task leaves a small file in each partition.
         """
-        parent = self.records.latest()
-        draft = _Draft("write", _stored_schema(rows.schema), partition_by, parent.files if parent else (), batch=batch)
-        return self._publish(draft, parent, by_folder(rows, partition_by) if rebalance else rows)
+        parent, draft = self.records.latest(), Version("write", _stored_schema(rows.schema), partition_by, order_by)
+        retired = self.files(parent) if parent and parent.n_files else None
+        return self._publish(draft, parent, by_folder(rows, partition_by) if rebalance else rows, retired, batch)
 
     def append(self, rows: DataFrame, *, extend_schema: bool = False, batch: BatchMark | None = None) -> Version:
         """Add rows, which must fit the table as `fitted_schema` says. A table that is absent is started."""
-        parent = self.records.latest()
-        if parent is None:
-            return self._publish(_Draft("append", _stored_schema(rows.schema), None, batch=batch), None, rows)
+        if not self.exists():
+            return self._publish(Version("append", _stored_schema(rows.schema)), None, rows, batch=batch)
+        parent = self.settled()
         fitted = conformed(rows, fitted_schema(parent.schema, rows.schema, extend_schema))
-        return self.replace_files("append", parent, (), by_folder(fitted, parent.partition_by), batch=batch)
+        return self.replace_files("append", parent, None, by_folder(fitted, parent.partition_by), batch=batch)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], sequence: str, batch: BatchMark | None = None) -> Version:
+        """Store changes without touching the table's files; reads apply them as `with_latest_changes` does.
+
+        The table gains the columns that it lacks. The next compaction, or change of another kind, folds them in.
+        """
+        parent = self.version()
+        if parent.pending and parent.pending[:2] != (list(keys), sequence):
+            parent = self.settled()
+        schema = _stored_schema(fitted_schema(parent.schema, changes.schema, extend=True))
+        pending = parent.pending or PendingUpserts(list(keys), sequence, parent.number + 1)
+        rows = by_folder(conformed(changes, schema), parent.partition_by)
+        return self._publish(Version("upsert", schema, parent.partition_by, pending=pending), parent, rows, batch=batch)
+
+    def settled(self) -> Version:
+        """The latest version. If it has pending upserts, they are first folded into a new one."""
+        latest = self.version()
+        if not latest.pending:
+            return latest
+        rows = by_folder(self.read(latest.number), latest.partition_by, size_bytes=latest.size_bytes)
+        return self.replace_files("optimize", latest, self.files(latest), rows)
 
     def replace_files(
         self,
         operation: str,
         parent: Version,
-        files: Collection[DataFile],
+        files: DataFrame | None,
         rows: DataFrame,
         *,
         rows_updated: int = 0,
         batch: BatchMark | None = None,
     ) -> Version:
-        """Make the version after `parent`, in which `rows`, written as they are arranged, replace some files."""
-        draft = _Draft(operation, _stored_schema(rows.schema), parent.partition_by, files, rows_updated, batch)
-        return self._publish(draft, parent, rows)
+        """Make the version after `parent`, in which `rows`, written as they are arranged, replace some `files`."""
+        draft = Version(operation, _stored_schema(rows.schema), parent.partition_by, rows_updated=rows_updated)
+        return self._publish(draft, parent, rows, files, batch)
 
-    def _publish(self, draft: _Draft, parent: Version | None, rows: DataFrame | None = None) -> Version:
+    def _publish(
+        self,
+        draft: Version,
+        parent: Version | None,
+        rows: DataFrame | None = None,
+        retired: DataFrame | None = None,
+        batch: BatchMark | None = None,
+    ) -> Version:
         hidden = f"_drafts/{uuid.uuid4().hex}"
-        kind = _ADDED if draft.operation in _ADDING_OPERATIONS else _REWRITTEN
-        written = [] if rows is None else write_files(rows, draft.partition_by, self.path, f"{hidden}/{kind}")
+        is_addition = retired is None and not draft.pending
+        if rows is not None:
+            write_files(rows, draft.partition_by, f"{self.path}/{hidden}/{_ADDED if is_addition else _REWRITTEN}")
+        if not is_addition and draft.operation != "optimize":
+            self.folder.write_text(f"{hidden}/{_CHANGE_NOTICE}", draft.operation)
         while True:
-            final = version_folder(parent.number + 1 if parent else 0)
-            added = [file._replace(path=f"{final}/{kind}/{file.path}") for file in written]
-            version = draft.after(parent, added)
-            self.folder.write_text(f"{hidden}/{RECORD_NAME}", to_record(version, parent, draft.row_counts(added)))
-            if self.folder.publish(hidden, final):
+            version = _following(parent or draft, draft, batch)
+            if rows is not None:
+                version = self._listed(version, parent, retired, f"{self.path}/{hidden}")
+            self.folder.write_text(f"{hidden}/{RECORD_NAME}", version.to_json())
+            if self.folder.publish(hidden, version_folder(version.number)):
                 break
+            # An append does not depend on the other rows, so it may simply take the next number.
             parent = self.version()
-            if not draft.can_follow(parent):
+            fits = (draft.schema, draft.partition_by, None) == (parent.schema, parent.partition_by, parent.pending)
+            if draft.operation != "append" or not fits or (batch and parent.includes(batch)):
                 raise ConcurrentCommit(f"another writer made version {version.number} of {self.path}")
-        self.written_files.update(file.path for file in added)
+        self.own_versions.add(version.number)
         if self.name:
             self.register()
         return version
 
+    def _listed(self, version: Version, parent: Version | None, retired: DataFrame | None, draft: str) -> Version:
+        """Write the manifest into the folder `draft`, and give the version its totals."""
+        entries = entries_for(self.spark, draft, version.number)
+        if retired is not None:
+            kept = self.files(parent).join(retired, "path", "left_anti")
+            entries = entries.unionByName(kept).unionByName(retired.withColumn("retired", F.lit(True)))
+        elif parent and parent.n_files:
+            entries = entries.unionByName(self.files(parent))
+        totals = write_manifest(entries, draft, version.number)
+        written, dropped = totals.pop("written"), totals.pop("dropped")
+        carried = 0 if version.operation == "write" else min(written, dropped)
+        return replace(version, **totals, rows_inserted=written - carried, rows_deleted=dropped - carried)
+
+
+def _following(parent: Version, draft: Version, batch: BatchMark | None) -> Version:
+    return replace(
+        draft,
+        number=parent.number + 1,
+        committed_at=max(datetime.now(UTC).replace(tzinfo=None), parent.committed_at + timedelta(milliseconds=1)),
+        last_batches={**parent.last_batches, **dict([batch] if batch else [])},
+    )
+
 
 def _stored_schema(schema: StructType) -> StructType:
     fields = [StructField(field.name, field.dataType) for field in schema if field.name != PARTITION]

@@ -1,16 +1,23 @@
 """Freeing the storage that only old versions use."""
 
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.times import from_instant
+from tablework.plans.caching import cached
+from tablework.plans.parallel import side_by_side
 from tablework.sources.parquet import list_files
+from tablework.versioned.history import version_folder
+from tablework.versioned.manifest import read_manifests
 from tablework.versioned.table import VersionedTable
 
 RETENTION_FLOOR_HOURS = 168
 
+_REMOVALS_AT_A_TIME = 1000
+
 
 class RetentionTooShort(ValueError):
     """Files this young may still be in use by a running query or a stream that lags behind."""
@@ -29,35 +36,41 @@ def unneeded_files(
 ) -> DataFrame:
     """The dry run: stored files that dropped out of the table at least `retention_hours` ago.
 
-    Gives each file's `path` inside the table, its `size_bytes` and `retired_by`, the first version without it.
+    Gives each file's `path` inside the table, its `size_bytes`, and the versions it was `added_by` and `retired_by`.
     """
     if retention_hours < 0 or (enforce_floor and retention_hours < RETENTION_FLOOR_HOURS):
         raise RetentionTooShort(f"a retention of {retention_hours} hours is below {RETENTION_FLOOR_HOURS}")
     cutoff = from_instant(F.current_timestamp()) - F.make_dt_interval(secs=F.lit(retention_hours * 3600))
-    retired = (
-        table.read_records("table_version bigint, committed_at timestamp_ntz, retired array<string>")
-        .where(F.col("committed_at") <= cutoff)
-        .select(F.explode("retired").alias("path"), F.col("table_version").alias("retired_by"))
-    )
-    inside_table = F.substr(F.col("path"), F.lit(len(table.path) + 2))
-    stored = list_files(table.spark, table.path).select(inside_table.alias("path"), "size_bytes")
-    return stored.join(retired, "path")
+    old_enough = table.history().where(F.col("committed_at") <= cutoff).selectExpr("table_version AS retired_by")
+    folders = [version_folder("*")] if table.version().operation != "create" else []
+    retired = read_manifests(table.spark, table.path, *folders).where("retired")
+    retired = retired.withColumnRenamed("_version", "retired_by").join(old_enough, "retired_by", "left_semi")
+    stored = list_files(table.spark, table.path).select(F.substr("path", F.lit(len(table.path) + 2)).alias("path"))
+    return retired.join(stored, "path", "left_semi").select("path", "size_bytes", "added_by", "retired_by")
 
 
 def vacuum(
     table: VersionedTable, retention_hours: float = RETENTION_FLOOR_HOURS, *, enforce_floor: bool = True
 ) -> VacuumResult:
-    """Close the versions that use unneeded files, and remove those files that this handle wrote itself.
+    """Remove the unneeded files that this handle wrote itself. Just the versions that lose a file become unreadable.
 
-    Nothing is deleted on the word of a path or a record alone, so a wrong path or a damaged record cannot
-    cost data. Files from other runs stay listed by `unneeded_files`; no reader can reach them any more,
-    and the storage's own clean-up may take them.
+    Nothing is deleted on the word of a path or a manifest alone, so a wrong path or a damaged manifest cannot
+    cost data. Files from other runs stay listed by `unneeded_files`. To have the storage's own clean-up take them,
+    call `close_versions` first.
     """
-    unneeded = dict(
-        unneeded_files(table, retention_hours, enforce_floor=enforce_floor).select("path", "retired_by").collect()
-    )
-    if unneeded:
-        table.records.mark_cleared_before(max(unneeded.values()))
-    in_use = {file.path for file in table.version().files}
-    removed = sum(table.folder.remove_file(path) for path in table.written_files - in_use if path in unneeded)
-    return VacuumResult(files_removed=removed, files_left=len(unneeded) - removed)
+    with cached(unneeded_files(table, retention_hours, enforce_floor=enforce_floor)) as unneeded:
+        own = unneeded.where(F.substring_index("path", "/", 1).isin([*map(version_folder, table.own_versions)]))
+        n_unneeded, n_removed = unneeded.count(), 0
+        for first, end in own.groupBy("added_by").agg(F.max("retired_by")).collect():
+            table.records.withdraw(range(first, end), "cleared")
+        paths = (file["path"] for file in own.toLocalIterator())
+        while some := list(islice(paths, _REMOVALS_AT_A_TIME)):
+            n_removed += sum(side_by_side(table.spark, table.folder.remove_file, some))
+    return VacuumResult(files_removed=n_removed, files_left=n_unneeded - n_removed)
+
+
+def close_versions(table: VersionedTable, before: int) -> None:
+    """End time travel to the versions before this one, for all readers. No file is touched."""
+    if not 0 <= before <= table.version().number:
+        raise ValueError(f"{table.path} has no version {before} to keep")
+    table.records.withdraw(range(before), "closed")

@@ -64,15 +64,21 @@ def either_scale(request, spark):
         yield
 
 
+def stored_tables(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(stored_tables("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd-tables")
-    write_odd_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_odd_tables(stored_tables("sf0.001"), folder)
     return str(folder)
 
 

@@ -9,11 +9,11 @@ def test_buckets_follow_rank(spark, n_rows):
     rows = spark.range(n_rows).selectExpr(
         "get(array('a', 'B', 'é', '', 'a'), int(id % 6)) AS kind", "if(id % 3 = 0, 5000, nullif(id * id, 1)) AS size"
     )
-    keyed = ZOrder.fit(rows, ["kind", "size"], n_rows).with_keys(rows).toPandas()
+    keyed = ZOrder.fit(rows, ["kind", "size"]).with_keys(rows).toPandas()
     assert len(keyed) == n_rows
     for name in ("kind", "size"):
         smaller, buckets = keyed[name].rank(method="min", na_option="top") - 1, keyed[f"{name}_bucket"]
-        assert (buckets - 256 * smaller // n_rows).abs().max() <= (0 if n_rows < 100_000 else 3)
+        assert (buckets == 256 * smaller // n_rows).all()
         assert buckets.groupby(smaller).nunique().max() == 1
         assert buckets[np.argsort(smaller)].is_monotonic_increasing
     bits = [(keyed.kind_bucket // 2**bit % 2 * 2 + keyed.size_bucket // 2**bit % 2) * 4**bit for bit in range(8)]

@@ -16,7 +16,8 @@ def first_version(table, lines):
 
 def rewritten_countries(table) -> set[str]:
     first = table.version(0)
-    return {row.country for row in table.scan(first, set(first.files) - set(table.version().files)).collect()}
+    retired = table.files(first).subtract(table.files(table.version()))
+    return {row.country for row in table.scan(first, files=retired).collect()}
 
 
 def last_counts(table) -> tuple[int, int, int]:

@@ -20,10 +20,10 @@ def rows(spark):
 
 @pytest.mark.parametrize("partition_by, n_partitions", [(None, 1), ("country", 4)])
 def test_small_files_become_one_per_partition(table, rows, partition_by, n_partitions):
-    assert len(table.overwrite(rows, partition_by, rebalance=False).files) == 6 * n_partitions
+    assert table.overwrite(rows, partition_by, rebalance=False).n_files == 6 * n_partitions
     compacted = compact(table)
-    assert len(compacted.files) == n_partitions
-    assert set(compact(table).files) == set(compacted.files)
+    assert compacted.n_files == n_partitions
+    assert same_rows(table.files(compact(table)), table.files(compacted))
     assert same_rows(table.read(), rows) and same_rows(table.read(0), rows)
 
 

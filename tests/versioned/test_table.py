@@ -66,7 +66,7 @@ def test_a_name_follows_the_latest_version(spark, table, lines):
 
 
 def test_any_text_can_divide_a_table(table, lines):
-    rows = [(n, country, n) for n, country in enumerate([None, "Peru", "peru", "Peru ", "007", "a.", *ODD_TEXTS])]
+    rows = [(n, country, n) for n, country in enumerate([None, "Peru", "peru", "Peru ", "007", "a.", "a+b", *ODD_TEXTS])]
     table.overwrite(lines(*rows), partition_by="country")
     assert_same_rows(table.read(), rows)
     assert_same_rows(table.detail().drop("size_bytes"), [(country, 1, 1) for _, country, _ in rows])
@@ -75,8 +75,8 @@ def test_any_text_can_divide_a_table(table, lines):
 @pytest.mark.usefixtures("cluster_like")
 def test_a_partition_with_most_rows_has_several_writers_and_the_others_few_files(spark, table):
     table.overwrite(spark.range(0, 40_000, numPartitions=40).selectExpr("id % 100 > 0 AS is_common"), "is_common")
-    assert len(table.version().files) <= 16
-    assert max(file.n_rows for file in table.version().files) <= 20_000
+    assert table.version().n_files <= 16
+    assert max(file.n_rows for file in table.files(table.version()).collect()) <= 20_000
 
 
 def test_dates_divide_a_table_and_doubles_do_not(table, frame):
@@ -90,7 +90,7 @@ def test_dates_divide_a_table_and_doubles_do_not(table, frame):
 @pytest.mark.parametrize("country", ["Peru", "Côte d'Or", ""])
 def test_a_read_of_one_partition_opens_no_other_file(table, lines, tmp_path, country):
     table.overwrite(lines(A, C, (4, "Türkiye", 0)), partition_by="country")
-    for path in tmp_path.rglob("*.parquet"):
+    for path in tmp_path.rglob("_partition=*/*.parquet"):
         path.write_text("spoiled on purpose")
     table.append(lines((9, country, 9)))
     one_country = table.read().where(F.col("country") == country)
@@ -101,7 +101,7 @@ def test_a_read_of_one_partition_opens_no_other_file(table, lines, tmp_path, cou
 def test_detail_counts_only_the_files_of_its_version(table, lines, tmp_path):
     table.overwrite(lines(A, B, C))
     table.overwrite(lines(A).coalesce(1))
-    [path] = tmp_path.glob("*/_version=1/*/*.parquet")
+    [path] = tmp_path.glob("*/_version=1/_kind=*/*.parquet")
     assert_same_rows(table.detail(), [(1, 1, path.stat().st_size)])
 
 
@@ -147,5 +147,26 @@ def test_a_change_that_missed_a_commit_is_refused(table, other_writer, lines):
     stale = table.overwrite(lines(A))
     other_writer.append(lines(B))
     with pytest.raises(ConcurrentCommit):
-        table.replace_files("update", stale, stale.files, lines(C))
+        table.replace_files("update", stale, table.files(stale), lines(C))
     assert_same_rows(table.read(), [A, B])
+
+
+def test_a_version_is_read_without_the_records_and_manifests_before_it(table, other_writer, lines, tmp_path):
+    for row in (A, B, C):
+        table.append(lines(row))
+    for path in [*tmp_path.glob("*/_version=[01]/*.json"), *tmp_path.glob("*/_version=[01]/manifest/*.parquet")]:
+        path.write_text("spoiled on purpose")
+    assert_same_rows(other_writer.read(), [A, B, C])
+    assert_same_rows(other_writer.files(other_writer.version()).select("added_by", "n_rows"), [(0, 1), (1, 1), (2, 1)])
+
+
+def test_pending_upserts_show_at_once_and_are_folded_in_before_other_changes(table, other_writer, lines):
+    table.overwrite(lines(A, A, B), partition_by="country")
+    table.upsert(lines((1, "Mali", 11), (2, "Chad", 19), (7, None, 1)), ["id"], "n")
+    table.upsert(lines((7, "Peru", 2), (None, None, 3)), ["id"], "n")
+    expected = [(1, "Mali", 11), (1, "Mali", 11), B, (7, "Peru", 2), (None, None, 3)]
+    assert_same_rows(other_writer.read(), expected)
+    assert_same_rows(table.changes(1, 2), [(7, None, 1, 1, 0), (7, "Peru", 2, 0, 1), (None, None, 3, 0, 1)])
+    assert not table.append(lines(A)).pending
+    assert_same_rows(table.read(), [*expected, A])
+    assert_same_rows(table.read(2), expected)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablework.versioned import RetentionTooShort, VacuumResult, VersionUnavailable, delete_rows, unneeded_files, vacuum
+from tablework.versioned.vacuuming import close_versions
 from tests.comparing import assert_same_rows
 
 KEPT = (2, "Peru", 2)
@@ -22,19 +23,32 @@ def test_young_files_are_protected(table):
 
 
 def test_a_dry_run_only_lists(table):
-    [retired] = set(table.version(0).files) - set(table.version().files)
-    assert_same_rows(unneeded_files(table, 0, enforce_floor=False), [(retired.path, retired.size_bytes, 1)])
+    [retired] = table.files(table.version(0)).subtract(table.files(table.version())).collect()
+    assert_same_rows(unneeded_files(table, 0, enforce_floor=False), [(retired.path, retired.size_bytes, 0, 1)])
     assert table.read(0).count() == 2
 
 
 def test_a_forced_vacuum_spares_files_shared_with_the_latest_version(table, other_writer, tmp_path):
     assert vacuum(table, 0, enforce_floor=False) == VacuumResult(files_removed=1, files_left=0)
-    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+    assert len(list(tmp_path.rglob("_partition=*/*.parquet"))) == 1
     assert_same_rows(other_writer.read(), [KEPT])
     with pytest.raises(VersionUnavailable, match="cleared"):
         other_writer.read(0)
 
 
-def test_files_of_other_runs_are_closed_but_not_removed(other_writer, tmp_path):
+def test_files_of_other_runs_stay_and_so_do_their_versions_until_closed(other_writer, tmp_path):
     assert vacuum(other_writer, 0, enforce_floor=False) == VacuumResult(files_removed=0, files_left=1)
-    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+    assert other_writer.read(0).count() == 2
+    close_versions(other_writer, before=1)
+    with pytest.raises(VersionUnavailable, match="closed"):
+        other_writer.read(0)
+    assert len(list(tmp_path.rglob("_partition=*/*.parquet"))) == 2
+
+
+def test_only_the_versions_that_lose_a_file_are_cleared(other_writer, lines):
+    other_writer.append(lines((3, "Chad", 3)))
+    other_writer.overwrite(lines(KEPT))
+    assert vacuum(other_writer, 0, enforce_floor=False) == VacuumResult(files_removed=1, files_left=2)
+    assert [other_writer.read(number).count() for number in (0, 1, 3)] == [2, 1, 1]
+    with pytest.raises(VersionUnavailable, match="cleared"):
+        other_writer.read(2)
