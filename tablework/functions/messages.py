@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from tablework.functions.names import as_schema
 
 READABLE, EMPTY, CORRUPT = "readable", "empty", "corrupt"
 
@@ -11,7 +14,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(body: Column) -> Column:
-    """Whether the bytes are valid UTF-8 holding exactly one complete JSON object. Never null.
+    """Whether the bytes are valid UTF-8 holding exactly one complete JSON object. Never null."""
+    return _sole_object(body, StructType()).isNotNull()
+
+
+def _sole_object(body: Column, fields: StructType) -> Column:
+    """The fields of the body's one object and a `_seal`, from a single parse; null for any other body.
 
     Spark's parsers stop after the first value and ignore what follows. So the body is put into an array,
     ahead of an object that carries the body's own hash: only after exactly one well-formed value does
@@ -20,9 +28,9 @@ def is_json_object(body: Column) -> Column:
     text = body.cast("string")
     seal = F.xxhash64(body).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    second = F.get(F.from_json(sealed, "array<struct<_seal:string>>", _STRICT_JSON), 1)
-    starts_object = F.is_valid_utf8(text) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.when(starts_object, second["_seal"].eqNullSafe(seal)).otherwise(False)
+    parsed = F.from_json(sealed, ArrayType(StructType([*fields]).add("_seal", "string")), _STRICT_JSON)
+    first = F.transform(F.array(parsed), lambda both: F.when(F.get(both, 1)["_seal"] == seal, F.get(both, 0)))[0]
+    return F.when(F.is_valid_utf8(text) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), first)
 
 
 def body_status(body: Column) -> Column:
@@ -36,7 +44,7 @@ def decode_body(body: Column, schema: str) -> Column:
 
     A missing field, or one of the wrong type, is null and leaves the other fields alone.
     """
-    return F.when(is_json_object(body), F.from_json(body.cast("string"), schema))
+    return F.transform(F.array(_sole_object(body, as_schema(schema))), lambda found: found.dropFields("_seal"))[0]
 
 
 def encode_body(fields: Mapping[str, Column]) -> Column:

@@ -23,7 +23,7 @@ def sentiment(text: Column, weights: Mapping[str, float] = WORD_WEIGHTS) -> Colu
     """The mean weight over all occurrences of the listed words; 0 without any, null for null.
 
     Words are the longest runs of Unicode letters, in any case. The score needs no shuffle and no state,
-    so a stream can still aggregate it. For a large lexicon use `operators.lexicon.with_sentiment`.
+    so a stream can still aggregate it. For a large lexicon use `operators.lexicon.lexicon_scores`.
     """
     listed = "|".join(map(re.escape, weights))
     # The boundary is consumed, since a look-behind sees only half of a letter beyond U+FFFF.

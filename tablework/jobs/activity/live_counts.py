@@ -9,7 +9,7 @@ from tablework.jobs.tables import READING_SCHEMA, read_table, stream_table
 from tablework.streaming.control import StreamRun, finish
 from tablework.streaming.replay import deliver_in_order
 from tablework.streaming.sinks import append_final_windows, output_files, publish_totals
-from tablework.streaming.sources import stream_files, two_files_per_core
+from tablework.streaming.sources import stream_files
 from tablework.streaming.windows import per_window
 from tablework.workspace import new_folder
 
@@ -34,11 +34,15 @@ def start_closed_hour_counts(readings: DataFrame, run: StreamRun, wait: str = "2
     return append_final_windows(hours.drop("window_end"), run)
 
 
-def activity_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of all hours that closed while the feed 'stream' was replayed in its order of delivery."""
+def activity_watermarked_counts(spark: SparkSession, data_dir: str, files_per_batch: int = 12) -> DataFrame:
+    """The counts of all hours that closed while the feed 'stream' was replayed in its order of delivery.
+
+    Hours close only between batches, so `files_per_batch` decides which late rows still count. It is a fixed
+    number, which makes the result the same on a cluster of any size.
+    """
     run = StreamRun("closed_hours", new_folder(spark, "activity"))
     live = read_table(spark, data_dir, "activity_events").where(F.col("feed") == "stream")
     deliver_in_order(live.select("file_no", "creation_time", "gt"), f"{run.home}/inbox", "file_no")
-    readings = stream_files(spark, f"{run.home}/inbox", "parquet", READING_SCHEMA, two_files_per_core(spark))
+    readings = stream_files(spark, f"{run.home}/inbox", "parquet", READING_SCHEMA, files_per_batch)
     finish(start_closed_hour_counts(readings, run))
     return output_files(spark, run)

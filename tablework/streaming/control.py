@@ -20,11 +20,15 @@ class StreamRun:
 
     With `every`, like '3 seconds', it keeps running at that interval ('0 seconds' for no pause). Without,
     it handles all waiting input, in as many batches as the source's limit calls for, and then ends.
+
+    An aggregation keeps its state in `state_partitions` parts, by default the session's shuffle partitions.
+    Each part costs a file per batch, and their number stays what it was at the query's first start.
     """
 
     name: str
     home: str
     every: str | None = None
+    state_partitions: int | None = None
 
     @property
     def checkpoint(self) -> str:

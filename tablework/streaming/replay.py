@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 from tablework.functions.names import column
+from tablework.plans.parallel import side_by_side
 from tablework.sources.json_lines import write_json_lines
 from tablework.sources.storage import Folder
 
@@ -27,8 +28,8 @@ def deliver_in_order(rows: DataFrame, inbox: str, number_column: str) -> None:
     folder = Folder(rows.sparkSession, inbox)
     names = sorted(folder.matching("delivery=*/*.parquet"), key=_delivery_number)
     first_second = int(time.time()) - len(names)
-    for second, name in enumerate(names, start=first_second):
-        folder.set_modified(name, second * 1000)
+    stamps = {name: 1000 * second for second, name in enumerate(names, start=first_second)}
+    side_by_side(rows.sparkSession, lambda name: folder.set_modified(name, stamps[name]), names)
 
 
 def _delivery_number(name: str) -> int:

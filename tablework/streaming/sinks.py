@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablework.functions.names import column, columns
-from tablework.operators.dedup import latest_per_key
-from tablework.operators.merge import Merge
+from tablework.operators.merge import Merge, latest_changes
 from tablework.session import session_settings
 from tablework.sources.storage import Folder
 from tablework.streaming.control import StreamRun
@@ -70,7 +68,7 @@ def append_to_table(stream: DataFrame, table: VersionedTable, run: StreamRun) ->
 
 def append_final_windows(windows: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append each row of a watermarked aggregation to the folder `run.output` once its window has closed."""
-    with _state_per_core(windows):
+    with _state_partitions(windows, run):
         return append_to_files(windows, run)
 
 
@@ -81,9 +79,12 @@ def publish_totals(totals: DataFrame, run: StreamRun, order_by: Sequence[str] =
     """
     table = output_table(totals.sparkSession, run)
     table.create(totals.schema)
-    result = totals.orderBy(columns(order_by)) if order_by else totals
-    with _state_per_core(totals):
-        return apply_batches(result, table, lambda batch, mark: table.overwrite(batch, batch=mark), run, "complete")
+
+    def commit(result: DataFrame, mark: BatchMark) -> None:
+        table.overwrite(result, order_by=order_by, batch=mark)
+
+    with _state_partitions(totals, run):
+        return apply_batches(totals, table, commit, run, "complete")
 
 
 def upsert_totals(totals: DataFrame, keys: Sequence[str], run: StreamRun) -> StreamingQuery:
@@ -97,7 +98,7 @@ def upsert_totals(totals: DataFrame, keys: Sequence[str], run: StreamRun) -> Str
     def commit(changed: DataFrame, mark: BatchMark) -> None:
         merge_into(table, changed, Merge(keys, nulls_match=True), batch=mark)
 
-    with _state_per_core(totals):
+    with _state_partitions(totals, run):
         return apply_batches(totals, table, commit, run, "update")
 
 
@@ -114,14 +115,15 @@ def upsert_latest(
     The table gains the `sequence` column, so that an older change that arrives later cannot undo a newer
     one. A change whose key holds a null matches nothing and is inserted. `prepare` runs on each batch,
     which is the place for a join to a large table.
+
+    A batch writes only its own changes, which reads apply. They are folded in by any compaction, and at the
+    latest when they outnumber the table's other rows, so the stream's cost stays in proportion to its input.
     """
-    merge = Merge.newer_wins(keys, sequence)
-    has_null_key = F.array_contains(F.array([column(key).isNull() for key in keys]), True)
 
     def commit(batch: DataFrame, mark: BatchMark) -> None:
-        changes = prepare(batch).withColumn("_apart", F.when(has_null_key, column(sequence)))
-        latest = latest_per_key(changes, [*keys, "_apart"], [sequence]).drop("_apart")
-        merge_into(table, latest, merge, extend_schema=True, batch=mark)
+        version = table.upsert(latest_changes(prepare(batch), keys, sequence), keys, sequence, mark)
+        if version.n_rows > 2 * table.version(version.pending.since - 1).n_rows:
+            table.settled()
 
     return apply_batches(stream, table, commit, run)
 
@@ -141,7 +143,6 @@ def output_table(spark: SparkSession, run: StreamRun) -> VersionedTable:
     return VersionedTable(spark, run.output, run.name)
 
 
-def _state_per_core(stream: DataFrame) -> AbstractContextManager[None]:
-    """Every state partition costs a file per batch, and a query keeps their number from its first start."""
-    spark = stream.sparkSession
-    return session_settings(spark, {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism})
+def _state_partitions(stream: DataFrame, run: StreamRun) -> AbstractContextManager[None]:
+    settings = {"spark.sql.shuffle.partitions": run.state_partitions} if run.state_partitions else {}
+    return session_settings(stream.sparkSession, settings)

@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A session setting that limits the batches of all file streams that do not set a limit themselves.
+FILES_PER_BATCH_SETTING = "spark.tablework.filesPerBatch"
+
 _BATCH_BYTES_PER_CORE = 1 << 30
+# By default Spark silently skips a file that is stamped a week before the newest one it has seen.
+_ANY_AGE = "36500000d"
 
 
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the files at any depth below a folder, oldest first.
+    """Stream the files at any depth below a folder, oldest first. No file is too old to be read.
 
     By default a batch takes up to 1 GB per core. So a large backlog is worked off in steps that each commit,
     while many small files do not cost a commit each.
     """
-    if files_per_batch:
+    if files_per_batch := files_per_batch or spark.conf.get(FILES_PER_BATCH_SETTING, None):
         limit = {"maxFilesPerTrigger": files_per_batch}
     else:
         limit = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **limit)
-
-
-def two_files_per_core(spark: SparkSession) -> int:
-    """A limit on files per batch that keeps batches short and all cores busy."""
-    return 2 * spark.sparkContext.defaultParallelism
+    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, maxFileAge=_ANY_AGE, **limit)
 
 
 def borrowed_schema(spark: SparkSession, path: str, file_format: str) -> StructType:

@@ -19,11 +19,11 @@ class Inbox:
         self._next_stamp = int(time.time()) - 1000
         folder.mkdir()
 
-    def deliver(self, *rows: tuple) -> None:
+    def deliver(self, *rows: tuple, days_old: int = 0) -> None:
         self._next_stamp += 1
         draft = self._folder / "_draft"
         draft.write_text("".join(json.dumps(dict(zip(self._schema.names, row)), default=str) + "\n" for row in rows))
-        os.utime(draft, (self._next_stamp, self._next_stamp))
+        os.utime(draft, (self._next_stamp, self._next_stamp - days_old * 24 * 3600))
         draft.rename(self._folder / f"{self._next_stamp}.json")
 
     def stream(self) -> DataFrame:

@@ -1,13 +1,15 @@
+from dataclasses import replace
 from itertools import permutations
+from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tablework.operators.merge import Merge
 from tablework.streaming import sinks
 from tablework.streaming.control import finish
-from tablework.versioned import VersionedTable, compact, merge_into
+from tablework.versioned import VersionedTable, compact, delete_rows, merge_into, update_rows
 from tests.comparing import as_tuples, assert_same_rows
 from tests.streaming.crashes import forget_last_commit
 
@@ -50,10 +52,21 @@ def test_a_table_takes_each_row_once(table, run, across_a_crash):
 
 def test_published_totals_are_complete_and_sorted(spark, run, across_a_crash):
     across_a_crash(lambda stream: sinks.publish_totals(sums(stream), run, order_by=["key"]))
-    assert_same_rows(spark.table(run.name), TOTALS)
-    table = sinks.output_table(spark, run)
-    latest = table.version()
-    assert [row for file in sorted(latest.files) for row in as_tuples(table.scan(latest, [file]))] == TOTALS
+    assert as_tuples(spark.table(run.name)) == as_tuples(sinks.output_table(spark, run).read()) == TOTALS
+
+
+@pytest.mark.parametrize("state_partitions, expected", [(None, 8), (2, 2)])
+def test_state_has_the_sessions_partitions_unless_the_run_says_otherwise(inbox, run, state_partitions, expected):
+    inbox.deliver(*EARLY)
+    finish(sinks.publish_totals(sums(inbox.stream()), replace(run, state_partitions=state_partitions)))
+    assert len(list(Path(run.checkpoint).glob("state/0/[0-9]*"))) == expected
+
+
+def test_a_delivery_stamped_a_month_back_is_read_once(spark, inbox, run):
+    for rows, days_old in ((EARLY, 0), (LATE, 30), ([], 0)):
+        inbox.deliver(*rows, days_old=days_old)
+        assert finish(sinks.append_to_files(inbox.stream(), run)) == [len(rows)]
+    assert_same_rows(sinks.output_files(spark, run), EARLY + LATE)
 
 
 def test_upserted_totals_treat_null_as_a_key(spark, run, across_a_crash):
@@ -75,7 +88,7 @@ def test_a_batch_that_loses_to_another_writer_is_applied_after_it(spark, table,
         parent = table.version()
         if parent.number == 0:
             compact(VersionedTable(spark, table.path))
-        table.replace_files("merge", parent, parent.files, batch, batch=mark)
+        table.replace_files("merge", parent, table.files(parent), batch, batch=mark)
 
     table.create("key string, n bigint")
     inbox.deliver(*EARLY)
@@ -102,6 +115,43 @@ def test_a_table_streams_its_appends_but_not_its_rewrites(spark, frame, run, tmp
     assert_same_rows(sinks.output_files(spark, run), EARLY + LATE)
 
 
+ROW_CHANGES = {
+    "overwrite": lambda table, rows: table.overwrite(rows),
+    "merge": lambda table, rows: merge_into(table, rows, Merge(["key"])),
+    "upsert": lambda table, rows: table.upsert(rows, ["key"], "n"),
+    "update": lambda table, rows: update_rows(table, F.col("n") == 1, {"n": F.lit(7)}),
+    "delete": lambda table, rows: delete_rows(table, F.col("n") > 0),
+}
+
+
+@pytest.mark.parametrize("change", ROW_CHANGES)
+def test_a_tables_stream_stops_at_changed_rows_unless_told_to_skip_them(spark, frame, run, tmp_path, change):
+    source, schema = VersionedTable(spark, f"{tmp_path}/source"), "key string, n bigint"
+
+    def follow(**options) -> None:
+        finish(sinks.append_to_files(source.read_stream(**options).where("n > 0"), run))
+
+    source.overwrite(frame(schema, EARLY))
+    follow()
+    ROW_CHANGES[change](source, frame(schema, [("a", 9), ("z", 9)]))
+    source.append(frame(schema, LATE))
+    with pytest.raises(StreamingQueryException, match="version 1 of .* overwrote, changed or deleted rows"):
+        follow()
+    assert_same_rows(sinks.output_files(spark, run), EARLY)
+    follow(skip_changes=True)
+    assert_same_rows(sinks.output_files(spark, run), EARLY + LATE)
+
+
+def test_scattered_upserts_write_only_their_own_rows(spark, table, inbox, run):
+    first = table.overwrite(spark.range(0, 20_000, numPartitions=20).selectExpr("string(id) AS key"))
+    inbox.deliver(*((str(50 * n), n) for n in range(500)))
+    finish(sinks.upsert_latest(inbox.stream(), table, ["key"], "n", run))
+    assert_same_rows(table.files(table.version()).groupBy("added_by").sum("n_rows"), [(0, first.n_rows), (1, 500)])
+    for _ in ("pending", "folded in"):
+        assert table.read().agg(F.count("*"), F.count("n")).first() == (20_100, 500)
+        assert not compact(table).pending
+
+
 def test_rows_can_be_sent_one_by_one_or_printed(inbox, run, tmp_path):
     inbox.deliver(*LATE)
     sending = sinks.send_rows(inbox.stream(), lambda row: (tmp_path / f"sent-{row.n}").touch(), run)
