@@ -5,34 +5,47 @@ Ratings have the columns `user_id`, `item_id` and `rating`; factors have `id` an
 
 import json
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import dot_product
+from tablework.ml import matching_kernel, normal_equations
+from tablework.ml.normal_equations import partial_sums, solutions
 from tablework.operators.joins import lookup_join
-from tablework.operators.ordering import with_running_total
 from tablework.plans.parallel import side_by_side
-from tablework.plans.sizing import partitions_for
-from tablework.sources.local import local_table
+from tablework.plans.sizing import broadcast_limit, shuffle_partitions
 from tablework.sources.storage import Folder
-from tablework.workspace import materialized, shared_root
+from tablework.workspace import materialized
 
 FACTOR_SCHEMA = "id bigint, features array<float>"
 
-_INT_MAX = 2**31 - 1
+# The rounds of one plan share the shuffles of the ratings. After them the factors are stored, which cuts the lineage.
+_ROUNDS_PER_PLAN = 5
+
+# The kernels travel with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(matching_kernel)
+cloudpickle.register_pickle_by_value(normal_equations)
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """`ratings_per_solve` is the most ratings of one user or item that a single task has to hold."""
+    """The length of a factor, the rounds of the fit, and the weight of a factor's squares per rating.
+
+    An id with up to `pairs_per_task` different partners is never split over tasks. That has no effect on the result.
+    """
 
     rank: int = 10
     iterations: int = 5
     regularisation: float = 0.01
     seed: int = 1
-    ratings_per_solve: int = 5_000_000
+    pairs_per_task: int = 100_000
+
+    def __post_init__(self):
+        if min(self.rank, self.iterations, self.regularisation) <= 0:
+            raise ValueError(f"rank, iterations and regularisation must be positive: {self}")
 
 
 @dataclass(frozen=True)
@@ -67,67 +80,67 @@ class FactorModel:
 def fit_factors(ratings: DataFrame, settings: FactorSettings = FactorSettings()) -> FactorModel:
     """Fit factors to all of `ratings`, whose ids are never null and whose ratings are finite.
 
-    Spark's solver takes only 32-bit ids and gathers all ratings of an id in one task. A side whose ids are
-    wider, or that has an id with too many ratings, is therefore fitted under codes; see `_codes`.
+    A round solves for the items and then for the users. Each id's normal equations are sums over its ratings, so
+    they are added up by partial aggregation and solved once, exactly, however many ratings the id has. The
+    regularisation grows with that number, as in Zhou and others (2008).
     """
-    spark = ratings.sparkSession
-    shared_root(spark)
-    sides = ("user_id", "item_id")
-    fits_int = [F.every(F.col(side).between(-_INT_MAX - 1, _INT_MAX)) for side in sides]
-    n_ratings, *narrow = ratings.agg(F.count("*"), *fits_int).first()
-    if n_ratings == 0:
-        return FactorModel(*(local_table(spark, [], FACTOR_SCHEMA) for _ in sides), settings.rank)
-
-    coded, codes = ratings.select(*sides, "rating"), {}
-    for side, is_narrow in zip(sides, narrow):
-        counts = ratings.groupBy(side).count()
-        crowded = counts.where(F.col("count") > settings.ratings_per_solve)
-        if not is_narrow or (n_ratings > settings.ratings_per_solve and not crowded.isEmpty()):
-            codes[side] = _codes(counts, side, settings.ratings_per_solve)
-    if codes:
-        coded = _encoded(coded, codes)
-
-    blocks = partitions_for(spark, n_ratings)
-    model = ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularisation,
-        seed=settings.seed,
-        userCol="user_id",
-        itemCol="item_id",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(coded)
-    users, items = (
-        _decoded(factors, codes[side], side, settings.rank)
-        if side in codes
-        else factors.select(F.col("id").cast("long"), "features")
-        for side, factors in zip(sides, (model.userFactors, model.itemFactors))
-    )
-    return FactorModel(users, items, settings.rank)
-
-
-def _codes(counts: DataFrame, side: str, ratings_per_solve: int) -> DataFrame:
-    """Give each id a run of dense codes: one, or several if it has too many ratings for one task.
-
-    Each code of such an id is fitted to a random share of its ratings. The shares are so large that their
-    factors nearly coincide, and their mean is the id's factor. No rating is left out.
-    """
-    sized = counts.select(side, F.ceil(F.col("count") / ratings_per_solve).alias("_n_codes"))
-    numbered = with_running_total(sized, [F.col(side)], F.col("_n_codes"))
-    return materialized(numbered.select(side, "_n_codes", F.col("preceding").alias("_first_code")), "codes")
+    ids = [F.col(side).cast("long") for side in ("user_id", "item_id")]
+    # Repeated ratings of a pair become one weighted row.
+    pairs = materialized(ratings.groupBy(ids).agg(F.count("*").alias("n"), F.sum("rating").alias("total")), "pairs")
+    # More than half a task's share, which fewer ids than twice the shuffle partitions can have.
+    hot_above = max(settings.pairs_per_task, pairs.count() // (2 * shuffle_partitions(ratings.sparkSession)))
+    users, items = side_by_side(ratings.sparkSession, partial(_Side.of, pairs, hot_above), ["user_id", "item_id"])
+
+    noise = [f"hash(user_id, {settings.seed}, {axis}) / 4e9" for axis in range(1, settings.rank)]
+    start = f"cast(array({', '.join(['1', *noise])}) AS array<float>) AS features"
+    rated = items.together(pairs, users).selectExpr("*", start)
+    for rounds_left in reversed(range(settings.iterations)):
+        of_items = _solved(rated, items, settings)
+        if rounds_left % _ROUNDS_PER_PLAN == 0:
+            of_items = materialized(of_items, "item-factors")
+        of_users = _solved(_with_factors(pairs, users, items, of_items, settings.rank), users, settings)
+        rated = _with_factors(pairs, items, users, of_users, settings.rank)
+    return FactorModel(of_users, of_items, settings.rank)
 
 
-def _encoded(ratings: DataFrame, codes: dict[str, DataFrame]) -> DataFrame:
-    # Drawn by position, so that even copies of one rating are shared out. No shuffle depends on the draw.
-    code = F.col("_first_code") + F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_n_codes")
-    for side, runs in codes.items():
-        ratings = lookup_join(ratings, runs, [side]).withColumn(side, code).drop("_first_code", "_n_codes")
-    return materialized(ratings, "coded-ratings")
+@dataclass(frozen=True)
+class _Side:
+    """The users or the items. A `hot` id has so many pairs that they are dealt over `n_salts` tasks."""
 
+    key: str
+    n_ids: int
+    hot: list[int]
+    n_salts: int
 
-def _decoded(factors: DataFrame, runs: DataFrame, side: str, rank: int) -> DataFrame:
-    every_code = F.explode(F.sequence("_first_code", F.col("_first_code") + F.col("_n_codes") - 1))
-    mean = F.array([F.avg(F.col("features")[i]).cast("float") for i in range(rank)])
-    owned = factors.join(runs.select(side, every_code.alias("id")), "id")
-    return owned.groupBy(F.col(side).cast("long").alias("id")).agg(mean.alias("features"))
+    @classmethod
+    def of(cls, pairs: DataFrame, hot_above: int, key: str) -> "_Side":
+        hot = F.collect_list(F.when(F.col("count") > hot_above, F.col(key)))
+        census = pairs.groupBy(key).count().agg(F.count("*"), hot).first()
+        return cls(key, *census, shuffle_partitions(pairs.sparkSession))
+
+    def salt(self, other: "_Side") -> Column:
+        return F.when(F.col(self.key).isin(self.hot), F.pmod(F.hash(other.key), self.n_salts)).otherwise(0)
+
+    def together(self, pairs: DataFrame, other: "_Side") -> DataFrame:
+        """The pairs with those of an id in one task, unless it is hot."""
+        return pairs.repartition(self.key, self.salt(other)) if self.hot else pairs.repartition(self.key)
+
+
+def _with_factors(pairs: DataFrame, own: _Side, other: _Side, factors: DataFrame, rank: int) -> DataFrame:
+    """The pairs, arranged by their own side, with the `features` of the other."""
+    factors = factors.withColumnRenamed("id", other.key)
+    if other.n_ids * (32 + 4 * rank) <= broadcast_limit(pairs.sparkSession):
+        return own.together(pairs, other).join(F.broadcast(factors), other.key)
+    every_salt = F.sequence(F.lit(0), F.when(F.col(other.key).isin(other.hot), other.n_salts - 1).otherwise(0))
+    copied = factors.withColumn("salt", F.explode(every_salt)).hint("shuffle_hash")
+    return own.together(pairs.withColumn("salt", other.salt(own)).join(copied, [other.key, "salt"]), other)
+
+
+def _solved(rated: DataFrame, side: _Side, settings: FactorSettings) -> DataFrame:
+    """The `id` and `features` that best explain each id's pairs, given the `features` of its partners."""
+    solve = partial(solutions, rank=settings.rank, regularisation=settings.regularisation)
+    in_order = rated.selectExpr(f"{side.key} AS id", "n", "total", "features").sortWithinPartitions("id")
+    if not side.hot:
+        return in_order.mapInArrow(lambda pairs: solve(partial_sums(pairs)), FACTOR_SCHEMA)
+    partials = in_order.mapInArrow(partial_sums, "id bigint, sums array<double>")
+    return partials.repartition("id").sortWithinPartitions("id").mapInArrow(solve, FACTOR_SCHEMA)

@@ -1,37 +1,40 @@
 """The exact best matches by dot product, without a cross join.
 
-Candidates are ordered by how far they can reach (see `ScoreBound`) and cut into bands of a fixed size,
-much as in LEMP (Teflioudi, Gemulla and Mykytiuk, 2015). The first band is broadcast and gives every query
-a provisional list. A query then visits only those further bands that could still beat the end of its
-list. If all candidates fit one band, that is the whole job and nothing is shuffled.
+Candidates are grouped by direction and length, and a query scores only the groups whose bound can beat the end of
+its list (see `score_bounds`). That happens twice over: across the cluster with bands of a fixed size, and within a
+task with small groups. The first band holds the longest candidates, is broadcast, and gives every query a
+provisional list. If all candidates fit that band, nothing is shuffled.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablework.functions.names import columns
-from tablework.functions.numbers import floor_div
-from tablework.ml import matching_kernel
-from tablework.ml.matching_kernel import Band, ScoreBound, as_match_lists, as_matrix
+from tablework.ml import matching_kernel, score_bounds
+from tablework.ml.matching_kernel import Band, as_match_lists, as_matrix
+from tablework.ml.score_bounds import Cells, Cones, Frame
 from tablework.operators.joins import lookup_join
-from tablework.operators.ordering import top_rows_per_group, with_running_total
+from tablework.operators.ordering import top_rows_per_group
+from tablework.operators.sampling import is_sampled
 from tablework.plans.sizing import shuffle_partitions
 from tablework.workspace import materialized
 
 MATCHES_TYPE = "array<struct<id:bigint,score:double>>"
 
 _BAND_BYTES = 32 << 20
-_SHAPE_ROWS = 20_000
+_FEW_QUERIES = 256
 _VISITORS_PER_SHARD = 10_000
 
 # The kernel travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(matching_kernel)
+cloudpickle.register_pickle_by_value(score_bounds)
 
 
 def with_best_matches(queries: DataFrame, candidates: DataFrame, k: int, band_bytes: int = _BAND_BYTES) -> DataFrame:
@@ -46,90 +49,129 @@ def with_best_matches(queries: DataFrame, candidates: DataFrame, k: int, band_by
         return queries.withColumn("matches", F.array().cast(MATCHES_TYPE))
     band_rows = max(k, band_bytes // (8 * width))
     if n_candidates <= band_rows:
-        only_band = candidates.toArrow()
-        band = Band.of(only_band, ScoreBound.around(as_matrix(only_band["features"])))
-        return _match_first_band(queries, band, k, np.empty(0)).drop("_last_band")
-
-    some = candidates.orderBy(F.xxhash64("id")).select("features").take(min(band_rows, _SHAPE_ROWS))
-    bound = ScoreBound.around(np.array([row["features"] for row in some]))
-    bands = _into_bands(candidates, bound, band_rows)
-    later_bands = bands.where(F.col("_band") > 0)
-    reaches = np.sort([reach for _, reach in later_bands.groupBy("_band").max("_reach").collect()])
-    first_band = Band.of(bands.where(F.col("_band") == 0).toArrow(), bound)
-
-    provisional = _match_first_band(queries, first_band, k, reaches).withColumn("_row", F.monotonically_increasing_id())
+        return _match_first_band(queries, Band.of(candidates.toArrow()), k)
+
+    first_band, bands, cones, cells = _into_bands(candidates, n_candidates, band_rows)
+    provisional = _match_first_band(queries, first_band, k).withColumn("_row", F.monotonically_increasing_id())
     provisional = materialized(provisional, "provisional-matches")
-    challengers = _visit_bands(provisional.where(F.col("_last_band") > 0), later_bands, bound, k, band_rows)
+    challengers = _visit_bands(_visits(provisional, k, cones, cells), bands, k, band_rows)
     pooled = F.concat("matches", F.coalesce("_challengers", F.array().cast(MATCHES_TYPE)))
-    best_first = F.array_sort(pooled, lambda a, b: F.signum(b["score"] - a["score"]).cast("int"))
-    return provisional.join(challengers, "_row", "left").select(
-        *columns(queries.columns), F.slice(best_first, 1, k).alias("matches")
-    )
+    return provisional.join(challengers, "_row", "left").select(*columns(queries.columns), _best_first(pooled, k))
 
 
-def _into_bands(candidates: DataFrame, bound: ScoreBound, band_rows: int) -> DataFrame:
-    def add_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("_reach", pa.array(bound.reach(as_matrix(batch["features"]))))
+def with_requested_matches(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """`with_best_matches` for a handful of queries: they travel to one scan of the candidates, in which each task
+    keeps only its `k` best for each. If a check shows that they are more than 256, the general search runs."""
+    asked = queries.limit(_FEW_QUERIES + 1).toArrow()
+    if not 0 < len(asked) <= _FEW_QUERIES:
+        return with_best_matches(queries, candidates, k)
+    vectors = as_matrix(asked["features"])
 
-    reaching = candidates.mapInArrow(add_reach, _extended(candidates, "_reach double"))
-    ranked = with_running_total(reaching, [F.col("_reach").desc(), F.col("id")], F.lit(1))
-    band = floor_div(F.col("preceding"), band_rows)
-    return materialized(ranked.select(*reaching.columns, band.alias("_band")), "bands")
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            scores, n_kept = vectors @ as_matrix(batch["features"]).T, min(k, len(batch))
+            row, best = np.arange(len(vectors)).repeat(n_kept), np.argpartition(scores, -n_kept)[:, -n_kept:].ravel()
+            yield pa.record_batch({"_row": row, "id": batch["id"].take(best), "score": scores[row, best]})
 
+    found = candidates.select(F.col("id").cast("long"), "features").mapInArrow(scan, "_row long, id long, score double")
+    numbered = asked.append_column("_row", pa.array(np.arange(len(asked))))
+    numbered = queries.sparkSession.createDataFrame(numbered, _extended(queries, "_row bigint"))
+    lists = F.coalesce("_challengers", F.array().cast(MATCHES_TYPE))
+    return numbered.join(_gathered(found, k), "_row", "left").select(*columns(queries.columns), _best_first(lists, k))
 
-def _match_first_band(queries: DataFrame, band: Band, k: int, later_reaches: np.ndarray) -> DataFrame:
-    """Add `matches` within the band and `_last_band`, the number of later bands that could improve them."""
-    shared = queries.sparkSession.sparkContext.broadcast((band.ids, band.vectors, band.reach))
-    bound = band.bound
 
+def _into_bands(candidates: DataFrame, n_candidates: int, band_rows: int) -> tuple[Band, DataFrame, Cones, np.ndarray]:
+    """The first band, the other candidates with their `_cell`, and the exact cone of each filled cell with its number.
+
+    A sample of at most one band only decides how the candidates are grouped.
+    """
+    sample = candidates.where(is_sampled(["id"], 1.2 * (band_rows + 50) / n_candidates, seed=0))
+    sample = as_matrix(sample.orderBy(F.xxhash64("id")).limit(band_rows).toArrow()["features"])
+    frame = Frame.around(sample)
+    sampled = frame.of_candidates(sample)
+    tree = Cells.fit(*sampled, min(len(sample), math.ceil(n_candidates / band_rows)))
+    axes = tree.axes(sampled[0], tree.of(*sampled))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            directions, lengths = frame.of_candidates(as_matrix(batch["features"]))
+            cells = tree.of(directions, lengths)
+            cosines = (directions * axes[cells]).sum(axis=1)
+            yield pa.record_batch([*batch.columns, cells, cosines, lengths], schema.names)
+
+    schema = _extended(candidates, "_cell bigint, _cosine double, _length double")
+    placed = materialized(candidates.mapInArrow(place, schema), "bands")
+    long_enough = np.quantile(sampled[1], 1 - band_rows / n_candidates) * (1 - 1e-9)
+    longest = placed.where(F.col("_length") >= float(long_enough)).orderBy(F.desc("_length"), "id")
+    longest = longest.limit(band_rows).toArrow()
+    length, last = longest["_length"][-1].as_py(), longest["id"][-1].as_py()
+    others = placed.where((F.col("_length") < length) | ((F.col("_length") == length) & (F.col("id") > last)))
+    ends = others.groupBy("_cell").agg(F.min("_cosine"), F.min("_length"), F.max("_length")).toArrow()
+    cells, *ends = (end.to_numpy() for end in ends.columns)
+    return Band.of(longest), others.select("id", "features", "_cell"), Cones(frame, axes[cells], *ends), cells
+
+
+def _match_first_band(queries: DataFrame, band: Band, k: int) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        candidates = Band(*shared.value, bound)
         for batch in batches:
-            vectors = as_matrix(batch["features"])
-            ids, scores = candidates.best(vectors, k)
-            too_short = np.searchsorted(later_reaches, bound.reach_needed(vectors, scores[:, -1]), side="right")
-            matched = batch.append_column("matches", as_match_lists(ids, scores))
-            yield matched.append_column("_last_band", pa.array(len(later_reaches) - too_short))
+            ids, scores, _ = band.best(as_matrix(batch["features"]), k)
+            yield batch.append_column("matches", as_match_lists(ids, scores))
+
+    return queries.mapInArrow(match, _extended(queries, f"matches {MATCHES_TYPE}"))
+
 
-    return queries.mapInArrow(match, _extended(queries, f"matches {MATCHES_TYPE}, _last_band bigint"))
+def _visits(provisional: DataFrame, k: int, cones: Cones, cells: np.ndarray) -> DataFrame:
+    """A row for each query and `_cell` whose bound beats the end of its provisional list."""
+    to_beat = F.coalesce(F.get("matches", k - 1)["score"], F.lit(-math.inf))
+    queries = provisional.select("_row", "features", to_beat.alias("_to_beat"))
 
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[i : i + _FEW_QUERIES] for batch in batches for i in range(0, len(batch), _FEW_QUERIES)):
+            cone, query = np.nonzero(cones.bounds(as_matrix(some["features"])) > some["_to_beat"].to_numpy())
+            yield some.take(query).append_column("_cell", pa.array(cells[cone]))
 
-def _visit_bands(queries: DataFrame, bands: DataFrame, bound: ScoreBound, k: int, band_rows: int) -> DataFrame:
+    return queries.mapInArrow(choose, _extended(queries, "_cell bigint"))
+
+
+def _visit_bands(visits: DataFrame, bands: DataFrame, k: int, band_rows: int) -> DataFrame:
     """For each `_row`, up to `k` `_challengers` that beat the end of its provisional list.
 
-    A band with many visitors is copied into shards, so that no group has to score more than some thousand.
+    A cell with too many candidates, such as copies of one vector, is dealt over several bands. One with many
+    visitors is copied into shards, so that no group has to score more than some thousand.
     """
-    n_tasks = shuffle_partitions(queries.sparkSession)
-    visits = queries.select(
-        "_row",
-        "features",
-        F.element_at("matches", -1)["score"].alias("_to_beat"),
-        F.explode(F.sequence(F.lit(1), "_last_band")).alias("_band"),
-    )
-    n_shards = F.ceil(F.count("*") / min(band_rows, _VISITORS_PER_SHARD))
-    shards = materialized(visits.groupBy("_band").agg(n_shards.alias("_shards")), "shards")
-    own_shard = F.pmod(F.xxhash64("_row"), "_shards")
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    visitors = lookup_join(visits, shards, ["_band"]).withColumn("_shard", own_shard).drop("_shards")
-    # Spread first, or the one task that reads a band would make all its copies.
-    visited = lookup_join(bands, shards, ["_band"]).repartition(n_tasks, "id")
-    hosts = visited.withColumn("_shard", every_shard).drop("_shards")
+    n_tasks = shuffle_partitions(visits.sparkSession)
+    sides = {"_shard": (visits, "_row", min(band_rows, _VISITORS_PER_SHARD)), "_band": (bands, "id", band_rows)}
+    counts = [rows.groupBy("_cell").agg(F.ceil(F.count("*") / n).alias(f"{p}s")) for p, (rows, _, n) in sides.items()]
+    counts = materialized(counts[0].join(counts[1], "_cell"), "shards")
+
+    def dealt(own: str, other: str) -> GroupedData:
+        rows, identity, _ = sides[own]
+        rows = lookup_join(rows, counts, ["_cell"]).withColumn(own, F.pmod(F.xxhash64(identity), f"{own}s"))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop("_shards", "_bands")
+        # A fixed number of tasks, since adaptive execution goes by bytes and these groups are small but laborious.
+        return rows.repartition(n_tasks, "_cell", *sides).groupBy("_cell", *sides)
 
     def match(guests: pa.Table, band: pa.Table) -> pa.Table:
-        if guests.num_rows == 0:
-            return pa.table({"_row": guests["_row"], "id": guests["_row"], "score": guests["_to_beat"]})
-        ids, scores = Band.of(band, bound).best(as_matrix(guests["features"]), k)
-        guest, place = np.nonzero(scores > guests["_to_beat"].to_numpy()[:, None])
+        if not len(guests) or not len(band):
+            return pa.table({"_row": guests["_row"], "id": guests["_row"], "score": guests["_to_beat"]})[:0]
+        to_beat = guests["_to_beat"].to_numpy()
+        ids, scores, _ = Band.of(band).best(as_matrix(guests["features"]), k, to_beat)
+        guest, place = np.nonzero(scores > to_beat[:, None])
         return pa.table({"_row": guests["_row"].take(guest), "id": ids[guest, place], "score": scores[guest, place]})
 
-    # A fixed number of tasks, since adaptive execution goes by bytes and these groups are small but laborious.
-    group = ["_band", "_shard"]
-    left, right = (side.repartition(n_tasks, *group).groupBy(group) for side in (visitors, hosts))
-    better = left.cogroup(right).applyInArrow(match, "_row bigint, id bigint, score double")
-    best = top_rows_per_group(better, ["_row"], [F.col("score").desc(), F.col("id")], k)
+    meetings = dealt("_shard", "_band").cogroup(dealt("_band", "_shard"))
+    return _gathered(meetings.applyInArrow(match, "_row bigint, id bigint, score double"), k)
+
+
+def _gathered(scored: DataFrame, k: int) -> DataFrame:
+    best = top_rows_per_group(scored, ["_row"], [F.col("score").desc(), F.col("id")], k)
     return best.groupBy("_row").agg(F.collect_list(F.struct("id", "score")).alias("_challengers"))
 
 
+def _best_first(matches: Column, k: int) -> Column:
+    ordered = F.array_sort(matches, lambda a, b: F.signum(b["score"] - a["score"]).cast("int"))
+    return F.slice(ordered, 1, k).alias("matches")
+
+
 def _extended(rows: DataFrame, extra_columns: str) -> StructType:
     return StructType([*rows.schema, *StructType.fromDDL(extra_columns)])

@@ -1,79 +1,70 @@
 """The array arithmetic that `matching` runs inside its tasks. It depends on nothing but NumPy and Arrow."""
 
 from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-_QUERIES_PER_BLOCK, _CANDIDATES_PER_BLOCK = 256, 2048
+from tablework.ml.score_bounds import Cells, Cones, Frame
 
-
-@dataclass(frozen=True)
-class ScoreBound:
-    """An upper bound on dot products: q . x <= base(q) + spread(q) * reach(x), by Cauchy-Schwarz.
-
-    Reach is the distance from the candidates' centre after evening out their spread, so only the few
-    outermost candidates reach far. The bound holds for any centre and shape; a good one makes it tight.
-    """
-
-    centre: np.ndarray
-    shape: np.ndarray
-
-    @classmethod
-    def around(cls, candidates: np.ndarray) -> "ScoreBound":
-        centre = candidates.mean(axis=0)
-        covariance = (candidates - centre).T @ (candidates - centre) / len(candidates)
-        ridge = 1e-6 * np.trace(covariance) or 1.0
-        return cls(centre, np.linalg.cholesky(covariance + ridge * np.eye(len(centre))))
-
-    def reach(self, candidates: np.ndarray) -> np.ndarray:
-        return np.linalg.norm((candidates - self.centre) @ np.linalg.inv(self.shape).T, axis=1)
-
-    def reach_needed(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """For each query, a reach that any candidate must exceed in order to beat the given score."""
-        base, spread = queries @ self.centre, np.linalg.norm(queries @ self.shape, axis=1)
-        rounding = 1e-9 * (np.abs(scores) + np.abs(base))
-        return np.divide(scores - base - rounding, spread, out=np.full(len(queries), np.inf), where=spread > 0)
+_CANDIDATES_PER_GROUP, _BOUNDS_AT_A_TIME = 192, 1 << 21
 
 
 @dataclass(frozen=True)
 class Band:
-    """Some candidates, by falling reach."""
+    """Some candidates, in groups that begin at `starts` and each have a cone."""
 
     ids: np.ndarray
     vectors: np.ndarray
-    reach: np.ndarray
-    bound: ScoreBound
+    starts: np.ndarray
+    cones: Cones
 
     @classmethod
-    def of(cls, candidates: pa.Table, bound: ScoreBound) -> "Band":
+    def of(cls, candidates: pa.Table) -> "Band":
         ids, vectors = candidates["id"].to_numpy(), as_matrix(candidates["features"])
-        reach = bound.reach(vectors)
-        order = np.lexsort((ids, -reach))
-        return cls(ids[order], vectors[order], reach[order], bound)
-
-    def best(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of each query's `k` best candidates, best first.
-
-        Candidates are scored block by block, and a query drops out once no later block can improve its list.
+        frame = Frame.around(vectors)
+        directions, lengths = frame.of_candidates(vectors)
+        tree = Cells.fit(directions, lengths, len(ids) // _CANDIDATES_PER_GROUP + 1)
+        cells = tree.of(directions, lengths)
+        axes, order = tree.axes(directions, cells), np.lexsort((ids, cells))
+        cosines, (filled, starts) = (directions * axes[cells]).sum(axis=1), np.unique(cells[order], return_index=True)
+        ends = (np.minimum, cosines), (np.minimum, lengths), (np.maximum, lengths)
+        cones = Cones(frame, axes[filled], *(end.reduceat(values[order], starts) for end, values in ends))
+        return cls(ids[order], vectors[order], starts, cones)
+
+    def best(self, queries: np.ndarray, k: int, to_beat: np.ndarray | float = -np.inf) -> "Lists":
+        """Each query's `k` best candidates. Places that no candidate takes keep the score `to_beat`.
+
+        A query first meets its most promising group, and then only those whose bound beats the end of its list.
         """
-        k = min(k, len(self.ids))
-        scores = queries @ self.vectors[:k].T
-        picks = np.tile(np.arange(k), (len(queries), 1))
-        needed = self.bound.reach_needed(queries, scores.min(axis=1))
-        for active in np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_PER_BLOCK + 1):
-            start = k
-            while start < len(self.ids) and len(active):
-                stop = min(start + min(4 * start, _CANDIDATES_PER_BLOCK), len(self.ids))
-                block = queries[active] @ self.vectors[start:stop].T
-                # Selecting costs far more than scoring, and most blocks improve few lists.
-                improves = block.max(axis=1) > scores[active].min(axis=1)
-                rows = active[improves]
-                picks[rows], scores[rows] = _best_of_both(picks[rows], scores[rows], block[improves], start)
-                needed[rows] = self.bound.reach_needed(queries[rows], scores[rows].min(axis=1))
-                active, start = active[self.reach[stop - 1] > needed[active]], stop
+        k, n_scored = min(k, len(self.ids)), 0
+        scores, picks = np.full((k, len(queries)), to_beat).T.copy(), np.zeros((len(queries), k), np.int64)
+        least, groups = scores[:, 0].copy(), np.split(self.vectors, self.starts[1:])
+        step = _BOUNDS_AT_A_TIME // max(len(groups), *map(len, groups)) + 1
+        for some in (slice(first, first + step) for first in range(0, len(queries), step)):
+            bounds = self.cones.bounds(queries[some])
+            is_first = bounds.argmax(axis=0) == np.arange(len(groups))[:, None]
+            for is_due, group in product((is_first, ~is_first), np.argsort(-self.cones.longest)):
+                active = some.start + np.flatnonzero(is_due[group] & (bounds[group] > least[some]))
+                block = queries[active] @ groups[group].T
+                # Selecting costs far more than scoring, and most groups improve few lists.
+                n_scored, improves = n_scored + block.size, block.max(axis=1) > least[active]
+                if len(rows := active[improves]):
+                    start = self.starts[group]
+                    picks[rows], scores[rows] = _best_of_both(picks[rows], scores[rows], block[improves], start)
+                    least[rows] = scores[rows].min(axis=1)
         order = np.argsort(-scores, axis=1, kind="stable")
-        return self.ids[np.take_along_axis(picks, order, axis=1)], np.take_along_axis(scores, order, axis=1)
+        return Lists(self.ids[np.take_along_axis(picks, order, axis=1)], np.take_along_axis(scores, order, 1), n_scored)
+
+
+class Lists(NamedTuple):
+    """A row of ids and one of scores per query, best first, and the number of pairs that were scored for them."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+    n_scored: int
 
 
 def _best_of_both(

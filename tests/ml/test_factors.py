@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tablework.ml.factors import FactorModel, FactorSettings, fit_factors
 from tablework.ml.quality import rmse
 from tablework.ml.tuning import cross_validate_factors
+from tablework.plans.explain import plan_facts
+from tablework.session import session_settings
 from tests.comparing import assert_same_rows
 from tests.odd_tables import LONG_MAX
 
@@ -26,9 +28,9 @@ def ratings(frame):
     return frame(SCHEMA, rows + rows[: len(ITEMS)] * 19)
 
 
-@pytest.mark.parametrize("ratings_per_solve", [100, 1_000_000])
-def test_every_wide_id_gets_one_factor_that_explains_its_ratings(ratings, tmp_path, ratings_per_solve):
-    model = fit_factors(ratings, replace(SETTINGS, ratings_per_solve=ratings_per_solve)).save(f"{tmp_path}/model")
+@pytest.mark.parametrize("pairs_per_task", [1, 1_000_000])
+def test_every_wide_id_gets_one_factor_that_explains_its_ratings(ratings, tmp_path, pairs_per_task):
+    model = fit_factors(ratings, replace(SETTINGS, pairs_per_task=pairs_per_task)).save(f"{tmp_path}/model")
     assert_same_rows(model.users.select("id", F.size("features")), [(user, 2) for user in USERS])
     assert_same_rows(model.items.select("id", F.size("features")), [(item, 2) for item in ITEMS])
     error, spread = model.predict(ratings).agg(rmse(F.col("rating"), F.col("prediction")), F.stddev("rating")).first()
@@ -42,6 +44,29 @@ def test_an_unseen_user_or_item_has_no_prediction(frame):
     assert_same_rows(predicted, [(1, 1, 4.0), (1, 9, None), (9, 1, None)])
 
 
+@pytest.mark.usefixtures("either_scale")
+def test_an_id_with_a_third_of_the_ratings_is_split_and_still_solved_exactly(frame):
+    random = np.random.default_rng(2)
+    users, items, stars = random.integers(1, 60, 3000), random.integers(1, 900, 3000), random.uniform(1, 5, 3000)
+    users[::3] = 0
+    ratings, settings = frame(SCHEMA, zip(users.tolist(), items.tolist(), stars)), FactorSettings(3, 2, 0.1)
+    split, whole = fit_factors(ratings, replace(settings, pairs_per_task=10)), fit_factors(ratings, settings)
+    assert plan_facts(split.users).shuffles > plan_facts(whole.users).shuffles
+    of_items, unsplit = dict(split.items.collect()), dict(whole.users.collect())
+    for user, features in split.users.collect():
+        partners = np.array([of_items[item] for item in items[users == user]])
+        left = partners.T @ partners + 0.1 * len(partners) * np.eye(3)
+        assert features == pytest.approx(np.linalg.solve(left, partners.T @ stars[users == user]), abs=1e-6)
+        assert features == pytest.approx(unsplit[user], abs=1e-5)
+
+
+def test_sums_carry_over_from_batch_to_batch(spark, ratings):
+    expected = dict(fit_factors(ratings, replace(SETTINGS, iterations=1)).users.collect())
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 8}):
+        found = dict(fit_factors(ratings, replace(SETTINGS, iterations=1)).users.collect())
+    assert found == {user: pytest.approx(features, abs=1e-5) for user, features in expected.items()}
+
+
 def test_no_ratings_give_no_factors(frame):
     assert fit_factors(frame(SCHEMA)).users.isEmpty()
 

@@ -1,8 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tablework.ml.matching import with_best_matches
+from tablework.ml.matching import with_best_matches, with_requested_matches
+from tablework.ml.matching_kernel import Band
 from tablework.plans.explain import plan_facts
+from tablework.workspace import materialized
 
 _random = np.random.default_rng(1)
 QUERIES = np.vstack([_random.normal(size=(150, 4)), np.zeros((1, 4)), np.ones((75, 4))])
@@ -35,6 +38,25 @@ def test_the_best_matches_are_those_of_scoring_all_pairs(vectors, shape, band_ro
         assert found == pytest.approx(np.sort(scores[row.id])[::-1][:5])
 
 
+@pytest.mark.parametrize("width, most_scored", [(4, 0.02), (10, 0.3)])
+def test_few_pairs_are_scored_even_if_all_vectors_are_equally_long(width, most_scored):
+    points = np.random.default_rng(2).normal(size=(200_000, width))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    features = pa.FixedSizeListArray.from_arrays(points.ravel(), width)
+    lists = Band.of(pa.table({"id": np.arange(len(points)), "features": features})).best(points[:50], k=10)
+    assert lists.scores == pytest.approx(-np.sort(-points[:50] @ points.T)[:, :10])
+    assert lists.n_scored / (50 * len(points)) < most_scored
+
+
+@pytest.mark.parametrize("n_queries", [0, 6, 300])
+def test_requested_matches_are_exact_and_scan_the_candidates_once(vectors, n_queries):
+    queries, candidates = CANDIDATES["on a sphere"][:n_queries], CANDIDATES["lopsided"]
+    matched = with_requested_matches(vectors(queries), materialized(vectors(candidates), "candidates"), k=5)
+    assert len(plan_facts(matched).read_schemas) <= 1
+    found = [[match.id for match in row.matches] for row in matched.orderBy("id").collect()]
+    assert found == np.argsort(-queries @ candidates.T)[:, :5].tolist()
+
+
 def test_either_side_may_be_empty(vectors):
     some, none = vectors(QUERIES[:2]), vectors(QUERIES[:0])
     assert [row.matches for row in with_best_matches(some, none, k=5).collect()] == [[], []]
