@@ -33,6 +33,14 @@ def with_clusters(rows: DataFrame, k: int = 6, iterations: int = 25, seed: int =
     return model.transform(vectors).drop("_vector").withColumn("centre", centres[F.col("cluster_id")])
 
 
+def clustering_quality(rows: DataFrame, cluster: str, vector: str) -> tuple[float | None, float | None]:
+    """The sum of all rows' squared distances to their cluster's mean, and their mean silhouette."""
+    points = _points(rows, cluster, vector)
+    moments = materialized(_moments(points), "cluster-moments")
+    [cost] = moments.agg(F.sum(F.col("n") * F.col("variance"))).first()
+    return cost, _with_silhouette(points, moments).agg(F.avg("silhouette")).first()[0]
+
+
 def silhouettes(rows: DataFrame, cluster: str, vector: str) -> DataFrame:
     """`n_vectors` and the mean `silhouette` of each cluster under squared Euclidean distance.
 
@@ -41,8 +49,17 @@ def silhouettes(rows: DataFrame, cluster: str, vector: str) -> DataFrame:
     cluster's members is its squared distance to their mean plus their variance. That is linear in the
     point, apart from its own length, so the nearest other cluster is a search by dot product.
     """
-    points = rows.select(column(cluster).cast("long").alias("own"), column(vector).cast("array<double>").alias("point"))
-    moments = materialized(_moments(points), "cluster-moments")
+    points = _points(rows, cluster, vector)
+    scored = _with_silhouette(points, materialized(_moments(points), "cluster-moments"))
+    clusters = scored.groupBy(F.col("own").cast(rows.schema[cluster].dataType).alias(cluster))
+    return clusters.agg(F.count("*").alias("n_vectors"), F.avg("silhouette").alias("silhouette"))
+
+
+def _points(rows: DataFrame, cluster: str, vector: str) -> DataFrame:
+    return rows.select(column(cluster).cast("long").alias("own"), column(vector).cast("array<double>").alias("point"))
+
+
+def _with_silhouette(points: DataFrame, moments: DataFrame) -> DataFrame:
     placed = _with_nearest_other(points, moments)
     for role in ("own", "other"):
         lookup = moments.select(F.col("id").alias(role), F.struct("*").alias(f"{role}_cluster"))
@@ -52,10 +69,7 @@ def silhouettes(rows: DataFrame, cluster: str, vector: str) -> DataFrame:
     to_own, to_other = (squared_distance(F.col("point"), c["mean"]) + c["variance"] for c in (own, other))
     distances = placed.select("own", F.try_divide(to_own * own["n"], own["n"] - 1).alias("a"), to_other.alias("b"))
     a, b = F.col("a"), F.col("b")
-    return distances.groupBy(F.col("own").cast(rows.schema[cluster].dataType).alias(cluster)).agg(
-        F.count("*").alias("n_vectors"),
-        F.avg(F.when(b.isNotNull(), ratio_or_zero(b - a, F.greatest(a, b)))).alias("silhouette"),
-    )
+    return distances.select("own", F.when(b.isNotNull(), ratio_or_zero(b - a, F.greatest(a, b))).alias("silhouette"))
 
 
 def _with_nearest_other(points: DataFrame, moments: DataFrame) -> DataFrame:

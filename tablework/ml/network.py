@@ -13,8 +13,6 @@ from tablework.functions.names import column, columns
 from tablework.plans.sizing import partitions_for
 from tablework.workspace import checkpointed
 
-MAX_CLASSES = 10_000
-
 
 def fit_network(
     rows: DataFrame, vector: str, label: str, hidden: Sequence[int] = (128, 64), iterations: int = 50, seed: int = 1
@@ -26,8 +24,8 @@ def fit_network(
     """
     sizes = rows.agg(F.count("*"), F.max(F.size(column(vector))), F.count_distinct(column(label)))
     n_rows, width, n_classes = sizes.first()
-    if not 0 < n_classes <= MAX_CLASSES:
-        raise ValueError(f"a network tells apart 1 to {MAX_CLASSES:,} classes, not {n_classes:,}")
+    if n_rows == 0:
+        raise ValueError("there are no rows to train on")
     indexer = StringIndexer(inputCol=label, outputCol="_class").fit(rows)
     shares = max(2, partitions_for(rows.sparkSession, n_rows, min_rows=500))
     training = indexer.transform(rows).select("_class", array_to_vector(column(vector)).alias("_vector"))

@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablework.functions.times import current_second
+from tablework.functions.numbers import is_finite
+from tablework.functions.times import from_instant
 from tablework.sources.local import local_table
 
 _RUN_SCHEMA = (
@@ -44,9 +46,27 @@ class RunRecord:
             (r.run_id, r.parent_run_id, r.name, {k: str(v) for k, v in r.settings.items()}, r.metrics, r.model_path)
             for r in runs
         ]
-        stamped = local_table(self.spark, rows, _RUN_SCHEMA).withColumn("recorded_at", current_second())
+        now = from_instant(F.current_timestamp())
+        stamped = local_table(self.spark, rows, _RUN_SCHEMA).withColumn("recorded_at", now)
         stamped.coalesce(1).write.parquet(f"{self.path}/runs", "append")
 
     def runs(self) -> DataFrame:
         """All runs so far, with the UTC time at which each was recorded."""
         return self.spark.read.schema(f"{_RUN_SCHEMA}, recorded_at timestamp_ntz").parquet(f"{self.path}/runs")
+
+    def search(self, metric: str, settings: Mapping[str, object] | None = None, *, least: bool = False) -> DataFrame:
+        """The runs that have the metric and these settings, best first: greatest, or with `least` smallest.
+
+        Of equally good runs, the one recorded first comes first.
+        """
+        value, found = F.col("metrics")[metric], self.runs()
+        for name, wanted in (settings or {}).items():
+            found = found.where(F.col("settings")[name] == str(wanted))
+        return found.where(is_finite(value)).orderBy(value.asc() if least else value.desc(), "recorded_at", "run_id")
+
+    def model_path(self, run_id: str) -> str:
+        """Where the model of a recorded run lies."""
+        run = self.runs().where((F.col("run_id") == run_id) & F.col("model_path").isNotNull()).first()
+        if run is None:
+            raise LookupError(f"{self.path} has no run {run_id} with a model")
+        return run["model_path"]

@@ -1,7 +1,7 @@
 """Choosing a model's settings by its quality on rows that it has not seen."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablework.ml.factors import FactorSettings, fit_factors
 from tablework.ml.quality import classification_quality, rmse
-from tablework.ml.trees import Boosting, Features, TrainingSet, with_prediction
+from tablework.ml.trees import SAMPLE_ROWS, Boosting, Features, TrainingSet, with_prediction
 from tablework.operators.sampling import deal_rows
 from tablework.plans.parallel import side_by_side
 from tablework.workspace import materialized, new_folder
@@ -41,21 +41,20 @@ def boosting_grid(iterations: int, learning_rates: Sequence[float], max_leaves:
 
 
 def validate_boosting(
-    train: DataFrame, validation: DataFrame, features: Features, grid: Sequence[Boosting]
+    train: DataFrame,
+    validation: DataFrame,
+    features: Features,
+    grid: Sequence[Boosting],
+    sample_rows: int = SAMPLE_ROWS,
 ) -> list[Trial]:
-    """Fit each setting to `train` and judge it on `validation`, several at a time.
-
-    The rows are encoded once. Limits on leaves that come to the same depth share one fit.
-    """
-    training = TrainingSet(train, features)
+    """Fit each setting to `train`, or to about `sample_rows` of it, and judge it on all of `validation`."""
+    training = TrainingSet(train, features, sample_rows)
 
     def run(settings: Boosting) -> Trial:
         model = training.fit(settings)
         return Trial(settings, model, classification_quality(with_prediction(validation, model)).first())
 
-    in_effect = {settings: replace(settings, max_leaves=2**settings.max_depth) for settings in grid}
-    fits = {trial.settings: trial for trial in side_by_side(train.sparkSession, run, dict.fromkeys(in_effect.values()))}
-    return [replace(fits[in_effect[settings]], settings=settings) for settings in grid]
+    return side_by_side(train.sparkSession, run, grid, training.fits_at_a_time)
 
 
 def cross_validate_factors(

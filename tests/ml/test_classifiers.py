@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from tablework.ml.network import fit_network, with_predicted_label
 from tablework.ml.quality import classification_quality
 from tablework.ml.trees import Boosting, Features, SingleTree, fit_classifier, with_prediction
+from tablework.ml.tuning import boosting_grid, validate_boosting
 from tests.comparing import assert_same_rows
 from tests.ml.brute_force import weighted_measures
 
@@ -36,6 +37,21 @@ def test_boosting_keeps_to_its_number_of_trees_and_leaves(spark):
     assert all((tree.numNodes + 1) / 2 <= 7 for tree in trees)
 
 
+def test_each_limit_on_leaves_has_its_own_effect(spark):
+    waves = spark.range(12_000).selectExpr("hash(id, 1) / 1e8 AS x", "hash(id, 2) / 1e8 AS y", "hash(id) / 2e9 AS noise")
+    rows = waves.selectExpr("x", "y", "int((x + y) / 50 > noise) AS label")
+    trials = validate_boosting(rows, rows, Features([], ["x", "y"]), boosting_grid(2, [0.3], [100, 150, 200]))
+    leaves = [[(tree.numNodes + 1) // 2 for tree in trial.model.stages[-1].trees] for trial in trials]
+    assert all(max(counts) <= trial.settings.max_leaves for counts, trial in zip(leaves, trials))
+    assert leaves[0][0] < leaves[1][0] < leaves[2][0]
+
+
+def test_a_model_of_a_bounded_sample_holds_few_categories_and_scores_every_row(flights):
+    model = fit_classifier(flights.withColumn("label", (flights.wind > 7).cast("int")), FEATURES, SingleTree(), 400)
+    assert len(model.stages[0].labelsArray[0]) < 400
+    assert with_prediction(flights, model).count() == flights.count()
+
+
 def test_training_needs_rows_but_not_both_labels(flights):
     model = fit_classifier(flights.where("label = 0").limit(1), FEATURES, Boosting(iterations=2))
     assert_same_rows(with_prediction(flights, model).select("prediction").distinct(), [(0,)])

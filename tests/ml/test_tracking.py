@@ -15,3 +15,13 @@ def test_runs_add_up_and_can_be_searched(spark, tmp_path):
             ("trial", "10", 0.5, search.run_id, None),
         ],
     )
+
+
+def test_the_best_run_is_found_across_openings_of_the_record(spark, tmp_path):
+    outcomes = [("a", "tree", 0.7), ("b", "tree", 0.9), ("c", "line", 1.0), ("d", "tree", 0.9), ("e", "tree", None)]
+    for name, kind, precision in outcomes:
+        RunRecord(spark, str(tmp_path)).add(Run(name, {"kind": kind}, {"precision": precision}, f"model-{name}"))
+    record = RunRecord(spark, str(tmp_path))
+    found = record.search("precision", {"kind": "tree"}).collect()
+    assert [run.name for run in found] == ["b", "d", "a"] and record.model_path(found[0].run_id) == "model-b"
+    assert record.search("precision", least=True).first().name == "a"
