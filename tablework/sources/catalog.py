@@ -52,8 +52,22 @@ def save_table(rows: DataFrame, table: str, path: str | None = None, partition_b
 
 
 def declare_table(spark: SparkSession, table: str, path: str, schema: StructType | None = None) -> DataFrame:
-    """Name a Parquet folder as an external table. With a schema the folder may still be empty."""
-    return spark.catalog.createTable(table, path, "parquet", schema)
+    """Name a Parquet folder as an external table, without copying it. With a schema the folder may still be empty.
+
+    The columns and the division into subfolders are taken from the folder as it is now.
+    """
+    spark.catalog.createTable(table, path, "parquet", schema)
+    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
+    return spark.table(table)
+
+
+def drop_declared_table(spark: SparkSession, table: str) -> None:
+    """Forget an external table, if there is one. Its files stay; a table whose files the catalog owns is refused."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table")
+        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
 
 
 def describe_table(spark: SparkSession, table: str) -> TableDescription:

@@ -1,10 +1,21 @@
 """Delimited text files that keep quotes, separators, line breaks and outer spaces intact."""
 
-from dataclasses import dataclass
+import csv
+import io
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablework.functions.names import as_schema
+from tablework.operators.checks import SchemaMismatch
+from tablework.plans.sizing import estimated_bytes
+
 _ROWS_PER_FILE = 1_000_000
 
 
@@ -13,14 +24,15 @@ class Dialect:
     """How a family of files is laid out. A quote inside a quoted field is always doubled.
 
     Empty text and `null_marker` are both read as null. With `multiline`, fields may hold line breaks and
-    each file is read by one task; without it Spark also splits a single large file among tasks. Lines may
-    end in any way if a header shows how; in files without one they end in `line_end`.
+    each file is read by one task; without it Spark also splits a single large file among tasks. If it is left
+    open, large files are split unless a quick parallel pass finds a quote that stays open at the end of a line.
+    Lines may end in any way if a header shows how; in files without one they end in `line_end`.
     """
 
     separator: str = ","
     header: bool = True
     null_marker: str = ""
-    multiline: bool = True
+    multiline: bool | None = None
     line_end: str = "\n"
 
     def options(self) -> dict[str, str | bool]:
@@ -56,14 +68,66 @@ def read_delimited(
     a value that does not fit its type fails the job. Without one, names come from the header (or are
     `_c0`, `_c1`, ...) and types are inferred in an extra pass, or are all text if `infer_types` is off.
     """
-    reader = spark.read.options(
-        **dialect.options(), emptyValue=dialect.null_marker, multiLine=dialect.multiline, mode="FAILFAST"
-    )
+    reader = _reader(spark, _decided(spark, path, dialect), "FAILFAST")
     if schema is None:
         return reader.csv(path, inferSchema=infer_types)
     return reader.csv(path, schema=schema, enforceSchema=False)
 
 
+def read_checked(spark: SparkSession, path: str, dialect: Dialect, schema: StructType | str) -> DataFrame:
+    """`read_delimited` after a pass that holds every header and record against the schema.
+
+    It raises `SchemaMismatch` for a wrong number of columns, or with the position, name and type of a column that
+    does not fit. Without that pass a misfit goes unnoticed as long as no query reads its column.
+    """
+    declared, dialect = as_schema(schema), _decided(spark, path, dialect)
+    lenient = _reader(spark, dialect, "PERMISSIVE").option("columnNameOfCorruptRecord", "_record")
+    records = lenient.csv(path, StructType([*declared]).add("_record", "string"), enforceSchema=False)
+    try:
+        misfit = records.select("*", "_metadata.file_path").where(F.col("_record").isNotNull()).first()
+    except Py4JJavaError as error:
+        if header := re.search(r"CSV file: (\S+)", str(error)):
+            names = _reader(spark, dialect, "PERMISSIVE").csv(unquote(header[1])).columns
+            found = (repr(name) if name != field.name else None for name, field in zip(names, declared))
+            raise _mismatch(f"the header of {header[1]}", declared, len(names), found) from None
+        raise
+    if misfit is None:
+        return read_delimited(spark, path, dialect, declared)
+
+    texts = next(csv.reader(io.StringIO(misfit["_record"].lstrip("\r\n")), delimiter=dialect.separator))
+    texts = [None if text in ("", dialect.null_marker) else text for text in texts]
+    casts = [F.lit(text).try_cast(field.dataType) for text, field in zip(texts, declared)]
+    values = spark.range(1).select(casts).first()
+    found = (repr(text) if text and value is None else None for text, value in zip(texts, values))
+    raise _mismatch(f"the record {misfit['_record'][:200]!r} of {misfit[-1]}", declared, len(texts), found)
+
+
+def _mismatch(where: str, declared: StructType, n_found: int, misfits: Iterable[str | None]) -> SchemaMismatch:
+    problems = [f"expected {len(declared)} columns, found {n_found}"] * (n_found != len(declared)) + [
+        f"column {position}: expected {field.name} {field.dataType.simpleString()}, found {found}"
+        for position, (field, found) in enumerate(zip(declared, misfits), start=1)
+        if found
+    ]
+    return SchemaMismatch("; ".join([f"{where} does not fit", *problems]))
+
+
+def _reader(spark: SparkSession, dialect: Dialect, mode: str) -> DataFrameReader:
+    options = {"emptyValue": dialect.null_marker, "multiLine": dialect.multiline, "mode": mode}
+    return spark.read.options(**dialect.options(), **options)
+
+
+def _decided(spark: SparkSession, path: str, dialect: Dialect) -> Dialect:
+    """The dialect with `multiline` settled. Files that each fit a task are not looked into."""
+    if dialect.multiline is not None:
+        return dialect
+    lines = spark.read.text(path, lineSep=dialect.options().get("lineSep"))
+    task_bytes = spark._jconf.filesMaxPartitionBytes()
+    if estimated_bytes(lines) <= task_bytes or lines.where(F.col("_metadata.file_size") > task_bytes).isEmpty():
+        return replace(dialect, multiline=True)
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return replace(dialect, multiline=not lines.where(n_quotes % 2 == 1).isEmpty())
+
+
 def write_delimited(rows: DataFrame, path: str, dialect: Dialect = COMMAS, min_files: int = 1) -> None:
     """Write a new folder of `*.csv` files, each small enough to be one task of a later read. Nothing is shuffled."""
     rows_per_file = _ROWS_PER_FILE if min_files == 1 else min(_ROWS_PER_FILE, max(1, rows.count() // min_files))

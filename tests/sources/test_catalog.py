@@ -2,7 +2,7 @@ import pytest
 
 from tablework.functions.names import as_schema
 from tablework.plans.explain import plan_facts
-from tablework.sources.catalog import declare_table, describe_table, ensure_database, save_table
+from tablework.sources.catalog import declare_table, describe_table, drop_declared_table, ensure_database, save_table
 from tests.comparing import assert_same_rows
 
 
@@ -34,3 +34,14 @@ def test_a_folder_can_be_named_before_or_after_it_is_filled(spark, tmp_path):
     assert declare_table(spark, "shop.early", str(tmp_path), as_schema("id bigint")).isEmpty()
     spark.range(3).write.insertInto("shop.early")
     assert_same_rows(declare_table(spark, "shop.late", str(tmp_path)), spark.range(3))
+
+
+def test_a_divided_folder_shows_all_rows_at_once_and_outlasts_its_name(spark, tmp_path):
+    rows = spark.range(6).selectExpr("struct(id) AS nested", "int(id % 3) AS part")
+    rows.write.parquet(f"{tmp_path}/folder", partitionBy="part")
+    save_table(rows, "shop.owned")
+    for _ in range(2):
+        assert_same_rows(declare_table(spark, "shop.divided", f"{tmp_path}/folder"), rows)
+        drop_declared_table(spark, "shop.divided")
+    with pytest.raises(ValueError, match="not an external table"):
+        drop_declared_table(spark, "shop.owned")

@@ -3,7 +3,18 @@ from datetime import date, datetime
 
 import pytest
 
-from tablework.sources.delimited import COLONS, COMMAS, COMMAS_WITH_NA, TABS, Dialect, read_delimited, write_delimited
+from tablework.operators.checks import SchemaMismatch
+from tablework.session import session_settings
+from tablework.sources.delimited import (
+    COLONS,
+    COMMAS,
+    COMMAS_WITH_NA,
+    TABS,
+    Dialect,
+    read_checked,
+    read_delimited,
+    write_delimited,
+)
 from tests.comparing import assert_same_rows
 from tests.odd_tables import INF, LONG_MIN, NAN, ODD_TEXTS
 
@@ -59,3 +70,40 @@ def test_names_and_types_without_a_schema(spark, flights):
 def test_files_that_do_not_fit_the_schema_fail(spark, flights, schema, cause):
     with pytest.raises(Exception, match=cause):
         read_delimited(spark, flights, COMMAS_WITH_NA, schema).collect()
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("header", ["page\trequests\tsite\n", ""], ids=["header", "no header"])
+@pytest.mark.parametrize(
+    "record, complaint",
+    [
+        ("a\tmany\tmobile", "column 2: expected requests int, found 'many'"),
+        ("a\t1", "expected 3 columns, found 2"),
+        ("a\t1\tmobile\t", "expected 3 columns, found 4"),
+    ],
+)
+def test_a_check_names_what_does_not_fit_in_any_record(spark, tmp_path, multiline, header, record, complaint):
+    (tmp_path / "pages.tsv").write_text(header + "a\t1\tmobile\n" * 500 + f"{record}\nb\t\t\n")
+    with pytest.raises(SchemaMismatch, match=f"pages.tsv does not fit; {complaint}"):
+        dialect = replace(TABS, header=bool(header), multiline=multiline)
+        read_checked(spark, str(tmp_path), dialect, "page string, requests int, site string")
+
+
+@pytest.mark.parametrize(
+    "header, complaint",
+    [("carrier,wind,delay", "column 2: expected delay int, found 'wind'"), ("carrier,delay", "3 columns, found 2")],
+)
+def test_a_check_names_what_does_not_fit_in_any_header(spark, flights, tmp_path, header, complaint):
+    (tmp_path / "more flights.csv").write_text(f"{header}\n")
+    with pytest.raises(SchemaMismatch, match=complaint):
+        read_checked(spark, str(tmp_path), COMMAS_WITH_NA, "carrier string, delay int, wind double")
+
+
+@pytest.mark.parametrize("last_text, is_split", [('with "quotes"', True), ("two\nlines", False)])
+def test_a_large_file_is_split_among_tasks_unless_a_field_spans_lines(spark, frame, tmp_path, last_text, is_split):
+    rows = frame("id int, text string", [*((n, "plain") for n in range(5000)), (-1, last_text)])
+    write_delimited(rows.coalesce(1), f"{tmp_path}/files")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        read = read_delimited(spark, f"{tmp_path}/files", schema=rows.schema)
+        assert (read.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+        assert_same_rows(read, rows)
