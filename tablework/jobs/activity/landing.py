@@ -1,17 +1,21 @@
 """Landing a stream of reading files in a Parquet folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablework.functions.times import from_epoch_millis
 from tablework.jobs.tables import READING_SCHEMA, read_table
+from tablework.operators.joins import lookup_join
+from tablework.plans.arranging import by_folder
+from tablework.sources.catalog import declare_table, drop_declared_table, working_table
 from tablework.sources.json_lines import write_json_lines
 from tablework.sources.local import local_table
+from tablework.sources.storage import Folder
 from tablework.streaming.control import TIME_LIMIT_SECONDS, StreamRun, finish
 from tablework.streaming.sinks import append_to_files, output_files
 from tablework.streaming.sources import stream_files
-from tablework.workspace import new_folder
+from tablework.workspace import materialized, new_folder
 
 
 def start_landing(
@@ -58,3 +62,24 @@ def activity_stream_restart(spark: SparkSession, data_dir: str, first_files: int
             readings.where(delivered).write.parquet(inbox, "append")
         report.append((run_no, copy_new_files(spark, inbox, run), output_files(spark, run).count()))
     return local_table(spark, report, "run_no int, input_rows bigint, output_rows bigint")
+
+
+def activity_folder_table(spark: SparkSession, data_dir: str, first_files: int = 18) -> DataFrame:
+    """The deliveries in a divided folder, read through a table's name before and after another job adds to it."""
+    folder, table = new_folder(spark, "deliveries"), working_table(spark, "delivered_readings")
+    readings, is_early = read_table(spark, data_dir, "activity_events"), F.col("file_no") < first_files
+
+    def deliveries_after(rows: DataFrame) -> GroupedData:
+        by_folder(rows, "file_no").write.parquet(folder, "append", partitionBy="file_no")
+        drop_declared_table(spark, table)
+        has_files = Folder(spark, folder).matching("file_no=*")
+        return (declare_table(spark, table, folder) if has_files else rows).groupBy("feed", "file_no")
+
+    before = materialized(deliveries_after(readings.where(is_early)).count(), "first-reading")
+    after = deliveries_after(readings.where(~is_early)).agg(
+        F.count("*").alias("rows_after"),
+        F.count_distinct("geolocation.country").alias("n_countries"),
+        F.max("arrival_time").alias("last_arrival"),
+    )
+    report = lookup_join(after, before, ["feed", "file_no"], "left").withColumn("rows_before", F.zeroifnull("count"))
+    return materialized(report.select("feed", "file_no", "rows_before", *after.columns[2:]), "second-reading")

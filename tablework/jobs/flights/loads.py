@@ -7,19 +7,26 @@ from pyspark.sql import functions as F
 
 from tablework.jobs.tables import SCHEMAS, read_table
 from tablework.sources.catalog import describe_table, save_table, working_table
-from tablework.sources.delimited import COMMAS_WITH_NA, read_delimited, write_delimited
+from tablework.sources.delimited import COMMAS_WITH_NA, Dialect, read_delimited, write_delimited
 from tablework.sources.parquet import export
 from tablework.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
 
-def load_flights(spark: SparkSession, pattern: str, table: str, path: str, schema: str | None = None) -> DataFrame:
+def load_flights(
+    spark: SparkSession,
+    pattern: str,
+    table: str,
+    path: str,
+    schema: str | None = None,
+    dialect: Dialect = COMMAS_WITH_NA,
+) -> DataFrame:
     """Replace the named table at `path` with all CSV files that match `pattern`, reading NA as null.
 
     Without a schema, names come from the header and types are inferred, which reads the files twice.
     """
-    loaded = save_table(read_delimited(spark, pattern, COMMAS_WITH_NA, schema), table, path)
+    loaded = save_table(read_delimited(spark, pattern, dialect, schema), table, path)
     logger.info("loaded %s: %s", table, describe_table(spark, table))
     return loaded
 
@@ -57,9 +64,9 @@ def warehouse_extract(flights: DataFrame) -> DataFrame:
     )
 
 
-def export_for_warehouse(spark: SparkSession, source: str, target: str) -> DataFrame:
+def export_for_warehouse(spark: SparkSession, source: str, target: str, dialect: Dialect = COMMAS_WITH_NA) -> DataFrame:
     """Replace the Parquet folder `target` with the extract of all CSV files in the folder `source`."""
-    flights = read_delimited(spark, f"{source}/*.csv", COMMAS_WITH_NA, SCHEMAS["flights"])
+    flights = read_delimited(spark, f"{source}/*.csv", dialect, SCHEMAS["flights"])
     return export(warehouse_extract(flights), target)
 
 

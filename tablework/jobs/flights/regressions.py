@@ -16,13 +16,18 @@ def arrival_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timed_distances(flights: DataFrame) -> DataFrame:
-    """`flight_id`, `distance_km` and `actual_elapsed_time` of the flights that have both, in pandas style.
+    """`flight_id`, `distance_km` and `actual_elapsed_time` of the flights that have both, in pandas style and SQL.
 
     The id serves as the index, because pandas on Spark would otherwise number all rows first.
     """
-    frame = flights.pandas_api(index_col="flight_id")[["distance_miles", "actual_elapsed_time"]].dropna()
+    # Loading this package takes a while and changes the process's environment, so only this job pays for it.
+    import pyspark.pandas
+
+    frame = flights.pandas_api(index_col="flight_id").dropna(subset="distance_miles")
     frame["distance_km"] = frame["distance_miles"].astype("float64") * KILOMETRES_PER_MILE
-    return frame[["distance_km", "actual_elapsed_time"]].to_spark(index_col="flight_id")
+    timed = "SELECT flight_id, distance_km, actual_elapsed_time FROM {frame} WHERE actual_elapsed_time IS NOT NULL"
+    with pyspark.pandas.option_context("compute.default_index_type", "distributed"):
+        return pyspark.pandas.sql(timed, index_col="flight_id", frame=frame.reset_index()).to_spark("flight_id")
 
 
 def flight_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablework.jobs.tables import INVOICE_SCHEMA, read_table
 from tablework.operators.merge import Merge
 from tablework.plans.parallel import side_by_side
-from tablework.sources.delimited import COMMAS, read_delimited, write_delimited
+from tablework.sources.delimited import COMMAS, Dialect, read_delimited, write_delimited
 from tablework.sources.json_lines import read_json_lines, write_json_lines
 from tablework.versioned import Version, VersionedTable, delete_rows, merge_into
 from tablework.workspace import new_folder
@@ -37,11 +37,11 @@ def new_invoice_table(spark: SparkSession, name: str | None = None) -> Versioned
     return VersionedTable(spark, new_folder(spark, "invoices"), name)
 
 
-def load_invoices(table: VersionedTable, first: str, later: Sequence[str] = ()) -> None:
+def load_invoices(table: VersionedTable, first: str, later: Sequence[str] = (), dialect: Dialect = COMMAS) -> None:
     """Replace the table, divided by country, with the CSV files at `first`; append each later delivery."""
-    table.overwrite(read_delimited(table.spark, first, COMMAS, INVOICE_SCHEMA), partition_by="country")
+    table.overwrite(read_delimited(table.spark, first, dialect, INVOICE_SCHEMA), partition_by="country")
     for source in later:
-        table.append(read_delimited(table.spark, source, COMMAS, INVOICE_SCHEMA))
+        table.append(read_delimited(table.spark, source, dialect, INVOICE_SCHEMA))
 
 
 def invoice_table_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,18 @@ WITH texts AS (
             THEN try_cast(body ->> 'timestamp' AS TIMESTAMP) END AS posted_at,
         body ->> 'text' AS post_text
     FROM bodies
-), scored AS (
-    SELECT *, CASE WHEN post_text IS NOT NULL THEN coalesce(list_avg([
-        CASE lower(word) WHEN 'great' THEN 1 WHEN 'good' THEN 0.75 WHEN 'love' THEN 0.5 WHEN 'fast' THEN 0.25
-            WHEN 'slow' THEN -0.25 WHEN 'broken' THEN -0.5 WHEN 'bad' THEN -0.75 WHEN 'awful' THEN -1 END::DOUBLE
-        FOR word IN regexp_extract_all(post_text, '\p{L}+')
-    ]), 0) END AS sentiment
+), lexicon AS (
+    SELECT lower(word) AS word, avg(DISTINCT weight) AS weight FROM sentiment_lexicon WHERE isfinite(weight) GROUP BY 1
+), occurrences AS (
+    SELECT sequence_number, posted_at, lower(unnest(regexp_extract_all(post_text, '\p{L}+') || [NULL])) AS word
     FROM posts
+    WHERE post_text IS NOT NULL
+), scored AS (
+    SELECT posted_at, coalesce(avg(weight), 0) AS sentiment
+    FROM occurrences LEFT JOIN lexicon USING (word)
+    GROUP BY sequence_number, posted_at
 )
-SELECT posted_at::DATE AS post_date, count(*) AS n_posts, count(*) FILTER (sentiment > 0.1) AS n_positive,
+SELECT posted_at::DATE AS post_date, count(*) AS n_posts, count(*) FILTER (sentiment > 0.1 + 1e-12) AS n_positive,
     avg(sentiment) AS avg_sentiment
 FROM scored
-WHERE post_text IS NOT NULL
 GROUP BY ALL

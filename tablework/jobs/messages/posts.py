@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablework.functions.sentiment import WORD_WEIGHTS, sentiment
+from tablework.functions.sentiment import sentiment
 from tablework.functions.times import parse_time
-from tablework.jobs.tables import read_queue, stream_queue
-from tablework.operators.lexicon import lexicon_scores
-from tablework.sources.local import local_table
+from tablework.jobs.tables import read_queue, read_table, stream_queue
+from tablework.operators.lexicon import lexicon_scores, tidy_lexicon
 from tablework.streaming.control import StreamRun, finish
 from tablework.streaming.queues import decode_messages
 from tablework.streaming.sinks import append_to_files, append_to_table, output_table, upsert_totals
@@ -91,7 +90,7 @@ def daily_sentiment(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
         .groupBy("post_date")
         .agg(
             F.count("*").alias("n_posts"),
-            F.count_if(F.col("sentiment") > POSITIVE_ABOVE).alias("n_positive"),
+            F.count_if(F.col("sentiment") > POSITIVE_ABOVE + _ROUNDING_ERROR).alias("n_positive"),
             F.avg("sentiment").alias("avg_sentiment"),
         )
     )
@@ -99,5 +98,5 @@ def daily_sentiment(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def post_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts, positive ones and mean sentiment per day; posts without a readable time count under null."""
-    lexicon = local_table(spark, WORD_WEIGHTS.items(), "word string, weight double")
+    lexicon = tidy_lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
     return daily_sentiment(read_queue(spark, data_dir, "posts"), lexicon)

@@ -9,10 +9,10 @@ from tablework.jobs.tables import SCHEMAS, read_table
 from tablework.operators.checks import CheckFailed
 from tablework.operators.compare import same_rows
 from tablework.operators.joins import lookup_join
-from tablework.operators.sampling import drawn_part, is_sampled
+from tablework.operators.sampling import deal_rows
 from tablework.plans.caching import cached
 from tablework.sources.catalog import save_table, working_table
-from tablework.sources.delimited import COMMAS, read_delimited, write_delimited
+from tablework.sources.delimited import COMMAS, Dialect, read_delimited, write_delimited
 from tablework.sources.json_lines import read_json_lines, write_json_lines
 from tablework.workspace import new_folder
 
@@ -27,7 +27,7 @@ def load_ratings(spark: SparkSession, ratings_source: str, movies_source: str, t
     `ratings_by_genre` offer both inputs and the result to SQL.
     """
     review_date = F.to_date(from_epoch_seconds(F.col("rated_at")))
-    ratings = read_delimited(spark, ratings_source, COMMAS, SCHEMAS["movie_ratings"])
+    ratings = read_delimited(spark, ratings_source, Dialect(multiline=False), SCHEMAS["movie_ratings"])
     ratings = save_table(ratings.withColumn("review_date", review_date).drop("rated_at"), table, path)
     movies = read_delimited(spark, movies_source, COMMAS, SCHEMAS["movies"]).select("*", movie_year())
     flat = lookup_join(ratings, movies, ["movie_id"]).select(
@@ -48,17 +48,17 @@ def movie_ratings_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
-    """Every rating with its `split_name`. Copies of a row stay together, and nothing is shuffled."""
-    ratings = read_table(spark, data_dir, "movie_ratings")
-    return ratings.withColumn("split_name", drawn_part(ratings.columns, THREE_WAY_SPLIT, seed))
+    """Every rating with its `split_name`. Each copy of a row is drawn on its own, so the shares always hold."""
+    return deal_rows(read_table(spark, data_dir, "movie_ratings"), "split_name", THREE_WAY_SPLIT, seed)
 
 
 def export_sample(rows: DataFrame, target: str, chance: float, seed: int) -> DataFrame:
     """Replace the folder `target` with a sample as JSON documents, and return all rows with `exported`.
 
-    The export is read back and must hold exactly the rows that are flagged.
+    Each copy of a row is drawn on its own. The export is read back and must hold exactly the rows that are flagged.
     """
-    flagged = rows.withColumn("exported", is_sampled(rows.columns, chance, seed))
+    chances = {outcome: share for outcome, share in ((True, chance), (False, 1 - chance)) if share}
+    flagged = deal_rows(rows, "exported", chances, seed)
     with cached(flagged.where("exported").drop("exported")) as sample:
         write_json_lines(sample.hint("rebalance"), target, "overwrite")
         if not same_rows(sample, read_json_lines(rows.sparkSession, target, rows.schema)):

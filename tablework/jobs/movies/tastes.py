@@ -1,14 +1,17 @@
 """What the learned factors of users and movies are used for: top lists and clusters."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.jobs.movies.recommenders import MOVIE_FACTORS, usable_ratings
 from tablework.jobs.movies.reports import movie_year
 from tablework.jobs.tables import read_table
-from tablework.ml.clusters import with_clusters
+from tablework.ml.clusters import clustering_quality, with_clusters
 from tablework.ml.factors import FactorModel, fit_factors
-from tablework.ml.matching import with_best_matches
+from tablework.ml.matching import with_best_matches, with_requested_matches
 from tablework.operators.joins import lookup_join, with_group_measures
 from tablework.plans.parallel import side_by_side
 from tablework.sources.catalog import save_table, working_table
@@ -61,10 +64,13 @@ def movie_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_for(model: FactorModel, user_ids: DataFrame, movie_ids: DataFrame) -> DataFrame:
-    """Top lists for just the requested users and movies, each given as a table of `id`."""
-    for_users = top_lists(lookup_join(model.users, user_ids, ["id"], "left_semi"), model.items)
-    for_movies = top_lists(lookup_join(model.items, movie_ids, ["id"], "left_semi"), model.users)
-    return _by_kind(*(list_entries(lists, "chosen_id", "recommended_id") for lists in (for_users, for_movies)))
+    """Top lists for just the requested users and movies, each given as a table of `id`, from one scan per side."""
+
+    def lists(owners: DataFrame, ids: DataFrame, candidates: DataFrame) -> DataFrame:
+        matched = with_requested_matches(lookup_join(owners, ids, ["id"], "left_semi"), candidates, LIST_LENGTH)
+        return list_entries(matched, "chosen_id", "recommended_id")
+
+    return _by_kind(lists(model.users, user_ids, model.items), lists(model.items, movie_ids, model.users))
 
 
 def chosen_recommendations(spark: SparkSession, data_dir: str, n_chosen: int = 3) -> DataFrame:
@@ -79,6 +85,33 @@ def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_clusters(saved_factors(spark, data_dir).users).withColumnRenamed("id", "user_id")
 
 
+def cluster_count_search(spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 11)) -> DataFrame:
+    """Every user's cluster for each number of clusters, with that number's cost and silhouette on all users.
+
+    The greatest silhouette is best; of equal ones, that of the fewest clusters.
+    """
+    users = saved_factors(spark, data_dir).users
+
+    def attempt(n_clusters: int) -> tuple[DataFrame, float | None, float | None]:
+        clustered = with_clusters(users, n_clusters).selectExpr("id AS user_id", "features", "cluster_id")
+        return clustered, *clustering_quality(clustered, "cluster_id", "features")
+
+    attempts = dict(zip(counts, side_by_side(spark, attempt, counts, len(counts))))
+    silhouettes = {n: silhouette for n, (_, _, silhouette) in sorted(attempts.items()) if silhouette is not None}
+    best = max(silhouettes, key=silhouettes.get, default=min(counts))
+    reports = [
+        clustered.select(
+            F.lit(n_clusters).alias("n_clusters"),
+            "*",
+            F.lit(cost).cast("double").alias("within_cost"),
+            F.lit(silhouette).cast("double").alias("silhouette"),
+            F.lit(n_clusters == best).alias("is_best"),
+        )
+        for n_clusters, (clustered, cost, silhouette) in attempts.items()
+    ]
+    return reduce(DataFrame.union, reports)
+
+
 def movie_clusters_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated movie's factor, cluster and year, and how many movies share that cluster and year."""
     clustered = with_clusters(saved_factors(spark, data_dir).items).withColumnRenamed("id", "movie_id")

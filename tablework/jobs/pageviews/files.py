@@ -6,18 +6,16 @@ from pyspark.sql import functions as F
 from tablework.functions.hashing import file_position
 from tablework.functions.times import parse_time
 from tablework.jobs.tables import SCHEMAS, read_table
-from tablework.operators.checks import expect_schema
 from tablework.operators.profile import rows_per_partition
 from tablework.sources.catalog import save_table, working_table
-from tablework.sources.delimited import TABS, Dialect, read_delimited, write_delimited
+from tablework.sources.delimited import TABS, Dialect, read_checked, write_delimited
 from tablework.sources.parquet import export_evenly, export_sorted, file_number, with_position
 from tablework.workspace import new_folder
 
 
 def read_page_traffic(spark: SparkSession, source: str, dialect: Dialect = TABS) -> DataFrame:
-    """Read page traffic by position, with or without a header. A header that names other columns fails the read."""
-    pages = read_delimited(spark, source, dialect, SCHEMAS["pagecounts"])
-    return expect_schema(pages, SCHEMAS["pagecounts"])
+    """Read page traffic by position, with or without a header. Files that do not fit raise `SchemaMismatch`."""
+    return read_checked(spark, source, dialect, SCHEMAS["pagecounts"])
 
 
 def pagecounts_tsv_load(spark: SparkSession, data_dir: str) -> DataFrame:

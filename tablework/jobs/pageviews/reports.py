@@ -1,11 +1,16 @@
 """Reports over page traffic."""
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.times import parse_time
 from tablework.jobs.tables import read_table
 from tablework.operators.ordering import top_rows
+from tablework.operators.reshape import cross_cells, numeric_totals
 
 _RECORD_SCHEMA = "project string, article string, requests int, bytes_served bigint"
 
@@ -68,6 +73,36 @@ def article_name_totals(
     return pages.agg(F.array(totals).alias("totals")).select(F.inline("totals"))
 
 
+def article_pattern_search(
+    spark: SparkSession,
+    data_dir: str,
+    patterns: Sequence[str] = (r"%\_Washington", r"Martha\_%", "Martha_%"),
+    project: str = "en",
+) -> DataFrame:
+    """Records and requests of an edition's articles that fit each of some patterns, numbered from 1.
+
+    In a pattern % stands for any characters and _ for exactly one; a backslash makes either a plain character.
+    """
+    fits = [F.col("article").like(pattern) for pattern in patterns]
+    numbers = F.array_compact(F.array([F.when(fit, number) for number, fit in enumerate(fits, start=1)]))
+    return (
+        read_table(spark, data_dir, "pagecounts")
+        .where((F.col("project") == project) & reduce(operator.or_, fits))
+        .groupBy("article")
+        .agg(F.count("*").alias("n_rows"), F.coalesce(F.sum("requests"), F.lit(0)).alias("total_requests"))
+        .select(F.explode(numbers).alias("pattern_no"), "*")
+    )
+
+
+def edition_traffic_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each edition's totals of all numeric columns, with its desktop and mobile requests side by side."""
+    pages, requests = read_table(spark, data_dir, "pagecounts"), F.col("requests")
+    measures = {"{}_requests": (F.sum, requests), "{}_avg_requests": (F.avg, requests)}
+    by_site = cross_cells("site", {"desktop": "desktop", "mobile": "mobile"}, measures)
+    editions = pages.groupBy("project").agg(*numeric_totals(pages), *by_site)
+    return editions.withColumn("desktop_lead", F.zeroifnull("desktop_requests") - F.zeroifnull("mobile_requests"))
+
+
 def pageview_site_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, mean and range of requests per site, with the first two also formatted for a report."""
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablework.functions.text import dashed_ssn, without_dashes
 from tablework.jobs.tables import SCHEMAS, read_table
 from tablework.operators.dedup import distinct_normalized
-from tablework.sources.delimited import COLONS, read_delimited, write_delimited
+from tablework.sources.delimited import COLONS, Dialect, read_delimited, write_delimited
 from tablework.sources.parquet import export_evenly
 from tablework.workspace import new_folder
 
@@ -21,9 +21,11 @@ def distinct_people(people: DataFrame) -> DataFrame:
     return distinct_normalized(people, {**names, "ssn": without_dashes(F.col("ssn"))})
 
 
-def dedup_people_files(spark: SparkSession, source: str, target: str, n_files: int = 8) -> DataFrame:
+def dedup_people_files(
+    spark: SparkSession, source: str, target: str, n_files: int = 8, dialect: Dialect = COLONS
+) -> DataFrame:
     """Replace the Parquet folder `target` with the distinct persons of the colon-separated files at `source`."""
-    people = read_delimited(spark, source, COLONS, SCHEMAS["people"])
+    people = read_delimited(spark, source, dialect, SCHEMAS["people"])
     written = export_evenly(distinct_people(people), target, n_files)
     logger.info("%s holds %d persons", target, written.count())
     return written
@@ -36,6 +38,14 @@ def people_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_people_files(spark, f"{home}/text", f"{home}/distinct")
 
 
+def people_headerless_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personnel file read from CSV files that come with neither header nor schema, as text columns by position."""
+    folder, bare = new_folder(spark, "people"), Dialect(header=False)
+    write_delimited(read_table(spark, data_dir, "people"), folder, bare, min_files=4)
+    fields = read_delimited(spark, folder, bare, infer_types=False)
+    return fields.toDF(*(f"col_{position}" for position in range(len(fields.columns))))
+
+
 def people_ssn_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's number in dashed form and its last four digits; both are null if it is malformed."""
     people = read_table(spark, data_dir, "people").select("first_name", "last_name", "ssn")

@@ -5,20 +5,18 @@ from pyspark.sql import functions as F
 
 from tablework.functions.numbers import finite, is_finite
 from tablework.jobs.tables import SCHEMAS, read_table
-from tablework.operators.checks import expect_schema
 from tablework.operators.distributions import box_plot, quantile_grid
 from tablework.operators.joins import lookup_join, measured
 from tablework.operators.ordering import top_rows
 from tablework.sources.catalog import save_table, working_table
-from tablework.sources.delimited import COMMAS, read_delimited, write_delimited
+from tablework.sources.delimited import COMMAS, Dialect, read_checked, read_delimited, write_delimited
 from tablework.sources.local import local_table
 from tablework.workspace import new_folder
 
 
-def load_catalog(spark: SparkSession, source: str, table: str, path: str) -> DataFrame:
-    """Replace the named product table at `path` with the quoted CSV files at `source`, and check its columns."""
-    products = read_delimited(spark, source, COMMAS, SCHEMAS["products"])
-    return expect_schema(save_table(products, table, path), SCHEMAS["products"])
+def load_catalog(spark: SparkSession, source: str, table: str, path: str, dialect: Dialect = COMMAS) -> DataFrame:
+    """Replace the named product table at `path` with the quoted CSV files at `source`, once they are checked."""
+    return save_table(read_checked(spark, source, dialect, SCHEMAS["products"]), table, path)
 
 
 def product_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,7 @@ SCHEMAS = {
         "product_id bigint, category string, brand string, model string, price double, processor string, "
         "screen_size string, display string"
     ),
+    "sentiment_lexicon": "word string, weight double",
 }
 
 

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.names import column, columns
+from tablework.functions.numbers import is_finite
 from tablework.functions.text import words
-from tablework.operators.joins import lookup_join
+from tablework.operators.joins import lookup_join, measured
+
+
+def tidy_lexicon(entries: DataFrame) -> DataFrame:
+    """One row per lower-case `word`, with the mean of its different finite weights as its `weight`."""
+    weights = entries.where(is_finite(F.col("weight"))).select(F.lower("word").alias("word"), "weight").distinct()
+    return measured(weights.groupBy("word").agg(F.avg("weight").alias("weight")))
 
 
 def lexicon_scores(rows: DataFrame, keys: Sequence[str], text: str, lexicon: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Changing the shape of a table: columns chosen by rule, structs spread out, cross tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, NumericType
 
 from tablework.functions.names import column, columns
 
@@ -29,8 +30,28 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def cross_table(rows: DataFrame, by: Sequence[str], across: str, headings: Mapping[object, str]) -> DataFrame:
     """Count each group's rows in one column per listed value of `across`, named by `headings`.
 
-    Counts are 0, never null, and a group keeps its row even if it has none of the values. Unlike
-    `pivot`, this takes one shuffle and no pass to find the values.
+    Counts are 0, never null, and a group keeps its row even if it has none of the values.
     """
-    counts = [F.count_if(column(across).eqNullSafe(value)).alias(name) for value, name in headings.items()]
-    return rows.groupBy(columns(by)).agg(*counts)
+    return rows.groupBy(columns(by)).agg(*cross_cells(across, headings, {"{}": (F.count, F.lit(1))}))
+
+
+def cross_cells(
+    across: str, headings: Mapping[object, str], measures: Mapping[str, tuple[Callable[[Column], Column], Column]]
+) -> list[Column]:
+    """Aggregates for a cross table: each measure once per listed value of `across`.
+
+    A measure is an aggregate function that skips nulls, and its argument. Its key is the cell's name, with {} for
+    the heading. Unlike `pivot`, these take one shuffle, no pass to find the values, and other aggregates beside them.
+    """
+    return [
+        aggregate(F.when(column(across).eqNullSafe(value), argument)).alias(name.format(heading))
+        for name, (aggregate, argument) in measures.items()
+        for value, heading in headings.items()
+    ]
+
+
+def numeric_totals(rows: DataFrame, by: Sequence[str] = ()) -> list[Column]:
+    """`total_<name>` of every numeric column but the keys `by`. Bigints are summed as decimals, so none overflows."""
+    numeric = [field for field in rows.schema if isinstance(field.dataType, NumericType) and field.name not in by]
+    widened = {f.name: "decimal(28,0)" if isinstance(f.dataType, LongType) else f.dataType for f in numeric}
+    return [F.sum(column(name).cast(data_type)).alias(f"total_{name}") for name, data_type in widened.items()]

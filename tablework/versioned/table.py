@@ -38,6 +38,9 @@ from tablework.versioned.history import (
 from tablework.versioned.manifest import entries_for, file_uri, read_manifests, write_manifest
 from tablework.versioned.schemas import conformed, fitted_schema
 
+# What the failure of a table's stream says of a version that it cannot follow.
+ROWS_CHANGED = "overwrote, changed or deleted rows"
+
 _HISTORY_FIELDS = (
     "number bigint, operation string, committed_at timestamp_ntz, "
     "rows_inserted bigint, rows_updated bigint, rows_deleted bigint, n_rows bigint"
@@ -111,7 +114,7 @@ class VersionedTable:
         followed = f"{self.path}/{version_folder('*')}/{{{_ADDED},{_CHANGE_NOTICE}}}"
         rows = stream_files(self.spark, followed, "parquet", self.version().schema, files_per_batch)
         number = F.regexp_extract("_metadata.file_path", r".*/_version=(\d+)/", 1)
-        problem = f" of {self.path} overwrote, changed or deleted rows; read with skip_changes to pass over it"
+        problem = f" of {self.path} {ROWS_CHANGED}; read with skip_changes to pass over it"
         at_notice = F.lit(False) if skip_changes else F.raise_error(F.concat(F.lit("version "), number, F.lit(problem)))
         # Spark applies a filter on file names while it lists a batch, before any later filter could hide the notice.
         return rows.where(F.when(F.col("_metadata.file_name") == _CHANGE_NOTICE, at_notice).otherwise(True))
@@ -177,7 +180,7 @@ class VersionedTable:
         and every task leaves a small file in each partition.
         """
         parent, draft = self.records.latest(), Version("write", _stored_schema(rows.schema), partition_by, order_by)
-        retired = self.files(parent) if parent and parent.n_files else None
+        retired = self.files(parent) if parent and parent.operation != "create" else None
         return self._publish(draft, parent, by_folder(rows, partition_by) if rebalance else rows, retired, batch)
 
     def append(self, rows: DataFrame, *, extend_schema: bool = False, batch: BatchMark | None = None) -> Version:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tablework.jobs.flights import delay_models, delay_tuning
+from tablework.jobs.flights.best_run import TREE_GRID, flight_best_run_scoring
 from tablework.ml.tracking import RunRecord
 from tablework.ml.trees import Boosting, with_prediction
 from tests.comparing import assert_same_rows
@@ -69,3 +70,14 @@ def test_the_recorded_model_earns_the_recorded_precision(spark, data_dir, tmp_pa
     scored = with_prediction(validation_flights(spark, data_dir), PipelineModel.load(search.model_path)).toPandas()
     assert search.metrics["best_precision"] == pytest.approx(weighted_measures(scored.label, scored.prediction)[0])
     assert record.runs().count() == 3
+
+
+def test_the_first_best_of_the_recorded_trees_scores_the_flights(spark, data_dir):
+    scored = flight_best_run_scoring(spark, data_dir).toPandas()
+    first, held_out = scored.iloc[0], scored[scored.split_name == "validation"]
+    winner = TREE_GRID[first.run_precisions.argmax()]
+    assert (len(first.run_precisions), first.max_depth, first.max_bins) == (8, winner.max_depth, winner.max_bins)
+    assert first.best_precision == first.run_precisions.max()
+    assert first.best_precision == pytest.approx(weighted_measures(held_out.label, held_out.prediction)[0])
+    assert len(scored) == delay_models.flight_delay_training_set(spark, data_dir).count()
+    assert_beats_the_commoner_label(held_out)

@@ -7,6 +7,7 @@ from tablework.jobs.movies.ratings import export_sample, ratings_sample_export,
 from tablework.jobs.movies.recommenders import movie_recommender_evaluation, recommender_cross_validation
 from tablework.jobs.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.ml.brute_force import pairwise_silhouettes
 
 FINITE_RATINGS = "SELECT user_id, movie_id, rating FROM movie_ratings WHERE isfinite(rating)"
 
@@ -35,11 +36,19 @@ def assert_judged_on_unseen_ratings(scored: pd.DataFrame, item: str) -> None:
     assert test_rmse < ((test.rating - train.rating.mean()) ** 2).mean() ** 0.5
 
 
-def test_the_split_keeps_every_rating_in_the_right_shares(spark, data_dir):
-    split = ratings_split(spark, data_dir)
-    assert_matches_sql(split.drop("split_name"), "FROM movie_ratings", data_dir)
-    shares = split.toPandas().split_name.value_counts(normalize=True).to_dict()
-    assert shares == pytest.approx({"train": 0.6, "validation": 0.2, "test": 0.2}, abs=0.02)
+def test_the_split_keeps_every_rating_in_the_right_shares(spark, any_dir):
+    split = ratings_split(spark, any_dir)
+    assert_matches_sql(split.drop("split_name"), "FROM movie_ratings", any_dir)
+    names = split.toPandas().split_name
+    chances = pytest.approx({"train": 0.6, "validation": 0.2, "test": 0.2}, abs=2 / len(names) ** 0.5)
+    assert names.value_counts(normalize=True).to_dict() == chances
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_a_sample_keeps_its_size_when_one_row_is_a_third_of_the_input(spark, tmp_path, seed):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    n_exported = export_sample(rows, str(tmp_path), chance=0.005, seed=seed).where("exported").count()
+    assert n_exported == pytest.approx(1500, abs=5 * 1500**0.5 + 2)
 
 
 def test_sampling_flags_rows_and_drops_none(spark, any_dir):
@@ -102,6 +111,18 @@ def test_each_user_belongs_to_the_nearest_of_six_centres(spark, any_dir):
     assert distances.min(axis=1).mean() < features.var(axis=0).sum()
 
 
+def test_every_number_of_clusters_is_judged_on_all_users(spark, data_dir):
+    search = tastes.cluster_count_search(spark, data_dir, counts=(2, 3, 10)).toPandas()
+    for n_clusters, users in search.groupby("n_clusters"):
+        labels, points = users.cluster_id.values, np.stack(users.features).astype(float)
+        assert sorted(users.user_id) == list(saved_factors(spark, "user").index) and labels.max() < n_clusters
+        cost = sum((labels == label).sum() * points[labels == label].var(axis=0).sum() for label in set(labels))
+        silhouette = sum(size * mean for _, size, mean in pairwise_silhouettes(labels, points)) / len(users)
+        assert np.allclose(users.within_cost, cost) and np.allclose(users.silhouette, silhouette)
+    assert search.is_best.equals(search.silhouette == search.silhouette.max())
+    assert search.groupby("n_clusters").within_cost.first().is_monotonic_decreasing
+
+
 def test_movies_are_counted_by_cluster_and_year(spark, any_dir):
     movies = tastes.movie_clusters_by_year(spark, any_dir).toPandas()
     assert sorted(movies.movie_id) == list(saved_factors(spark, "movie").index)

@@ -13,15 +13,17 @@ QUERIES = find_queries()
 BUDGETS = {
     "arrival_delay_regression": (1, "dep_delay arr_delay"),
     "article_distinct_estimate": (1, "project article"),
+    "article_pattern_search": (1, "project article requests"),
     "brand_revenue": (1, "l_partkey l_quantity l_discount p_partkey p_brand p_retailprice"),
     "carrier_weekday_pivot": (1, "day_of_week unique_carrier"),
     "delay_histogram": (1, "unique_carrier arr_delay"),
+    "edition_traffic_pivot": (1, "project requests bytes_served site"),
     "genre_rating_summary": (2, "movie_id rating genres"),
     "invoice_line_checks": (1, "stock_code description quantity unit_price"),
     "latest_reading_per_device": (1, "user_name device creation_time arrival_time reading_id gt"),
     "pageview_site_statistics": (1, "site requests"),
     "people_ssn_format": (0, "first_name last_name ssn"),
-    "ratings_split": (0, "user_id movie_id rating rated_at"),
+    "ratings_split": (3, "user_id movie_id rating rated_at"),
     "reading_box_plot_estimate": (1, "gt x"),
     "top_articles": (1, "project article requests"),
 }
