@@ -1,5 +1,7 @@
 """Readings through three tables: bronze (raw), silver (typed and flat) and gold (hourly counts)."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,8 +63,8 @@ class ActivityLayers:
         return append_to_table(self._raw, self.bronze, self._run.branch("bronze"))
 
     def start_silver(self) -> StreamingQuery:
-        typed = typed_readings(self.bronze.read_stream(), self._countries)
-        return append_to_table(typed, self.silver, self._run.branch("silver"))
+        typed = partial(typed_readings, countries=self._countries)
+        return append_to_table(self.bronze.read_stream(), self.silver, self._run.branch("silver"), typed)
 
     def start_gold(self) -> StreamingQuery:
         return upsert_totals(hourly_activity(self.silver.read_stream()), GOLD_KEY, self._run.branch("gold"))

@@ -77,8 +77,11 @@ def start_flight_upserts(
     messages: DataFrame, airlines: DataFrame, table: VersionedTable, run: StreamRun
 ) -> StreamingQuery:
     """Keep the enriched flight table current: a message overwrites all rows with its `FLIGHT_KEY`, or adds one."""
-    changes = enrich_flights(decode_flights(messages), airlines, "sequence_number")
-    return upsert_latest(changes, table, FLIGHT_KEY, "sequence_number", run)
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        return enrich_flights(batch, airlines, "sequence_number")
+
+    return upsert_latest(decode_flights(messages), table, FLIGHT_KEY, "sequence_number", run, enrich)
 
 
 def flight_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +96,16 @@ def flight_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_airline_counts(messages: DataFrame, airlines: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep the number of flight messages per airline queryable as `run.name`."""
-    counts = messages.sparkSession.sql(
-        "SELECT alliance, airline_name, count(*) AS num_flights FROM {flights} GROUP BY alliance, airline_name",
-        flights=enrich_flights(decode_flights(messages), airlines),
+    per_carrier = messages.sparkSession.sql(
+        "SELECT unique_carrier AS airline_code, count(*) AS n FROM {flights} GROUP BY unique_carrier",
+        flights=decode_flights(messages),
     )
-    return publish_totals(counts, run)
+
+    def per_airline(counts: DataFrame) -> DataFrame:
+        named = lookup_join(counts, airlines, ["airline_code"])
+        return named.groupBy("alliance", "airline_name").agg(F.sum("n").alias("num_flights"))
+
+    return publish_totals(per_carrier, run, prepare=per_airline)
 
 
 def flight_stream_airline_counts(spark: SparkSession, data_dir: str) -> DataFrame:

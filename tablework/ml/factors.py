@@ -58,10 +58,11 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `prediction`, which is null if the user or the item was not among the fitted ratings."""
+        known = pairs
         for key, factors in (("user_id", self.users), ("item_id", self.items)):
-            pairs = lookup_join(pairs, factors.toDF(key, f"_of_{key}"), [key], "left")
+            known = lookup_join(known, factors.toDF(key, f"_of_{key}"), [key], "left", probed=pairs)
         prediction = dot_product(F.col("_of_user_id"), F.col("_of_item_id"), self.rank)
-        return pairs.withColumn("prediction", prediction).drop("_of_user_id", "_of_item_id")
+        return known.withColumn("prediction", prediction).drop("_of_user_id", "_of_item_id")
 
     def save(self, path: str) -> "FactorModel":
         """Write the model to a new folder and return it as loaded from there."""

@@ -15,14 +15,22 @@ _PROBED_SHARE = 0.01
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, nulls_match: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    probed: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts`, whose keys may be very uneven, to a lookup that has few rows per key.
 
     A lookup within the session's broadcast limit is broadcast, and the facts stay where they are. A larger
     one is joined by shuffle, with the commonest keys of the facts spread over many tasks. Either way the
-    result has the columns of the facts and then the lookup's others. A stream cannot be probed for its
-    commonest keys, so join a large lookup to its batches instead.
+    result has the columns of the facts and then the lookup's others.
+
+    The commonest keys are looked for in the facts, or in `probed`: cheaper rows with the same keys, such as the
+    facts before an earlier join. A stream cannot be probed, so join a large lookup to its batches instead.
     """
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"a lookup join is one of {_LOOKUP_JOINS}, not {how!r}")
@@ -32,14 +40,14 @@ def lookup_join(
     elif not facts.isStreaming and not fits_broadcast(facts):
         if how in ("left_semi", "left_anti"):
             lookup = lookup.select(columns(keys)).distinct()
-        facts, lookup = _salted(facts, lookup, keys)
+        facts, lookup = _salted(facts, lookup, keys, facts if probed is None else probed)
         salt = ["_salt"]
     theirs = {key: f"_key_{place}" for place, key in enumerate([*keys, *salt])}
     equal = [column(a).eqNullSafe(F.col(b)) if nulls_match else column(a) == F.col(b) for a, b in theirs.items()]
     return facts.join(lookup.withColumnsRenamed(theirs), equal, how).drop(*theirs.values(), *salt)
 
 
-def _salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], probed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give the rows of each common key a `_salt` by their input partition, and copy its lookup rows to match.
 
     The probe only decides where rows meet; a key that it misses is joined as usual. Salting by partition also
@@ -48,9 +56,9 @@ def _salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[D
     n_salts = 4 * shuffle_partitions(facts.sparkSession)
     shared_types = facts.select(columns(keys)).union(lookup.select(columns(keys))).schema
     key_hash = F.xxhash64(*[column(key.name).cast(key.dataType) for key in shared_types])
-    probed = facts.select(key_hash.alias("key")).sample(_PROBED_SHARE, seed=0).groupBy("key").count()
+    counts = probed.select(key_hash.alias("key")).sample(_PROBED_SHARE, seed=0).groupBy("key").count()
     # A key that is not among the `n_salts` commonest fills less than a quarter of a task.
-    commonest = probed.where(F.col("count") > 1).orderBy(F.desc("count")).take(min(n_salts, _MOST_SALTED_KEYS))
+    commonest = counts.where(F.col("count") > 1).orderBy(F.desc("count")).take(min(n_salts, _MOST_SALTED_KEYS))
     is_common = key_hash.isin([row["key"] for row in commonest])
 
     own_salt = F.when(is_common, F.spark_partition_id() % n_salts).otherwise(0)

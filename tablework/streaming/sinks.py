@@ -1,4 +1,8 @@
-"""Where streams go. The file and table sinks take every row exactly once, across stops and failures."""
+"""Where streams go. The file and table sinks take every row exactly once, across stops and failures.
+
+A sink's `prepare` runs on each batch before it is stored. That is the place for a join to a table of any size: a
+batch, unlike a stream, can be probed for its hot keys.
+"""
 
 import json
 from collections.abc import Callable, Sequence
@@ -11,13 +15,20 @@ from pyspark.sql.types import StructType
 
 from tablework.operators.merge import Merge, latest_changes
 from tablework.session import session_settings
+from tablework.sources.local import local_table
 from tablework.sources.storage import Folder
 from tablework.streaming.control import StreamRun
 from tablework.versioned import BatchMark, ConcurrentCommit, VersionedTable, merge_into
 
+Preparation = Callable[[DataFrame], DataFrame]
+
 _SCHEMA_FILE = "_schema.json"
 
 
+def _unchanged(batch: DataFrame) -> DataFrame:
+    return batch
+
+
 def append_to_files(stream: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append to the Parquet folder `run.output`."""
     Folder(stream.sparkSession, run.output).write_text(_SCHEMA_FILE, stream.schema.json())
@@ -60,10 +71,12 @@ def apply_batches(
     return run.writer(stream, output_mode).foreachBatch(once).start()
 
 
-def append_to_table(stream: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
+def append_to_table(
+    stream: DataFrame, table: VersionedTable, run: StreamRun, prepare: Preparation = _unchanged
+) -> StreamingQuery:
     """Append each batch to a versioned table, which batch jobs may append to as well."""
-    table.create(stream.schema)
-    return apply_batches(stream, table, lambda batch, mark: table.append(batch, batch=mark), run)
+    table.create(prepare(local_table(stream.sparkSession, [], stream.schema)).schema)
+    return apply_batches(stream, table, lambda batch, mark: table.append(prepare(batch), batch=mark), run)
 
 
 def append_final_windows(windows: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -72,16 +85,18 @@ def append_final_windows(windows: DataFrame, run: StreamRun) -> StreamingQuery:
         return append_to_files(windows, run)
 
 
-def publish_totals(totals: DataFrame, run: StreamRun, order_by: Sequence[str] = ()) -> StreamingQuery:
+def publish_totals(
+    totals: DataFrame, run: StreamRun, order_by: Sequence[str] = (), prepare: Preparation = _unchanged
+) -> StreamingQuery:
     """Write an aggregation's whole result after each batch to the versioned table `output_table(run)`.
 
     This suits results with few groups, and is the only way to publish them sorted.
     """
     table = output_table(totals.sparkSession, run)
-    table.create(totals.schema)
+    table.create(prepare(local_table(totals.sparkSession, [], totals.schema)).schema)
 
     def commit(result: DataFrame, mark: BatchMark) -> None:
-        table.overwrite(result, order_by=order_by, batch=mark)
+        table.overwrite(prepare(result), order_by=order_by, batch=mark)
 
     with _state_partitions(totals, run):
         return apply_batches(totals, table, commit, run, "complete")
@@ -108,13 +123,12 @@ def upsert_latest(
     keys: Sequence[str],
     sequence: str,
     run: StreamRun,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    prepare: Preparation = _unchanged,
 ) -> StreamingQuery:
     """Keep a table current with the effect of applying changes one by one in `sequence` order.
 
     The table gains the `sequence` column, so that an older change that arrives later cannot undo a newer
-    one. A change whose key holds a null matches nothing and is inserted. `prepare` runs on each batch,
-    which is the place for a join to a large table.
+    one. A change whose key holds a null matches nothing and is inserted.
 
     A batch writes only its own changes, which reads apply. They are folded in by any compaction, and at the
     latest when they outnumber the table's other rows, so the stream's cost stays in proportion to its input.
