@@ -1,3 +1,3 @@
 """Table, stream and model jobs on stock PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
