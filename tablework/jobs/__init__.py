@@ -11,6 +11,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,13 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def find_queries() -> dict[str, Query]:
-    """Every public function of this package that makes a DataFrame from just `(spark, data_dir)`, by name."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}.")]
+    """The queries of this package by name."""
+    names = [found.name for found in pkgutil.walk_packages(__path__, f"{__name__}.")]
+    return queries_of(*map(importlib.import_module, names))
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """Every public function of some modules that makes a DataFrame from just `(spark, data_dir)`, by name."""
     functions = {name: f for module in modules for name, f in inspect.getmembers(module, inspect.isfunction)}
     return {name: functions[name] for name in sorted(functions) if _is_query(functions[name])}
 

@@ -38,8 +38,8 @@ def test_boosting_keeps_to_its_number_of_trees_and_leaves(spark):
 
 
 def test_each_limit_on_leaves_has_its_own_effect(spark):
-    waves = spark.range(12_000).selectExpr("hash(id, 1) / 1e8 AS x", "hash(id, 2) / 1e8 AS y", "hash(id) / 2e9 AS noise")
-    rows = waves.selectExpr("x", "y", "int((x + y) / 50 > noise) AS label")
+    points = spark.range(12_000).selectExpr("id", "hash(id, 1) / 1e8 AS x", "hash(id, 2) / 1e8 AS y")
+    rows = points.selectExpr("x", "y", "int((x + y) / 50 > hash(id) / 2e9) AS label")
     trials = validate_boosting(rows, rows, Features([], ["x", "y"]), boosting_grid(2, [0.3], [100, 150, 200]))
     leaves = [[(tree.numNodes + 1) // 2 for tree in trial.model.stages[-1].trees] for trial in trials]
     assert all(max(counts) <= trial.settings.max_leaves for counts, trial in zip(leaves, trials))
