@@ -31,7 +31,7 @@ def unigram_rows(training: list[str | None], docs: list[tuple]) -> list[tuple]:
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
     found = [(doc_id, [counts[token] for token in tokens(text)]) for doc_id, text, *_ in docs]
-    return [(i, len(own), sum(map(bool, own)), math.fsum(math.log10((n + 0.5) / total) for n in own)) for i, own in found]
+    return [(i, len(own), sum(map(bool, own)), sum(math.log10((n + 0.5) / total) for n in own)) for i, own in found]
 
 
 def test_word_order_matters_to_the_model_and_the_whole_text_counts(documents, ranks):

@@ -47,7 +47,8 @@ def test_documents_follow_the_weights_until_a_source_runs_out(sourced):
 
 
 def test_a_tiny_source_does_not_end_the_mixture(sourced):
-    counts = Counter(row.source for row in mixed(sourced({"a": 900, "b": 100, "c": 1}), Mixture(block_size=1)).collect())
+    docs = sourced({"a": 900, "b": 100, "c": 1})
+    counts = Counter(row.source for row in mixed(docs, Mixture(block_size=1)).collect())
     assert counts == {"a": pytest.approx(300, abs=3), "b": 100, "c": 1}
 
 

@@ -58,7 +58,8 @@ def test_odd_rows(odd_docs):
 def test_one_row_of_each_group_stays_with_its_columns(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert_same_rows(kept.select("doc_id", "text"), {row[:2] for row in odd_documents() if row[0] not in (11, 2**63 - 1)})
+    expected = {row[:2] for row in odd_documents() if row[0] not in (11, 2**63 - 1)}
+    assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
 def test_no_rows(no_docs):
