@@ -6,7 +6,10 @@ Every softmax uses powers of two, which NumPy computes several times as fast as
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,6 +19,7 @@ PADDING = -1
 # Exponents stay within these bounds, so that single precision holds every softmax without a search for its maximum.
 _MOST_AFFINITY, _MOST_LOGIT = 30.0, 120.0
 _LN_2 = math.log(2)
+_BLOCK_TARGETS = 960
 
 
 @dataclass(frozen=True)
@@ -79,100 +83,129 @@ class Network:
         np.clip(self.distance_bias, -_MOST_AFFINITY, _MOST_AFFINITY, out=self.distance_bias)
 
 
+class _Softmaxes(NamedTuple):
+    """For a `block` of targets: its `runs` of one class, a row of `odds` per target with the classes and then the
+    members of its own, the `totals` of those two steps, and where in the flattened odds the `chosen` ones lie."""
+
+    block: slice
+    runs: list[tuple[int, slice]]
+    odds: np.ndarray
+    totals: np.ndarray
+    chosen: np.ndarray
+
+
 class Pass:
-    """The network applied to a batch of windows, with what its gradient needs."""
+    """The network applied to a batch of windows, with what its gradient needs.
+
+    Products are taken window by window or in short runs, which BLAS does without copying its operands.
+    """
 
     def __init__(self, network: Network, windows: np.ndarray):
         shape = network.shape
         self.network, self.inputs = network, windows[:, :-1].clip(min=0).astype(np.intp)
         self.seen = network.embedding.take(self.inputs, axis=0)
-        self.own = self.seen[:, shape.overlap :].reshape(-1, shape.width)
-        self.queries = (self.own @ network.query).reshape(len(windows), shape.stride, shape.width)
+        self.keys, self.own = self.seen.swapaxes(1, 2).copy(), self.seen[:, shape.overlap :]
+        self.queries = self.own @ network.query
 
-        attention = self.queries @ self.seen.swapaxes(1, 2)
+        self.attention = attention = self.queries @ self.keys
         np.exp2(attention.clip(-_MOST_AFFINITY, _MOST_AFFINITY, out=attention), out=attention)
         attention *= np.exp2(network.distance_bias)[network.distances] * (network.distances >= 0)
-        self.attention = attention
-        self.scale = 1 / (attention.reshape(len(self.own), -1) @ np.ones(attention.shape[2], np.float32))[:, None]
-        self.context = (attention @ self.seen).reshape(self.own.shape)
+        self.scale = 1 / _row_sums(attention)
+        self.context = attention @ self.seen
         self.context *= self.scale
         hidden = self.context @ network.value
         hidden += self.own
-        self._predict(hidden, windows[:, -shape.stride :].ravel())
+        self._sort(np.tanh(hidden, out=hidden).reshape(-1, shape.width), windows[:, -shape.stride :].ravel())
 
-    def _predict(self, hidden: np.ndarray, targets: np.ndarray) -> None:
-        """Both softmaxes, on targets sorted so that each class meets its members' weights in one product."""
+    def _sort(self, hidden: np.ndarray, targets: np.ndarray) -> None:
+        """Order the targets by class, so that a run of one class gets the logits of both steps from one product."""
         output, n_classes = self.network.output, self.network.shape.n_classes
         classes = (targets // n_classes).astype(np.int8)
         self.order = classes.argsort(kind="stable")[np.count_nonzero(targets == PADDING) :]
-        classes, n_targets = classes.take(self.order).astype(np.intp), len(self.order)
-        cuts = arrays.run_offsets(classes).tolist()
-        self.by_class = list(zip((classes[cuts[:-1]] + 1).tolist(), map(slice, cuts, cuts[1:])))
-
-        self.hidden = hidden = np.tanh(hidden, out=hidden).take(self.order, axis=0)
-        hidden[:, 0] = 1  # carries the biases
-        logits = np.empty((2, n_classes, n_targets), np.float32)
-        np.matmul(output[0], hidden.T, out=logits[0])
-        for row, part in self.by_class:
-            np.matmul(output[row], hidden[part].T, out=logits[1, :, part])
-        rows = np.stack([classes, targets.take(self.order) - (classes - 1) * n_classes])
-        self.chosen = rows * n_targets + np.arange(n_targets)
-        self.chosen_logits = logits.take(self.chosen)
-        self.odds = np.exp2(logits, out=logits)
-        self.totals = np.ones(n_classes, np.float32) @ self.odds
+        self.hidden, self.classes = hidden.take(self.order, axis=0), classes.take(self.order).astype(np.int16)
+        self.hidden[:, 0] = 1  # carries the biases
+        self.columns = np.stack([self.classes, targets.take(self.order) - (self.classes - 1) * n_classes])
+        self.both_steps = np.concatenate(np.broadcast_arrays(output[:1], output[1:]), axis=1)
+
+    def _softmaxes(self) -> Iterator[_Softmaxes]:
+        """Both steps for a block of the sorted targets at a time, in one buffer that stays in the cache."""
+        weights, n_classes = self.both_steps.swapaxes(1, 2).copy(), self.network.shape.n_classes
+        buffer = np.empty((_BLOCK_TARGETS, 2 * n_classes), np.float32)
+        row_starts = np.arange(0, buffer.size, 2 * n_classes)
+        for block in (slice(first, first + _BLOCK_TARGETS) for first in range(0, len(self.order), _BLOCK_TARGETS)):
+            hidden, classes = self.hidden[block], self.classes[block]
+            cuts = [0, *((classes[1:] != classes[:-1]).nonzero()[0] + 1).tolist(), len(classes)]
+            runs, odds = [(classes[start], slice(start, stop)) for start, stop in pairwise(cuts)], buffer[: len(hidden)]
+            for number, run in runs:
+                np.dot(hidden[run], weights[number], odds[run])
+            totals = _row_sums(np.exp2(odds, out=odds).reshape(-1, n_classes))
+            yield _Softmaxes(block, runs, odds, totals, self.columns[:, block] + row_starts[: len(odds)])
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability, by window; zero for padding."""
-        found = np.zeros(self.queries.shape[:2], np.float32)
-        found.reshape(-1)[self.order] = _LN_2 * (self.chosen_logits - np.log2(self.totals)).sum(axis=0)
-        return found
+        found = np.zeros(self.scale.size, np.float32)
+        for block, _, odds, totals, chosen in self._softmaxes():
+            of_class, of_member = np.log(odds.take(chosen)) - np.log(totals).reshape(-1, 2).T
+            found[self.order[block]] = of_class + of_member
+        return found.reshape(len(self.scale), -1)
 
     def gradient(self) -> np.ndarray:
-        """The gradient of the targets' summed cross-entropy. It uses up the pass."""
+        """The gradient of the targets' summed cross-entropy. It uses up the pass, whose arrays it writes over."""
         network, shape = self.network, self.network.shape
         gradient = Network(shape)
-        d_hidden = self._through_output(gradient)
-        np.matmul(self.context.T, d_hidden, out=gradient.value)
+        d_hidden = self._through_output(gradient).reshape(self.queries.shape)
+        gradient.value[:] = _sum_over_windows(self.context.swapaxes(1, 2) @ d_hidden)
 
         d_context = d_hidden @ network.value.T.copy()
         d_context *= self.scale
-        baseline = (d_context * self.context) @ np.ones(shape.width, np.float32)
-        d_context = d_context.reshape(self.queries.shape)
-        d_affinity = d_context @ self.seen.swapaxes(1, 2)
-        d_affinity -= baseline.reshape(-1, shape.stride, 1)
+        self.context *= d_context
+        d_affinity = d_context @ self.keys
+        d_affinity -= _row_sums(self.context)
         d_affinity *= self.attention
-        by_place = np.ones(len(d_affinity), np.float32) @ d_affinity.reshape(len(d_affinity), -1)
+        by_place = _sum_over_windows(d_affinity).ravel()
         gradient.distance_bias[:] = _LN_2 * np.bincount(network.distances.clip(min=0).ravel(), by_place)
 
-        d_queries = (d_affinity @ self.seen).reshape(self.own.shape)
-        gradient.query[:] = _LN_2 * (self.own.T @ d_queries)
-        d_hidden += d_queries @ (_LN_2 * network.query.T).copy()
+        d_queries = np.matmul(d_affinity, self.seen, out=self.context)
+        gradient.query[:] = _LN_2 * _sum_over_windows(self.own.swapaxes(1, 2) @ d_queries)
+        d_seen = np.matmul(self.attention.swapaxes(1, 2), d_context, out=self.seen)
         self.queries *= _LN_2
-        d_seen = self.attention.swapaxes(1, 2) @ d_context
-        d_seen += d_affinity.swapaxes(1, 2) @ self.queries
-        d_seen[:, shape.overlap :] += d_hidden.reshape(self.queries.shape)
+        d_seen += np.matmul(d_affinity.swapaxes(1, 2), self.queries, out=self.keys.reshape(d_seen.shape))
+        d_hidden += np.matmul(d_queries, (_LN_2 * network.query).T.copy(), out=self.queries)
+        d_seen[:, shape.overlap :] += d_hidden
         # Read as complex numbers, the rows are added two cells at a time.
         sums, terms = (part.reshape(-1).view(np.complex64) for part in (gradient.embedding, d_seen))
         np.add.at(sums, np.arange(len(sums)).reshape(shape.n_symbols, -1).take(self.inputs, axis=0).ravel(), terms)
         return gradient.weights
 
     def _through_output(self, gradient: Network) -> np.ndarray:
-        output, hidden, errors = self.network.output, self.hidden, self.odds
-        errors *= _LN_2 / self.totals[:, None]
-        errors.reshape(-1)[self.chosen] -= _LN_2
-        np.matmul(errors[0], hidden, out=gradient.output[0])
+        hidden, n_classes = self.hidden, self.network.shape.n_classes
         # The last row stays zero, and is what padding reads.
-        d_sorted = np.zeros((len(hidden) + 1, hidden.shape[1]), np.float32)
-        for row, part in self.by_class:
-            np.matmul(errors[1, :, part], hidden[part], out=gradient.output[row])
-            np.matmul(errors[1, :, part].T, output[row], out=d_sorted[part])
-        d_sorted[:-1] += errors[0].T @ output[0]
-        d_sorted[:-1] *= 1 - hidden * hidden
-        places = np.full(len(self.own), len(hidden))
+        d_sorted, d_weights = np.zeros((len(hidden) + 1, hidden.shape[1]), np.float32), np.zeros_like(self.both_steps)
+        over_own_step = np.repeat(np.eye(2, dtype=np.float32), n_classes, axis=1)
+        for block, runs, errors, totals, chosen in self._softmaxes():
+            errors *= np.dot(_LN_2 / totals.reshape(-1, 2), over_own_step)
+            errors.reshape(-1)[chosen] -= _LN_2
+            inputs, d_inputs = hidden[block], d_sorted[:-1][block]
+            for number, run in runs:
+                np.dot(errors[run], self.both_steps[number], d_inputs[run])
+                d_weights[number] += np.dot(errors[run].T, inputs[run])
+            d_inputs *= 1 - inputs * inputs
+        gradient.output[0], gradient.output[1:] = d_weights[:, :n_classes].sum(axis=0), d_weights[:, n_classes:]
+        places = np.full(self.scale.size, len(hidden))
         places[self.order] = np.arange(len(hidden))
         return d_sorted.take(places, axis=0)
 
 
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """`values.sum(axis=-1, keepdims=True)`, which for short rows is much slower than this product."""
+    *rows, length = values.shape
+    return (values.reshape(-1, length) @ np.ones(length, np.float32)).reshape(*rows, 1)
+
+
+def _sum_over_windows(values: np.ndarray) -> np.ndarray:
+    return (np.ones(len(values), np.float32) @ values.reshape(len(values), -1)).reshape(values.shape[1:])
+
+
 class Adam:
     """Steps that are scaled by running moments of the gradient, after Kingma and Ba (2015)."""
 
