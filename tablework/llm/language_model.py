@@ -12,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +19,8 @@ from pyspark.sql import functions as F
 from tablework.llm import arrays
 from tablework.llm.attention import Adam, Network, Pass, Shape
 from tablework.llm.frames import spread, utf8, with_results
-from tablework.llm.word_counts import END, TALLY, CommonWords, WordCounts, count_words
-from tablework.llm.words import split_words
-
-_SLICE_BYTES = 8 << 20
+from tablework.llm.word_counts import END, SLICE_BYTES, TALLY, CommonWords, WordCounts, count_words, in_slices
+from tablework.llm.words import spaced, split_words
 
 
 @dataclass(frozen=True)
@@ -37,7 +34,7 @@ class Training:
     batch_windows: int = 320
     least_steps: int = 200
     most_passes: int = 8
-    common_words: int = 1 << 18
+    common_words: int = 1 << 19
     seed: int = 0
 
 
@@ -53,8 +50,7 @@ class Speller:
     def spell(self, words: pa.Array) -> pa.ListArray:
         if self._encoding is None:
             self._encoding = tiktoken.Encoding("words", pat_str=" [^ ]*", mergeable_ranks=self.ranks, special_tokens={})
-        data, offsets = arrays.flat_bytes(words)
-        line = np.insert(data, offsets[:-1], ord(" ")).tobytes().decode(errors="replace")
+        line = spaced(words)[0].tobytes().decode(errors="replace")
         ids = self._encoding.encode_to_numpy(line, disallowed_special=()).view(np.int32)
         return arrays.list_array(ids, np.append(np.flatnonzero(self.opens_word.take(ids)), len(ids)))
 
@@ -87,15 +83,20 @@ class Reader:
     alphabet: Alphabet
     shape: Shape
 
-    def subwords(self, words: pa.DictionaryArray, offsets: np.ndarray, places: np.ndarray) -> pa.ListArray:
-        is_rare = places < 0
-        spellings = pa.concat_arrays([self.common_spellings, self.speller.spell(words.dictionary.filter(is_rare))])
-        rows = np.where(is_rare, len(self.common_spellings) + np.cumsum(is_rare) - 1, places)
-        return arrays.joined_lists(spellings.take(rows), words.indices, offsets)
+    def subwords(self, words: pa.Array, offsets: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The subword ids of all texts end to end, and each text's offset into them."""
+        rare, rows = np.flatnonzero(places < 0), places.copy()
+        rows[rare] = len(self.common_spellings) + np.arange(len(rare))
+        spellings = pa.concat_arrays([self.common_spellings, self.speller.spell(words.take(rare))])
+        spelled = arrays.joined_lists(spellings, rows, offsets)
+        return spelled.values.to_numpy().astype(np.intp), arrays.list_offsets(spelled)
+
+    def windows(self, subwords: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.shape.windows(self.alphabet.symbols.take(subwords), offsets, self.alphabet.symbols[-1])
 
-    def windows(self, subwords: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        symbols = self.alphabet.symbols
-        return self.shape.windows(symbols.take(subwords.values), arrays.list_offsets(subwords), symbols[-1])
+    def read(self, texts: pa.Array) -> np.ndarray:
+        words, offsets = split_words(texts)
+        return self.windows(*self.subwords(words, offsets, self.common.places(words)))[0]
 
 
 @dataclass(frozen=True)
@@ -111,9 +112,11 @@ def fit_language_model(docs: DataFrame, ranks: Mapping[bytes, int], training: Tr
     A null text counts as an empty one, which is just its end, and a repeated row counts each time. Without any
     rows the model is close to uniform. The weights depend a little on how the rows are partitioned.
     """
-    counts, shape = count_words(docs, training.common_words), training.shape
+    counts, shape = count_words(docs), training.shape
     alphabet = Alphabet.of(_count_subwords(counts, Speller(ranks)), shape.n_symbols)
-    reader = Reader(counts.common, Speller(ranks).spell(counts.common.words), Speller(ranks), alphabet, shape)
+    words, frequencies = counts.commonest(training.common_words)
+    common, spellings = CommonWords(words, frequencies, counts.n_ends), Speller(ranks).spell(words)
+    reader = Reader(common, spellings, Speller(ranks), alphabet, shape)
 
     weights = Network.initial(shape, alphabet.symbol_counts, training.seed).weights
     own_round = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), len(training.learning_rates))
@@ -139,7 +142,7 @@ def _count_subwords(counts: WordCounts, speller: Speller) -> np.ndarray:
 
     words = counts.table.where(F.col("word") != END)
     found = words.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.append(np.zeros(speller.end_id), counts.common.n_ends)
+    totals = np.append(np.zeros(speller.end_id), counts.n_ends)
     totals[found["id"].to_numpy()] = found["n"].to_numpy()
     return totals
 
@@ -148,15 +151,14 @@ def _learn(
     reader: Reader, weights: np.ndarray, training: Training, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The weights after steps over all windows of one task's texts, and the number of those windows."""
+    _reuse_freed_memory()
     optimizer, random, n_windows = Adam(Network(reader.shape, weights.copy()), rate), np.random.default_rng(0), 0
-    for batch in batches:
-        for part in arrays.even_slices(pc.binary_length(batch["text"]).to_numpy(), 2 * _SLICE_BYTES):
-            words, offsets = split_words(batch["text"][part])
-            windows, _ = reader.windows(reader.subwords(words, offsets, reader.common.places(words.dictionary)))
-            n_steps, n_windows = math.ceil(len(windows) / training.batch_windows), n_windows + len(windows)
-            for _ in range(np.clip((training.least_steps - optimizer.n_steps) // n_steps, 1, training.most_passes)):
-                for chosen in np.array_split(random.permutation(len(windows)), n_steps):
-                    optimizer.step(windows[chosen])
+    for batch in filter(len, batches):
+        windows = np.concatenate([reader.read(texts) for texts in in_slices(batch["text"])])
+        n_steps, n_windows = math.ceil(len(windows) / training.batch_windows), n_windows + len(windows)
+        for _ in range(np.clip((training.least_steps - optimizer.n_steps) // n_steps, 1, training.most_passes)):
+            for chosen in np.array_split(random.permutation(len(windows)), n_steps):
+                optimizer.step(windows.take(chosen, axis=0))
     if n_windows:
         yield pa.record_batch({"n": [n_windows], "weights": [optimizer.network.weights]})
 
@@ -170,22 +172,28 @@ def score_texts(docs: DataFrame, model: LanguageModel, batch_windows: int = 320)
     """
     score = partial(_score, model.reader, model.weights, batch_windows)
     schema = f"score double, n_subwords long, {TALLY}"
-    tallied = with_results(spread(docs.select("doc_id", "text")), score, schema, utf8(), slice_bytes=_SLICE_BYTES)
+    tallied = with_results(spread(docs.select("doc_id", "text")), score, schema, utf8(), slice_bytes=SLICE_BYTES)
     return model.word_counts.with_unigram_score(tallied.drop("text"))
 
 
 def _score(reader: Reader, weights: np.ndarray, batch_windows: int, texts: pa.Array) -> dict:
+    _reuse_freed_memory()
     words, offsets = split_words(texts)
-    places = reader.common.places(words.dictionary)
-    subwords = reader.subwords(words, offsets, places)
-    windows, first_windows = reader.windows(subwords)
+    places = reader.common.places(words)
+    subwords, first_subwords = reader.subwords(words, offsets, places)
+    windows, first_windows = reader.windows(subwords, first_subwords)
 
     network, batches = Network(reader.shape, weights), np.array_split(windows, math.ceil(len(windows) / batch_windows))
     by_window = np.concatenate([Pass(network, batch).log_probabilities().sum(axis=1) for batch in batches])
-    first_subwords = arrays.list_offsets(subwords)
-    shares = arrays.sums_between(reader.alphabet.log_shares.take(subwords.values), first_subwords, np.float64)
+    shares = arrays.sums_between(reader.alphabet.log_shares.take(subwords), first_subwords, np.float64)
     return {
         "score": (arrays.sums_between(by_window, first_windows, np.float64) + shares) / math.log(10),
         "n_subwords": np.diff(first_subwords) + 1,
         **reader.common.tally(words, offsets, places),
     }
+
+
+def _reuse_freed_memory() -> None:
+    """Once it has freed a block this large, the C library keeps smaller ones for reuse. Otherwise it returns each
+    batch's arrays to the system, and a tenth of the time goes into mapping them again."""
+    np.empty(24 << 20, np.uint8)

@@ -16,43 +16,66 @@ from pyspark.sql import functions as F
 
 from tablework.llm import arrays
 from tablework.llm.frames import spread, utf8
-from tablework.llm.words import split_words
+from tablework.llm.words import spaced, split_words
 from tablework.workspace import materialized
 
 # Every text closes with an end token, which is counted as the empty word.
 END = b""
-TALLY = "n_tokens long, n_known long, log_counts double, rare_words array<binary>"
+TALLY = "n_tokens long, n_known long, log_counts double, rare_words binary"
+# So much text is split into words at a time, for the working arrays to stay in the cache.
+SLICE_BYTES = 1 << 20
 
 _SMOOTHING = 0.5
-_LONGEST_COMMON_WORD = 64
-_SLICE_BYTES = 32 << 20
+# A common word fits a key of 16 bytes with a space to spare. A row per length keeps just the word's own bytes.
+_KEY_BYTES = 16
+_KEY_MASKS = (255 * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view(np.uint64)
 
 
-@dataclass(frozen=True)
 class CommonWords:
-    words: pa.Array
-    counts: np.ndarray
-    n_ends: int
+    """A hash table with one word per slot, built once. Where two words meet, the less frequent counts as rare."""
+
+    def __init__(self, words: pa.Array, counts: np.ndarray, n_ends: int):
+        """`words` come by falling count."""
+        self.n_ends, self._slot_bits = n_ends, (3 * len(words) + 1).bit_length()
+        # Empty slots lead to a last entry, whose key is that of the empty word and whose count is zero.
+        self._keys = np.vstack([_keys(words), np.zeros(2, np.uint64)])
+        self._log_counts = np.log10(np.append(counts, 0) + _SMOOTHING)
+        self._slots = np.full(1 << self._slot_bits, -1, np.int32)
+        taken, first = np.unique(self._slot_of(self._keys[:-1]), return_index=True)
+        self._slots[taken] = first
+
+    def _slot_of(self, keys: np.ndarray) -> np.ndarray:
+        mixed = arrays.scrambled(keys[:, 0] + arrays.scrambled(keys[:, 1]))
+        return (mixed >> (64 - self._slot_bits)).view(np.int64)
 
     def places(self, words: pa.Array) -> np.ndarray:
         """The number of each word among the common ones, or -1."""
-        return pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        keys = _keys(words)
+        found = self._slots.take(self._slot_of(keys)).astype(np.intp)
+        keys ^= self._keys.take(found, axis=0)
+        return np.where(keys[:, 0] | keys[:, 1], -1, found)
 
-    def tally(self, words: pa.DictionaryArray, offsets: np.ndarray, places: np.ndarray) -> dict:
+    def tally(self, words: pa.Array, offsets: np.ndarray, places: np.ndarray) -> dict:
         """The columns of `TALLY`: each text's sums as if only common words were known, and its other words."""
-        codes, is_common = words.indices.to_numpy(), places >= 0
-        log_counts = np.full(len(places), math.log10(_SMOOTHING))
-        log_counts[is_common] = np.log10(self.counts[places[is_common]] + _SMOOTHING)
-        rare = np.flatnonzero(~is_common.take(codes))
+        rare = np.flatnonzero(places < 0)
+        line, starts = spaced(words.take(rare))
         rare_offsets, for_end = np.searchsorted(rare, offsets), math.log10(self.n_ends + _SMOOTHING)
         return {
             "n_tokens": np.diff(offsets) + 1,
             "n_known": np.diff(offsets - rare_offsets) + (self.n_ends > 0),
-            "log_counts": arrays.sums_between(log_counts.take(codes), offsets, np.float64) + for_end,
-            "rare_words": arrays.list_array(words.dictionary.take(codes[rare]), rare_offsets),
+            "log_counts": arrays.sums_between(self._log_counts.take(places), offsets, np.float64) + for_end,
+            "rare_words": arrays.binary_array(line, starts[rare_offsets]),
         }
 
 
+def _keys(words: pa.Array) -> np.ndarray:
+    """The first 16 bytes of each word as two numbers, shifted so that the zeros after it stand for spaces."""
+    data, offsets = arrays.flat_bytes(words)
+    padded = np.append(data ^ ord(" "), np.zeros(_KEY_BYTES, np.uint8))
+    keys = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", padded, strides=(1,))[offsets[:-1]].view(np.uint64)
+    return keys.reshape(-1, 2) & _KEY_MASKS.take(np.diff(offsets), axis=0, mode="clip")
+
+
 @dataclass(frozen=True)
 class WordCounts:
     """`table` holds every `word` with its count `n`. The totals include the end token."""
@@ -60,13 +83,24 @@ class WordCounts:
     table: DataFrame
     n_tokens: int
     n_distinct: int
-    common: CommonWords
+    n_ends: int
+
+    def commonest(self, most: int) -> tuple[pa.Array, np.ndarray]:
+        """Up to `most` words that are short enough for `CommonWords`, by falling count, and their counts."""
+        short = self.table.where(F.length("word").between(1, _KEY_BYTES - 1))
+        histogram = short.groupBy("n").count().orderBy(F.desc("n")).limit(most + 1).toArrow()
+        too_rare = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > most].max(initial=0)
+        common = short.where(F.col("n") > int(too_rare)).toArrow().sort_by([("n", "descending")])
+        return common["word"].combine_chunks(), common["n"].to_numpy()
 
     def with_unigram_score(self, tallied: DataFrame) -> DataFrame:
         """Complete rows that have the columns of `TALLY`: count the rare words into `n_known`, and turn the rest
         into `unigram_score`, the sum over tokens of log10((count + 0.5) / (n_tokens + 0.5 * (n_distinct + 1)))."""
         rows = materialized(tallied.withColumn("row", F.monotonically_increasing_id()), "tallies")
-        rare = rows.select("row", F.explode("rare_words").alias("word")).join(self.table.hint("shuffle_hash"), "word")
+        # Read as Latin-1, any bytes survive being split as text.
+        listed = F.explode(F.split(F.decode("rare_words", "ISO-8859-1"), " ")).alias("word")
+        known = self.table.select(F.decode("word", "ISO-8859-1").alias("word"), "n")
+        rare = rows.select("row", listed).where("word != ''").join(known.hint("shuffle_hash"), "word")
         sums = F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") / _SMOOTHING + 1)).alias("log_rare")
         rows = rows.join(rare.groupBy("row").agg(*sums), "row", "left").fillna(0, ["n_rare", "log_rare"])
         log_total = math.log10(self.n_tokens + _SMOOTHING * (self.n_distinct + 1))
@@ -75,25 +109,21 @@ class WordCounts:
         return rows.drop("row", "log_counts", "rare_words", "n_rare", "log_rare")
 
 
-def count_words(docs: DataFrame, n_common: int) -> WordCounts:
-    """Count the words and ends of all texts, and fetch up to `n_common` of the commonest words."""
+def count_words(docs: DataFrame) -> WordCounts:
+    """Count the words and ends of all texts."""
     counted = spread(docs).select(utf8().alias("text")).mapInArrow(_count, "word binary, n long")
     table = materialized(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     totals = F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == END, F.col("n")))
     n_tokens, n_distinct, n_ends = (total or 0 for total in table.agg(*totals).first())
-
-    short = table.where(F.length("word").between(1, _LONGEST_COMMON_WORD))
-    # A corpus has fewer different counts than the root of twice its tokens, so their histogram is small.
-    histogram = short.groupBy("n").count().orderBy(F.desc("n")).limit(n_common + 1).toArrow()
-    too_many = np.cumsum(histogram["count"].to_numpy()) > n_common
-    common = short.where(F.col("n") > int(histogram["n"].to_numpy()[too_many].max(initial=0))).toArrow()
-    words = CommonWords(common["word"].combine_chunks(), common["n"].to_numpy(), n_ends)
-    return WordCounts(table, n_tokens, n_distinct, words)
+    return WordCounts(table, n_tokens, n_distinct, n_ends)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        words = pa.chunked_array([split_words(texts)[0] for texts in in_slices(batch["text"])], pa.binary())
+        yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
         yield pa.record_batch({"word": [END], "n": [len(batch)]})
-        for part in arrays.even_slices(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
-            words, _ = split_words(batch["text"][part])
-            yield pa.record_batch({"word": words.dictionary, "n": np.bincount(words.indices.to_numpy())})
+
+
+def in_slices(texts: pa.Array) -> list[pa.Array]:
+    return [texts[part] for part in arrays.even_slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)]

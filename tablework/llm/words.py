@@ -2,24 +2,25 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tablework.llm import arrays
 
-_WHITE_SPACE = b" \t\n\x0b\x0c\r"
-_LOWERED = bytes(range(256)).lower()
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts end to end, and each text's offset into them."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+    # An empty text would be split into one empty word.
+    has_words = pc.binary_length(trimmed).to_numpy() > 0
+    words = pc.ascii_split_whitespace(trimmed.filter(has_words))
+    offsets = arrays.list_offsets(words)[arrays.offsets_of(has_words)]
+    return words.flatten().view(pa.binary()), offsets
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts end to end, coded by their distinct values, and each text's offset into them."""
-    data, offsets = arrays.flat_bytes(texts)
-    in_word = (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
-    joined = np.zeros(len(data) + 1, bool)
-    np.logical_and(in_word[:-1], in_word[1:], out=joined[1:-1])
-    joined[offsets] = False
-    starts, lasts = np.flatnonzero(in_word > joined[:-1]), np.flatnonzero(in_word > joined[1:])
-    letters = data.tobytes().translate(_LOWERED, _WHITE_SPACE)
-    words = arrays.binary_array(letters, arrays.offsets_of(lasts + 1 - starts))
-    return words.dictionary_encode(), np.searchsorted(starts, offsets)
+
+def spaced(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the words with a space before each, and the offsets of those spaces."""
+    data, offsets = arrays.flat_bytes(words)
+    return np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
@@ -28,7 +29,8 @@ def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     A text with fewer words has their whole sequence as its one shingle, and a text without words has none.
     """
     words, offsets = split_words(texts)
-    hashes = arrays.hashes_of(words.dictionary).take(words.indices.to_numpy())
+    coded = words.dictionary_encode()
+    hashes = arrays.hashes_of(coded.dictionary).take(coded.indices.to_numpy())
     shingles = _chained(hashes, n_words)
     return [
         arrays.sorted_distinct(shingles[start : stop - n_words + 1])
