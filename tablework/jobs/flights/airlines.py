@@ -48,10 +48,8 @@ def publish_flights(flights: DataFrame, airlines: DataFrame, table: VersionedTab
 
 def flight_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with airline, alliance and total delay, published as the versioned table `enriched_flights`."""
-    home = new_folder(spark, "flights")
-    codes = read_table(spark, data_dir, "airline_codes")
-    airlines = save_table(codes, working_table(spark, "airlines"), f"{home}/airlines")
-    table = VersionedTable(spark, f"{home}/flights", "enriched_flights")
+    airlines = save_table(read_table(spark, data_dir, "airline_codes"), working_table(spark, "airlines"))
+    table = VersionedTable(spark, new_folder(spark, "flights"), "enriched_flights")
     publish_flights(read_table(spark, data_dir, "flights"), airlines, table)
     return table.read()
 

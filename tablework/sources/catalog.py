@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tablework.functions.names import quoted
 from tablework.plans.arranging import by_folder
-from tablework.workspace import shared_root
+from tablework.workspace import new_folder
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 def working_table(spark: SparkSession, table: str) -> str:
     """The full name of `table` in the library's own database, which is created if it is absent."""
-    ensure_database(spark, "tablework", f"{shared_root(spark)}/tablework/database")
+    ensure_database(spark, "tablework", new_folder(spark, "database"))
     return f"tablework.{table}"
 
 
