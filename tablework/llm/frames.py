@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tablework.functions.names import as_schema
 from tablework.llm.arrays import even_slices
 from tablework.operators.joins import lookup_join
-from tablework.plans.sizing import estimated_bytes
+from tablework.plans.sizing import broadcast_limit, estimated_bytes
 
 ROW_KEY = ["id_key", "text_key"]
 
@@ -49,7 +49,7 @@ def spread(docs: DataFrame) -> DataFrame:
 
 def _are_few(rows: DataFrame) -> bool:
     """Whether the session allows broadcasts at all, and a count of the rows is within the bound for one."""
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0 and rows.count() <= _BROADCAST_ROWS
+    return broadcast_limit(rows.sparkSession) >= 0 and rows.count() <= _BROADCAST_ROWS
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ Weights are whole numbers of slots per period, after which the schedule repeats.
 every block finds its slot by arithmetic. All of it runs in Spark SQL, with no Python on the executors.
 """
 
+import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -16,10 +17,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tablework.functions.names import column
+from tablework.functions.names import as_schema, column
 from tablework.plans.sizing import shuffle_partitions
-from tablework.sources.local import local_table
 from tablework.workspace import materialized
 
 _BUCKETS_PER_TASK = 16
@@ -81,14 +82,14 @@ def with_schedule(docs: DataFrame, mixture: Mixture = Mixture(), size: Column |
     )
     streams = _streams(rows, mixture)
     shares = _whole_shares([stream.target for stream in streams], mixture.period)
-    slots = earliest_deadline_first(spark, shares)
-    turns = [(i, turn, len(own), slot) for i, own in enumerate(slots) for turn, slot in enumerate(own)]
-    timetable = local_table(spark, turns, "stream int, turn long, share long, slot_in_period long")
+    timetable = materialized(earliest_deadline_first(spark, shares), "timetable")
+
+    lacking = [(i, shares[i], -(-stream.size // mixture.block_size)) for i, stream in enumerate(streams)]
+    lacking = _with_slots(_constants(spark, lacking, "stream int, share long, block long"), timetable, mixture)
+    run_out = sorted(lacking.select("slot", "share").collect())
 
     blocks = _with_offsets(rows, streams, shares).withColumn("block", F.expr(f"offset DIV {mixture.block_size}"))
-    blocks = blocks.withColumn("turn", F.col("block") % F.col("share"))
-    timed = blocks.join(F.broadcast(timetable), ["stream", "turn", "share"], "left")
-    slot = F.expr(f"block DIV share * {mixture.period} + slot_in_period")
+    timed, slot = _with_slots(blocks, timetable, mixture), F.col("slot")
     added = {
         "weight": F.col("share") / mixture.period,
         "offset": F.col("offset"),
@@ -96,8 +97,8 @@ def with_schedule(docs: DataFrame, mixture: Mixture = Mixture(), size: Column |
         "release": F.expr(f"block * {mixture.period} DIV share"),
         "deadline": F.expr(f"((block + 1) * {mixture.period} + share - 1) DIV share"),
         "slot": slot,
-        "on_target": (slot < _end(streams, slots, mixture, shortfall=0)).eqNullSafe(True),
-        "selected": (slot < _end(streams, slots, mixture, mixture.shortfall)).eqNullSafe(True),
+        "on_target": (slot < _end(run_out, 0)).eqNullSafe(True),
+        "selected": (slot < _end(run_out, mixture.shortfall * mixture.period)).eqNullSafe(True),
     }
     carried = [F.col(f"_{i}").alias(name) for i, name in enumerate(docs.columns) if name.lower() not in added]
     return timed.select(*carried, *(value.alias(name) for name, value in added.items()))
@@ -116,8 +117,8 @@ def _renumbered(docs: DataFrame) -> list[Column]:
     return [column(name).alias(f"_{i}") for i, name in enumerate(docs.columns)]
 
 
-def earliest_deadline_first(spark: SparkSession, shares: list[int]) -> list[list[int]]:
-    """The slots of one period that each stream gets, given how many it is to get. Ties go to the earlier stream."""
+def earliest_deadline_first(spark: SparkSession, shares: list[int]) -> DataFrame:
+    """The `slot_in_period` of each `stream` and `turn`, given each one's turns. Ties go to the earlier stream."""
     period, share_of = sum(shares), F.lit(shares).cast("array<int>")
 
     def fill(state: Column, slot: Column) -> Column:
@@ -132,12 +133,26 @@ def earliest_deadline_first(spark: SparkSession, shares: list[int]) -> list[list
         # An array of one element names the winner, so that it is worked out only once.
         return F.transform(F.array(F.array_min(F.transform(state["served"], bid))["stream"]), serve)[0]
 
-    if not shares:
-        return []
     start = F.struct(F.array_repeat(F.lit(0), len(shares)), F.array())
     start = start.cast("struct<served: array<long>, winners: array<int>>")
-    [winners] = spark.range(1).select(F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill).winners).first()
-    return [[slot for slot, winner in enumerate(winners) if winner == stream] for stream in range(len(shares))]
+    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
+    winners = F.posexplode_outer(F.aggregate(slots, start, fill)["winners"]).alias("slot_in_period", "stream")
+    turn = F.row_number().over(Window.partitionBy("stream").orderBy("slot_in_period")) - 1
+    return spark.range(1, numPartitions=1).select(winners).withColumn("turn", turn)
+
+
+def _with_slots(blocks: DataFrame, timetable: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add the `slot` of each `block` of a `stream`. The timetable has a row per slot of one period."""
+    turns = blocks.withColumn("turn", F.col("block") % F.col("share"))
+    timed = turns.join(F.broadcast(timetable), ["stream", "turn"], "left")
+    return timed.withColumn("slot", F.expr(f"block DIV share * {mixture.period} + slot_in_period"))
+
+
+def _constants(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows of settings as a literal of the plan."""
+    declared = as_schema(schema)
+    records = F.lit(json.dumps([dict(zip(declared.names, row)) for row in rows]))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(records, ArrayType(declared))))
 
 
 def _streams(rows: DataFrame, mixture: Mixture) -> list[_Stream]:
@@ -145,7 +160,7 @@ def _streams(rows: DataFrame, mixture: Mixture) -> list[_Stream]:
     sizes = rows.groupBy("source").agg(F.sum("size").alias("size"))
     if mixture.weights is not None:
         weights = [(source, float(weight)) for source, weight in mixture.weights.items() if weight]
-        listed = local_table(rows.sparkSession, weights, "listed string, target double")
+        listed = _constants(rows.sparkSession, weights, "listed string, target double")
         sizes = sizes.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("listed"))).drop("listed")
         return [_Stream(*row) for row in sizes.orderBy(F.desc("size"), "source").take(len(weights))]
 
@@ -180,7 +195,7 @@ def _with_offsets(rows: DataFrame, streams: list[_Stream], shares: list[int]) ->
     n_buckets, total = _BUCKETS_PER_TASK * shuffle_partitions(spark), sum(stream.size for stream in streams)
     plans = [(i, shares[i], math.ceil(n_buckets * stream.size / total)) for i, stream in enumerate(streams)]
     listed = [(stream.source, *plan) for stream, plan in zip(streams, plans) if not stream.is_pool]
-    listed = local_table(spark, listed, "listed string, stream int, share long, n_buckets int")
+    listed = _constants(spark, listed, "listed string, stream int, share long, n_buckets int")
     others = dict(zip(listed.columns[1:], plans[-1])) if streams and streams[-1].is_pool else {"n_buckets": n_buckets}
     placed = rows.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("listed")), "left").fillna(others)
     placed = placed.withColumn("bucket", F.floor(F.col("draw") / 2.0**63 * F.col("n_buckets")))
@@ -193,16 +208,11 @@ def _with_offsets(rows: DataFrame, streams: list[_Stream], shares: list[int]) ->
     return started.withColumn("offset", F.col("start") + F.sum("size").over(within) - F.col("size"))
 
 
-def _end(streams: list[_Stream], slots: list[list[int]], mixture: Mixture, shortfall: float) -> float:
-    """The slot at which the streams that have run out first hold more than `shortfall` of the weight."""
-
-    def first_empty(stream: _Stream, own: list[int]) -> int:
-        periods, turn = divmod(-(-stream.size // mixture.block_size), len(own))
-        return periods * mixture.period + own[turn]
-
+def _end(run_out: list[tuple[int, int]], tolerated: float) -> float:
+    """The first slot at which the streams that have run out hold more than so many slots of a period."""
     lacking = 0
-    for slot, share in sorted(zip(map(first_empty, streams, slots), map(len, slots))):
+    for slot, share in run_out:
         lacking += share
-        if lacking > shortfall * mixture.period:
+        if lacking > tolerated:
             return slot
     return math.inf

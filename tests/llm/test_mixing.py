@@ -32,9 +32,8 @@ def assert_within_one(sequence: list, weights: dict) -> None:
 
 @pytest.mark.parametrize("shares", [[1], [3, 2, 2], [50, *[1] * 13], [17, 11, 7, 5, 3, 1]])
 def test_a_period_keeps_every_stream_within_one_slot(spark, shares):
-    slots = earliest_deadline_first(spark, shares)
-    assert list(map(len, slots)) == shares
-    winners = [stream for _, stream in sorted((slot, stream) for stream, own in enumerate(slots) for slot in own)]
+    slots, winners, _ = zip(*sorted(earliest_deadline_first(spark, shares).collect()))
+    assert slots == tuple(range(sum(shares)))
     assert_within_one(winners, dict(enumerate(shares)))
 
 
