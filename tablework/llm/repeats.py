@@ -73,12 +73,12 @@ def without_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()
 
 def _with_cuts(docs: DataFrame, settings: RepeatSettings, removed: str, kept: str) -> DataFrame:
     keyed = docs.select(*row_key(), F.struct("*").alias("doc"))
-    # Both uses of this join read one shuffle of the texts.
+    # Both uses of this join read one shuffle of the texts, as long as neither lets Spark prune the fields of `doc`.
     marked = keyed.join(_suspects(docs, settings).hint("shuffle_hash"), ROW_KEY, "left")
     cleared = _lone_windows(marked.where(F.col("suspects").isNotNull()), settings)
     found = unused_name(docs, "_windows")
     judged = marked.join(cleared.hint("shuffle_hash"), ROW_KEY, "left")
-    judged = judged.select("doc.*", F.struct("suspects", "cleared").alias(found))
+    judged = judged.select(F.inline_outer(F.array("doc")), F.struct("suspects", "cleared").alias(found))
 
     def cut(*inputs: pa.Array) -> dict:
         return dict(zip((removed, kept), _cut_texts(settings, *inputs)))
