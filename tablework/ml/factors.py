@@ -16,7 +16,7 @@ from tablework.ml import matching_kernel, normal_equations
 from tablework.ml.normal_equations import partial_sums, solutions
 from tablework.operators.joins import lookup_join
 from tablework.plans.parallel import side_by_side
-from tablework.plans.sizing import broadcast_limit, shuffle_partitions
+from tablework.plans.sizing import broadcast_limit, partitions_for, shuffle_partitions
 from tablework.sources.storage import Folder
 from tablework.workspace import materialized
 
@@ -111,12 +111,13 @@ class _Side:
     key: str
     n_ids: int
     hot: list[int]
+    n_pairs: int
     n_salts: int
 
     @classmethod
     def of(cls, pairs: DataFrame, hot_above: int, key: str) -> "_Side":
         hot = F.collect_list(F.when(F.col("count") > hot_above, F.col(key)))
-        census = pairs.groupBy(key).count().agg(F.count("*"), hot).first()
+        census = pairs.groupBy(key).count().agg(F.count("*"), hot, F.zeroifnull(F.sum("count"))).first()
         return cls(key, *census, shuffle_partitions(pairs.sparkSession))
 
     def salt(self, other: "_Side") -> Column:
@@ -124,7 +125,9 @@ class _Side:
 
     def together(self, pairs: DataFrame, other: "_Side") -> DataFrame:
         """The pairs with those of an id in one task, unless it is hot."""
-        return pairs.repartition(self.key, self.salt(other)) if self.hot else pairs.repartition(self.key)
+        keys = [self.key, self.salt(other)] if self.hot else [self.key]
+        n_tasks = partitions_for(pairs.sparkSession, self.n_pairs, min_rows=15_000)
+        return pairs.repartition(max(n_tasks, self.n_salts if self.hot else 1), *keys)
 
 
 def _with_factors(pairs: DataFrame, own: _Side, other: _Side, factors: DataFrame, rank: int) -> DataFrame:

@@ -261,8 +261,9 @@ class VersionedTable:
         """Write the manifest into the folder `draft`, and give the version its totals."""
         entries = entries_for(self.spark, draft, version.number)
         if retired is not None:
-            kept = self.files(parent).join(retired, "path", "left_anti")
-            entries = entries.unionByName(kept).unionByName(retired.withColumn("retired", F.lit(True)))
+            # An entry that both lists hold is retired. Grouping a manifest in place is cheaper than a join.
+            both = self.files(parent).unionByName(retired).drop("retired").coalesce(1)
+            entries = entries.unionByName(both.groupBy(both.columns).agg((F.count("*") > 1).alias("retired")))
         elif parent and parent.n_files:
             entries = entries.unionByName(self.files(parent))
         totals = write_manifest(entries, draft, version.number)

@@ -66,7 +66,8 @@ def test_a_name_follows_the_latest_version(spark, table, lines):
 
 
 def test_any_text_can_divide_a_table(table, lines):
-    rows = [(n, country, n) for n, country in enumerate([None, "Peru", "peru", "Peru ", "007", "a.", "a+b", *ODD_TEXTS])]
+    countries = [None, "Peru", "peru", "Peru ", "007", "a.", "a+b", *ODD_TEXTS]
+    rows = [(n, country, n) for n, country in enumerate(countries)]
     table.overwrite(lines(*rows), partition_by="country")
     assert_same_rows(table.read(), rows)
     assert_same_rows(table.detail().drop("size_bytes"), [(country, 1, 1) for _, country, _ in rows])
