@@ -1,8 +1,6 @@
 import random
 from itertools import combinations
 
-import pytest
-
 from tablework.llm.linking import Blocks
 from tablework.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from tablework.llm.queries import near_duplicate_components
