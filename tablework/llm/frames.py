@@ -82,6 +82,8 @@ def with_results(
             for part in even_slices(length(arrays[0]).fill_null(0).to_numpy() + _BYTES_PER_ROW, slice_bytes):
                 found = compute(*(array[part] for array in arrays))
                 yield pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in fields], fields=fields)
+        # An idle worker would otherwise hold on to the most that this task used.
+        pa.default_memory_pool().release_unused()
 
     packed = unused_name(rows, "_results")
     computed = rows.withColumn(packed, F.arrow_udf(results, declared)(*inputs))
