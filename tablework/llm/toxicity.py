@@ -135,10 +135,11 @@ class _Sample:
         for part in self._blocks():
             around = arrays.scrambled(arrays.scrambled(self._words[part]) + self._words[8 + _GRAM_BYTES :][part])
             keys[part] = self._grams(part) << _CONTEXT_BITS | around >> (64 - _CONTEXT_BITS)
-        keys = arrays.sorted_distinct(keys)
+        keys.sort()
+        is_new = np.append(True, keys[1:] != keys[:-1])
         keys >>= _CONTEXT_BITS
         runs = arrays.run_offsets(keys)
-        self.grams, self.counts = keys[runs[:-1]], np.diff(runs)
+        self.grams, self.counts = keys[runs[:-1]], np.add.reduceat(is_new, runs[:-1], dtype=np.int32)
 
     def _blocks(self) -> list[slice]:
         return [slice(start, min(start + (1 << 16), len(self.text))) for start in range(0, len(self.text), 1 << 16)]
@@ -148,12 +149,13 @@ class _Sample:
 
     def excerpts(self, other: "_Sample", training: ToxicityTraining) -> list[bytes]:
         """The stretches of this sample in which every gram sets it apart from the other."""
-        _, own, theirs = np.intersect1d(self.grams, other.grams, assume_unique=True, return_indices=True)
-        expected = np.full(len(self.grams), 0.5)
-        expected[own] += other.counts[theirs]
+        grams, counts = self.grams[self.counts > 1], self.counts[self.counts > 1]
+        first, end = (other.grams.searchsorted(grams, side) for side in ("left", "right"))
+        expected = np.full(len(grams), 0.5)
+        expected[first < end] += other.counts[first[first < end]]
         expected *= self.counts.sum() / max(1, other.counts.sum())
-        evidence = self.counts * np.log(self.counts / expected) - self.counts + expected
-        telling = self.grams[(self.counts >= training.least_ratio * expected) & (evidence >= training.least_evidence)]
+        evidence = counts * np.log(counts / expected) - counts + expected
+        telling = grams[(counts >= training.least_ratio * expected) & (evidence >= training.least_evidence)]
 
         is_telling = np.zeros(len(self.text), bool)
         for part in self._blocks() if len(telling) else ():
