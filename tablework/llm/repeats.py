@@ -8,6 +8,9 @@ grams, so equal windows have equal anchors, and consecutive windows with one anc
 3. Each shard's suffix array and common prefixes tell which windows occur only once after all.
 4. The bytes under the remaining windows are cut from the texts.
 
+An anchor in a line that very many texts share is crowded: its different pieces outgrow a shard. Those pieces are
+anchored again by longer grams, and if need be by whole windows, which spreads them over all shards.
+
 Hashes only decide where bytes are compared, so a collision costs time but never changes the result.
 """
 
@@ -28,9 +31,10 @@ from tablework.operators.joins import lookup_join
 from tablework.workspace import materialized
 
 _PLACE = "id_key long, text_key long, start int"
+_PIECE = f"anchor long, bytes binary, copies long, {_PLACE}"
 # A periodic text keeps one anchor throughout; its pieces are cut after about so many windows.
 _PIECE_WINDOWS = 1024
-_SLICE_BYTES = 16 << 20
+_PIECES_AT_A_TIME = 50_000
 
 
 @dataclass(frozen=True)
@@ -72,12 +76,19 @@ def without_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()
 
 
 def _with_cuts(docs: DataFrame, settings: RepeatSettings, removed: str, kept: str) -> DataFrame:
-    keyed = docs.select(*row_key(), F.struct("*").alias("doc"))
+    suspects = _suspects(docs, settings)
+    crowded = _crowded_anchors(suspects, settings)
+    piece = F.struct("start", "n_windows", "anchor", F.col("crowded").isNotNull().alias("crowded"))
+    flagged = lookup_join(suspects, crowded, ["anchor"], "left")
+    by_row = flagged.groupBy(*ROW_KEY).agg(F.collect_set(piece).alias("suspects"))
+
     # Both uses of this join read one shuffle of the texts, as long as neither lets Spark prune the fields of `doc`.
-    marked = keyed.join(_suspects(docs, settings).hint("shuffle_hash"), ROW_KEY, "left")
-    cleared = _lone_windows(marked.where(F.col("suspects").isNotNull()), settings)
+    marked = docs.select(*row_key(), F.struct("*").alias("doc")).join(by_row.hint("shuffle_hash"), ROW_KEY, "left")
+    pieces = _pieces(marked, settings, crowded=False)
+    if not crowded.isEmpty():
+        pieces = pieces.union(_spread_out(_pieces(marked, settings, crowded=True), settings))
+    judged = marked.join(_lone_windows(pieces, settings).hint("shuffle_hash"), ROW_KEY, "left")
     found = unused_name(docs, "_windows")
-    judged = marked.join(cleared.hint("shuffle_hash"), ROW_KEY, "left")
     judged = judged.select(F.inline_outer(F.array("doc")), F.struct("suspects", "cleared").alias(found))
 
     def cut(*inputs: pa.Array) -> dict:
@@ -88,18 +99,18 @@ def _with_cuts(docs: DataFrame, settings: RepeatSettings, removed: str, kept: st
 
 
 def _suspects(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Per document that has any, the pieces whose anchor occurs more than once in the corpus."""
+    """The places of the pieces whose anchor occurs more than once in the corpus."""
     schema = f"{_PLACE}, n_windows int, anchor long, variant short, salt short, met boolean"
     pieces = spread(docs).select(*row_key(), utf8().alias("text")).mapInArrow(partial(_anchor, settings), schema)
     # Salts depend on which rows shared a batch. Storing them fixes where a repeated task sends its rows.
     counted = materialized(pieces, "pieces").withColumn("n", F.count("*").over(Window.partitionBy("anchor", "salt")))
-    suspects = materialized(counted.where("met OR n > 1").drop("salt", "met", "n"), "suspects")
+    return materialized(counted.where("met OR n > 1").drop("salt", "met", "n"), "suspects")
+
 
+def _crowded_anchors(suspects: DataFrame, settings: RepeatSettings) -> DataFrame:
     most_variants = min(settings.shard_bytes // settings.window_bytes, 1 << 15)
     variants = suspects.groupBy("anchor").agg((F.count_distinct("variant") > most_variants).alias("crowded"))
-    flagged = lookup_join(suspects, materialized(variants.where("crowded"), "crowded"), ["anchor"], "left")
-    piece = F.struct("start", "n_windows", "anchor", F.col("crowded").isNotNull().alias("crowded"))
-    return flagged.groupBy(*ROW_KEY).agg(F.collect_set(piece).alias("suspects"))
+    return materialized(variants.where("crowded"), "crowded")
 
 
 def _anchor(settings: RepeatSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,40 +152,73 @@ def _placed(source: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, more: d
     return pa.record_batch({**keys, "start": start.astype(np.int32), **more})
 
 
-def _lone_windows(marked: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Per document that has any, the runs of suspect windows that the suffix arrays find only once."""
-    pieces = marked.mapInArrow(partial(_extract, settings), f"anchor long, bytes binary, copies long, {_PLACE}")
-    # Equal pieces enter a shard once, with their number. Only the place of a piece without copies is used.
-    places = [F.min(name).alias(name) for name in (*ROW_KEY, "start")]
-    shards = pieces.repartition("anchor").groupBy("anchor", "bytes").agg(F.sum("copies").alias("copies"), *places)
-    lone = shards.sortWithinPartitions("anchor").mapInArrow(partial(_search, settings), f"{_PLACE}, n_windows int")
-    return lone.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "n_windows")).alias("cleared"))
+def _pieces(marked: DataFrame, settings: RepeatSettings, crowded: bool) -> DataFrame:
+    """The bytes of the suspects that are crowded, with finer anchors, or of those that are not."""
 
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.even_slices(batch["suspects"].value_lengths().to_numpy(), _PIECES_AT_A_TIME):
+                pieces = _extracted(batch[part], settings.window_bytes, crowded)
+                yield from _anchored_anew(pieces, 3 * settings.window_bytes // 4, settings) if crowded else [pieces]
 
-def _extract(settings: RepeatSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the suspects, equal ones counted before the shuffle.
+    has_any = F.array_contains("suspects.crowded", crowded)
+    return marked.where(has_any).mapInArrow(extract, _PIECE)
 
-    A crowded anchor has more different pieces than fit a shard. They are taken apart into single windows,
-    each anchored by the hash of all its bytes, which spreads them over all shards.
-    """
-    width = settings.window_bytes
-    for batch in batches:
-        data, offsets = arrays.flat_bytes(batch["doc"].field("text").fill_null(""))
-        text, buffer = arrays.owners(arrays.list_offsets(batch["suspects"])), memoryview(data)
-        start, n_windows, anchor, crowded = map(np.asarray, batch["suspects"].flatten().flatten())
-        n_parts, length = np.where(crowded, n_windows, 1), np.where(crowded, width, n_windows + width - 1)
-        for part in arrays.even_slices(n_parts * (length + 64), _SLICE_BYTES):
-            piece = part.start + arrays.owners(arrays.offsets_of(n_parts[part]))
-            starts, anchors = arrays.ranges(start[part], n_parts[part]), anchor[piece]
-            spans = zip((offsets[text[piece]] + starts).tolist(), length[piece].tolist())
-            content = b"".join([buffer[first : first + size] for first, size in spans])
-            content = arrays.binary_array(content, arrays.offsets_of(length[piece]))
-            anchors[crowded[piece]] = arrays.hashes_of(content.filter(crowded[piece])).view(np.int64)
-
-            pieces = pa.table(_placed(batch, text[piece], starts, {"anchor": anchors, "bytes": content}))
-            places = [(name, "min") for name in (*ROW_KEY, "start")]
-            counted = pieces.group_by(["anchor", "bytes"], use_threads=False).aggregate([([], "count_all"), *places])
-            yield from counted.rename_columns(["anchor", "bytes", "copies", *ROW_KEY, "start"]).to_batches()
+
+def _extracted(marked: pa.RecordBatch, width: int, crowded: bool) -> pa.RecordBatch:
+    """Equal pieces come once, with their number of `copies`. Only the place of a piece without copies is used."""
+    data, offsets = arrays.flat_bytes(marked["doc"].field("text").fill_null(""))
+    *fields, is_crowded = map(np.asarray, marked["suspects"].flatten().flatten())
+    fields.append(arrays.owners(arrays.list_offsets(marked["suspects"])))
+    start, n_windows, anchor, text = (field[is_crowded == crowded] for field in fields)
+    content = _excerpts(data, offsets[text] + start, n_windows + width - 1)
+
+    pieces = pa.table(_placed(marked, text, start, {"anchor": anchor, "bytes": content}))
+    places = [(name, "min") for name in (*ROW_KEY, "start")]
+    counted = pieces.group_by(["anchor", "bytes"], use_threads=False).aggregate([([], "count_all"), *places])
+    return counted.rename_columns(["anchor", "bytes", "copies", *ROW_KEY, "start"]).combine_chunks().to_batches()[0]
+
+
+def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    whole, joined = memoryview(data), bytearray()
+    for start, stop in zip(starts.tolist(), (starts + lengths).tolist()):
+        joined += whole[start:stop]
+    return arrays.binary_array(joined, arrays.offsets_of(lengths))
+
+
+def _anchored_anew(pieces: pa.RecordBatch, gram_bytes: int, settings: RepeatSettings) -> Iterator[pa.RecordBatch]:
+    data, offsets = arrays.flat_bytes(pieces["bytes"])
+    for found in window_choices(data, offsets, gram_bytes, settings.window_bytes):
+        content = _excerpts(data, offsets[found.text] + found.start, found.n_windows + settings.window_bytes - 1)
+        parts = {"anchor": found.hash.view(np.int64), "bytes": content, "copies": pieces["copies"].take(found.text)}
+        start = pieces["start"].to_numpy()[found.text] + found.start
+        yield _placed(pieces, found.text, start, parts).select(pieces.column_names)
+
+
+def _spread_out(pieces: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Take the pieces of anchors that are still crowded apart into single windows, each its own anchor."""
+
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, flags = batch.drop_columns("crowded"), batch["crowded"]
+            yield rows.filter(flags.is_null())
+            yield from _anchored_anew(rows.filter(flags.is_valid()), settings.window_bytes, settings)
+
+    distinct = _counted(pieces)
+    sizes = distinct.groupBy("anchor").agg((F.sum(F.length("bytes")) > settings.shard_bytes).alias("crowded"))
+    return _counted(distinct.join(sizes.where("crowded"), "anchor", "left").mapInArrow(take_apart, _PIECE))
+
+
+def _counted(pieces: DataFrame) -> DataFrame:
+    places = [F.min(name).alias(name) for name in (*ROW_KEY, "start")]
+    return pieces.groupBy("anchor", "bytes").agg(F.sum("copies").alias("copies"), *places)
+
+
+def _lone_windows(pieces: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Per document that has any, the runs of suspect windows that the suffix arrays find only once."""
+    shards = _counted(pieces.repartition("anchor")).sortWithinPartitions("anchor")
+    lone = shards.mapInArrow(partial(_search, settings), f"{_PLACE}, n_windows int")
+    return lone.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "n_windows")).alias("cleared"))
 
 
 def _search(settings: RepeatSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,11 +235,13 @@ def _search_shard(pieces: pa.RecordBatch, width: int) -> pa.RecordBatch:
     too near the end of their piece to begin a window may lie between them, and count for nothing.
     """
     data, offsets = arrays.flat_bytes(pieces["bytes"])
+    # A byte between the pieces keeps their runs of one letter from joining into a long one, which sorts slowly.
+    data, offsets = np.insert(data, offsets[1:], 0xFF), offsets + np.arange(len(offsets))
     order = suffix_array(data)
     classes = np.cumsum((permuted_common_prefixes(data, order) < width).take(order), dtype=np.int32)
 
     weights = np.outer(np.minimum(pieces["copies"].to_numpy(), 2), [1, 0]).astype(np.int8)
-    lengths = np.column_stack([np.diff(offsets) - width + 1, np.full(len(pieces), width - 1)])
+    lengths = np.column_stack([np.diff(offsets) - width, np.full(len(pieces), width)])
     occurrences = np.repeat(weights.ravel(), lengths.ravel()).take(order)
     windows = np.flatnonzero(occurrences > 0)
     opens_class = np.diff(classes.take(windows), prepend=-1, append=-1) != 0

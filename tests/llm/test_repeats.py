@@ -56,6 +56,11 @@ def test_odd_rows(odd_docs):
     assert with_repeats_removed(odd_docs).select(CLASHING).distinct().collect() == [("extra",) * len(CLASHING)]
 
 
+def test_rules_of_every_length(documents):
+    texts = [f"{n}|{'-' * n}|{n}" for n in range(190, 900)]
+    assert_equals_counting(documents(texts), texts)
+
+
 def test_no_rows(no_docs):
     assert with_repeats_removed(no_docs).collect() == []
 
