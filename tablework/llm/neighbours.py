@@ -20,6 +20,7 @@ from tablework.llm import arrays
 from tablework.llm.frames import counted_join, with_results
 from tablework.llm.kmeans_tree import KMeansTree
 from tablework.operators.ordering import top_rows_per_group
+from tablework.plans.sizing import shuffle_partitions
 from tablework.workspace import materialized
 
 _COLUMNS, _MATCHES = ["query_id", "vec_id", "score"], "query_id long, vec_id long, score double"
@@ -124,6 +125,8 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, calibrati
     settings, width = index.settings, index.tree.centres.shape[1]
     layout = _Layout(index.sizes, settings.block_rows)
     asked = usable_vectors(queries).withColumn("embedding", F.col("embedding").cast("array<double>"))
+    # A fixed number of tasks, since adaptive execution goes by bytes and a query is small but laborious.
+    asked = asked.repartition(shuffle_partitions(queries.sparkSession))
     route = partial(_route, index.tree, layout, calibration.n_leaves, k)
     visits = asked.mapInArrow(route, "vec_id long, embedding array<double>, block long, leaves array<long>")
     visits = materialized(visits, "visits")
