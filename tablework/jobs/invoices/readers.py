@@ -34,7 +34,9 @@ def invoice_named_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     TableNames(spark, names).register("shop_invoices", table)
     table.append(deliveries.all_but("initial"))
     delete_rows(table, F.col("quantity") < 0)
-    return TableNames(spark.newSession(), names).sql(_VERSIONS_SIDE_BY_SIDE)
+    report = new_folder(spark, "version-report")
+    TableNames(spark.newSession(), names).sql(_VERSIONS_SIDE_BY_SIDE).write.parquet(report)
+    return spark.read.parquet(report)
 
 
 def copy_new_lines(table: VersionedTable, run: StreamRun, run_no: int, skip_changes: bool = False) -> bool:
