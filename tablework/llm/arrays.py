@@ -1,5 +1,7 @@
 """Ragged arrays inside a task: many values in one flat buffer, with the offset at which each begins."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -124,3 +126,11 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         if last_group:
             yield rows[:last_group]
     yield from unfinished
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. An idle worker would otherwise hold on to the most that a task used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablework.functions.names import as_schema
-from tablework.llm.arrays import even_slices
+from tablework.llm.arrays import even_slices, release_memory
 from tablework.operators.joins import lookup_join
 from tablework.plans.sizing import broadcast_limit, estimated_bytes
 
@@ -82,8 +82,7 @@ def with_results(
             for part in even_slices(length(arrays[0]).fill_null(0).to_numpy() + _BYTES_PER_ROW, slice_bytes):
                 found = compute(*(array[part] for array in arrays))
                 yield pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in fields], fields=fields)
-        # An idle worker would otherwise hold on to the most that this task used.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     packed = unused_name(rows, "_results")
     computed = rows.withColumn(packed, F.arrow_udf(results, declared)(*inputs))
