@@ -1,12 +1,13 @@
 """The Spark side that the operators share: handing texts to NumPy, naming rows and checking broadcasts."""
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from typing import Iterator, Tuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -14,6 +15,7 @@ from tablework.functions.names import as_schema
 from tablework.llm.arrays import even_slices, release_memory
 from tablework.operators.joins import lookup_join
 from tablework.plans.sizing import broadcast_limit, estimated_bytes
+from tablework.session import session_settings
 
 ROW_KEY = ["id_key", "text_key"]
 
@@ -64,6 +66,15 @@ def counted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str
     return lookup_join(facts, lookup, keys, how)
 
 
+def small_batches(spark: SparkSession, n_bytes: int = 3 << 20) -> AbstractContextManager[None]:
+    """Have the jobs that run inside a `with` block hand Python about `n_bytes` at a time, and at least one row.
+
+    A batch is copied several times outside the JVM's heap. Partition sizes do not bound it, as they are measured
+    after compression, which shrinks near copies to a fraction.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": n_bytes})
+
+
 def with_results(
     rows: DataFrame, compute: Callable[..., Mapping], schema: str, *inputs: Column, slice_bytes: int = 4 << 20
 ) -> DataFrame:

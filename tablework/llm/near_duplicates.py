@@ -18,7 +18,16 @@ from xxhash import xxh3_128_digest
 
 from tablework.llm import arrays
 from tablework.llm.components import connected_components
-from tablework.llm.frames import ROW_KEY, broadcast_if_few, counted_join, row_key, spread, utf8, with_results
+from tablework.llm.frames import (
+    ROW_KEY,
+    broadcast_if_few,
+    counted_join,
+    row_key,
+    small_batches,
+    spread,
+    utf8,
+    with_results,
+)
 from tablework.llm.linking import Blocks, spanning_links
 from tablework.llm.set_sketch import SetSketch
 from tablework.llm.words import shingle_sets
@@ -128,15 +137,17 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _judged(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = spread(docs).select("doc_id", *row_key(), utf8().alias("text"))
     schema = "n_shingles long, digest binary, sketch binary"
-    rows = materialized(with_results(texts, likeness.sketches, schema, F.col("text")).drop("text"), "sketches")
+    with small_batches(docs.sparkSession):
+        rows = materialized(with_results(texts, likeness.sketches, schema, F.col("text")).drop("text"), "sketches")
 
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *ROW_KEY, "n_shingles", "sketch"))
     distinct = rows.where("n_shingles > 0").groupBy("digest").agg(first.alias("first"), F.count("*").alias("n_rows"))
     nodes = distinct.select("digest", "n_rows", "first.*", F.monotonically_increasing_id().alias("node"))
     nodes = materialized(nodes, "nodes")
 
-    neighbourhoods = connected_components(_estimated_links(nodes, likeness))
-    components = connected_components(_confirmed_links(texts, nodes, neighbourhoods, likeness))
+    with small_batches(docs.sparkSession):
+        neighbourhoods = connected_components(_estimated_links(nodes, likeness))
+        components = connected_components(_confirmed_links(texts, nodes, neighbourhoods, likeness))
     placed = nodes.join(broadcast_if_few(components), "node", "left").where("n_rows > 1 OR component IS NOT NULL")
     names = placed.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("name"))
     named = counted_join(placed, materialized(names, "names"), ["component"], "left")
