@@ -28,6 +28,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 _ENDS_NO_SPACE = np.ones(256, bool)
 _ENDS_NO_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
 _POOL_BYTES = 12 << 20
+_STRETCHES_AT_A_TIME = 1 << 14
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -56,13 +57,21 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Bytes that are not UTF-8 count as punctuation, and so survive a round trip."""
-        data, offsets = arrays.flat_bytes(texts)
-        cuts = self._safe_cuts(data, offsets)
-        stretches = arrays.binary_array(data, cuts).dictionary_encode()
+        stretches, stretch_offsets = self._stretches(texts)
         words, word_offsets = self._split(stretches.dictionary)
         words = words.dictionary_encode()
-        by_stretch = arrays.joined_lists(self._encode_words(words.dictionary), words.indices, word_offsets)
-        return arrays.joined_lists(by_stretch, stretches.indices, np.searchsorted(cuts, offsets))
+        # Merging works in NumPy and the steps around it in Arrow, and neither reuses what the other has freed.
+        arrays.release_memory()
+        by_word = self._encode_words(words.dictionary)
+        arrays.release_memory()
+        by_stretch = arrays.joined_lists(by_word, words.indices, word_offsets)
+        return arrays.joined_lists(by_stretch, stretches.indices, stretch_offsets)
+
+    def _stretches(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The stretches between safe cuts, and each text's offset into them."""
+        data, offsets = arrays.flat_bytes(texts)
+        cuts = self._safe_cuts(data, offsets)
+        return arrays.binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
     def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Offsets that no word crosses, so that the pattern runs over each distinct stretch only once."""
@@ -74,19 +83,24 @@ class Vocabulary:
         return np.flatnonzero(is_cut)
 
     def _split(self, stretches: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        matches, words, counts = regex.compile(self.pattern).findall, [], []
-        for stretch in stretches.to_numpy(zero_copy_only=False):
-            found = matches(stretch.decode("utf-8", "surrogateescape"))
-            counts.append(len(found))
-            words += [word.encode("utf-8", "surrogateescape") for word in found]
-        return pa.array(words, pa.binary()), arrays.offsets_of(counts)
+        """The words and each stretch's offset into them. Only one block of words is held as Python objects."""
+        matches, blocks, counts = regex.compile(self.pattern).findall, [], []
+        for first in range(0, len(stretches), _STRETCHES_AT_A_TIME):
+            words = []
+            for stretch in stretches.slice(first, _STRETCHES_AT_A_TIME).to_numpy(zero_copy_only=False):
+                found = matches(stretch.decode("utf-8", "surrogateescape"))
+                counts.append(len(found))
+                words += [word.encode("utf-8", "surrogateescape") for word in found]
+            blocks.append(pa.array(words, pa.binary()))
+        return pa.chunked_array(blocks, pa.binary()).combine_chunks(), arrays.offsets_of(counts)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word that is a token stands for itself; any other begins as its bytes."""
         data, offsets = arrays.flat_bytes(words)
         whole = pc.index_in(words, self.tokens).fill_null(-1).to_numpy()
         lengths = np.where(whole >= 0, 1, np.diff(offsets))
-        ids, offsets = self.byte_ids[data[arrays.ranges(offsets[:-1], lengths)]], arrays.offsets_of(lengths)
+        data = data[arrays.covered(offsets[:-1], offsets[:-1] + lengths, len(data))]
+        ids, offsets = self.byte_ids[data], arrays.offsets_of(lengths)
         ids[offsets[:-1][whole >= 0]] = whole[whole >= 0]
         return arrays.list_array(*replay(self.merges, ids, offsets))
 

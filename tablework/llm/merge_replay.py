@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tablework.llm.arrays import offsets_of, owners, run_offsets, sorted_distinct
+from tablework.llm.arrays import owners, run_offsets, sorted_distinct
 
 _NONE = -1
+_LOOK_UPS_AT_A_TIME = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -56,10 +57,13 @@ def _last_pair(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes] | None:
 
 
 class _PairIndex:
-    """The positions of each pair, under the rank of its merge. Positions that have gone stale stay until then."""
+    """The positions of each pair, under the rank of its merge. Positions that have gone stale stay until then.
+
+    Most additions bring a pair only one or two positions, so these are packed into one buffer, four bytes each.
+    """
 
     def __init__(self):
-        self._positions: dict[int, list[np.ndarray]] = {}
+        self._positions: dict[int, bytearray] = {}
         self._ranks: list[int] = []
 
     def __bool__(self) -> bool:
@@ -68,16 +72,17 @@ class _PairIndex:
     def add(self, ranks: np.ndarray, positions: np.ndarray) -> None:
         entries = (ranks.astype(np.int64) << 32 | positions).compress(ranks != _NONE)
         entries.sort()
-        ranks, positions = entries >> 32, entries & 0xFFFFFFFF
+        ranks, packed = entries >> 32, entries.astype(np.uint32).tobytes()
         cuts = run_offsets(ranks).tolist()
         for rank, start, stop in zip(ranks[cuts[:-1]].tolist(), cuts, cuts[1:]):
             if rank not in self._positions:
                 heapq.heappush(self._ranks, rank)
-            self._positions.setdefault(rank, []).append(positions[start:stop])
+                self._positions[rank] = bytearray()
+            self._positions[rank] += packed[4 * start : 4 * stop]
 
     def pop_lowest(self) -> tuple[int, np.ndarray]:
         rank = heapq.heappop(self._ranks)
-        return rank, np.concatenate(self._positions.pop(rank))
+        return rank, np.frombuffer(self._positions.pop(rank), np.uint32).astype(np.int64)
 
 
 def replay(merges: Merges, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +97,8 @@ def replay(merges: Merges, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.nda
         due[positions] = ranks = merges.rank_of(ids.take(positions), ids.take(following.take(positions)))
         index.add(ranks, positions)
 
-    look_up(np.arange(edge))
+    for start in range(0, edge, _LOOK_UPS_AT_A_TIME):
+        look_up(np.arange(start, min(start + _LOOK_UPS_AT_A_TIME, edge)))
     while index:
         rank, left = index.pop_lowest()
         left = sorted_distinct(left.compress(due.take(left) == rank))
@@ -111,8 +117,8 @@ def replay(merges: Merges, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.nda
         preceding[after] = left
         look_up(np.concatenate([left, preceding.take(left)]))
 
-    remains = ids != _NONE
-    return ids[remains], offsets_of(remains)[offsets]
+    remaining = np.flatnonzero(ids != _NONE)
+    return ids[remaining], remaining.searchsorted(offsets)
 
 
 def _without_overlaps(left: np.ndarray, following: np.ndarray) -> np.ndarray:

@@ -46,6 +46,12 @@ def test_rows_of_equal_tokens_merge_from_the_left(vocabulary, expected_ids):
     assert vocabulary.encode(binary(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_a_pool_with_several_blocks_of_distinct_words(vocabulary, expected_ids):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("aaeeinnorsttlé0,  ", k=20_000)) for _ in range(50)]
+    assert vocabulary.encode(binary(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_and_another_pattern(seed):
     draw = random.Random(seed)
