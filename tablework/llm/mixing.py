@@ -5,25 +5,32 @@ with weight `w` is released at slot `floor(j / w)` and is due before slot `ceil(
 the released block with the earliest deadline. That meets all deadlines, so after any number `t` of slots a source
 has had less than one block more or fewer than `w * t`.
 
-Weights are whole numbers of slots per period, after which the schedule repeats. One period is worked out, and
-every block finds its slot by arithmetic. All of it runs in Spark SQL, with no Python on the executors.
+Sources and blocks stay in DataFrames, however many there are, and the schedule costs a few narrow rows per block.
+All of it runs in Spark SQL, with no Python on the executors.
 """
 
 import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tablework.functions.names import as_schema, column
+from tablework.llm.deadlines import earliest_deadline_first
+from tablework.operators.joins import lookup_join
+from tablework.operators.ordering import with_running_total
 from tablework.plans.sizing import shuffle_partitions
 from tablework.workspace import materialized
 
 _BUCKETS_PER_TASK = 16
+_BLOCKS_PER_ARRAY = 1024
+# The decimal digits that a double holds for certain.
+_DIGITS = 15
 
 
 @dataclass(frozen=True)
@@ -31,9 +38,7 @@ class Mixture:
     """What to mix, and how finely.
 
     `weights` gives the sources' targets in any unit; a source that it leaves out or sets to 0 gets no slots, and
-    one without documents is ignored. Without `weights`, a source's target is its size to the power of `exponent`,
-    and the sources beyond the `most_streams` largest share one stream with the sum of their targets. Targets are
-    rounded to whole slots of a `period`, at least one each.
+    one without documents is ignored. Without `weights`, a source's target is its size to the power of `exponent`.
 
     The mixture ends once the sources that have run out hold more than `shortfall` of the weight: with 0 it ends
     with the first of them, and with 1 it takes every document.
@@ -43,62 +48,48 @@ class Mixture:
     exponent: float = 0.5
     block_size: int = 8192
     shortfall: float = 0.25
-    period: int = 3600
-    most_streams: int = 255
     seed: int = 0
 
     def __post_init__(self):
         if not all(0 <= weight < math.inf for weight in (self.weights or {}).values()):
             raise ValueError(f"weights must be finite and not negative, got {dict(self.weights)}")
-        if self.block_size < 1 or self.period < (self.most_streams + 1 if self.weights is None else len(self.weights)):
-            raise ValueError("blocks must not be empty, and a period needs a slot for every stream")
-
-
-class _Stream(NamedTuple):
-    source: str | None
-    size: int
-    target: float
-    is_pool: bool = False
+        if self.block_size < 1:
+            raise ValueError("blocks must not be empty")
 
 
 def with_schedule(docs: DataFrame, mixture: Mixture = Mixture(), size: Column | None = None) -> DataFrame:
     """Add each document's place in the mixture, which is read in the order of `slot` and then `offset`.
 
     `size` measures a document, by default in characters; it counts as 1 if it is less or null. `offset` is the
-    size of the stream's earlier documents, and `block` the block in which the document begins, with its `release`,
+    size of the source's earlier documents, and `block` the block in which the document begins, with its `release`,
     `deadline` and `slot`. A long document also uses up the slots of the blocks that it runs on into. `weight` is
-    the stream's share of the slots. `on_target` says that no source has run out yet; later on such a source's
+    the source's share of the slots. `on_target` says that no source has run out yet; later on such a source's
     slots stay empty, so the others keep their ratios. `selected` says that the mixture has not ended.
 
     Every row is returned once. A null source is a source of its own, repeated rows take consecutive places, and
     the rows of a source without weight have nulls and are not selected.
     """
-    spark = docs.sparkSession
     rows = docs.select(
         *_renumbered(docs),
-        F.col("source").cast("string"),
+        _stream(),
         F.greatest((F.length("text") if size is None else size).cast("long"), F.lit(1)).alias("size"),
         F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", "text"), 1).alias("draw"),
     )
     streams = _streams(rows, mixture)
-    shares = _whole_shares([stream.target for stream in streams], mixture.period)
-    timetable = materialized(earliest_deadline_first(spark, shares), "timetable")
-
-    lacking = [(i, shares[i], -(-stream.size // mixture.block_size)) for i, stream in enumerate(streams)]
-    lacking = _with_slots(_constants(spark, lacking, "stream int, share long, block long"), timetable, mixture)
-    run_out = sorted(lacking.select("slot", "share").collect())
+    total = _total_share(streams)
+    timetable = materialized(_timetable(streams, total), "timetable")
+    first_gap, end = _ends(timetable, math.floor(Fraction(str(min(mixture.shortfall, 1))) * total))
 
-    blocks = _with_offsets(rows, streams, shares).withColumn("block", F.expr(f"offset DIV {mixture.block_size}"))
-    timed, slot = _with_slots(blocks, timetable, mixture), F.col("slot")
+    blocks = _with_offsets(rows, streams).withColumn("block", F.expr(f"offset DIV {mixture.block_size}"))
+    timed = lookup_join(blocks, timetable.select("stream", "block", "slot"), ["stream", "block"], "left")
     added = {
-        "weight": F.col("share") / mixture.period,
+        "weight": F.col("share").cast("double") / float(total),
         "offset": F.col("offset"),
         "block": F.col("block"),
-        "release": F.expr(f"block * {mixture.period} DIV share"),
-        "deadline": F.expr(f"((block + 1) * {mixture.period} + share - 1) DIV share"),
-        "slot": slot,
-        "on_target": (slot < _end(run_out, 0)).eqNullSafe(True),
-        "selected": (slot < _end(run_out, mixture.shortfall * mixture.period)).eqNullSafe(True),
+        **_window(total),
+        "slot": F.col("slot"),
+        "on_target": (F.col("slot") < F.lit(first_gap)).eqNullSafe(True),
+        "selected": F.col("slot").isNotNull() if end is None else (F.col("slot") < end).eqNullSafe(True),
     }
     carried = [F.col(f"_{i}").alias(name) for i, name in enumerate(docs.columns) if name.lower() not in added]
     return timed.select(*carried, *(value.alias(name) for name, value in added.items()))
@@ -117,35 +108,9 @@ def _renumbered(docs: DataFrame) -> list[Column]:
     return [column(name).alias(f"_{i}") for i, name in enumerate(docs.columns)]
 
 
-def earliest_deadline_first(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """The `slot_in_period` of each `stream` and `turn`, given each one's turns. Ties go to the earlier stream."""
-    period, share_of = sum(shares), F.lit(shares).cast("array<int>")
-
-    def fill(state: Column, slot: Column) -> Column:
-        def bid(served: Column, stream: Column) -> Column:
-            release, deadline = served * period / share_of[stream], (served + 1) * period / share_of[stream]
-            return F.when(F.floor(release) <= slot, F.struct(F.ceil(deadline), stream.alias("stream")))
-
-        def serve(winner: Column) -> Column:
-            served = F.transform(state["served"], lambda count, stream: count + (stream == winner).cast("long"))
-            return F.struct(served.alias("served"), F.array_append(state["winners"], winner).alias("winners"))
-
-        # An array of one element names the winner, so that it is worked out only once.
-        return F.transform(F.array(F.array_min(F.transform(state["served"], bid))["stream"]), serve)[0]
-
-    start = F.struct(F.array_repeat(F.lit(0), len(shares)), F.array())
-    start = start.cast("struct<served: array<long>, winners: array<int>>")
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    winners = F.posexplode_outer(F.aggregate(slots, start, fill)["winners"]).alias("slot_in_period", "stream")
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("slot_in_period")) - 1
-    return spark.range(1, numPartitions=1).select(winners).withColumn("turn", turn)
-
-
-def _with_slots(blocks: DataFrame, timetable: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add the `slot` of each `block` of a `stream`. The timetable has a row per slot of one period."""
-    turns = blocks.withColumn("turn", F.col("block") % F.col("share"))
-    timed = turns.join(F.broadcast(timetable), ["stream", "turn"], "left")
-    return timed.withColumn("slot", F.expr(f"block DIV share * {mixture.period} + slot_in_period"))
+def _stream() -> Column:
+    """The source as a key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("stream")
 
 
 def _constants(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -155,64 +120,85 @@ def _constants(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(records, ArrayType(declared))))
 
 
-def _streams(rows: DataFrame, mixture: Mixture) -> list[_Stream]:
-    """The streams, largest first. There are no more than the weights given, or than `most_streams` and a pool."""
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("size"))
-    if mixture.weights is not None:
+def _streams(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    """A row per source: its `stream`, `size`, `n_blocks`, `n_buckets` and `share`, which is null without a weight.
+
+    Shares are the targets with the decimal point moved so that the largest has 15 digits. As whole numbers they
+    add up and divide exactly, in whatever order the tasks finish.
+    """
+    spark, sizes = rows.sparkSession, rows.groupBy("stream").agg(F.sum("size").alias("size"))
+    if mixture.weights is None:
+        sizes = sizes.withColumn("target", F.pow("size", mixture.exponent))
+    else:
         weights = [(source, float(weight)) for source, weight in mixture.weights.items() if weight]
-        listed = _constants(rows.sparkSession, weights, "listed string, target double")
-        sizes = sizes.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("listed"))).drop("listed")
-        return [_Stream(*row) for row in sizes.orderBy(F.desc("size"), "source").take(len(weights))]
+        listed = _constants(spark, weights, "source string, target double").select(_stream(), "target")
+        sizes = sizes.join(F.broadcast(listed), "stream", "left")
+    sizes = materialized(sizes, "sources")
+    size, largest = (value or 1 for value in sizes.agg(F.sum("size"), F.max("target")).first())
+    share = (F.col("target") * 10.0 ** (_DIGITS - 1 - math.floor(math.log10(largest)))).cast("decimal(38, 0)")
+    return sizes.select(
+        "stream",
+        "size",
+        F.expr(f"(size - 1) DIV {mixture.block_size} + 1").alias("n_blocks"),
+        F.ceil(_BUCKETS_PER_TASK * shuffle_partitions(spark) * (F.col("size") / size)).alias("n_buckets"),
+        F.when(share.isNotNull(), F.greatest(share, F.lit(1))).alias("share"),
+    )
 
-    sizes = materialized(sizes.withColumn("target", F.pow("size", mixture.exponent)), "sources")
-    streams = [_Stream(*row) for row in sizes.orderBy(F.desc("size"), "source").take(mixture.most_streams)]
-    if len(streams) == mixture.most_streams:
-        is_listed = F.exists(F.lit([s.source for s in streams]), lambda name: name.eqNullSafe(F.col("source")))
-        size, target = sizes.where(~is_listed).agg(F.sum("size"), F.sum("target")).first()
-        streams += [_Stream(None, size, target, is_pool=True)] if size else []
-    return streams
 
+def _total_share(streams: DataFrame) -> int:
+    longest = F.max((F.col("n_blocks") + 1) / F.col("share").cast("double"))
+    total, length = streams.agg(F.sum("share"), longest).first()
+    if total and int(total) * length > 2**62:
+        raise ValueError("the weights are so far apart that the slots cannot be numbered in 64 bits")
+    return int(total or 1)
 
-def _whole_shares(targets: list[float], period: int) -> list[int]:
-    """Slots per period in proportion to the targets, at least one each."""
-    exact = [period * target / sum(targets) for target in targets]
-    shares = [max(1, round(share)) for share in exact]
-    while shares and (missing := period - sum(shares)):
-        step = 1 if missing > 0 else -1
-        changeable = [i for i, share in enumerate(shares) if share + step > 0]
-        shares[max(changeable, key=lambda i: step * (exact[i] - shares[i]))] += step
-    return shares
+
+def _window(total: int) -> dict[str, Column]:
+    """The `release` and `deadline` of a `block` of a stream with a `share` of the total."""
+    return {
+        "release": F.expr(f"block * {total}BD DIV share"),
+        "deadline": F.expr(f"((block + 1) * {total}BD + share - 1) DIV share"),
+    }
+
+
+def _timetable(streams: DataFrame, total: int) -> DataFrame:
+    """The `slot` of each `block` of a `stream`. Ties go to the larger stream.
+
+    A stream runs out at the slot of the block after its last. That block is listed too, with the share `lacking`.
+    """
+    # Two steps keep the arrays short, and spread the blocks of a large stream over the tasks.
+    firsts = F.explode(F.sequence(F.lit(0), "n_blocks", F.lit(_BLOCKS_PER_ARRAY))).alias("first")
+    numbers = F.explode(F.sequence("first", F.least(F.col("first") + _BLOCKS_PER_ARRAY - 1, "n_blocks")))
+    runs = streams.where("share IS NOT NULL").select("*", firsts)
+    runs = runs.repartition(shuffle_partitions(streams.sparkSession), "stream", "first")
+    lacking = F.when(F.col("block") == F.col("n_blocks"), F.col("share"))
+    blocks = runs.withColumn("block", numbers).withColumns({**_window(total), "lacking": lacking})
+    blocks = blocks.select("stream", "size", "block", "release", "deadline", "lacking")
+    timed = earliest_deadline_first(blocks, [F.desc("size"), F.col("stream")])
+    return timed.select("stream", "block", "slot", "lacking")
 
 
-def _with_offsets(rows: DataFrame, streams: list[_Stream], shares: list[int]) -> DataFrame:
-    """Add the `stream`, its `share` and the running `offset` within it.
+def _with_offsets(rows: DataFrame, streams: DataFrame) -> DataFrame:
+    """Add the stream's `share` and the running `offset` within it, which is null where the share is.
 
     The range of draws is cut into buckets, the more the larger the stream, which are summed up independently.
-    So a source with most of the rows is spread over most of the tasks. The buckets' starts are broadcast:
-    there are at most 16 per shuffle partition and one more per stream.
+    So a source with most of the rows is spread over most of the tasks. There are at most 16 buckets per shuffle
+    partition and one more per stream.
     """
-    spark = rows.sparkSession
-    n_buckets, total = _BUCKETS_PER_TASK * shuffle_partitions(spark), sum(stream.size for stream in streams)
-    plans = [(i, shares[i], math.ceil(n_buckets * stream.size / total)) for i, stream in enumerate(streams)]
-    listed = [(stream.source, *plan) for stream, plan in zip(streams, plans) if not stream.is_pool]
-    listed = _constants(spark, listed, "listed string, stream int, share long, n_buckets int")
-    others = dict(zip(listed.columns[1:], plans[-1])) if streams and streams[-1].is_pool else {"n_buckets": n_buckets}
-    placed = rows.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("listed")), "left").fillna(others)
+    placed = lookup_join(rows, streams.select("stream", "share", "n_buckets"), ["stream"], "left")
     placed = placed.withColumn("bucket", F.floor(F.col("draw") / 2.0**63 * F.col("n_buckets")))
 
-    buckets = placed.groupBy("stream", "bucket").agg(F.sum("size").alias("size"))
+    buckets = placed.where("share IS NOT NULL").groupBy("stream", "bucket").agg(F.sum("size").alias("size"))
     before = F.sum("size").over(Window.partitionBy("stream").orderBy("bucket")) - F.col("size")
     starts = materialized(buckets.select("stream", "bucket", before.alias("start")), "buckets")
     within = Window.partitionBy("stream", "bucket").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    started = placed.join(F.broadcast(starts), ["stream", "bucket"], "left")
+    started = lookup_join(placed, starts, ["stream", "bucket"], "left")
     return started.withColumn("offset", F.col("start") + F.sum("size").over(within) - F.col("size"))
 
 
-def _end(run_out: list[tuple[int, int]], tolerated: float) -> float:
-    """The first slot at which the streams that have run out hold more than so many slots of a period."""
-    lacking = 0
-    for slot, share in run_out:
-        lacking += share
-        if lacking > tolerated:
-            return slot
-    return math.inf
+def _ends(timetable: DataFrame, tolerated: int) -> tuple[int | None, int | None]:
+    """The first slot at which a stream has run out, and the first at which more than a `tolerated` share has."""
+    run_out = timetable.where("lacking IS NOT NULL").select("slot", "lacking")
+    summed = with_running_total(run_out, [F.col("slot")], F.col("lacking"))
+    is_over = F.col("preceding") + F.col("lacking") > F.lit(Decimal(tolerated))
+    return summed.agg(F.min("slot"), F.min(F.when(is_over, F.col("slot")))).first()

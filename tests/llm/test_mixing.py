@@ -1,14 +1,16 @@
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablework.llm.mixing import Mixture, earliest_deadline_first, mixed, with_schedule
+from tablework.llm.mixing import Mixture, mixed, with_schedule
 from tablework.llm.queries import source_mixture
 from tablework.session import session_settings
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import odd_documents, stored_rows
+from tests.llm.test_deadlines import slot_by_slot
 
 WEIGHTS = {"web": 0.5, "books": 0.3, "code": 0.15, None: 0.05}
 
@@ -31,15 +33,17 @@ def assert_within_one(sequence: list, weights: dict) -> None:
 
 
 @pytest.mark.parametrize("shares", [[1], [3, 2, 2], [50, *[1] * 13], [17, 11, 7, 5, 3, 1]])
-def test_a_period_keeps_every_stream_within_one_slot(spark, shares):
-    slots, winners, _ = zip(*sorted(earliest_deadline_first(spark, shares).collect()))
+def test_a_period_keeps_every_stream_within_one_slot(sourced, shares):
+    weights = {str(n): share for n, share in enumerate(shares)}
+    rows = with_schedule(sourced(weights), Mixture(weights, block_size=1)).collect()
+    slots, winners = zip(*sorted((row.slot, int(row.source)) for row in rows))
     assert slots == tuple(range(sum(shares)))
     assert_within_one(winners, dict(enumerate(shares)))
 
 
 def test_documents_follow_the_weights_until_a_source_runs_out(sourced):
     docs = sourced({"web": 900, "books": 90, "code": 100, None: 40, "unwanted": 5})
-    mixture = Mixture({**WEIGHTS, "absent": 9}, block_size=1, shortfall=0, period=40)
+    mixture = Mixture({**WEIGHTS, "absent": 9}, block_size=1, shortfall=0)
     sequence = [row.source for row in mixed(docs, mixture).collect()]
     assert_within_one(sequence, WEIGHTS)
     assert sequence.count("books") == 90 and 300 <= len(sequence) <= 303
@@ -51,15 +55,31 @@ def test_a_tiny_source_does_not_end_the_mixture(sourced):
     assert counts == {"a": pytest.approx(300, abs=3), "b": 100, "c": 1}
 
 
-def test_sources_beyond_the_limit_share_a_stream_and_lose_nothing(sourced):
+def test_small_sources_have_their_own_weights_and_lose_nothing(sourced):
     docs = sourced({"large": 100, None: 25, **{f"small{n}": 1 for n in range(15)}})
-    rows = with_schedule(docs, Mixture(block_size=1, most_streams=2, period=30, shortfall=1)).collect()
+    rows = with_schedule(docs, Mixture(block_size=1, shortfall=1)).collect()
     assert len({row.slot for row in rows if row.selected}) == 140
-    assert {(row.source or "")[:5]: row.weight * 30 for row in rows} == {"large": 10, "": 5, "small": 15}
+    assert {((row.source or "")[:5], row.weight * 30) for row in rows} == {("large", 10), ("", 5), ("small", 1)}
+
+
+def test_hundreds_of_unequal_sources_each_keep_their_target_and_count_for_the_end(sourced, cluster_like):
+    roots = {f"site{n}": 1 + n % 5 for n in range(600)}
+    docs, total = sourced({source: root**2 for source, root in roots.items()}), sum(roots.values())
+    rows = with_schedule(docs, Mixture(block_size=1)).collect()
+    assert all(row.weight == pytest.approx(roots[row.source] / total) for row in rows)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+    blocks = [(source, root, j) for source, root in roots.items() for j in range(root**2 + 1)]
+    jobs = [(j * total // root, -(-(j + 1) * total // root), -root, source, j) for source, root, j in blocks]
+    slots = {job[3:]: slot for job, slot in slot_by_slot(jobs).items()}
+    assert len(rows) == len(slots) - len(roots) and all(row.slot == slots[row.source, row.block] for row in rows)
+    gaps, lacking = zip(*sorted((slots[source, root**2], root) for source, root in roots.items()))
+    end = next(slot for slot, lost in zip(gaps, accumulate(lacking)) if lost > total / 4)
+    assert all((row.on_target, row.selected) == (row.slot < gaps[0], row.slot < end) for row in rows)
 
 
 def test_the_order_does_not_depend_on_the_partitions(spark, sourced):
-    docs, mixture = sourced({"web": 400, "books": 150}), Mixture(block_size=7, period=300)
+    docs, mixture = sourced({"web": 400, "books": 150}), Mixture(block_size=7)
     expected = with_schedule(docs, mixture).collect()
     with session_settings(spark, {"spark.sql.shuffle.partitions": 3}):
         assert_same_rows(with_schedule(docs.repartition(5), mixture), expected)
@@ -85,6 +105,6 @@ def test_the_query_places_every_character_on_time_without_python(spark, data_dir
         assert row.release <= row.slot < row.deadline and abs(row.block + 1 - (row.slot + 1) * row.weight) < 1
         sizes[row.source] += row.n_chars
     total = sum(size**0.5 for size in sizes.values())
-    assert all(row.weight == pytest.approx(sizes[row.source] ** 0.5 / total, abs=1 / Mixture.period) for row in rows)
+    assert all(row.weight == pytest.approx(sizes[row.source] ** 0.5 / total, abs=1e-12) for row in rows)
     assert len({row.slot for row in rows}) == len({(row.source, row.block) for row in rows})
     assert not any(word in result._jdf.queryExecution().toString() for word in ("Python", "Arrow", "Pandas"))
