@@ -78,6 +78,15 @@ def test_hundreds_of_unequal_sources_each_keep_their_target_and_count_for_the_en
     assert all((row.on_target, row.selected) == (row.slot < gaps[0], row.slot < end) for row in rows)
 
 
+def test_sources_do_not_drift_from_uneven_or_tiny_targets(sourced):
+    weights = {"web": 0.70013, "books": 0.29982, "rare": 0.00005}
+    docs = sourced({"web": 28_100, "books": 12_100, "rare": 12})
+    rows = with_schedule(docs, Mixture(weights, block_size=1)).where("on_target").orderBy("slot").collect()
+    assert_within_one([row.source for row in rows], weights)
+    assert len(rows) > 40_000 and [row.slot for row in rows] == list(range(len(rows)))
+    assert {row.source: row.weight for row in rows} == pytest.approx(weights, rel=1e-12)
+
+
 def test_the_order_does_not_depend_on_the_partitions(spark, sourced):
     docs, mixture = sourced({"web": 400, "books": 150}), Mixture(block_size=7)
     expected = with_schedule(docs, mixture).collect()
