@@ -2,12 +2,13 @@
 
 One head looks back over a window, with a learned bias per distance in place of position embeddings. Its output
 is added to the token's own embedding and predicts the next symbol in two steps: a class, then a member of it.
+For a rarer symbol that member is a group, and a third step picks the symbol's own leaf in it.
 Every softmax uses powers of two, which NumPy computes several times as fast as those of e.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,22 +20,36 @@ PADDING = -1
 # Exponents stay within these bounds, so that single precision holds every softmax without a search for its maximum.
 _MOST_AFFINITY, _MOST_LOGIT = 30.0, 120.0
 _LN_2 = math.log(2)
-_BLOCK_TARGETS = 960
+_BLOCK_TARGETS, _BLOCK_WEIGHTS = 960, 1 << 15
 
 
 @dataclass(frozen=True)
 class Shape:
     """A window predicts `stride` symbols and begins `overlap` earlier, which gives the first of them a context.
-    There are `n_classes` classes of as many symbols each, with embeddings of an even `width`."""
+    There are `n_classes` classes of as many members each. The last eighth of the members are groups of `n_leaves`
+    symbols, and the others single symbols. Every symbol has its own embedding of an even `width`."""
 
     width: int = 16
     overlap: int = 8
     stride: int = 24
     n_classes: int = 32
+    n_leaves: int = 1
+
+    @property
+    def n_groups(self) -> int:
+        return max(1, self.n_classes**2 // 8)
+
+    @property
+    def n_single(self) -> int:
+        return self.n_classes**2 - self.n_groups
 
     @property
     def n_symbols(self) -> int:
-        return self.n_classes**2
+        return self.n_single + self.n_groups * self.n_leaves
+
+    def holding(self, n_symbols: int) -> "Shape":
+        """This shape with enough leaves for so many symbols. Those after the single ones go to the groups in turn."""
+        return replace(self, n_leaves=max(1, math.ceil((n_symbols - self.n_single) / self.n_groups)))
 
     def windows(self, symbols: np.ndarray, offsets: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
         """Overlapping windows in which every symbol of each text, and the `boundary` after it, is a target once.
@@ -45,7 +60,7 @@ class Shape:
         lengths, lead = np.diff(offsets), self.overlap + 1
         n_windows = lengths // self.stride + 1
         parts = np.column_stack(np.broadcast_arrays(lead, lengths, 1, n_windows * self.stride - lengths - 1)).ravel()
-        laid_out = np.repeat(np.tile(np.int16([boundary, 0, boundary, PADDING]), len(lengths)), parts)
+        laid_out = np.repeat(np.tile(np.int32([boundary, 0, boundary, PADDING]), len(lengths)), parts)
         laid_out[np.repeat(np.tile([False, True, False, False], len(lengths)), parts)] = symbols
         first_window = arrays.offsets_of(n_windows)
         starts = np.arange(first_window[-1]) * self.stride + arrays.owners(first_window) * lead
@@ -58,10 +73,11 @@ class Network:
     def __init__(self, shape: Shape, weights: np.ndarray | None = None):
         width, n_classes, span = shape.width, shape.n_classes, shape.overlap + shape.stride
         layout = [(shape.n_symbols, width), (width, width), (width, width), (span,), (1 + n_classes, n_classes, width)]
+        layout.append((shape.n_groups, width, shape.n_leaves))
         ends = np.cumsum([math.prod(size) for size in layout])
         self.shape, self.weights = shape, np.zeros(ends[-1], np.float32) if weights is None else weights
         views = [part.reshape(size) for part, size in zip(np.split(self.weights, ends), layout)]
-        self.embedding, self.query, self.value, self.distance_bias, self.output = views
+        self.embedding, self.query, self.value, self.distance_bias, self.output, self.leaves = views
         self.distances = np.arange(shape.overlap, span)[:, None] - np.arange(span)
 
     @classmethod
@@ -72,14 +88,19 @@ class Network:
         network.embedding[:] = random.normal(0, 0.3, network.embedding.shape)
         network.value[:] = random.normal(0, shape.width**-0.5, network.value.shape)
         network.distance_bias[:] = -2 * np.log2(1 + np.abs(np.arange(len(network.distance_bias)) - 1))
-        by_class = symbol_counts.reshape(shape.n_classes, -1)
+        # Rare symbols get too few steps to unlearn a random start.
+        network.embedding[shape.n_classes**2 :] = 0
+        by_group = symbol_counts[shape.n_single :].reshape(shape.n_leaves, -1).T
+        network.leaves[:, 0] = np.log2(by_group / np.sqrt(by_group.max(axis=1) * by_group.min(axis=1))[:, None])
+        by_class = np.append(symbol_counts[: shape.n_single], by_group.sum(axis=1)).reshape(shape.n_classes, -1)
         log_counts = np.log2(np.vstack([by_class.sum(axis=1), by_class]))
         network.output[:, :, 0] = log_counts - log_counts.mean(axis=1, keepdims=True)
         network.keep_in_bounds()
         return network
 
     def keep_in_bounds(self) -> None:
-        np.clip(self.output, -_MOST_LOGIT / self.shape.width, _MOST_LOGIT / self.shape.width, out=self.output)
+        for weights in (self.output, self.leaves):
+            np.clip(weights, -_MOST_LOGIT / self.shape.width, _MOST_LOGIT / self.shape.width, out=weights)
         np.clip(self.distance_bias, -_MOST_AFFINITY, _MOST_AFFINITY, out=self.distance_bias)
 
 
@@ -119,12 +140,15 @@ class Pass:
 
     def _sort(self, hidden: np.ndarray, targets: np.ndarray) -> None:
         """Order the targets by class, so that a run of one class gets the logits of both steps from one product."""
-        output, n_classes = self.network.output, self.network.shape.n_classes
-        classes = (targets // n_classes).astype(np.int8)
-        self.order = classes.argsort(kind="stable")[np.count_nonzero(targets == PADDING) :]
-        self.hidden, self.classes = hidden.take(self.order, axis=0), classes.take(self.order).astype(np.int16)
+        output, shape = self.network.output, self.network.shape
+        leaves, groups = np.divmod(targets - shape.n_single, shape.n_groups)
+        members = np.where(leaves < 0, targets, shape.n_single + groups).astype(np.int16)
+        self.order = members.argsort(kind="stable")[np.count_nonzero(targets == PADDING) :]
+        self.hidden, members = hidden.take(self.order, axis=0), members.take(self.order)
         self.hidden[:, 0] = 1  # carries the biases
-        self.columns = np.stack([self.classes, targets.take(self.order) - (self.classes - 1) * n_classes])
+        self.classes, self.groups = members // shape.n_classes, members - shape.n_single
+        self.columns = np.stack([self.classes, members - (self.classes - 1) * shape.n_classes])
+        self.leaf_columns = leaves.take(self.order)
         self.both_steps = np.concatenate(np.broadcast_arrays(output[:1], output[1:]), axis=1)
 
     def _softmaxes(self) -> Iterator[_Softmaxes]:
@@ -133,20 +157,35 @@ class Pass:
         buffer = np.empty((_BLOCK_TARGETS, 2 * n_classes), np.float32)
         row_starts = np.arange(0, buffer.size, 2 * n_classes)
         for block in (slice(first, first + _BLOCK_TARGETS) for first in range(0, len(self.order), _BLOCK_TARGETS)):
-            hidden, classes = self.hidden[block], self.classes[block]
-            cuts = [0, *((classes[1:] != classes[:-1]).nonzero()[0] + 1).tolist(), len(classes)]
-            runs, odds = [(classes[start], slice(start, stop)) for start, stop in pairwise(cuts)], buffer[: len(hidden)]
+            hidden, runs = self.hidden[block], _runs(self.classes[block])
+            odds = buffer[: len(hidden)]
             for number, run in runs:
                 np.dot(hidden[run], weights[number], odds[run])
             totals = _row_sums(np.exp2(odds, out=odds).reshape(-1, n_classes))
             yield _Softmaxes(block, runs, odds, totals, self.columns[:, block] + row_starts[: len(odds)])
 
+    def _leaf_softmaxes(self) -> Iterator[_Softmaxes]:
+        """The third step in the same way, with runs of one group. The targets that take it are sorted last."""
+        leaves = self.network.leaves
+        buffer = np.empty((_BLOCK_TARGETS, leaves.shape[2]), np.float32)
+        row_starts = np.arange(0, buffer.size, leaves.shape[2])
+        for first in range(self.groups.searchsorted(0), len(self.order), _BLOCK_TARGETS):
+            block = slice(first, first + _BLOCK_TARGETS)
+            hidden, runs = self.hidden[block], _runs(self.groups[block])
+            odds = buffer[: len(hidden)]
+            for number, run in runs:
+                np.dot(hidden[run], leaves[number], odds[run])
+            totals = _row_sums(np.exp2(odds, out=odds))
+            yield _Softmaxes(block, runs, odds, totals, self.leaf_columns[block] + row_starts[: len(odds)])
+
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability, by window; zero for padding."""
         found = np.zeros(self.scale.size, np.float32)
         for block, _, odds, totals, chosen in self._softmaxes():
             of_class, of_member = np.log(odds.take(chosen)) - np.log(totals).reshape(-1, 2).T
             found[self.order[block]] = of_class + of_member
+        for block, _, odds, totals, chosen in self._leaf_softmaxes():
+            found[self.order[block]] += np.log(odds.take(chosen)) - np.log(totals).ravel()
         return found.reshape(len(self.scale), -1)
 
     def gradient(self) -> np.ndarray:
@@ -189,13 +228,26 @@ class Pass:
             for number, run in runs:
                 np.dot(errors[run], self.both_steps[number], d_inputs[run])
                 d_weights[number] += np.dot(errors[run].T, inputs[run])
-            d_inputs *= 1 - inputs * inputs
+        for block, runs, errors, totals, chosen in self._leaf_softmaxes():
+            errors *= _LN_2 / totals
+            errors.reshape(-1)[chosen] -= _LN_2
+            inputs, d_inputs = hidden[block], np.empty_like(hidden[block])
+            for number, run in runs:
+                np.dot(errors[run], self.network.leaves[number].T, d_inputs[run])
+                gradient.leaves[number] += np.dot(inputs[run].T, errors[run])
+            d_sorted[:-1][block] += d_inputs
+        d_sorted[:-1] *= 1 - hidden * hidden
         gradient.output[0], gradient.output[1:] = d_weights[:, :n_classes].sum(axis=0), d_weights[:, n_classes:]
         places = np.full(self.scale.size, len(hidden))
         places[self.order] = np.arange(len(hidden))
         return d_sorted.take(places, axis=0)
 
 
+def _runs(numbers: np.ndarray) -> list[tuple[int, slice]]:
+    cuts = [0, *((numbers[1:] != numbers[:-1]).nonzero()[0] + 1).tolist(), len(numbers)]
+    return [(numbers[start], slice(start, stop)) for start, stop in pairwise(cuts)]
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """`values.sum(axis=-1, keepdims=True)`, which for short rows is much slower than this product."""
     *rows, length = values.shape
@@ -214,11 +266,13 @@ class Adam:
         self.mean, self.square = np.zeros_like(network.weights), np.zeros_like(network.weights)
 
     def step(self, windows: np.ndarray) -> None:
-        # The offset keeps the moments of unused weights from decaying into slow subnormal numbers.
-        gradient = Pass(self.network, windows).gradient() + 1e-12
+        gradient = Pass(self.network, windows).gradient()
         self.n_steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.01 * (gradient * gradient - self.square)
         rate = self.learning_rate * math.sqrt(1 - 0.99**self.n_steps) / (1 - 0.9**self.n_steps)
-        self.network.weights -= rate * self.mean / (np.sqrt(self.square) + 1e-3)
+        for block in (slice(first, first + _BLOCK_WEIGHTS) for first in range(0, len(gradient), _BLOCK_WEIGHTS)):
+            # The offset keeps the moments of unused weights from decaying into slow subnormal numbers.
+            part, mean, square = gradient[block] + 1e-12, self.mean[block], self.square[block]
+            mean += 0.1 * (part - mean)
+            square += 0.01 * (part * part - square)
+            self.network.weights[block] -= rate * mean / (np.sqrt(square) + 1e-3)
         self.network.keep_in_bounds()

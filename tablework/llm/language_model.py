@@ -22,6 +22,8 @@ from tablework.llm.frames import spread, utf8, with_results
 from tablework.llm.word_counts import END, SLICE_BYTES, TALLY, CommonWords, WordCounts, count_words, in_slices
 from tablework.llm.words import spaced, split_words
 
+_WEIGHT_PARTS, _WEIGHTS_PER_PART = "part long, n long, weights array<float>", 1024
+
 
 @dataclass(frozen=True)
 class Training:
@@ -57,8 +59,8 @@ class Speller:
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The network's symbol for each subword id. Frequent subwords have their own. The others share the last
-    eighth of the symbols, and `log_shares` gives their part of their symbol's probability, by their counts."""
+    """The network's symbol for each subword id, commonest first. Every subword of the training texts has its own.
+    Unseen ones that find no room share the last symbol, and `log_shares` gives their even part of its probability."""
 
     symbols: np.ndarray
     log_shares: np.ndarray
@@ -66,8 +68,8 @@ class Alphabet:
 
     @classmethod
     def of(cls, subword_counts: np.ndarray, n_symbols: int) -> "Alphabet":
-        places, n_shared = np.argsort(np.argsort(-subword_counts, kind="stable")), max(1, n_symbols // 8)
-        symbols = np.where(places < n_symbols, places, n_symbols - 1 - places % n_shared).astype(np.int16)
+        places = np.argsort(np.argsort(-subword_counts, kind="stable"))
+        symbols = np.minimum(places, n_symbols - 1).astype(np.int32)
         smoothed = subword_counts + 0.02
         symbol_counts = np.bincount(symbols, smoothed, n_symbols)
         return cls(symbols, np.log(smoothed / symbol_counts[symbols]).astype(np.float32), symbol_counts + 1)
@@ -112,8 +114,10 @@ def fit_language_model(docs: DataFrame, ranks: Mapping[bytes, int], training: Tr
     A null text counts as an empty one, which is just its end, and a repeated row counts each time. Without any
     rows the model is close to uniform. The weights depend a little on how the rows are partitioned.
     """
-    counts, shape = count_words(docs), training.shape
-    alphabet = Alphabet.of(_count_subwords(counts, Speller(ranks)), shape.n_symbols)
+    counts = count_words(docs)
+    subword_counts = _count_subwords(counts, Speller(ranks))
+    shape = training.shape.holding(np.count_nonzero(subword_counts) + 1)
+    alphabet = Alphabet.of(subword_counts, shape.n_symbols)
     words, frequencies = counts.commonest(training.common_words)
     common, spellings = CommonWords(words, frequencies, counts.n_ends), Speller(ranks).spell(words)
     reader = Reader(common, spellings, Speller(ranks), alphabet, shape)
@@ -122,14 +126,20 @@ def fit_language_model(docs: DataFrame, ranks: Mapping[bytes, int], training: Tr
     own_round = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), len(training.learning_rates))
     for number, rate in enumerate(training.learning_rates):
         texts = docs.where(own_round == number).select(utf8().alias("text"))
-        learned = texts.mapInArrow(partial(_learn, reader, weights, training, rate), "n long, weights array<float>")
-        cells = learned.select("n", F.posexplode("weights").alias("cell", "weight"))
-        means = cells.groupBy("cell").agg(F.expr("sum(double(weight) * n) / sum(n) AS mean")).toArrow()
-        weights = weights.copy()
-        weights[means["cell"].to_numpy()] = means["mean"].to_numpy()
+        learned = texts.mapInArrow(partial(_learn, reader, weights, training, rate), _WEIGHT_PARTS)
+        means = learned.groupBy("part").applyInArrow(_averaged, _WEIGHT_PARTS).toArrow().sort_by("part")
+        if len(means):
+            weights = means["weights"].combine_chunks().flatten().to_numpy().copy()
     return LanguageModel(counts, reader, weights)
 
 
+def _averaged(parts: pa.Table) -> pa.Table:
+    """The mean of the tasks' versions of one part of the weights, each counting by its number of windows."""
+    n = parts["n"].to_numpy()
+    mean = n @ parts["weights"].combine_chunks().flatten().to_numpy().reshape(len(n), -1) / n.sum()
+    return pa.table({"part": parts["part"][:1], "n": [n.sum()], "weights": [mean.astype(np.float32)]})
+
+
 def _count_subwords(counts: WordCounts, speller: Speller) -> np.ndarray:
     """How often each subword id occurs in the corpus, and last the end. Each distinct word is spelled once."""
 
@@ -150,7 +160,7 @@ def _count_subwords(counts: WordCounts, speller: Speller) -> np.ndarray:
 def _learn(
     reader: Reader, weights: np.ndarray, training: Training, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The weights after steps over all windows of one task's texts, and the number of those windows."""
+    """The weights after steps over all windows of one task's texts, in parts, and the number of those windows."""
     _reuse_freed_memory()
     optimizer, random, n_windows = Adam(Network(reader.shape, weights.copy()), rate), np.random.default_rng(0), 0
     for batch in filter(len, batches):
@@ -160,7 +170,8 @@ def _learn(
             for chosen in np.array_split(random.permutation(len(windows)), n_steps):
                 optimizer.step(windows.take(chosen, axis=0))
     if n_windows:
-        yield pa.record_batch({"n": [n_windows], "weights": [optimizer.network.weights]})
+        parts = np.split(optimizer.network.weights, range(_WEIGHTS_PER_PART, len(weights), _WEIGHTS_PER_PART))
+        yield pa.record_batch({"part": np.arange(len(parts)), "n": [n_windows] * len(parts), "weights": parts})
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, batch_windows: int = 320) -> DataFrame:
@@ -186,6 +197,7 @@ def _score(reader: Reader, weights: np.ndarray, batch_windows: int, texts: pa.Ar
     network, batches = Network(reader.shape, weights), np.array_split(windows, math.ceil(len(windows) / batch_windows))
     by_window = np.concatenate([Pass(network, batch).log_probabilities().sum(axis=1) for batch in batches])
     shares = arrays.sums_between(reader.alphabet.log_shares.take(subwords), first_subwords, np.float64)
+    shares += reader.alphabet.log_shares[-1]
     return {
         "score": (arrays.sums_between(by_window, first_windows, np.float64) + shares) / math.log(10),
         "n_subwords": np.diff(first_subwords) + 1,

@@ -52,6 +52,28 @@ def test_the_gradient_equals_finite_differences(network):
     assert Pass(network, windows).gradient() == pytest.approx(expected, abs=0.005)
 
 
+def test_leaves_have_normalised_probabilities_and_true_gradients():
+    shape, random = SHAPE.holding(24), np.random.default_rng(3)
+    weights = random.normal(0, 0.3, len(Network(shape).weights)).astype(np.float32)
+    windows = random.integers(24, size=(1, 9)).repeat(24, axis=0)
+    windows[:, -1] = np.arange(24)
+    assert np.exp(Pass(Network(shape, weights), windows).log_probabilities()[:, -1]).sum() == pytest.approx(1, abs=1e-5)
+
+    windows = random.integers(24, size=(6, 9))
+    windows[-1, -2:] = PADDING
+
+    def loss(nudge):
+        return -Pass(Network(shape, weights + nudge), windows).log_probabilities().sum(dtype=float)
+
+    expected = [(loss(nudge) - loss(-nudge)) / 0.02 for nudge in 0.01 * np.eye(len(weights), dtype=np.float32)]
+    assert Pass(Network(shape, weights), windows).gradient() == pytest.approx(expected, abs=0.005)
+
+
+def test_windows_hold_the_symbols_of_a_large_vocabulary():
+    windows, _ = SHAPE.windows(np.array([50_000]), np.array([0, 1]), boundary=70_000)
+    assert windows[0, 4:6].tolist() == [50_000, 70_000]
+
+
 def test_attention_learns_to_repeat_the_symbol_three_back():
     random, network = np.random.default_rng(0), Network.initial(SHAPE, np.ones(SHAPE.n_symbols), seed=0)
     optimizer = Adam(network, learning_rate=0.03)

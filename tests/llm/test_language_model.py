@@ -45,6 +45,19 @@ def test_word_order_matters_to_the_model_and_the_whole_text_counts(documents, ra
     assert long_fluent.score - long_jumbled.score == pytest.approx(fluent.score - jumbled.score, rel=0.05)
 
 
+def test_rare_subwords_have_their_own_symbols_and_are_predicted_from_context(documents, ranks):
+    tokens = [token for token in ranks if token[:1] == b" " and token[1:].isalpha() and token.islower()][:1600]
+    pairs = [(first + second).decode() for first, second in zip(tokens[::2], tokens[1::2])]
+    texts = ["".join(random.Random(seed).sample(pairs, len(pairs))) for seed in range(300)]
+    model = fit_language_model(documents(texts).coalesce(1), ranks)
+    assert len({model.reader.alphabet.symbols[ranks[token]] for token in tokens}) == len(tokens)
+
+    # Equally frequent subwords that lie 128 places apart are leaves of one group.
+    swapped = [(tokens[n] + tokens[n + 1 - 128]).decode() for n in range(1400, 1600, 2)]
+    right, wrong = score_texts(documents(["".join(pairs[700:]), "".join(swapped)]), model).orderBy("doc_id").collect()
+    assert right.unigram_score == pytest.approx(wrong.unigram_score) and right.score > wrong.score + len(swapped)
+
+
 @pytest.mark.parametrize("common_words", [0, 50])
 def test_odd_rows_with_most_words_looked_up_by_join(odd_docs, ranks, cluster_like, common_words):
     model = fit_language_model(odd_docs.where("doc_id < 7"), ranks, Training(common_words=common_words, most_passes=1))
