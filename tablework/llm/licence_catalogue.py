@@ -1,6 +1,8 @@
 """The wordings of licences that a scan knows without being given any."""
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -90,6 +92,22 @@ This program is free software: you can redistribute it and/or modify it under th
 License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
 later version.
 """
+_GNU_HEADER = """
+This {subject} is free software: you can redistribute it and/or modify it under the terms of the {name} as published
+by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+"""
+_GFDL_HEADER = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation
+License, Version 1.3 or any later version published by the Free Software Foundation; with no Invariant Sections, no
+Front-Cover Texts, and no Back-Cover Texts. A copy of the license is included in the section entitled "GNU Free
+Documentation License".
+"""
+_MPL_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+# Where the closing advice of a licence begins, which copies often leave out.
+_ADVICE = re.compile(r"(?<=END OF TERMS AND CONDITIONS)|(?=For more information, please refer to)")
 
 # The whole texts of short licences, and the paragraphs by which files declare the long ones.
 TEXTS = {
@@ -108,9 +126,10 @@ TEXTS = {
 def known_wordings() -> Iterator[tuple[str, str]]:
     """Pairs of a licence and a text that states it."""
     yield RESERVED, "All rights reserved."
-    for licence, text in TEXTS.items():
+    for licence, text in (*TEXTS.items(), *stored_texts().items()):
         for title in ("", f"{licence} License\n", f"The {licence} License\n", f"The {licence} License ({licence})\n"):
             yield licence, title + text
+    yield from _headers()
     openings = ["", *(f"This {subject} is" for subject in SUBJECTS)]
     for licence in " ".join(TERMS.values()).removesuffix(RESERVED).split():
         for reach in ("", "-only", "-or-later"):
@@ -119,6 +138,26 @@ def known_wordings() -> Iterator[tuple[str, str]]:
             yield licence, f"{opening} {verb} under {name}."
 
 
+def stored_texts() -> dict[str, str]:
+    """The whole texts in the folder `licence_texts`, each in a file named by its identifier."""
+    folder = files(__package__) / "licence_texts"
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir()}
+
+
+def _headers() -> Iterator[tuple[str, str]]:
+    """The paragraphs that the licences' publishers recommend for the head of a file."""
+    yield from {"GFDL-1.3": _GFDL_HEADER, "MPL-2.0": _MPL_HEADER}.items()
+    for licence, (name, *_) in NAMES.items():
+        family, _, version = licence.rpartition("-")
+        if family.endswith("GPL"):
+            for subject in ("library", "program"):
+                yield licence, _GNU_HEADER.format(subject=subject, name=name, version=version.removesuffix(".0"))
+        elif family.startswith("CC-"):
+            address = f"http://creativecommons.org/licenses/{family.removeprefix('CC-').lower()}/{version}/"
+            for article, link in product(("a", "the"), ("", f"To view a copy of this license, visit {address}")):
+                yield licence, f"This work is licensed under {article} {name} {version} International License. {link}"
+
+
 def _names(licence: str) -> list[str]:
     version = licence.rpartition("-")[2]
     numbers = sorted({version, version.removesuffix(".0")})

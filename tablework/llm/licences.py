@@ -1,7 +1,8 @@
 """Finding licences by the digest of a canonical form.
 
 Texts and known wordings go through the same normalisation, and their SHA-256 digests are joined. A match is
-always of an entire unit: the whole text, as in a licence file, or one of its paragraphs or lines, as in a notice.
+always of an entire unit: the whole text, as in a licence file, one of its paragraphs or lines, as in a notice,
+or a run of consecutive paragraphs, as where a licence stands amid code or prose.
 A sentence that merely mentions a licence, or a licence with a changed word, is not a match.
 """
 
@@ -9,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.llm.frames import counted_join, spread
-from tablework.llm.licence_catalogue import TERMS, known_wordings
+from tablework.llm.licence_catalogue import RESERVED, TERMS, known_wordings
+from tablework.operators.joins import lookup_join
 from tablework.sources.local import local_table
 from tablework.workspace import materialized
 
@@ -43,10 +45,12 @@ _COPYRIGHT = r"(?:copyright:? *(?:\(c\)|©|\d{4}|[<\[{])|\(c\) *\d{4}|©)[^\n]*?
 _LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)] "
 _LINE_OPENING = rf"\n[^\p{{L}}\p{{N}}\n]{{0,40}}?(?:{_COPYRIGHT}|{_LIST_MARKER})"
 _RESERVATION = "allrightsreserved"
+# So many letters of a paragraph tell whether a wording may begin with it. This saves work and changes no result.
+_OPENING_LETTERS = 48
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """`licence` and `text` of short licences, file headers and the usual one-line notices."""
+    """`licence` and `text` of whole licences, file headers and the usual one-line notices."""
     return local_table(spark, known_wordings(), "licence string, text string")
 
 
@@ -60,33 +64,102 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per document: `doc_id`, `canonical_sha256`, the sorted `licences` found, and the strictest `terms` among them.
 
     `matches` tells where: each `licence` with its `unit` (text, paragraph or line) and that unit's `number` from 1.
-    A text that is a licence as a whole has just that licence, whatever its single lines say.
+    A run of several paragraphs has the unit `paragraphs` and the number of its first.
+    A text that is a licence as a whole has just that licence, whatever its single lines say. Likewise, a reservation
+    of rights within a run or in the paragraph before it belongs to that licence's copyright line.
     Without a match the lists are empty and `terms` is null, as for null and empty texts. Rows with the same id and
     the same text are reported once; a null id is an id like any other. Other columns are left out.
     """
     lines = _canonical_lines(F.col("text")).alias("lines")
     form = F.coalesce(F.nullif(_joined(F.col("lines")), F.lit("")), "lines")
     wordings = catalogue.select("licence", lines).withColumn("form", form)
-    known = wordings.where(F.col("form").rlike(r"\S")).select(_digest(F.col("form")).alias("digest"), "licence")
-    known = materialized(known.distinct(), "licence-digests")
+    wordings = materialized(_described(wordings.where(F.col("form").rlike(r"\S"))), "licence-wordings")
+    known = materialized(wordings.select("digest", "licence").distinct(), "licence-digests")
+    openings = wordings.withColumn("opening", F.explode("openings")).withColumn("length", F.explode("lengths"))
+    openings = materialized(openings.groupBy("opening").agg(F.collect_set("length").alias("lengths")), "openings")
 
-    texts = spread(docs).select("doc_id", F.xxhash64("text").alias("key"), lines)
+    keyed = spread(docs).select("doc_id", F.xxhash64("text").alias("key"), "text")
+    texts = keyed.select("doc_id", "key", lines)
     units = texts.select("doc_id", "key", F.explode_outer(_units(F.col("lines"))).alias("unit", "forms"))
     units = units.select("doc_id", "key", "unit", F.posexplode_outer("forms").alias("place", "form"))
-    units = units.where("unit = 'text' OR form != ''").withColumn("digest", _digest(F.col("form"))).drop("form")
-
-    found = counted_join(units, known, ["digest"], "left").where("unit = 'text' OR licence IS NOT NULL")
-    match = F.when(F.col("licence").isNotNull(), F.struct("licence", "unit", (F.col("place") + 1).alias("number")))
+    units = units.where("unit = 'text' OR form != ''").withColumn("form", _respelled(F.col("form")))
+    opening = F.when(F.col("unit") == "paragraph", F.xxhash64(F.substring("form", 1, _OPENING_LETTERS)))
+    units = units.withColumns({"digest": F.sha2("form", 256), "opening": opening, "length": F.length("form")})
+
+    found = counted_join(counted_join(units.drop("form"), known, ["digest"], "left"), openings, ["opening"], "left")
+    opens_run, number = F.array_max("lengths") > F.col("length"), (F.col("place") + 1).alias("number")
+    found = found.where(F.expr("unit = 'text' OR licence IS NOT NULL") | opens_run)
+    match = F.when(F.col("licence").isNotNull(), F.struct("licence", "unit", number))
     scans = found.groupBy("doc_id", "key").agg(
         F.max(F.when(F.col("unit") == "text", F.col("digest"))).alias("canonical_sha256"),
-        F.sort_array(F.collect_set(match)).alias("matches"),
+        F.collect_set(match).alias("matches"),
+        F.collect_set(F.when(opens_run, F.struct(number, "lengths"))).alias("starts"),
     )
-    whole = F.filter("matches", lambda match: match["unit"] == "text")
-    licences = F.array_distinct(F.when(F.size(whole) > 0, whole).otherwise(F.col("matches"))["licence"])
+    scans, whole = materialized(scans, "licence-scans"), F.filter("matches", lambda match: match["unit"] == "text")
+
+    starts = scans.where((F.size("starts") > 0) & (F.size(whole) == 0)).select("key", "starts").dropDuplicates(["key"])
+    suspects = lookup_join(keyed, materialized(starts, "licence-starts"), ["key"])
+    runs = materialized(_matching_runs(suspects.select("key", "starts", lines), known), "licence-runs")
+    matches = F.sort_array(F.concat("matches", F.coalesce("runs", F.array())))
+    scans = lookup_join(scans, runs, ["key"], "left").withColumn("matches", matches)
+
+    stated = F.filter("matches", lambda match: (match["licence"] != RESERVED) | F.coalesce("reserves", F.lit(True)))
+    licences = F.array_distinct(F.when(F.size(whole) > 0, whole).otherwise(stated)["licence"])
     report = licences.alias("licences"), _strictest(licences).alias("terms")
     return scans.select("doc_id", "canonical_sha256", *report, "matches")
 
 
+def _described(wordings: DataFrame) -> DataFrame:
+    """Each wording's `digest`, the `lengths` that a run of it has, and the `openings` that such a run may begin with.
+
+    There are two lengths because a spelling may happen to reach across the end of a paragraph.
+    """
+    in_paragraphs = F.aggregate(_paragraphs(F.col("lines")), F.lit(0), lambda total, lines: total + _length(lines))
+    cuts = F.sequence(F.lit(1), F.lit(_OPENING_LETTERS))
+    return wordings.withColumn("form", _respelled(F.col("form"))).select(
+        "licence",
+        F.sha2("form", 256).alias("digest"),
+        F.array(F.length("form"), in_paragraphs).alias("lengths"),
+        F.transform(cuts, lambda cut: F.xxhash64(F.left("form", cut))).alias("openings"),
+    )
+
+
+def _matching_runs(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Per `key`, the `runs` of paragraphs that are known wordings, and whether it `reserves` rights outside them.
+
+    `starts` lists the paragraphs with which a wording may begin, and how long it would be. Only runs of just such
+    a length are digested.
+    """
+    texts = texts.select("key", "starts", _paragraphs(F.col("lines")).alias("paragraphs"))
+    texts = texts.withColumn("sizes", F.transform("paragraphs", _length))
+
+    def run(first: Column, length: Column) -> Column:
+        def extend(taken: Column, size: Column) -> Column:
+            longer = F.struct((taken["n"] + 1).alias("n"), (taken["size"] + size).alias("size"))
+            return F.when(taken["size"] < length, longer).otherwise(taken)
+
+        def digested(taken: Column) -> Column:
+            form = _respelled(_joined(F.array_join(F.slice("paragraphs", first, taken["n"]), "")))
+            fields = first.alias("first"), (first + taken["n"] - 1).alias("last"), F.sha2(form, 256).alias("digest")
+            return F.when((taken["size"] == length) & (taken["n"] > 1), F.struct(*fields))
+
+        nothing = F.struct(F.lit(0).alias("n"), F.lit(0).alias("size"))
+        return F.aggregate(F.slice("sizes", first, length), nothing, extend, digested)
+
+    def is_outside(number: Column) -> Column:
+        return ~F.exists("spans", lambda span: number.between(span["first"] - 1, span["last"]))
+
+    runs = F.transform("starts", lambda start: F.transform(start["lengths"], lambda size: run(start["number"], size)))
+    reserving = F.transform("paragraphs", lambda lines, place: F.when(lines.rlike(f"(?m)^{_RESERVATION}$"), place + 1))
+    tried = texts.select("key", F.array_compact(reserving).alias("reserving"), F.flatten(runs).alias("runs"))
+    found = counted_join(tried.select("key", "reserving", F.inline_outer(F.array_compact("runs"))), known, ["digest"])
+    grouped = found.groupBy("key", "reserving").agg(
+        F.collect_set(F.expr("struct(licence, 'paragraphs' AS unit, first AS number)")).alias("runs"),
+        F.collect_set(F.struct("first", "last")).alias("spans"),
+    )
+    return grouped.select("key", "runs", F.exists("reserving", is_outside).alias("reserves"))
+
+
 def _canonical_lines(text: Column) -> Column:
     """The letters and digits of a text in lower case, in its lines, without copyright lines and list markers."""
     lowered = F.concat(F.lit("\n"), F.lower(F.coalesce(text, F.lit(""))))
@@ -99,17 +172,25 @@ def _joined(lines: Column) -> Column:
     return F.replace(F.replace(lines, F.lit("\n")), F.lit(_RESERVATION))
 
 
+def _paragraphs(lines: Column) -> Column:
+    return F.split(F.btrim(lines, F.lit("\n")), "\n\n+")
+
+
+def _length(lines: Column) -> Column:
+    return F.length(_respelled(_joined(lines)))
+
+
 def _units(lines: Column) -> Column:
     """The forms of the text, of its paragraphs if it has several, and of its lines, by the kind of unit."""
-    paragraphs = F.when(lines.contains("\n\n"), F.transform(F.split(F.btrim(lines, F.lit("\n")), "\n\n+"), _joined))
+    paragraphs = F.when(lines.contains("\n\n"), F.transform(_paragraphs(lines), _joined))
     kinds = {"text": F.array(_joined(lines)), "paragraph": paragraphs, "line": F.split(lines, "\n")}
     return F.map_from_arrays(F.lit(list(kinds)), F.array(*kinds.values()))
 
 
-def _digest(form: Column) -> Column:
+def _respelled(form: Column) -> Column:
     for variant, usual in SPELLINGS.items():
         form = F.replace(form, F.lit(variant), F.lit(usual))
-    return F.sha2(form, 256)
+    return form
 
 
 def _strictest(licences: Column) -> Column:

@@ -2,7 +2,7 @@ import textwrap
 
 import pytest
 
-from tablework.llm.licence_catalogue import RESERVED, TEXTS
+from tablework.llm.licence_catalogue import RESERVED, TEXTS, stored_texts
 from tablework.llm.licences import UNKNOWN_TERMS, builtin_catalogue, read_catalogue, scan_licences
 from tablework.llm.queries import licence_report
 from tests.llm.corpora import odd_documents, prose, stored_rows
@@ -51,6 +51,33 @@ def test_notices_are_located_anywhere_and_the_strictest_terms_count(scan, either
     assert (row.licences, row.terms) == (["CC-BY-NC-4.0", "GPL-2.0"], "non-commercial")
 
 
+def test_long_licences_are_found_alone_and_amid_other_text(scan):
+    texts = stored_texts()
+    assert {"Apache-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "Zlib"} <= set(texts)
+    rows = scan([*texts.values(), *(f"{prose(1, 50)}\n\n{text}\n\n{prose(2, 50)}" for text in texts.values())])
+    assert [row.licences for row in rows] == [[licence] for licence in texts] * 2
+    assert all((licence, "paragraphs", 2) in row.matches for licence, row in zip(texts, rows[len(texts) :]))
+
+
+def test_headers_and_licences_in_several_paragraphs_are_found_before_code(scan, either_scale):
+    # The holder is made up for the test.
+    bsd = "Copyright 2031 Ada Example\nAll rights reserved.\n" + TEXTS["BSD-3-Clause"]
+    headers = [
+        TEXTS["MIT"].replace(":\n", ":\n\n").replace(".\n", ".\n\n"),
+        bsd,
+        bsd.replace("are permitted", "are forbidden"),
+        f"{bsd}\nThe pictures:\n\nAll rights reserved.",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL "
+        "was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser "
+        "General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or "
+        "(at your option) any later version.",
+    ]
+    rows = scan([textwrap.indent(header, "# ") + "\n\nimport os\n" for header in headers])
+    expected = [["MIT"], ["BSD-3-Clause"], [RESERVED], ["BSD-3-Clause", RESERVED], ["MPL-2.0"], ["LGPL-2.1"]]
+    assert [row.licences for row in rows] == expected
+
+
 def test_a_catalogue_of_ones_own(spark, documents, tmp_path):
     (tmp_path / "Example-1.0.txt").write_text(prose(1, 500))
     row = scan_licences(documents([prose(1, 500).title()]), read_catalogue(spark, str(tmp_path))).first()
