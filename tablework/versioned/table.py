@@ -184,7 +184,18 @@ class VersionedTable:
         return self._publish(draft, parent, by_folder(rows, partition_by) if rebalance else rows, retired, batch)
 
     def append(self, rows: DataFrame, *, extend_schema: bool = False, batch: BatchMark | None = None) -> Version:
-        """Add rows, which must fit the table as `fitted_schema` says. A table that is absent is started."""
+        """Add rows, which must fit the table as `fitted_schema` says. A table that is absent is started.
+
+        If another writer commits first, the rows are written again for the table as it is then.
+        """
+        while True:
+            try:
+                return self._append_once(rows, extend_schema, batch)
+            except ConcurrentCommit:
+                if batch and self.has_applied(batch):
+                    raise
+
+    def _append_once(self, rows: DataFrame, extend_schema: bool, batch: BatchMark | None) -> Version:
         if not self.exists():
             return self._publish(Version("append", _stored_schema(rows.schema)), None, rows, batch=batch)
         parent = self.settled()
@@ -240,18 +251,16 @@ class VersionedTable:
             write_files(rows, draft.partition_by, f"{self.path}/{hidden}/{_ADDED if is_addition else _REWRITTEN}")
         if not is_addition and draft.operation != "optimize":
             self.folder.write_text(f"{hidden}/{_CHANGE_NOTICE}", draft.operation)
-        while True:
-            version = _following(parent or draft, draft, batch)
-            if rows is not None:
-                version = self._listed(version, parent, retired, f"{self.path}/{hidden}")
-            self.folder.write_text(f"{hidden}/{RECORD_NAME}", version.to_json())
-            if self.folder.publish(hidden, version_folder(version.number)):
-                break
-            # An append does not depend on the other rows, so it may simply take the next number.
-            parent = self.version()
-            fits = (draft.schema, draft.partition_by, None) == (parent.schema, parent.partition_by, parent.pending)
-            if draft.operation != "append" or not fits or (batch and parent.includes(batch)):
-                raise ConcurrentCommit(f"another writer made version {version.number} of {self.path}")
+        version = _following(parent or draft, draft, batch)
+        if rows is not None:
+            version = self._listed(version, parent, retired, f"{self.path}/{hidden}")
+        self.folder.write_text(f"{hidden}/{RECORD_NAME}", version.to_json())
+        if not self.folder.publish(hidden, version_folder(version.number)):
+            # The draft that this call wrote is of no more use. Its folders are emptied from the deepest up.
+            for depth in ("/*/*/*", "/*/*", "/*", ""):
+                for name in self.folder.matching(hidden + depth):
+                    self.folder.remove_file(name)
+            raise ConcurrentCommit(f"another writer made version {version.number} of {self.path}")
         self.own_versions.add(version.number)
         if self.name:
             self.register()

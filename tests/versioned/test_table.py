@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tablework.operators.checks import SchemaMismatch
 from tablework.plans.explain import plan_facts
 from tablework.plans.parallel import side_by_side
-from tablework.versioned import ConcurrentCommit, VersionedTable, VersionUnavailable
+from tablework.versioned import BatchMark, ConcurrentCommit, VersionedTable, VersionUnavailable
 from tests.comparing import assert_same_rows
 from tests.odd_tables import ODD_TEXTS
 
@@ -144,6 +144,34 @@ def test_appends_from_several_writers_all_land(spark, table, lines):
     assert_same_rows(table.read(), [A, *((n, None, n) for n in range(6))])
 
 
+def overtake(monkeypatch, table, commit):
+    """Have `commit` happen just before the table publishes its next draft."""
+
+    def late(draft, name):
+        monkeypatch.undo()
+        commit()
+        return table.folder.publish(draft, name)
+
+    monkeypatch.setattr(table.folder, "publish", late)
+
+
+def test_an_overtaken_append_is_written_again_for_the_new_layout(table, other_writer, lines, monkeypatch):
+    table.overwrite(lines(A), partition_by="n")
+    overtake(monkeypatch, table, lambda: other_writer.overwrite(lines(B), partition_by="country"))
+    version = table.append(lines(A, C))
+    assert (version.number, version.partition_by) == (2, "country")
+    assert_same_rows(table.read(), [A, B, C])
+    assert table.folder.matching("_drafts/*") == []
+
+
+def test_an_append_overtaken_by_its_own_batch_is_not_repeated(table, other_writer, lines, monkeypatch):
+    mark = BatchMark("stream", 0)
+    overtake(monkeypatch, table, lambda: other_writer.append(lines(A), batch=mark))
+    with pytest.raises(ConcurrentCommit):
+        table.append(lines(A), batch=mark)
+    assert_same_rows(table.read(), [A])
+
+
 def test_a_change_that_missed_a_commit_is_refused(table, other_writer, lines):
     stale = table.overwrite(lines(A))
     other_writer.append(lines(B))
