@@ -1,3 +1,4 @@
+import math
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ from tablework.ml.trees import Boosting, Features, SingleTree, fit_classifier, w
 from tablework.ml.tuning import boosting_grid, validate_boosting
 from tests.comparing import assert_same_rows
 from tests.ml.brute_force import weighted_measures
+from tests.ml.stages import widest_tree_stage
 
 FEATURES = Features(["airport"], ["wind"])
 
@@ -46,6 +48,13 @@ def test_each_limit_on_leaves_has_its_own_effect(spark):
     assert leaves[0][0] < leaves[1][0] < leaves[2][0]
 
 
+def test_the_fits_of_a_search_divide_the_cores(spark):
+    rows = spark.range(40_000).selectExpr("hash(id) AS x", "int(x > 0) AS label")
+    grid = boosting_grid(1, [0.1, 0.3, 0.5, 0.7], [2, 4])
+    n_tasks = widest_tree_stage(spark, lambda: validate_boosting(rows, rows, Features([], ["x"]), grid))
+    assert n_tasks <= max(2, math.ceil(spark.sparkContext.defaultParallelism / len(grid)))
+
+
 def test_a_model_of_a_bounded_sample_holds_few_categories_and_scores_every_row(flights):
     model = fit_classifier(flights.withColumn("label", (flights.wind > 7).cast("int")), FEATURES, SingleTree(), 400)
     assert len(model.stages[0].labelsArray[0]) < 400
