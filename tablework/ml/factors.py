@@ -4,19 +4,21 @@ Ratings have the columns `user_id`, `item_id` and `rating`; factors have `id` an
 """
 
 import json
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import dot_product
 from tablework.ml import matching_kernel, normal_equations
-from tablework.ml.normal_equations import partial_sums, solutions
+from tablework.ml.normal_equations import Fits, block_solutions, completed, packed
 from tablework.operators.joins import lookup_join
 from tablework.plans.parallel import side_by_side
-from tablework.plans.sizing import broadcast_limit, partitions_for, shuffle_partitions
+from tablework.plans.sizing import partitions_for
 from tablework.sources.storage import Folder
 from tablework.workspace import materialized
 
@@ -25,6 +27,11 @@ FACTOR_SCHEMA = "id bigint, features array<float>"
 # The rounds of one plan share the shuffles of the ratings. After them the factors are stored, which cuts the lineage.
 _ROUNDS_PER_PLAN = 5
 
+# A task holds its block's pairs compressed, and unpacks one batch of them at a time.
+_PAIRS_PER_BLOCK = 16_000_000
+
+_PARTNER = {"user_id": "item_id", "item_id": "user_id"}
+
 # The kernels travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(matching_kernel)
 cloudpickle.register_pickle_by_value(normal_equations)
@@ -34,7 +41,8 @@ cloudpickle.register_pickle_by_value(normal_equations)
 class FactorSettings:
     """The length of a factor, the rounds of the fit, and the weight of a factor's squares per rating.
 
-    An id with up to `pairs_per_task` different partners is never split over tasks. That has no effect on the result.
+    An id with up to `pairs_per_task` different partners is never split over tasks, and a task holds about
+    `factor_bytes_per_task` of the partners' factors at most. Neither has an effect on the result.
     """
 
     rank: int = 10
@@ -42,6 +50,7 @@ class FactorSettings:
     regularisation: float = 0.01
     seed: int = 1
     pairs_per_task: int = 100_000
+    factor_bytes_per_task: int = 256 << 20
 
     def __post_init__(self):
         if min(self.rank, self.iterations, self.regularisation) <= 0:
@@ -56,13 +65,20 @@ class FactorModel:
     items: DataFrame
     rank: int
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add `prediction`, which is null if the user or the item was not among the fitted ratings."""
+    def predict(self, pairs: DataFrame, ranks: Mapping[str, int] | None = None) -> DataFrame:
+        """Add `prediction`, which is null if the user or the item was not among the fitted ratings.
+
+        For a joint fit, `ranks` names a column for each setting instead, in order and with the setting's rank.
+        """
         known = pairs
         for key, factors in (("user_id", self.users), ("item_id", self.items)):
             known = lookup_join(known, factors.toDF(key, f"_of_{key}"), [key], "left", probed=pairs)
-        prediction = dot_product(F.col("_of_user_id"), F.col("_of_item_id"), self.rank)
-        return known.withColumn("prediction", prediction).drop("_of_user_id", "_of_item_id")
+        first = 1
+        for name, rank in (ranks or {"prediction": self.rank}).items():
+            of_user, of_item = (F.slice(f"_of_{key}", first, rank) for key in _PARTNER)
+            known = known.withColumn(name, dot_product(of_user, of_item, rank))
+            first += rank
+        return known.drop("_of_user_id", "_of_item_id")
 
     def save(self, path: str) -> "FactorModel":
         """Write the model to a new folder and return it as loaded from there."""
@@ -82,69 +98,100 @@ def fit_factors(ratings: DataFrame, settings: FactorSettings = FactorSettings())
     """Fit factors to all of `ratings`, whose ids are never null and whose ratings are finite.
 
     A round solves for the items and then for the users. Each id's normal equations are sums over its ratings, so
-    they are added up by partial aggregation and solved once, exactly, however many ratings the id has. The
-    regularisation grows with that number, as in Zhou and others (2008).
+    they are added up in parts and solved once, exactly, however many ratings the id has. The regularisation grows
+    with that number, as in Zhou and others (2008).
+
+    The ratings are dealt into blocks once per side. After that only factors move, and each reaches a block once,
+    however many of the block's ratings need it.
     """
-    ids = [F.col(side).cast("long") for side in ("user_id", "item_id")]
+    return fit_factors_jointly(ratings, [settings])
+
+
+def fit_factors_jointly(ratings: DataFrame, grid: Sequence[FactorSettings], fits_at_a_time: int = 1) -> FactorModel:
+    """`fit_factors` for several settings with equally many rounds, in the same passes over the ratings.
+
+    An id's `features` are its factors for each setting, end to end. The fit takes one part in `fits_at_a_time` of
+    the cores, which leaves the others to calls that run beside it.
+    """
+    if len({settings.iterations for settings in grid}) != 1:
+        raise ValueError(f"a joint fit needs settings with the same number of iterations: {grid}")
+    ids = [F.col(side).cast("long") for side in _PARTNER]
     # Repeated ratings of a pair become one weighted row.
     pairs = materialized(ratings.groupBy(ids).agg(F.count("*").alias("n"), F.sum("rating").alias("total")), "pairs")
-    # More than half a task's share, which fewer ids than twice the shuffle partitions can have.
-    hot_above = max(settings.pairs_per_task, pairs.count() // (2 * shuffle_partitions(ratings.sparkSession)))
-    users, items = side_by_side(ratings.sparkSession, partial(_Side.of, pairs, hot_above), ["user_id", "item_id"])
-
-    noise = [f"hash(user_id, {settings.seed}, {axis}) / 4e9" for axis in range(1, settings.rank)]
-    start = f"cast(array({', '.join(['1', *noise])}) AS array<float>) AS features"
-    rated = items.together(pairs, users).selectExpr("*", start)
-    for rounds_left in reversed(range(settings.iterations)):
-        of_items = _solved(rated, items, settings)
+    users, items = _sides(pairs, grid, fits_at_a_time)
+
+    fits = [(settings.rank, settings.regularisation) for settings in grid]
+    of_users = pairs.selectExpr("user_id AS id").distinct().withColumn("features", F.concat(*map(_start, grid)))
+    for rounds_left in reversed(range(grid[0].iterations)):
+        of_items = items.solved(of_users, fits)
         if rounds_left % _ROUNDS_PER_PLAN == 0:
             of_items = materialized(of_items, "item-factors")
-        of_users = _solved(_with_factors(pairs, users, items, of_items, settings.rank), users, settings)
-        rated = _with_factors(pairs, items, users, of_users, settings.rank)
-    return FactorModel(of_users, of_items, settings.rank)
+        of_users = users.solved(of_items, fits)
+    return FactorModel(of_users, of_items, sum(settings.rank for settings in grid))
+
+
+def _start(settings: FactorSettings) -> Column:
+    noise = [f"hash(id, {settings.seed}, {axis}) / 4e9" for axis in range(1, settings.rank)]
+    return F.expr(f"cast(array({', '.join(['1', *noise])}) AS array<float>)")
 
 
 @dataclass(frozen=True)
 class _Side:
-    """The users or the items. A `hot` id has so many pairs that they are dealt over `n_salts` tasks."""
+    """The pairs of the users or of the items, as `packs` by `block`. Only a `hot` id is in several blocks.
+
+    `routes` has each `block` that needs the factor of a partner's `id`. Without it, every block gets them all.
+    """
 
-    key: str
-    n_ids: int
+    packs: DataFrame
+    routes: DataFrame | None
     hot: list[int]
-    n_pairs: int
-    n_salts: int
+    n_blocks: int
 
     @classmethod
-    def of(cls, pairs: DataFrame, hot_above: int, key: str) -> "_Side":
+    def of(cls, pairs: DataFrame, key: str, hot: list[int], n_blocks: int, routed: bool) -> "_Side":
+        own = pairs.selectExpr(f"{key} AS id", f"{_PARTNER[key]} AS partner", "n", "total")
+        block = F.pmod(F.hash(F.when(F.col("id").isin(hot), F.col("partner")).otherwise(F.col("id"))), n_blocks)
+        in_order = own.repartitionById(n_blocks, block).sortWithinPartitions("id", "partner")
+        packs = in_order.mapInArrow(packed, "place bigint, pairs binary").withColumn("block", F.spark_partition_id())
+        routes = own.select(F.col("partner").alias("id"), block.alias("block")).distinct()
+        return cls(materialized(packs, "packs"), materialized(routes, "routes") if routed else None, hot, n_blocks)
+
+    def solved(self, partners: DataFrame, fits: Fits) -> DataFrame:
+        """The `id` and `features` that best explain each id's pairs, given the factors of its partners."""
+        if self.routes is None:
+            sent = partners.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.n_blocks - 1))))
+        else:
+            sent = partners.hint("shuffle_hash").join(self.routes, "id")
+        packs, factors = (rows.repartitionById(self.n_blocks, "block").groupBy("block") for rows in (self.packs, sent))
+        solve = partial(block_solutions, fits=fits, split=self.hot)
+        found = packs.cogroup(factors).applyInArrow(solve, f"{FACTOR_SCHEMA}, sums array<double>")
+        if not self.hot:
+            return found.drop("sums")
+        return found.repartition(self.n_blocks, "id").mapInArrow(partial(completed, fits=fits), FACTOR_SCHEMA)
+
+
+def _sides(pairs: DataFrame, grid: Sequence[FactorSettings], fits_at_a_time: int) -> list[_Side]:
+    """The users and the items, in as few blocks as keep the cores busy and the tasks within their memory.
+
+    If the factors of all partners are too many for a task, a block gets only about as many pairs as a task can hold
+    factors, and just the factors for those.
+    """
+    spark, n_pairs = pairs.sparkSession, pairs.count()
+    factor_bytes = 8 + 4 * sum(settings.rank for settings in grid)
+    most_factors = max(1, min(settings.factor_bytes_per_task for settings in grid) // factor_bytes)
+    n_blocks = max(2, partitions_for(spark, n_pairs, 15_000, _PAIRS_PER_BLOCK, fits_at_a_time))
+    # More than a quarter of a block, which fewer ids than four times the blocks can have.
+    hot_above = max(*[settings.pairs_per_task for settings in grid], min(n_pairs // n_blocks, most_factors) // 4)
+
+    def census(key: str) -> Row:
         hot = F.collect_list(F.when(F.col("count") > hot_above, F.col(key)))
-        census = pairs.groupBy(key).count().agg(F.count("*"), hot, F.zeroifnull(F.sum("count"))).first()
-        return cls(key, *census, shuffle_partitions(pairs.sparkSession))
-
-    def salt(self, other: "_Side") -> Column:
-        return F.when(F.col(self.key).isin(self.hot), F.pmod(F.hash(other.key), self.n_salts)).otherwise(0)
-
-    def together(self, pairs: DataFrame, other: "_Side") -> DataFrame:
-        """The pairs with those of an id in one task, unless it is hot."""
-        keys = [self.key, self.salt(other)] if self.hot else [self.key]
-        n_tasks = partitions_for(pairs.sparkSession, self.n_pairs, min_rows=15_000)
-        return pairs.repartition(max(n_tasks, self.n_salts if self.hot else 1), *keys)
-
-
-def _with_factors(pairs: DataFrame, own: _Side, other: _Side, factors: DataFrame, rank: int) -> DataFrame:
-    """The pairs, arranged by their own side, with the `features` of the other."""
-    factors = factors.withColumnRenamed("id", other.key)
-    if other.n_ids * (32 + 4 * rank) <= broadcast_limit(pairs.sparkSession):
-        return own.together(pairs, other).join(F.broadcast(factors), other.key)
-    every_salt = F.sequence(F.lit(0), F.when(F.col(other.key).isin(other.hot), other.n_salts - 1).otherwise(0))
-    copied = factors.withColumn("salt", F.explode(every_salt)).hint("shuffle_hash")
-    return own.together(pairs.withColumn("salt", other.salt(own)).join(copied, [other.key, "salt"]), other)
-
-
-def _solved(rated: DataFrame, side: _Side, settings: FactorSettings) -> DataFrame:
-    """The `id` and `features` that best explain each id's pairs, given the `features` of its partners."""
-    solve = partial(solutions, rank=settings.rank, regularisation=settings.regularisation)
-    in_order = rated.selectExpr(f"{side.key} AS id", "n", "total", "features").sortWithinPartitions("id")
-    if not side.hot:
-        return in_order.mapInArrow(lambda pairs: solve(partial_sums(pairs)), FACTOR_SCHEMA)
-    partials = in_order.mapInArrow(partial_sums, "id bigint, sums array<double>")
-    return partials.repartition("id").sortWithinPartitions("id").mapInArrow(solve, FACTOR_SCHEMA)
+        return pairs.groupBy(key).count().agg(F.count("*").alias("n_ids"), hot.alias("hot")).first()
+
+    counted = dict(zip(_PARTNER, side_by_side(spark, census, _PARTNER)))
+
+    def arranged(key: str) -> _Side:
+        routed = counted[_PARTNER[key]].n_ids > most_factors
+        n_own_blocks = max(n_blocks, math.ceil(n_pairs / most_factors)) if routed else n_blocks
+        return _Side.of(pairs, key, counted[key].hot, n_own_blocks, routed)
+
+    return side_by_side(spark, arranged, _PARTNER)

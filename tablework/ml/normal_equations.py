@@ -1,10 +1,11 @@
 """The array arithmetic that `factors` runs inside its tasks. It depends on nothing but NumPy and Arrow.
 
 An id's normal equations are a row of `sums` over its pairs: of their weights, of the right-hand side, and of the
-upper triangle of the Gram matrix. Every function takes batches that are sorted by `id`.
+upper triangle of the Gram matrix. A fit is a rank and a regularisation; the sums and the features of several fits
+lie end to end.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,29 +13,71 @@ import pyarrow as pa
 from tablework.ml.matching_kernel import as_matrix
 
 Batches = Iterator[pa.RecordBatch]
+Fits = Sequence[tuple[int, float]]
 
 
-def partial_sums(pairs: Batches) -> Batches:
-    """`id` and `sums` from pairs that have their number `n` of ratings, their `total`, and the partner's `features`."""
+def packed(pairs: Batches) -> Batches:
+    """Each batch as one row: its `place` among the batches and its `pairs`, compressed."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for place, batch in enumerate(pairs):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"place": [place], "pairs": [sink.getvalue().to_pybytes()]})
 
-    def terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        n, total, features = batch["n"].to_numpy(), batch["total"].to_numpy(), as_matrix(batch["features"]).T.copy()
-        rows, cols = np.triu_indices(len(features))
-        return batch["id"].to_numpy(), np.vstack([n, total * features, (n * features)[rows] * features[cols]]).T
 
-    for ids, sums in _summed_by_id(map(terms, pairs)):
-        yield pa.record_batch({"id": ids, "sums": _as_lists(sums)})
+def block_solutions(packs: pa.Table, partners: pa.Table, *, fits: Fits, split: Sequence[int]) -> pa.Table:
+    """`id` and `features` for a block's ids. One that is `split` over several blocks gets its partial `sums` instead.
 
+    The packed pairs are sorted by `id` and have a `partner`, their number `n` of ratings and their `total`.
+    `partners` has the `id` and `features` of at least their partners.
+    """
+    order = np.argsort(partners["id"].to_numpy())
+    known = partners["id"].to_numpy()[order]
+    factors = np.concatenate([chunk.flatten() for chunk in partners["features"].chunks]).reshape(len(known), -1)
 
-def solutions(partials: Batches, rank: int, regularisation: float) -> Batches:
-    """`id` and `features`, solved once from the total of each id's partial sums."""
-    rows, cols = np.triu_indices(rank)
-    for ids, sums in _summed_by_id((batch["id"].to_numpy(), as_matrix(batch["sums"])) for batch in partials):
-        n, right, upper = np.split(sums, [1, 1 + rank], axis=1)
+    def terms(pack: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+        [pairs] = pa.ipc.open_stream(pack.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+        ids, partner, n, total = (pairs[name].to_numpy() for name in ("id", "partner", "n", "total"))
+        of_partners = factors[order[np.searchsorted(known, partner)]].T.astype(np.float64, order="C")
+        rows = []
+        for features in _by_fit(of_partners, [rank for rank, _ in fits], axis=0):
+            rows += [n, total * features, *(n * row * features[axis:] for axis, row in enumerate(features))]
+        return ids, np.vstack(rows).T
+
+    solved, unsolved = [], []
+    for ids, sums in _summed_by_id(terms(packs["pairs"][row]) for row in np.argsort(packs["place"].to_numpy())):
+        is_split = np.isin(ids, split)
+        solved.append(pa.table(_solutions(ids[~is_split], sums[~is_split], fits)))
+        unsolved.append(pa.table({"id": ids[is_split], "sums": _as_lists(sums[is_split])}))
+    return pa.concat_tables(solved + unsolved, promote_options="default").combine_chunks()
+
+
+def completed(found: Batches, fits: Fits) -> Batches:
+    """`id` and `features` from `block_solutions`. A split id is solved once, from the total of its partial sums."""
+    totals = {}
+    for batch in found:
+        yield batch.filter(batch["sums"].is_null()).select(["id", "features"])
+        if len(partials := batch.filter(batch["sums"].is_valid())):
+            for split_id, sums in zip(partials["id"].to_pylist(), as_matrix(partials["sums"])):
+                totals[split_id] = totals.get(split_id, 0) + sums
+    if totals:
+        yield _solutions(np.fromiter(totals, np.int64), np.stack(list(totals.values())), fits)
+
+
+def _solutions(ids: np.ndarray, sums: np.ndarray, fits: Fits) -> pa.RecordBatch:
+    widths, features = [(rank + 1) * (rank + 2) // 2 for rank, _ in fits], []
+    for (rank, regularisation), own_sums in zip(fits, _by_fit(sums, widths, axis=1)):
+        rows, cols = np.triu_indices(rank)
+        n, right, upper = np.split(own_sums, [1, 1 + rank], axis=1)
         left = np.empty((len(ids), rank, rank))
         left[:, rows, cols] = left[:, cols, rows] = upper + regularisation * n * (rows == cols)
-        features = np.linalg.solve(left, right[:, :, None])[:, :, 0].astype(np.float32)
-        yield pa.record_batch({"id": ids, "features": _as_lists(features)})
+        features.append(np.linalg.solve(left, right[:, :, None])[:, :, 0].astype(np.float32))
+    return pa.record_batch({"id": ids, "features": _as_lists(np.hstack(features))})
+
+
+def _by_fit(matrix: np.ndarray, widths: Sequence[int], axis: int) -> list[np.ndarray]:
+    return np.split(matrix, np.cumsum(widths)[:-1], axis)
 
 
 def _summed_by_id(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

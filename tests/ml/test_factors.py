@@ -1,13 +1,14 @@
+import re
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablework.ml.factors import FactorModel, FactorSettings, fit_factors
+from tablework.ml.factors import FactorModel, FactorSettings, fit_factors, fit_factors_jointly
 from tablework.ml.quality import rmse
 from tablework.ml.tuning import cross_validate_factors
-from tablework.plans.explain import plan_facts
+from tablework.plans.explain import plan_facts, plan_text
 from tablework.session import session_settings
 from tests.comparing import assert_same_rows
 from tests.odd_tables import LONG_MAX
@@ -67,6 +68,37 @@ def test_sums_carry_over_from_batch_to_batch(spark, ratings):
     assert found == {user: pytest.approx(features, abs=1e-5) for user, features in expected.items()}
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_no_shuffle_carries_a_factor_for_every_rating(ratings):
+    plan = plan_text(fit_factors(ratings, replace(SETTINGS, iterations=1)).users)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    assert shuffled and not any("total#" in columns and "features#" in columns for columns in shuffled)
+
+
+def test_blocks_that_get_only_the_factors_they_need_give_the_same_fit(spark):
+    ratings = spark.range(1200).selectExpr(
+        "if(id % 3 = 0, 0, pmod(hash(id), 400)) AS user_id",
+        "pmod(hash(id, 1), 400) AS item_id",
+        "1d + id % 5 AS rating",
+    )
+    settings = FactorSettings(2, 2, 0.1)
+    whole = fit_factors(ratings, settings).users
+    routed = fit_factors(ratings, replace(settings, pairs_per_task=10, factor_bytes_per_task=4000)).users
+    assert "Join" in plan_text(routed) and "Join" not in plan_text(whole)
+    assert dict(routed.collect()) == {user: pytest.approx(features, abs=1e-5) for user, features in whole.collect()}
+
+
+def test_a_joint_fit_predicts_like_separate_fits(ratings):
+    grid = {"short": FactorSettings(1, 2, 0.5), "long": FactorSettings(3, 2, 0.01, seed=7)}
+    ranks = {name: settings.rank for name, settings in grid.items()}
+    jointly = fit_factors_jointly(ratings, list(grid.values())).predict(ratings, ranks)
+    for name, settings in grid.items():
+        both = fit_factors(ratings, settings).predict(jointly).toPandas()
+        assert len(both) == ratings.count() and np.allclose(both[name], both.prediction, rtol=0, atol=1e-6)
+    with pytest.raises(ValueError, match="same number of iterations"):
+        fit_factors_jointly(ratings, [SETTINGS, *grid.values()])
+
+
 def test_no_ratings_give_no_factors(frame):
     assert fit_factors(frame(SCHEMA)).users.isEmpty()
 
