@@ -1,5 +1,6 @@
 """Boosting runs a few iterations here: Spark starts a job per level of every tree, whatever the table's size."""
 
+import math
 from dataclasses import replace
 
 import pytest
@@ -7,10 +8,12 @@ from pyspark.ml import PipelineModel
 
 from tablework.jobs.flights import delay_models, delay_tuning
 from tablework.jobs.flights.best_run import TREE_GRID, flight_best_run_scoring
+from tablework.jobs.tables import WEATHER_COLUMNS
 from tablework.ml.tracking import RunRecord
 from tablework.ml.trees import Boosting, with_prediction
 from tests.comparing import assert_same_rows
 from tests.ml.brute_force import weighted_measures
+from tests.ml.stages import widest_tree_stage
 
 
 def shortened(grid) -> list[Boosting]:
@@ -81,3 +84,17 @@ def test_the_first_best_of_the_recorded_trees_scores_the_flights(spark, data_dir
     assert first.best_precision == pytest.approx(weighted_measures(held_out.label, held_out.prediction)[0])
     assert len(scored) == delay_models.flight_delay_training_set(spark, data_dir).count()
     assert_beats_the_commoner_label(held_out)
+
+
+def test_the_recorded_trees_divide_the_cores(spark, tmp_path):
+    numbers = delay_models.DELAY_FEATURES.numbers
+    spark.range(50_000).selectExpr(
+        "id AS flight_id",
+        "0 AS cancelled",
+        "0 AS diverted",
+        "int(id % 2) AS arr_del15",
+        *[f"string(id % 2) AS {name}" for name in delay_models.DELAY_FEATURES.categories],
+        *[f"{'double' if name in WEATHER_COLUMNS else 'int'}(id % 7) AS {name}" for name in numbers],
+    ).write.parquet(f"{tmp_path}/flights.parquet")
+    n_tasks = widest_tree_stage(spark, lambda: flight_best_run_scoring(spark, str(tmp_path)))
+    assert n_tasks <= max(2, math.ceil(spark.sparkContext.defaultParallelism / len(TREE_GRID)))
