@@ -8,6 +8,7 @@ from tablework.ml.network import fit_network, with_predicted_label
 from tablework.ml.quality import classification_quality
 from tablework.ml.trees import Boosting, Features, SingleTree, fit_classifier, with_prediction
 from tablework.ml.tuning import boosting_grid, validate_boosting
+from tablework.plans.explain import plan_text
 from tests.comparing import assert_same_rows
 from tests.ml.brute_force import weighted_measures
 from tests.ml.stages import widest_tree_stage
@@ -32,6 +33,20 @@ def test_a_saved_tree_model_predicts_held_out_rows_and_unseen_categories(flights
     assert_same_rows(with_prediction(unseen, model), [("new", 9, 1), ("", 0, 0)])
 
 
+def test_a_row_gets_the_smoothed_share_of_its_category_without_a_search(flights):
+    rows = flights.withColumn("carrier", (flights.id % 7).cast("string"))
+    seen = rows.where("airport != '0' AND carrier != '0'")
+    scored = fit_classifier(seen, Features(["carrier", "airport"], ["wind"]), SingleTree(2)).transform(rows)
+    assert "map(" not in plan_text(scored)
+    known, found = seen.toPandas(), scored.collect()
+    overall = known.label.mean()
+    for place, name in enumerate(["carrier", "airport"]):
+        labels = known.groupby(name).label
+        shares = (labels.sum() + 20 * overall) / (labels.count() + 20)
+        expected = [shares.get(row[name], overall) for row in found]
+        assert [row["_features"][place] for row in found] == pytest.approx(expected, abs=1e-12)
+
+
 def test_boosting_keeps_to_its_number_of_trees_and_leaves(spark):
     noise = spark.range(3000).selectExpr("hash(id, 1) AS x", "hash(id, 2) AS y", "pmod(hash(id), 2) AS label")
     trees = fit_classifier(noise, Features([], ["x", "y"]), Boosting(iterations=3, max_leaves=7)).stages[-1].trees
