@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 
 from tablework.ml.network import fit_network, with_predicted_label
 from tablework.ml.quality import classification_quality
-from tablework.ml.trees import Boosting, Features, SingleTree, fit_classifier, with_prediction
+from tablework.ml.trees import Boosting, Features, SingleTree, TrainingSet, fit_classifier, with_prediction
 from tablework.ml.tuning import boosting_grid, validate_boosting
 from tablework.plans.explain import plan_text
 from tests.comparing import assert_same_rows
@@ -70,6 +70,16 @@ def test_the_fits_of_a_search_divide_the_cores(spark):
     assert n_tasks <= max(2, math.ceil(spark.sparkContext.defaultParallelism / len(grid)))
 
 
+def test_a_fit_that_is_left_to_run_alone_spreads_like_a_single_fit(spark):
+    n_rows = 10_000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(n_rows).selectExpr("hash(id) AS x", "int(x > 0) AS label")
+    features, settings = Features([], ["x"]), Boosting(iterations=1, max_leaves=2)
+    training = TrainingSet(rows, features, sample_rows=n_rows, n_fits=9)
+    assert training.fits_at_a_time == 2
+    n_tasks = widest_tree_stage(spark, lambda: training.fit(settings))
+    assert n_tasks == widest_tree_stage(spark, lambda: fit_classifier(rows, features, settings))
+
+
 def test_a_model_of_a_bounded_sample_holds_few_categories_and_scores_every_row(flights):
     model = fit_classifier(flights.withColumn("label", (flights.wind > 7).cast("int")), FEATURES, SingleTree(), 400)
     assert len(model.stages[0].labelsArray[0]) < 400
